@@ -1,0 +1,82 @@
+"""The numbered lists of Parquet folders that make up the versions of a table."""
+
+from __future__ import annotations
+
+import json
+from dataclasses import asdict, dataclass
+
+from gatewind.sources.files import Location, WorkFolder
+
+_FILE = "manifest.json"
+
+
+@dataclass(frozen=True)
+class Part:
+    """A folder of Parquet files, given relative to its table. It never changes once written.
+
+    `newest_load` (ISO text) is at or after every `loaded_ts` in it. `label` names the append
+    that wrote it.
+    """
+
+    folder: str
+    month: str | None = None
+    newest_load: str | None = None
+    label: str | None = None
+
+
+@dataclass(frozen=True)
+class Manifest:
+    """One version of a table. Version 0 stands for a table that doesn't exist yet."""
+
+    version: int = 0
+    parts: tuple[Part, ...] = ()
+
+
+class ManifestLog:
+    """Manifests numbered from 1 without gaps. A number can be claimed by one writer only."""
+
+    def __init__(self, folder: Location):
+        self._folder = folder
+        self._known = Manifest()
+
+    def latest(self) -> Manifest:
+        """Find the newest version by probing in growing steps; the log is never listed."""
+        known = self._known
+        version, step = known.version, 1
+        while step:
+            if self._slot(version + step).exists():
+                version, step = version + step, step * 2
+            else:
+                step //= 2
+        if version != known.version:
+            known = self._known = self.at(version)
+        return known
+
+    def at(self, version: int) -> Manifest:
+        if version == 0:
+            return Manifest()
+        return Manifest(version, tuple(Part(**part) for part in self._content(version)["parts"]))
+
+    def publish(self, manifest: Manifest, schema: str) -> bool:
+        """Claim the manifest's version. Return False if another writer had it first.
+
+        A folder is renamed into place. That is atomic on HDFS and POSIX file systems and, unlike
+        renaming a file, never replaces what is there, so reading back tells who won.
+        """
+        draft = WorkFolder(self._folder.spark, self._folder.path)
+        parts = [asdict(part) for part in manifest.parts]
+        content = {"writer": draft.name, "schema": schema, "parts": parts}
+        (draft / _FILE).write_text(json.dumps(content, indent=1))
+        slot = self._slot(manifest.version)
+        if slot.exists() or not draft.rename_to(slot):
+            draft.discard()
+        won = self._content(manifest.version)["writer"] == draft.name
+        if won:
+            self._known = manifest
+        return won
+
+    def _slot(self, version: int) -> Location:
+        return self._folder / f"{version:010d}"
+
+    def _content(self, version: int) -> dict:
+        return json.loads((self._slot(version) / _FILE).read_text())
