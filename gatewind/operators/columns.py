@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +20,15 @@ def empty_rows(spark: SparkSession, spec: TableSpec) -> DataFrame:
     return spark.range(0).selectExpr(*nulls).where("false")
 
 
+def literal_rows(spark: SparkSession, spec: TableSpec, rows: Sequence[Sequence]) -> DataFrame:
+    """A few rows written into the plan itself, so that their size is known and no Python runs."""
+    if not rows:
+        return empty_rows(spark, spec)
+    literals = F.array(*(F.struct(*map(F.lit, row)) for row in rows))
+    typed = literals.cast(f"array<struct<{spec.ddl}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(typed))
+
+
 def apply_defaults(rows: DataFrame, spec: TableSpec, load_ts: datetime | None = None) -> DataFrame:
     """Add the table's columns that `rows` omit, with their defaults. A null that is given stays.
 

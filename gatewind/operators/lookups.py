@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gatewind.functions.flags import key_to_flags
+from gatewind.operators.columns import literal_rows
 from gatewind.operators.constraints import check_unique_key, refuse_if_any
 from gatewind.spec import TableSpec
 
@@ -64,10 +65,7 @@ def seed_dimension(spark: SparkSession, spec: TableSpec, rows: Iterable[Sequence
     rows = list(rows)
     if len({row[0] for row in rows}) < len(rows):
         raise ValueError(f"{spec.name} can't repeat its {spec.columns[0]}")
-    literals = F.array(*(F.struct(*map(F.lit, row)) for row in rows))
-    typed = literals.cast(f"array<struct<{spec.ddl}>>")
-    frame = spark.range(1, numPartitions=1).select(F.inline(typed))
-    return Dimension(frame, (spec.columns[0],), len(rows))
+    return Dimension(literal_rows(spark, spec, rows), (spec.columns[0],), len(rows))
 
 
 def flag_dimension(spark: SparkSession, key: str, flags: Sequence[str]) -> Dimension:
@@ -113,6 +111,13 @@ def constant_key(dimension: DataFrame, code: str, value: str, key: str) -> Colum
     return dimension.where(F.col(code) == value).select(key).scalar()
 
 
+def attach_constant_key(
+    rows: DataFrame, dimension: DataFrame, code: str, value: str, key: str, output: str
+) -> DataFrame:
+    """Give every row the same `constant_key`, as the column `output`."""
+    return rows.withColumn(output, constant_key(dimension, code, value, key))
+
+
 def assign_surrogate_keys(new: DataFrame, existing: DataFrame, code: str, key: str) -> DataFrame:
     """Give distinct new codes distinct keys above all existing ones. The keys may have gaps.
 

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatewind.operators.casting import malformed_rows
-from gatewind.operators.lookups import Dimension
+from gatewind.operators.lookups import Dimension, attach_constant_key
 from gatewind.plans.detail import detail_flights, weather_versions
-from gatewind.plans.dimensions import airport_key, cancellation_codes, weather_types
+from gatewind.plans.dimensions import cancellation_codes, weather_types
 from gatewind.plans.fact import departures, unkeyed_flights, weather_coverage
 from gatewind.plans.feeds import FLIGHTS, WEATHER
 from gatewind.plans.schemas import UNKEYED_FLIGHTS
@@ -26,7 +26,7 @@ def hub_observations(
 ) -> DataFrame:
     """The hub station's staged observations, all with the hub's `airport_dk`."""
     staged = WEATHER.staged(raw_weather.where(F.col("icao_code") == settings.hub_station))
-    return staged.withColumn("airport_dk", airport_key(airports, settings.hub))
+    return attach_constant_key(staged, airports, "src_iata_id", settings.hub, "dwh_dk", "airport_dk")
 
 
 class HubJob:

@@ -1,0 +1,102 @@
+"""Loading one batch of a stream.
+
+A stream may cut a load in two or repeat a batch, which a flow never does. So rows don't win here
+by arriving first or last, but by their place in their key's order; that gives the same tables for
+every way of cutting, ordering and repeating batches.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Collection
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from gatewind.functions.clock import instant
+from gatewind.operators.casting import malformed_rows
+from gatewind.operators.merge import (
+    fold_ranked_versions,
+    keep_first_version,
+    rank_fields,
+    rank_versions,
+)
+from gatewind.plans.detail import extend_history
+from gatewind.plans.feeds import FLIGHTS, WEATHER, Feed
+from gatewind.plans.flows import with_quarantine
+from gatewind.plans.schemas import STAGING_FLIGHTS, STAGING_WEATHER
+from gatewind.plans.warehouse import Warehouse
+from gatewind.sources.tables import Load, Table
+from gatewind.spec import LOADED_TS
+
+# Staging flights, with the rank of each key's first and last version beside the usual columns.
+RANKED_FLIGHTS = replace(
+    STAGING_FLIGHTS, fields=(*STAGING_FLIGHTS.fields, *rank_fields(STAGING_FLIGHTS))
+)
+
+
+@dataclass(frozen=True)
+class Footprint:
+    """Where a batch can have changed a table: in these `months`, in the rows that are `recent`."""
+
+    months: Collection[str]
+    recent: Column
+
+    @classmethod
+    def of(cls, raw: DataFrame, load: Load) -> Footprint:
+        """A row that the batch decided has the load time of one of the batch's rows, or a later."""
+        oldest = raw.agg(F.min(LOADED_TS)).first()[0] if load.months else None
+        return cls(load.months, F.col(LOADED_TS) >= instant(oldest) if oldest else F.lit(False))
+
+    def rows(self, table: Table) -> DataFrame:
+        return table.read(self.months).where(self.recent)
+
+
+def stage_flight_batch(warehouse: Warehouse, raw: DataFrame, label: str) -> Load:
+    """Fold raw flights into staging."""
+
+    def fold(ranked: DataFrame) -> DataFrame:
+        return fold_ranked_versions(ranked, STAGING_FLIGHTS)
+
+    ranked = rank_versions(FLIGHTS.typed(raw), STAGING_FLIGHTS)
+    return _stage(warehouse, FLIGHTS, raw, label, warehouse.table(RANKED_FLIGHTS), ranked, fold)
+
+
+def stage_weather_batch(warehouse: Warehouse, raw: DataFrame, label: str) -> Load:
+    """Fold raw observations into staging."""
+
+    def fold(typed: DataFrame) -> DataFrame:
+        return keep_first_version(typed, STAGING_WEATHER)
+
+    table = warehouse.table(STAGING_WEATHER)
+    return _stage(warehouse, WEATHER, raw, label, table, WEATHER.typed(raw), fold)
+
+
+def load_weather_batch(warehouse: Warehouse, raw: DataFrame, label: str) -> Footprint:
+    """Stage raw observations and splice them into the history.
+
+    History takes its rows from staging as it then stands, not from what this attempt added to it.
+    So a batch that failed between the two writes is completed when it comes again.
+    """
+    footprint = Footprint.of(raw, stage_weather_batch(warehouse, raw, label))
+    if footprint.months:
+        staged = footprint.rows(warehouse.table(STAGING_WEATHER))
+        extend_history(warehouse, staged, label, replace_stored=True)
+    return footprint
+
+
+def _stage(
+    warehouse: Warehouse,
+    feed: Feed,
+    raw: DataFrame,
+    label: str,
+    table: Table,
+    rows: DataFrame,
+    fold: Callable[[DataFrame], DataFrame],
+) -> Load:
+    return with_quarantine(
+        lambda: table.merge(fold(rows), lambda stored, batch: fold(stored.union(batch))),
+        warehouse.table(feed.quarantine),
+        malformed_rows(raw, feed.casting),
+        label,
+    )
