@@ -68,7 +68,8 @@ def is_flag_key(key: Column, length: int) -> Column:
 
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names whose conditions hold, separated by commas; '' if none does."""
-    return F.concat_ws(",", *(F.when(holds, name) for name, holds in conditions.items()))
+    names = [F.when(holds, name) for name, holds in conditions.items()]
+    return F.concat_ws(",", *names) if names else F.lit("")
 
 
 def differing_fields(left: Column, right: Column, names: Sequence[str]) -> Column:

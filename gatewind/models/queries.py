@@ -1,4 +1,4 @@
-"""The models as functions of a session and a folder of input tables."""
+"""The models as functions of a session and a folder: a warehouse's root, or input tables."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gatewind.models.clustering import cluster_days
 from gatewind.models.regression import fit_delay_to_weather
 from gatewind.models.risk import forecast_cancellations, forecast_lateness
-from gatewind.plans.dataset import Dataset
+from gatewind.plans.dataset import open_layers
 from gatewind.plans.feeds import WEATHER
 
 TRAINING_CUTOFF = datetime(2024, 3, 1)
@@ -17,23 +17,23 @@ TRAINING_CUTOFF = datetime(2024, 3, 1)
 
 def delay_weather_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minutes of delay per weather flag and per m/s of wind."""
-    return fit_delay_to_weather(Dataset(spark, data_dir).mart)
+    return fit_delay_to_weather(open_layers(spark, data_dir).mart)
 
 
 def predict_late_departure(
     spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF
 ) -> DataFrame:
     """Each later flight's chance of leaving 15 minutes late, beside what happened."""
-    return forecast_lateness(Dataset(spark, data_dir).mart, cutoff)
+    return forecast_lateness(open_layers(spark, data_dir).mart, cutoff)
 
 
 def predict_cancellation(
     spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF
 ) -> DataFrame:
     """Each later flight's chance of being cancelled, beside what happened."""
-    return forecast_cancellations(Dataset(spark, data_dir).mart, cutoff)
+    return forecast_cancellations(open_layers(spark, data_dir).mart, cutoff)
 
 
 def cluster_station_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every station's days, sorted into five kinds by their mean measurements."""
-    return cluster_days(Dataset(spark, data_dir).staged(WEATHER))
+    return cluster_days(open_layers(spark, data_dir).staged(WEATHER))

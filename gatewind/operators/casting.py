@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,70 +18,75 @@ FAULTS = Field("faults", "array<struct<column_name:string,problem:string,raw_val
 
 @dataclass(frozen=True)
 class Casting:
-    """How raw rows become rows of `target`: columns in `forms` are parsed, the others copied."""
+    """How rows of `source` become rows of `target`: columns in `forms` are parsed, others copied.
 
+    The expressions are large, so each is built once and used by every load.
+    """
+
+    source: TableSpec
     target: TableSpec
     forms: Mapping[str, Form]
 
-    def problems(self) -> dict[str, Column]:
-        """Per column: 'missing', 'too_long', 'malformed' or 'overflow', or null if it fits."""
-        found = {field.name: self._problem(field) for field in self.target.fields}
-        return {name: problem for name, problem in found.items() if problem is not None}
-
+    @cached_property
     def fits(self) -> Column:
         """Whether a raw row is well-formed. Never null."""
-        return all_of(problem.isNull() for problem in self.problems().values())
-
-    def typed(self, names: Sequence[str] | None = None) -> list[Column]:
-        """The target's columns, or the named ones, of a well-formed raw row."""
-        return [
-            self.forms[name].convert(F.col(name)).alias(name) if name in self.forms else F.col(name)
-            for name in names or self.target.columns
-        ]
-
-    def _problem(self, field: Field) -> Column | None:
+        return all_of(problem.isNull() for problem in self._problems.values())
+
+    @cached_property
+    def typed(self) -> dict[str, Column]:
+        """The target's columns of a well-formed raw row."""
+        parsed = {name: form.convert(F.col(name)).alias(name) for name, form in self.forms.items()}
+        return {name: F.col(name) for name in self.target.columns} | parsed
+
+    @cached_property
+    def faults(self) -> Column:
+        """A raw row's list of `FAULTS`: 'missing', 'too_long', 'malformed' or 'overflow'."""
+        verdicts = F.array(*map(self._verdict, self._problems))
+        return F.filter(verdicts, lambda verdict: verdict["problem"].isNotNull())
+
+    @cached_property
+    def _problems(self) -> dict[str, Column]:
+        return {
+            field.name: self._problem(field)
+            for field in self.target.fields
+            if field.max_length or field.name in (*self.target.required, *self.forms)
+        }
+
+    def _problem(self, field: Field) -> Column:
         value = F.col(field.name)
-        form = self.forms.get(field.name)
-        required = field.name in self.target.required
-        if not (required or field.max_length or form):
-            return None
-        problem = F.when(value.isNull(), F.lit("missing" if required else None))
+        if_null = "missing" if field.name in self.target.required else None
+        problem = F.when(value.isNull(), F.lit(if_null))
         if field.max_length:
             problem = problem.when(F.length(value) > field.max_length, "too_long")
-        if form:
+        if form := self.forms.get(field.name):
             problem = problem.when(~form.accepts(value), "malformed")
-        if form and field.type.startswith("decimal"):
-            problem = problem.when(form.convert(value).isNull(), "overflow")
+            if field.type.startswith("decimal"):
+                problem = problem.when(form.convert(value).isNull(), "overflow")
         return problem
 
+    def _verdict(self, name: str) -> Column:
+        is_text = self.source.field(name).type == "string"
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            self._problems[name].alias("problem"),
+            (F.col(name) if is_text else F.lit(None).cast("string")).alias("raw_value"),
+        )
+
 
 def cast_columns(raw: DataFrame, casting: Casting, *, strict: bool = False) -> DataFrame:
     """Type the well-formed rows. The others are left out, or with `strict` they fail the job."""
-    fits = casting.fits()
+    fits = casting.fits
     if strict:
-        message = F.concat(F.lit("values don't fit: "), F.to_json(_faults(raw, casting)))
+        message = F.concat(F.lit("values don't fit: "), F.to_json(casting.faults))
         fits = F.when(fits, True).otherwise(F.raise_error(message))
-    return raw.where(fits).select(*casting.typed())
+    return raw.where(fits).select(*casting.typed.values())
 
 
 def malformed_rows(raw: DataFrame, casting: Casting) -> DataFrame:
     """The rows that `cast_columns` leaves out, unchanged, with a list of their `faults`."""
-    return raw.where(~casting.fits()).withColumn(FAULTS.name, _faults(raw, casting))
+    return raw.where(~casting.fits).withColumn(FAULTS.name, casting.faults)
 
 
 def check_type_fit(raw: DataFrame, casting: Casting, shown: Sequence[str]) -> DataFrame:
     """One row per faulty value: the `shown` columns, `column_name`, `problem` and `raw_value`."""
     return malformed_rows(raw, casting).select(*shown, F.inline_outer(FAULTS.name))
-
-
-def _faults(raw: DataFrame, casting: Casting) -> Column:
-    types = dict(raw.dtypes)
-
-    def fault(name: str, problem: Column) -> Column:
-        written = F.col(name) if types[name] == "string" else F.lit(None).cast("string")
-        return F.struct(
-            F.lit(name).alias("column_name"), problem.alias("problem"), written.alias("raw_value")
-        )
-
-    candidates = F.array(*(fault(name, problem) for name, problem in casting.problems().items()))
-    return F.filter(candidates, lambda candidate: candidate["problem"].isNotNull())

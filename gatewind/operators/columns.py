@@ -64,17 +64,15 @@ def conform_to_schema(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """
     types = dict(rows.dtypes)
 
-    def converted(name: str, target: str) -> Column | str:
-        value = F.col(name)
-        if types[name] == target:
-            return name
+    def converted(name: str, target: str) -> str:
+        value = f"`{name}`"
         if target in _WHOLE_TYPES and types[name].startswith("decimal"):
-            value = F.round(value)
+            value = f"round({value})"
         elif target in _WHOLE_TYPES and types[name] in ("float", "double"):
-            value = F.rint(value)
-        return value.cast(target).alias(name)
+            value = f"rint({value})"
+        return value if types[name] == target else f"CAST({value} AS {target}) AS `{name}`"
 
-    return rows.select(*(converted(field.name, field.type) for field in spec.fields))
+    return rows.selectExpr(*(converted(field.name, field.type) for field in spec.fields))
 
 
 def fill_null_text(rows: DataFrame, names: Iterable[str]) -> DataFrame:

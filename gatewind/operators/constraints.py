@@ -1,14 +1,15 @@
-"""Key and not-null constraints, which Parquet files can't enforce by themselves."""
+"""Key, not-null and length constraints, which Parquet files can't enforce by themselves."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatewind.functions.flags import any_of
+from gatewind.functions.flags import any_of, names_where
 from gatewind.spec import LOADED_TS, TableSpec
 
 _EXAMPLES_IN_MESSAGE = 5
@@ -20,8 +21,8 @@ class ConstraintViolation(ValueError):
 
 def check_not_null(rows: DataFrame, required: Sequence[str]) -> DataFrame:
     """One row per null in a required column, which `column_name` names."""
-    names = F.array_compact(F.array(*(F.when(F.col(name).isNull(), name) for name in required)))
-    return rows.where(_any_null(required)).withColumn("column_name", F.explode(names))
+    names = F.array_compact(F.array(*(F.when(F.isnull(name), name) for name in required)))
+    return rows.where(any_of(map(F.isnull, required))).withColumn("column_name", F.explode(names))
 
 
 def check_unique_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -36,27 +37,23 @@ def refuse_if_any(offenders: DataFrame, rule: str) -> None:
         raise ConstraintViolation(f"{rule}: {[row.asDict() for row in examples]}")
 
 
-def enforce_constraints(rows: DataFrame, spec: TableSpec) -> datetime | None:
-    """Raise if rows repeat a key or leave a required column null.
+@cache
+def unfit_columns(spec: TableSpec) -> Column:
+    """Names a row's columns that are null though required, or too long; '' for a sound row."""
+    missing = {name: F.isnull(name) for name in spec.required}
+    too_long = {
+        f"length of {field.name}": F.length(field.name) > field.max_length
+        for field in spec.fields
+        if field.max_length
+    }
+    return names_where(missing | too_long)
 
-    Sound rows take one pass, which also yields their newest `loaded_ts`; that is returned.
-    A table without constraints isn't read at all.
-    """
-    if not spec.required:
-        return None
+
+def enforce_unique_key(rows: DataFrame, spec: TableSpec) -> datetime | None:
+    """Raise if rows repeat the table's key. The same pass finds and returns their newest load."""
     stamp = F.col(LOADED_TS) if LOADED_TS in spec.columns else F.lit(None).cast("timestamp_ntz")
-    per_key = rows.groupBy(*spec.key).agg(
-        F.count("*").alias("copies"),
-        F.max(_any_null(spec.required)).alias("has_null"),
-        F.max(stamp).alias("newest"),
-    )
-    copies, has_null, newest = per_key.agg(*map(F.max, ("copies", "has_null", "newest"))).first()
-    if has_null:
-        refuse_if_any(check_not_null(rows, spec.required), f"{spec.name} requires a value")
+    per_key = rows.groupBy(*spec.key).agg(F.count("*").alias("copies"), F.max(stamp).alias("load"))
+    copies, newest = per_key.agg(F.max("copies"), F.max("load")).first()
     if spec.key and copies and copies > 1:
         refuse_if_any(check_unique_key(rows, spec.key), f"{spec.name} can't repeat a key")
     return newest
-
-
-def _any_null(names: Sequence[str]) -> Column:
-    return any_of(F.col(name).isNull() for name in names)

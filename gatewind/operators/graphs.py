@@ -8,7 +8,7 @@ no harder than any other node.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from itertools import count
+from itertools import count, pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -21,6 +21,7 @@ from gatewind.sources.files import WorkFolder
 SRC, DST, NODE = "src", "dst", "node"
 
 _STEPS_PER_PASS = 8
+_STEPS = [f"step_{number}" for number in range(_STEPS_PER_PASS + 1)]
 
 
 def cheapest_paths(
@@ -29,24 +30,27 @@ def cheapest_paths(
     extend: Callable[[Column], Column],
     groups: Sequence[str] = (),
 ) -> DataFrame:
-    """The lowest `cost` and, on its own, the fewest `legs` with which each `node` is reached.
+    """The lowest `cost` and, on its own, the fewest `legs` from a seed to each reachable `node`.
 
-    `seeds` has those three columns, with equal `legs`, and the `groups`, each value of which is a
-    graph of its own. `extend(cost at src)` is the cost at `dst` over an edge, or null if the edge
-    can't be taken; a lower cost must never do worse. Only the nodes that improved in the last pass
-    are extended (Bellman-Ford). `edges` is read in every pass, so pass stored rows.
+    `seeds` has `node`, `cost` and the `groups`, each value of which is a graph of its own.
+    `extend(cost at src)` is the cost at `dst` over an edge, or null if the edge can't be taken; a
+    lower cost must never do worse. Pass n finds the best paths of n legs, extending only the nodes
+    that improved in the pass before (Bellman-Ford). `edges` is read each time, so pass stored rows.
     """
     work = WorkFolder(edges.sparkSession).discard_at_exit()
-    reached = work.materialize(seeds.withColumn("improved", F.lit(True)))
+    reached = work.materialize(seeds.withColumns({"legs": F.lit(0), "improved": F.lit(True)}))
+    legs = 0
     while improved := reached.where("improved").count():
-        frontier = join_side(reached.where("improved").withColumnRenamed(NODE, SRC), improved)
-        offers = edges.join(frontier, [*groups, SRC]).select(
+        legs += 1
+        frontier = reached.where("improved").select(*groups, F.col(NODE).alias(SRC), "cost")
+        offers = edges.join(join_side(frontier, improved), [*groups, SRC]).select(
             *groups,
             F.col(DST).alias(NODE),
             extend(F.col("cost")).alias("cost"),
-            (F.col("legs") + 1).alias("legs"),
+            F.lit(legs).alias("legs"),
         )
-        candidates = union_all([reached.withColumn("known", F.col("cost")), offers.dropna()])
+        known = reached.withColumn("known", F.col("cost"))
+        candidates = union_all([known, offers.dropna(subset="cost")])
         reached = work.materialize(
             candidates.groupBy(*groups, NODE).agg(
                 F.min("cost").alias("cost"),
@@ -73,8 +77,7 @@ def connected_components(edges: DataFrame, groups: Sequence[str] = ()) -> DataFr
         link_count = links.count()
         if not link_count:
             break
-        ranks = [F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias(NODE)) for end in (SRC, DST)]
-        lowest = F.min(F.least(*ranks))[NODE].alias("_into")
+        lowest = F.min(F.least(_shuffled(SRC, seed), _shuffled(DST, seed)))[NODE].alias("_into")
         merges = work.materialize(links.groupBy(*groups, F.col(SRC).alias("_from")).agg(lowest))
         merges = join_side(merges, link_count)
         labels = _relabel(labels, "label", merges, groups)
@@ -99,66 +102,71 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     for as long as blending beats what plain iteration is sure to achieve.
     """
     work = WorkFolder(edges.sparkSession).discard_at_exit()
-    moves, nodes, node_count = _moves(edges, damping, work)
+    ends = [edges.select(F.col(SRC).alias(NODE), "weight"), edges.select(F.col(DST).alias(NODE))]
+    nodes = work.materialize(union_all(ends).groupBy(NODE).agg(F.sum("weight").alias("outflow")))
+    node_count = nodes.count()
+    moves = work.materialize(_moves(edges, nodes, node_count, damping))
     scores = nodes.select(NODE, F.lit(1.0).alias("score"))
-    steps = [f"step_{number}" for number in range(_STEPS_PER_PASS + 1)]
-    changes = [F.col(later) - F.col(earlier) for earlier, later in zip(steps, steps[1:])]
-    products = F.array(*(F.array(*(F.sum(one * other) for other in changes)) for one in changes))
     error, blending = float("inf"), True
     while node_count:
-        iterates = work.materialize(_iterate(moves, scores, steps, node_count))
-        total, residual, gram = iterates.agg(
-            F.sum(steps[-1]), F.sum(F.abs(changes[-1])), products
-        ).first()
+        iterates = work.materialize(_iterate(moves, scores))
+        total, residual, products = _measure(iterates)
         assured = error * damping**_STEPS_PER_PASS
         error = 2 * damping / (1 - damping) * residual / abs(total)
         if error < tolerance:
-            return iterates.select(NODE, (F.col(steps[-1]) / total).alias("score"))
+            return iterates.select(NODE, (F.col(_STEPS[-1]) / total).alias("score"))
         blending = blending and error < assured
-        weights = _blend_weights(np.array(gram)) if blending else np.eye(len(changes))[-1]
-        blend = sum(F.col(step) * float(weight) for step, weight in zip(steps[1:], weights))
-        scores = iterates.select(NODE, blend.alias("score"))
+        scores = iterates.selectExpr(NODE, f"{_blend(products) if blending else _STEPS[-1]} AS score")
     return scores
 
 
+def _shuffled(node: str, seed: int) -> Column:
+    """Orders nodes at random, but in the same way in every task and every attempt."""
+    return F.struct(F.xxhash64(node, F.lit(seed)), F.col(node).alias(NODE))
+
+
 def _relabel(rows: DataFrame, name: str, merges: DataFrame, groups: Sequence[str]) -> DataFrame:
     joined = rows.join(merges.withColumnRenamed("_from", name), [*groups, name], "left")
     return joined.withColumn(name, F.coalesce("_into", name)).drop("_into")
 
 
-def _moves(edges: DataFrame, damping: float, work: WorkFolder) -> tuple[DataFrame, DataFrame, int]:
-    """Each edge's damped `share` of its source, plus a `stay` edge per node that carries its past."""
-    ends = union_all([edges.select(F.col(SRC).alias(NODE), "weight"), edges.select(F.col(DST).alias(NODE))])
-    nodes = work.materialize(ends.groupBy(NODE).agg(F.sum("weight").alias("outflow")))
-    node_count = nodes.count()
-    flows = edges.join(join_side(nodes.withColumnRenamed(NODE, SRC), node_count), SRC).select(
-        SRC, DST, (F.col("weight") * damping / F.col("outflow")).alias("share")
-    )
-    stays = nodes.select(
-        F.col(NODE).alias(SRC), F.col(NODE).alias(DST), F.lit(0.0).alias("share"), F.lit(True).alias("stay")
-    )
-    return work.materialize(union_all([flows, stays])), nodes, node_count
-
-
-def _iterate(moves: DataFrame, scores: DataFrame, steps: Sequence[str], size: int) -> DataFrame:
-    """Apply `score = 1 + what flows in` repeatedly, keeping each iterate as a column."""
-    state = scores.withColumnRenamed("score", steps[0])
-    for taken, step in enumerate(steps[1:], 1):
-        known = steps[:taken]
-        state = (
-            moves.join(join_side(state.withColumnRenamed(NODE, SRC), size), SRC)
-            .groupBy(F.col(DST).alias(NODE))
-            .agg(
-                *(F.max(F.when(F.col("stay"), F.col(name))).alias(name) for name in known),
-                (1 + F.sum(F.col("share") * F.col(known[-1]))).alias(step),
-            )
-        )
-    return state
+def _moves(edges: DataFrame, nodes: DataFrame, node_count: int, damping: float) -> DataFrame:
+    """Each edge's damped `share` of its source, and one loop per node, which has no share."""
+    outflows = nodes.withColumnRenamed(NODE, SRC)
+    share = F.col("weight") * damping / F.col("outflow")
+    flows = edges.join(join_side(outflows, node_count), SRC).select(SRC, DST, share.alias("share"))
+    return union_all([flows, outflows.select(SRC, F.col(SRC).alias(DST))])
 
 
-def _blend_weights(gram: np.ndarray) -> np.ndarray:
-    """The weights, adding up to 1, that minimise the blend of vectors with these inner products."""
-    lengths = np.sqrt(np.diag(gram))
-    steadied = gram / np.outer(lengths, lengths) + 1e-13 * np.eye(len(gram))
+def _iterate(moves: DataFrame, scores: DataFrame) -> DataFrame:
+    """Apply `score = 1 + what flows in` repeatedly. A node's loop carries its past iterates along.
+
+    The moves are shuffled once, and each step's aggregation leaves the scores where the next
+    step's join needs them.
+    """
+    state = scores.selectExpr(f"{NODE} AS {SRC}", f"score AS {_STEPS[0]}")
+    for taken, step in enumerate(_STEPS[1:], 1):
+        past = [f"max(if(share IS NULL, {name}, NULL)) AS {name}" for name in _STEPS[:taken]]
+        inflow = f"1 + sum(coalesce(share, 0) * {_STEPS[taken - 1]}) AS {step}"
+        arriving = moves.join(state.hint("merge"), SRC).groupBy(F.col(DST).alias(SRC))
+        state = arriving.agg(*map(F.expr, [*past, inflow]))
+    return state.withColumnRenamed(SRC, NODE)
+
+
+def _measure(iterates: DataFrame) -> tuple[float, float, np.ndarray]:
+    """The last iterate's sum, the size of the last change, and the changes' inner products."""
+    changes = [f"({later} - {earlier})" for earlier, later in pairwise(_STEPS)]
+    products = ", ".join(f"sum({one} * {other})" for one in changes for other in changes)
+    total, residual, flat = iterates.selectExpr(
+        f"sum({_STEPS[-1]})", f"sum(abs({changes[-1]}))", f"array({products})"
+    ).first()
+    return total, residual, np.reshape(flat, (len(changes), -1))
+
+
+def _blend(products: np.ndarray) -> str:
+    """The weighted mean of the iterates whose changes cancel best, as a SQL expression."""
+    lengths = np.sqrt(np.diag(products))
+    steadied = products / np.outer(lengths, lengths) + 1e-13 * np.eye(len(products))
     weights = np.linalg.solve(steadied, 1 / lengths) / lengths
-    return weights / weights.sum()
+    weights /= weights.sum()
+    return " + ".join(f"{weight:.17e} * {step}" for weight, step in zip(weights, _STEPS[1:]))

@@ -4,18 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StringType, StructType
 
 from gatewind.functions.flags import key_to_flags
 from gatewind.operators.columns import literal_rows
 from gatewind.operators.constraints import check_unique_key, refuse_if_any
 from gatewind.spec import TableSpec
 
-# The sides that get broadcast here are a few narrow columns, so this is well under 100 MB.
-BROADCAST_ROW_LIMIT = 500_000
+# The largest estimated size in memory at which a join side is still broadcast.
+BROADCAST_BYTES = 64 * 2**20
 
+_ROW_OVERHEAD_BYTES, _NUMBER_BYTES, _TEXT_BYTES = 48, 8, 128
 _KEY_LANES = 256
 
 
@@ -25,7 +28,8 @@ def join_side(rows: DataFrame, row_bound: int) -> DataFrame:
     A small side is broadcast. Any other gets a sort-merge join, which spills when it must and
     whose hot partitions adaptive execution splits.
     """
-    return rows.hint("broadcast" if row_bound <= BROADCAST_ROW_LIMIT else "merge")
+    size = row_bound * (_ROW_OVERHEAD_BYTES + _width(rows.schema))
+    return rows.hint("broadcast" if size <= BROADCAST_BYTES else "merge")
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -35,29 +39,36 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Dimension:
-    """Rows of a known number, in which each of the `unique` columns identifies a row."""
+    """Rows in which each of the `unique` columns identifies a row.
+
+    Before the first join they are counted and checked, unless the way they were made proves both
+    their uniqueness and a `known_bound` on their number.
+    """
 
     rows: DataFrame
     unique: tuple[str, ...]
-    row_bound: int
+    known_bound: int | None = None
+
+    @cached_property
+    def row_bound(self) -> int:
+        return self.check() if self.known_bound is None else self.known_bound
 
-    @classmethod
-    def checked(cls, rows: DataFrame, *unique: str) -> Dimension:
+    def check(self) -> int:
         """Count the rows, and raise if a value of a `unique` column comes twice."""
-        repeats = [F.count(name) - F.count_distinct(name) for name in unique]
-        size, *surplus = rows.agg(F.count("*"), *repeats).first()
-        for name, extra in zip(unique, surplus):
+        repeats = [F.count(name) - F.count_distinct(name) for name in self.unique]
+        size, *surplus = self.rows.agg(F.count("*"), *repeats).first()
+        for name, extra in zip(self.unique, surplus):
             if extra:
-                repeated = check_unique_key(rows.dropna(subset=name), [name])
+                repeated = check_unique_key(self.rows.dropna(subset=name), [name])
                 refuse_if_any(repeated, f"a dimension can't repeat its {name}")
-        return cls(rows, unique, size)
+        return size
 
     def keyed_by(self, key: str, alias: str, columns: Mapping[str, str]) -> DataFrame:
         """A join side: the unique column `key` as `alias`, and `columns` under their new names."""
         if key not in self.unique:
             raise ValueError(f"{key} isn't known to be unique in this dimension")
-        renamed = [F.col(old).alias(new) for new, old in {alias: key, **columns}.items()]
-        return join_side(self.rows.select(*renamed), self.row_bound)
+        renamed = [f"`{old}` AS `{new}`" for new, old in {alias: key, **columns}.items()]
+        return join_side(self.rows.selectExpr(*renamed), self.row_bound)
 
 
 def seed_dimension(spark: SparkSession, spec: TableSpec, rows: Iterable[Sequence]) -> Dimension:
@@ -129,3 +140,9 @@ def assign_surrogate_keys(new: DataFrame, existing: DataFrame, code: str, key: s
     highest = existing.agg(F.coalesce(F.max(key), F.lit(0))).scalar()
     stepped = new.withColumn(key, (place - 1) * _KEY_LANES + lane + 1)
     return stepped.withColumn(key, highest + F.col(key))
+
+
+def _width(data_type: DataType) -> int:
+    if isinstance(data_type, StructType):
+        return sum(_width(field.dataType) for field in data_type)
+    return _TEXT_BYTES if isinstance(data_type, StringType) else _NUMBER_BYTES

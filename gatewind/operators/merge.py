@@ -32,7 +32,13 @@ def apply_corrections(rows: DataFrame, spec: TableSpec) -> DataFrame:
     The spec's `updates` come from the last version and the other columns from the first. Within
     a load, versions are ordered by the columns that are never updated and then by the others.
     """
-    return fold_ranked_versions(rank_versions(rows, spec), spec).select(spec.columns)
+    order = _rank_order(spec)
+    updated = [name for name in spec.values if name in spec.updates]
+    ends = rows.groupBy(*spec.key).agg(
+        F.min(F.struct(*order)).alias("first"), F.max(F.struct(*order, *updated)).alias("last")
+    )
+    holder = dict.fromkeys(order, "first.") | dict.fromkeys([LOADED_TS, *updated], "last.")
+    return ends.select(*(holder.get(name, "") + name for name in spec.columns))
 
 
 def rank_fields(spec: TableSpec) -> tuple[Field, Field]:

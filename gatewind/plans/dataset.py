@@ -1,21 +1,20 @@
-"""A folder of input tables in Parquet, and the layers that follow from them.
-
-The `queries` modules use this to run any job on such a folder without an existing warehouse.
-"""
+"""The layers that queries read: stored in a warehouse, or derived from a folder of input tables."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from abc import ABC, abstractmethod
 from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gatewind.operators.history import END
 from gatewind.operators.increments import increment_slice, read_marker
 from gatewind.operators.lookups import Dimension
 from gatewind.plans import detail, fact, schemas
 from gatewind.plans.dimensions import airport_dimension
 from gatewind.plans.feeds import FEEDS, FLIGHTS, WEATHER, Feed
+from gatewind.plans.settings import DEFAULTS, Settings
 from gatewind.plans.warehouse import Warehouse
 from gatewind.sources.files import materialize, scratch_path
 from gatewind.sources.markers import LOAD_MARKERS
@@ -36,91 +35,162 @@ DELIVERED_LINES = TableSpec(
 _LINE_TABLES = {FLIGHTS.name: "flight_csv", WEATHER.name: "weather_csv"}
 
 
-@dataclass(frozen=True)
-class Dataset:
-    """The tables `<folder>/<name>.parquet`. With `through`, later raw loads haven't arrived yet."""
+def open_layers(spark: SparkSession, folder: str) -> Layers:
+    """The layers in a folder, which is either a warehouse's root or a `Dataset`."""
+    if Warehouse.exists(spark, folder):
+        return StoredLayers(Warehouse.open(spark, folder))
+    return Dataset(spark, folder)
 
-    spark: SparkSession
-    folder: str
-    through: datetime | None = None
 
-    def marker(self, flow: str) -> datetime:
-        return read_marker(self.markers, flow)
+class Layers(ABC):
+    """Each layer's rows, wherever they come from."""
 
-    def at_marker(self, flow: str) -> Dataset:
-        """The data as it was when the flow last ran."""
-        return replace(self, through=self.marker(flow))
-
-    def warehouse(self, root: str | None = None) -> Warehouse:
-        """A warehouse fed by these raw tables; by default a new one in the shared folder."""
-        raw = {feed.name: self.raw(feed) for feed in FEEDS}
-        return Warehouse(self.spark, root or scratch_path(self.spark), self.airport_rows, raw=raw)
+    airports: Dimension
+    settings: Settings
 
+    @abstractmethod
     def raw(self, feed: Feed) -> DataFrame:
-        return increment_slice(self._scan(f"raw_{feed.name}", feed.raw), through=self.through)
-
-    def lines(self, feed: Feed) -> DataFrame:
-        return self._scan(_LINE_TABLES[feed.name], DELIVERED_LINES)
+        """The feed's rows as they were delivered."""
 
     def typed(self, feed: Feed) -> DataFrame:
+        """The feed's well-formed rows, repeats included."""
         return feed.typed(self.raw(feed))
 
+    @abstractmethod
     def staged(self, feed: Feed) -> DataFrame:
-        return feed.staged(self.raw(feed))
+        """The feed's one row per key."""
 
-    @cached_property
-    def markers(self) -> DataFrame:
-        return self._scan("load_markers", LOAD_MARKERS)
+    @property
+    @abstractmethod
+    def flights(self) -> DataFrame:
+        """The detail flights."""
+
+    @property
+    @abstractmethod
+    def history(self) -> DataFrame:
+        """Weather history."""
+
+    @property
+    def stored_history(self) -> DataFrame:
+        """Weather history that is cheap to read more than once."""
+        return self.history
+
+    @property
+    def observations(self) -> DataFrame:
+        """The versions of weather history without their ends."""
+        return self.history.drop(END)
 
     @cached_property
+    def spans(self) -> Dimension:
+        """The time that each airport's history covers."""
+        return fact.weather_coverage(self.stored_history, self.airports)
+
+    @property
+    @abstractmethod
     def mart(self) -> DataFrame:
-        """The shared fact table, as other writers left it."""
-        return self._scan("mart_departures", schemas.FACT_DEPARTURE)
+        """The fact table, with the rows of all its authors."""
+
+
+class StoredLayers(Layers):
+    """The tables of a warehouse."""
+
+    def __init__(self, warehouse: Warehouse):
+        self.airports = warehouse.airports
+        self.settings = warehouse.settings
+        self._warehouse = warehouse
+
+    def raw(self, feed: Feed) -> DataFrame:
+        return self._warehouse.table(feed.raw).read()
+
+    def staged(self, feed: Feed) -> DataFrame:
+        return self._warehouse.table(feed.staging).read()
 
     @cached_property
-    def archive(self) -> DataFrame:
-        """Weather history that an older loader left."""
-        return self._scan("weather_archive", schemas.WEATHER_HISTORY)
+    def flights(self) -> DataFrame:
+        return self._warehouse.table(schemas.DETAIL_FLIGHTS).read()
 
     @cached_property
-    def airport_rows(self) -> DataFrame:
-        return self._scan("airports", schemas.AIRPORTS)
+    def history(self) -> DataFrame:
+        return self._warehouse.table(schemas.WEATHER_HISTORY).read()
 
     @cached_property
-    def airports(self) -> Dimension:
-        return airport_dimension(self.airport_rows)
+    def mart(self) -> DataFrame:
+        return self._warehouse.table(schemas.FACT_DEPARTURE).read()
+
+
+class Dataset(Layers):
+    """The input tables `<folder>/<name>.parquet`; staging and detail are computed on demand.
+
+    With `through`, the raw loads after that time haven't arrived yet.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, through: datetime | None = None):
+        self.spark = spark
+        self.folder = folder
+        self.through = through
+        self.airports = airport_dimension(self._scan("airports", schemas.AIRPORTS))
+        self.settings = DEFAULTS
+
+    def marker(self, flow: str) -> datetime:
+        return read_marker(self.markers, flow)
+
+    def at_marker(self, flow: str) -> Dataset:
+        """The data as it was when the flow last ran."""
+        earlier = Dataset(self.spark, self.folder, self.marker(flow))
+        earlier.airports = self.airports
+        return earlier
+
+    def warehouse(self, root: str | None = None) -> Warehouse:
+        """A warehouse fed by these raw tables; by default a new one in the shared folder."""
+        raw = {feed.name: self.raw(feed) for feed in FEEDS}
+        root = root or scratch_path(self.spark)
+        return Warehouse(self.spark, root, self.airports, self.settings, raw)
+
+    def lines(self, feed: Feed) -> DataFrame:
+        """The feed's delivered files, line by line."""
+        return self._scan(_LINE_TABLES[feed.name], DELIVERED_LINES)
+
+    def raw(self, feed: Feed) -> DataFrame:
+        return increment_slice(self._scan(f"raw_{feed.name}", feed.raw), through=self.through)
+
+    def staged(self, feed: Feed) -> DataFrame:
+        return feed.staged(self.raw(feed))
 
     @cached_property
     def flights(self) -> DataFrame:
-        """The detail flights."""
-        return detail.detail_flights(self.staged(FLIGHTS), self.airports)
+        return detail.detail_flights(self.staged(FLIGHTS), self.airports, self.settings)
 
     @cached_property
     def observations(self) -> DataFrame:
-        """The versions of weather history without their ends, which take a window to find."""
-        return detail.classified_observations(self._placed_weather)
+        placed = detail.with_station_airport(self.staged(WEATHER), self.airports)
+        return detail.classified_observations(placed, self.settings)
 
     @cached_property
     def history(self) -> DataFrame:
-        return detail.weather_versions(self._placed_weather)
+        return detail.weather_versions(self.observations)
 
     @cached_property
     def stored_history(self) -> DataFrame:
-        """The history computed once, for jobs that read it more than once."""
         return materialize(self.history)
 
-    @cached_property
-    def spans(self) -> Dimension:
-        return fact.weather_coverage(self.stored_history, self.airports)
-
     @cached_property
     def departures(self) -> DataFrame:
         """Our fact rows, built from scratch."""
-        return fact.departures(self.flights, self.stored_history, self.spans)
+        return fact.departures(self.flights, self.stored_history, self.spans, self.settings)
 
-    @property
-    def _placed_weather(self) -> DataFrame:
-        return detail.with_station_airport(self.staged(WEATHER), self.airports)
+    @cached_property
+    def mart(self) -> DataFrame:
+        return self._scan("mart_departures", schemas.FACT_DEPARTURE)
+
+    @cached_property
+    def archive(self) -> DataFrame:
+        """Weather history that an older loader left."""
+        return self._scan("weather_archive", schemas.WEATHER_HISTORY)
+
+    @cached_property
+    def markers(self) -> DataFrame:
+        """The log of how far each flow has loaded."""
+        return self._scan("load_markers", LOAD_MARKERS)
 
     def _scan(self, name: str, spec: TableSpec) -> DataFrame:
         return scan_table(self.spark, spec, f"{self.folder}/{name}.parquet")

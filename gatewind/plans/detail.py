@@ -127,10 +127,9 @@ def classified_observations(placed: DataFrame, settings: Settings = DEFAULTS) ->
     )
 
 
-def weather_versions(placed: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """History in which every observation is a version, even if it equals the one before."""
-    versions = validity_intervals(classified_observations(placed, settings), PER_AIRPORT)
-    return versions.select(WEATHER_HISTORY.columns)
+def weather_versions(observations: DataFrame) -> DataFrame:
+    """History in which every classified observation is a version, even if it equals the last."""
+    return validity_intervals(observations, PER_AIRPORT).select(WEATHER_HISTORY.columns)
 
 
 def splice_history(table: Table, versions: DataFrame, *, replace_stored: bool = False) -> Load:
@@ -148,7 +147,7 @@ def extend_history(
 ) -> Load:
     """Add staged observations to the history; those of unknown stations are set aside."""
     placed = with_station_airport(staged, warehouse.airports)
-    versions = weather_versions(placed, warehouse.settings)
+    versions = weather_versions(classified_observations(placed, warehouse.settings))
     history = warehouse.table(WEATHER_HISTORY)
     return with_quarantine(
         lambda: splice_history(history, versions, replace_stored=replace_stored),
@@ -161,7 +160,8 @@ def extend_history(
 def _write_flights(warehouse: Warehouse, increment: Increment) -> Load:
     staged = increment.of(warehouse.table(STAGING_FLIGHTS))
     batch = detail_flights(staged, warehouse.airports, warehouse.settings)
-    return warehouse.table(DETAIL_FLIGHTS).upsert(batch, warehouse.settings.updates(DETAIL_FLIGHTS))
+    updates = warehouse.settings.updates(DETAIL_FLIGHTS)
+    return warehouse.table(DETAIL_FLIGHTS).upsert(batch, updates, grouped=True)
 
 
 def _write_weather(warehouse: Warehouse, increment: Increment) -> Load:

@@ -15,7 +15,7 @@ from gatewind.operators.lookups import (
 )
 from gatewind.plans.schemas import AIRPORTS, CANCELLATION_CODES, WEATHER_FLAGS
 from gatewind.sources.files import materialize
-from gatewind.sources.tables import Table
+from gatewind.sources.tables import Load, Table
 
 # The cancellation codes of US on-time reporting, with their meanings.
 CANCELLATION_REASONS = {
@@ -35,13 +35,13 @@ def weather_types(spark: SparkSession) -> Dimension:
 
 
 def airport_dimension(airports: DataFrame) -> Dimension:
-    """The airports, after checking that no key and no code comes twice."""
-    return Dimension.checked(airports, "dwh_dk", "src_iata_id")
+    """The airports. Joining them fails if a key or a code comes twice."""
+    return Dimension(airports, ("dwh_dk", "src_iata_id"))
 
 
-def airport_key(airports: DataFrame, code: str) -> Column:
+def airport_key(airports: Dimension, code: str) -> Column:
     """The key of the airport with this code; null if there is none."""
-    return constant_key(airports, "src_iata_id", code, "dwh_dk")
+    return constant_key(airports.rows, "src_iata_id", code, "dwh_dk")
 
 
 def stations(airports: Dimension) -> Dimension:
@@ -61,6 +61,11 @@ def weather_type_usage(types: DataFrame, versions: DataFrame) -> DataFrame:
     return types.join(usage, "weather_type_dk", "left").fillna(0, ["versions", "airport_count"])
 
 
+def add_airports(table: Table, airports: DataFrame) -> Load:
+    """Store the airports whose key is new, unless that would give a code a second key."""
+    return table.insert_absent(airports, audit=lambda rows: airport_dimension(rows).check())
+
+
 def extend_airports(table: Table, airports: DataFrame, staged_flights: DataFrame) -> DataFrame:
     """Store the airports plus a new key for each code that only the flights know.
 
@@ -75,7 +80,7 @@ def extend_airports(table: Table, airports: DataFrame, staged_flights: DataFrame
     unknown = usage.select("src_iata_id").join(airports, "src_iata_id", "anti")
     added = assign_surrogate_keys(unknown, airports, "src_iata_id", "dwh_dk")
     extended = airports.select(AIRPORTS.columns).unionByName(added, allowMissingColumns=True)
-    stored = table.overwrite(extended, audit=airport_dimension).rows()
+    stored = add_airports(table, extended).rows()
     return (
         stored.join(unknown.withColumn("is_new", F.lit(True)), "src_iata_id", "left")
         .join(usage, "src_iata_id", "left")

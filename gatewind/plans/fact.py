@@ -104,16 +104,21 @@ def months_covered(versions: DataFrame, months: Collection[str]) -> set[str]:
 
 
 def backfill_month(warehouse: Warehouse, month: str) -> Load:
-    """Rebuild our fact rows of one month, like '2024-02', in every column, from the detail layer.
+    """Replace our fact rows of one month, like '2024-02', by a rebuild from the detail layer.
 
     This clears what partial updates left stale. Other months, other authors' flights and the
-    markers stay as they are.
+    markers stay as they are, and a month without flights changes nothing.
     """
     history = warehouse.table(WEATHER_HISTORY).read()
     spans = weather_coverage(history, warehouse.airports)
     flights = warehouse.table(DETAIL_FLIGHTS).read([month])
     rebuilt = departures(flights, _in_force_during(history, [month]), spans, warehouse.settings)
-    return warehouse.table(FACT_DEPARTURE).upsert(rebuilt, FACT_DEPARTURE.columns)
+
+    def replace_ours(stored: DataFrame, ours: DataFrame) -> DataFrame:
+        theirs = stored.where(~F.col("author").eqNullSafe(warehouse.settings.author))
+        return ours.unionByName(theirs.join(ours, list(FACT_DEPARTURE.key), "anti"))
+
+    return warehouse.table(FACT_DEPARTURE).merge(rebuilt, replace_ours)
 
 
 def upsert_concurrently(table: Table, batches: Sequence[DataFrame]) -> list[Load]:
@@ -145,8 +150,8 @@ def _departures(
 def _in_force_during(history: DataFrame, months: Collection[str]) -> DataFrame:
     if not months:
         return history.where("false")
-    starts, ends = year_month(F.col(START)), year_month(F.col(END))
-    return history.where((starts <= max(months)) & (ends >= min(months)))
+    first, last = (F.lit(f"{month}-01").cast("timestamp_ntz") for month in (min(months), max(months)))
+    return history.where((F.col(END) > first) & (F.col(START) < last + F.expr("INTERVAL 1 MONTH")))
 
 
 def _write(warehouse: Warehouse, increment: Increment) -> Load:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from gatewind.functions import forms
-from gatewind.operators.casting import Casting, cast_columns
+from gatewind.operators.casting import Casting, cast_columns, malformed_rows
 from gatewind.operators.columns import fill_null_text
 from gatewind.operators.merge import apply_corrections, keep_first_version
 from gatewind.plans import schemas
@@ -20,12 +20,15 @@ class Feed:
     """One source system, from its files to its staging table."""
 
     name: str
-    raw: TableSpec
     layout: CsvLayout
     casting: Casting
     quarantine: TableSpec
     blank_if_null: tuple[str, ...] = ()
 
+    @property
+    def raw(self) -> TableSpec:
+        return self.casting.source
+
     @property
     def staging(self) -> TableSpec:
         return self.casting.target
@@ -39,6 +42,10 @@ class Feed:
         """The well-formed raw rows, typed and cleaned, repeats included."""
         return fill_null_text(cast_columns(raw, self.casting), self.blank_if_null)
 
+    def malformed(self, raw: DataFrame) -> DataFrame:
+        """The other raw rows, with their faults, as the quarantine table keeps them."""
+        return malformed_rows(raw, self.casting)
+
     def settled(self, typed: DataFrame) -> DataFrame:
         """One row per key of the typed rows."""
         settle = apply_corrections if self.takes_corrections else keep_first_version
@@ -56,9 +63,9 @@ def _delivered(raw: TableSpec) -> tuple[Field, ...]:
 
 FLIGHTS = Feed(
     name="flights",
-    raw=schemas.RAW_FLIGHTS,
     layout=CsvLayout(_delivered(schemas.RAW_FLIGHTS), ",", {"cancelled": forms.NUMBER}),
     casting=Casting(
+        schemas.RAW_FLIGHTS,
         schemas.STAGING_FLIGHTS,
         {
             "flight_year": forms.INTEGER,
@@ -80,9 +87,9 @@ FLIGHTS = Feed(
 
 WEATHER = Feed(
     name="weather",
-    raw=schemas.RAW_WEATHER,
     layout=CsvLayout(_delivered(schemas.RAW_WEATHER), ";"),
     casting=Casting(
+        schemas.RAW_WEATHER,
         schemas.STAGING_WEATHER,
         {
             "local_datetime": forms.DAY_FIRST_TIMESTAMP,

@@ -6,20 +6,26 @@ started again. An initial load is the first run, which has no marker and takes e
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
-from functools import reduce
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from gatewind.operators.increments import increment_bounds, increment_slice
+from gatewind.operators.increments import increment_slice
+from gatewind.operators.tallies import union_all
 from gatewind.plans.warehouse import Warehouse
 from gatewind.session import run_together
 from gatewind.sources.tables import Load, Table
 from gatewind.spec import LOADED_TS, TableSpec
 
+log = logging.getLogger(__name__)
+
 Source = Table | DataFrame
+Result = TypeVar("Result")
 
 
 @dataclass(frozen=True)
@@ -52,23 +58,25 @@ class Flow:
     def pending(self, warehouse: Warehouse) -> Increment | None:
         """What the next run would take, if anything. Rows that arrive later wait for another."""
         unread = Increment(self.name, warehouse.markers.read(self.name))
-        stamps = [unread.of(source).select(LOADED_TS) for source in self.sources(warehouse)]
-        bounds = increment_bounds(reduce(DataFrame.union, stamps), unread.after or datetime.min)
-        newest = bounds.select("ts2").first()[0]
-        return newest and Increment(self.name, unread.after, newest)
+        stamps = union_all(unread.of(source).select(LOADED_TS) for source in self.sources(warehouse))
+        newest = stamps.agg(F.max(LOADED_TS)).first()[0]
+        return replace(unread, through=newest) if newest else None
 
     def run(self, warehouse: Warehouse) -> Load:
+        """Load what is pending. Without new rows, neither the table nor the marker changes."""
         increment = self.pending(warehouse)
         if increment is None:
+            log.info("%s: nothing new", self.name)
             return warehouse.table(self.target).unchanged()
         load = self.write(warehouse, increment)
         warehouse.markers.advance(self.name, increment.through)
+        log.info("%s: loaded through %s into %s", self.name, increment.through, sorted(load.months))
         return load
 
 
 def with_quarantine(
-    write: Callable[[], Load], quarantine: Table, set_aside: DataFrame, label: str | None
-) -> Load:
+    write: Callable[[], Result], quarantine: Table, set_aside: DataFrame, label: str | None
+) -> Result:
     """Do a write while the rows that it leaves out are appended to their quarantine table."""
-    load, _ = run_together(quarantine.spark, write, lambda: quarantine.append(set_aside, label))
-    return load
+    result, _ = run_together(quarantine.spark, write, lambda: quarantine.append(set_aside, label))
+    return result

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatewind.operators.casting import malformed_rows
 from gatewind.operators.constraints import check_unique_key
 from gatewind.operators.history import earliest_value
 from gatewind.operators.lookups import broadcast_if_small
@@ -31,7 +30,7 @@ def stage_all_or_nothing(warehouse: Warehouse, feed: Feed, raw: DataFrame) -> Da
     typed, malformed = run_together(
         spark,
         lambda: materialize(feed.typed(raw)),
-        lambda: materialize(malformed_rows(raw, feed.casting)),
+        lambda: materialize(feed.malformed(raw)),
     )
     conflicts = materialize(check_unique_key(typed.distinct(), [LOADED_TS, *key]))
     refused = F.col("malformed_rows") > 0
@@ -49,8 +48,7 @@ def stage_all_or_nothing(warehouse: Warehouse, feed: Feed, raw: DataFrame) -> Da
 
     accepted = typed.join(broadcast_if_small(verdicts.where(~refused)), LOADED_TS, "semi")
     load, _ = run_together(spark, lambda: write_staging(warehouse, feed, accepted), keep_offenders)
-    stored_before = load.table.read(version=load.before.version)
-    first_seen = absent_rows(stored_before, earliest_value(accepted, LOADED_TS, key), key)
+    first_seen = absent_rows(load.rows_before(), earliest_value(accepted, LOADED_TS, key), key)
     new_keys = first_seen.groupBy(LOADED_TS).agg(F.count("*").alias("new_keys"))
     report = verdicts.join(new_keys, LOADED_TS, "left").fillna({"new_keys": 0})
     return report.select(F.lit(feed.name).alias("feed"), "*")

@@ -7,9 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatewind.operators.casting import malformed_rows
 from gatewind.operators.lookups import Dimension, attach_constant_key
-from gatewind.plans.detail import detail_flights, weather_versions
+from gatewind.plans.detail import classified_observations, detail_flights, weather_versions
 from gatewind.plans.dimensions import cancellation_codes, weather_types
 from gatewind.plans.fact import departures, unkeyed_flights, weather_coverage
 from gatewind.plans.feeds import FLIGHTS, WEATHER
@@ -22,11 +21,13 @@ from gatewind.sources.files import materialize
 
 
 def hub_observations(
-    raw_weather: DataFrame, airports: DataFrame, settings: Settings = DEFAULTS
+    raw_weather: DataFrame, airports: Dimension, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The hub station's staged observations, all with the hub's `airport_dk`."""
     staged = WEATHER.staged(raw_weather.where(F.col("icao_code") == settings.hub_station))
-    return attach_constant_key(staged, airports, "src_iata_id", settings.hub, "dwh_dk", "airport_dk")
+    return attach_constant_key(
+        staged, airports.rows, "src_iata_id", settings.hub, "dwh_dk", "airport_dk"
+    )
 
 
 class HubJob:
@@ -43,9 +44,10 @@ class HubJob:
         self._airports = airports
         self._settings = settings
         at_hub = (F.col("origin") == settings.hub) | (F.col("destination") == settings.hub)
-        self._flights = detail_flights(FLIGHTS.staged(raw_flights.where(at_hub)), airports, settings)
-        observations = hub_observations(raw_weather, airports.rows, settings)
-        self._history = materialize(weather_versions(observations, settings))
+        staged = FLIGHTS.staged(raw_flights.where(at_hub))
+        self._flights = detail_flights(staged, airports, settings)
+        placed = hub_observations(raw_weather, airports, settings)
+        self._history = materialize(weather_versions(classified_observations(placed, settings)))
         self._spans = weather_coverage(self._history, airports)
 
     def view(self) -> DataFrame:
@@ -58,7 +60,7 @@ class HubJob:
 
     def quarantine(self, warehouse: Warehouse) -> None:
         """Store the malformed raw rows, and the hub's flights whose other end is unknown."""
-        set_aside = {feed.quarantine: malformed_rows(raw, feed.casting) for feed, raw in self._raw}
+        set_aside = {feed.quarantine: feed.malformed(raw) for feed, raw in self._raw}
         set_aside[UNKEYED_FLIGHTS] = unkeyed_flights(self._flights, self._spans)
         label = f"hub:{self._settings.hub}"
         run_together(

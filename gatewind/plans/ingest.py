@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,17 +18,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gatewind.functions.clock import MICROSECOND, instant
 from gatewind.plans.feeds import Feed
-from gatewind.plans.flows import with_quarantine
-from gatewind.plans.schemas import REJECTED_LINES
+from gatewind.plans.flows import Result, with_quarantine
+from gatewind.plans.schemas import RAW_WEATHER, REJECTED_LINES
 from gatewind.plans.warehouse import Warehouse
-from gatewind.sources.csv import number_lines, parse_lines, read_lines
+from gatewind.sources.csv import parse_files, read_lines
 from gatewind.sources.files import Location, WorkFolder
-from gatewind.sources.streams import Pace, start_stream
+from gatewind.sources.streams import CATCH_UP, Pace, start_stream
 from gatewind.sources.tables import Load
 from gatewind.spec import LOADED_TS
 
 _DELIVERY = r".*/delivery=(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d(?:\.\d+)?)(_[^/]*)?/.*"
 _STATION_GROUP = 7
+_STATION = RAW_WEATHER.field("icao_code")
 
 
 def rejected_lines(parsed: DataFrame, feed: Feed) -> DataFrame:
@@ -54,7 +56,7 @@ def delivery_columns(
     return {
         "file_name": _unescape(F.regexp_replace(path, parents, "")),
         LOADED_TS: instant(load_ts) if load_ts else F.coalesce(arrival, modified),
-        "icao_code": F.coalesce(named, F.lit(station)),
+        _STATION.name: F.coalesce(named, F.lit(station)),
     }
 
 
@@ -63,12 +65,14 @@ def take_delivery(
     feed: Feed,
     lines: DataFrame,
     per_file: dict[str, Column],
-    store: Callable[[DataFrame], Load],
+    store: Callable[[DataFrame], Result],
     label: str | None = None,
-) -> Load:
+) -> Result:
     """Pass the acceptable lines of some files to `store` as raw rows, and quarantine the others."""
     with WorkFolder(warehouse.spark) as work:
-        parsed = parse_lines(number_lines(lines, work, per_file), feed.layout)
+        parsed = parse_files(lines, feed.layout, work, per_file)
+        if _STATION.name in feed.raw.columns:
+            parsed = _refuse_long_stations(parsed)
         return with_quarantine(
             lambda: store(accepted_rows(parsed, feed)),
             warehouse.table(REJECTED_LINES),
@@ -91,12 +95,12 @@ def ingest_files(
     spark = warehouse.spark
     station = station or warehouse.settings.hub_station
     per_file = delivery_columns(Location(spark, path), station, load_ts)
-    lines = read_lines(spark.read, path)
-    return take_delivery(warehouse, feed, lines, per_file, warehouse.table(feed.raw).append)
+    append = partial(warehouse.table(feed.raw).append, grouped=True)
+    return take_delivery(warehouse, feed, read_lines(spark.read, path), per_file, append)
 
 
 def ingest_new_files(
-    warehouse: Warehouse, feed: Feed, landing: str, pace: Pace = Pace()
+    warehouse: Warehouse, feed: Feed, landing: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Append each file of a landing folder to the raw table exactly once.
 
@@ -109,13 +113,21 @@ def ingest_new_files(
         per_file = delivery_columns(Location(spark, landing), warehouse.settings.hub_station)
         if passed := warehouse.markers.newest():
             per_file[LOADED_TS] = F.greatest(per_file[LOADED_TS], instant(passed + MICROSECOND))
-        raw = warehouse.table(feed.raw)
-        take_delivery(warehouse, feed, lines, per_file, lambda rows: raw.append(rows, label), label)
+        append = partial(warehouse.table(feed.raw).append, label=label, grouped=True)
+        take_delivery(warehouse, feed, lines, per_file, append, label)
 
     checkpoint = warehouse.checkpoint_path(f"ingest_{feed.name}")
     return start_stream(read_lines(pace.reader(spark), landing), ingest, checkpoint, pace)
 
 
+def _refuse_long_stations(parsed: DataFrame) -> DataFrame:
+    unfit = F.isnull("problem") & (F.length(_STATION.name) > _STATION.max_length)
+    verdict = {"problem": "too_long", "column_name": _STATION.name}
+    return parsed.withColumns(
+        {name: F.when(unfit, value).otherwise(F.col(name)) for name, value in verdict.items()}
+    )
+
+
 def _unescape(value: Column) -> Column:
     """Undo %XX escapes. A file's URI has one layer of them, and a folder name may have its own."""
     return F.coalesce(F.try_url_decode(F.replace(value, F.lit("+"), F.lit("%2B"))), value)

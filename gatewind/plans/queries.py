@@ -251,4 +251,4 @@ def extend_airport_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored airport dimension, with new keys for the codes that only flights know."""
     data = Dataset(spark, data_dir)
     table = data.warehouse().table(schemas.AIRPORTS)
-    return extend_airports(table, data.airport_rows, data.staged(FLIGHTS))
+    return extend_airports(table, data.airports.rows, data.staged(FLIGHTS))

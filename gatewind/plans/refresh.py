@@ -8,7 +8,7 @@ from gatewind.plans.detail import DDS_FLIGHTS, DDS_WEATHER
 from gatewind.plans.fact import FACT
 from gatewind.plans.feeds import FLIGHTS, WEATHER
 from gatewind.plans.ingest import ingest_new_files
-from gatewind.plans.settings import DEFAULTS, Settings
+from gatewind.plans.settings import Settings
 from gatewind.plans.staging import STAGE_FLIGHTS, STAGE_WEATHER
 from gatewind.plans.views import publish_flights_view
 from gatewind.plans.warehouse import Warehouse
@@ -38,15 +38,14 @@ def refresh_warehouse(
     weather_folder: str,
     airports: DataFrame,
     root: str,
-    settings: Settings = DEFAULTS,
+    settings: Settings | None = None,
 ) -> DataFrame:
     """Load the CSV files that are new in the two folders into every layer, and publish the view.
 
     Bad lines and rows go to quarantine and never stop the load. A call with no new files changes
     no table. Run one refresh of a warehouse at a time.
     """
-    warehouse = Warehouse(spark, root, airports, settings)
-    warehouse.create()
+    warehouse = Warehouse.create(spark, root, airports, settings)
     await_streams(
         ingest_new_files(warehouse, FLIGHTS, flights_folder),
         ingest_new_files(warehouse, WEATHER, weather_folder),

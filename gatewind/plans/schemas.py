@@ -5,8 +5,6 @@ Times are wall-clock times without a zone. A time of day is stored as minutes si
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from gatewind.operators.casting import FAULTS
 from gatewind.operators.history import END, OPEN_END, START
 from gatewind.spec import LOADED_TS, Field, TableSpec, text
@@ -207,7 +205,10 @@ CANCELLATION_CODES = TableSpec(
 
 WEATHER_TYPES = TableSpec(
     "dds/weather_types",
-    (text("weather_type_dk", 6), *(Field(flag, "smallint", required=True) for flag in WEATHER_FLAGS)),
+    (
+        text("weather_type_dk", 6),
+        *(Field(flag, "smallint", required=True) for flag in WEATHER_FLAGS),
+    ),
     key=("weather_type_dk",),
 )
 
@@ -240,10 +241,20 @@ FACT_DEPARTURE = TableSpec(
     updates=("weather_type_dk", "flight_actual_time", "author", LOADED_TS),
 )
 
+LAYER_TABLES = (
+    RAW_FLIGHTS,
+    RAW_WEATHER,
+    STAGING_FLIGHTS,
+    STAGING_WEATHER,
+    DETAIL_FLIGHTS,
+    WEATHER_HISTORY,
+    FACT_DEPARTURE,
+)
+
 
 def unconstrained(name: str, like: TableSpec, *extra: Field) -> TableSpec:
     """A table for rows of another one's shape that may break any of its rules."""
-    return TableSpec(name, (*(replace(field, required=False) for field in like.fields), *extra))
+    return TableSpec(name, (*(Field(field.name, field.type) for field in like.fields), *extra))
 
 
 # Quarantine: whatever a load set aside, so that every input row is accounted for.
@@ -265,3 +276,13 @@ CONFLICTING_FLIGHTS = unconstrained("quarantine/conflicting_flights", STAGING_FL
 UNKNOWN_STATIONS = unconstrained("quarantine/unknown_stations", STAGING_WEATHER)
 UNKEYED_FLIGHTS = unconstrained("quarantine/unkeyed_flights", DETAIL_FLIGHTS)
 CLASHING_VERSIONS = unconstrained("quarantine/clashing_versions", WEATHER_HISTORY)
+
+QUARANTINE_TABLES = (
+    REJECTED_LINES,
+    MALFORMED_FLIGHTS,
+    MALFORMED_WEATHER,
+    CONFLICTING_FLIGHTS,
+    UNKNOWN_STATIONS,
+    UNKEYED_FLIGHTS,
+    CLASHING_VERSIONS,
+)

@@ -7,7 +7,6 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from gatewind.operators.casting import malformed_rows
 from gatewind.operators.columns import distinct_rows
 from gatewind.plans.feeds import FLIGHTS, WEATHER, Feed
 from gatewind.plans.flows import Flow, Increment, with_quarantine
@@ -38,7 +37,7 @@ def _staging_flow(feed: Feed) -> Flow:
         return with_quarantine(
             lambda: write_staging(warehouse, feed, feed.typed(raw)),
             warehouse.table(feed.quarantine),
-            malformed_rows(raw, feed.casting),
+            feed.malformed(raw),
             increment.label,
         )
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import asdict
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,44 +13,71 @@ from gatewind.plans import dimensions, schemas
 from gatewind.plans.feeds import Feed
 from gatewind.plans.settings import DEFAULTS, Settings
 from gatewind.session import run_together
+from gatewind.sources.files import Location
+from gatewind.sources.journal import Journal
 from gatewind.sources.markers import Markers
 from gatewind.sources.tables import Table, snapshot_table
 from gatewind.spec import TableSpec
 
-LAYER_TABLES = (
-    schemas.RAW_FLIGHTS,
-    schemas.RAW_WEATHER,
-    schemas.STAGING_FLIGHTS,
-    schemas.STAGING_WEATHER,
-    schemas.DETAIL_FLIGHTS,
-    schemas.WEATHER_HISTORY,
-    schemas.FACT_DEPARTURE,
-)
-
 
 class Warehouse:
     """All state is in the files under `root`, so a new object continues where another stopped.
 
-    `airports` is maintained elsewhere. So may the raw layer be: `raw` maps a feed's name to rows
-    that the staging flow reads in place of the warehouse's own raw table.
+    The raw layer may be maintained elsewhere: `raw` maps a feed's name to rows that the staging
+    flow reads in place of the warehouse's own raw table.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         root: str,
-        airports: DataFrame,
+        airports: Dimension,
         settings: Settings = DEFAULTS,
         raw: Mapping[str, DataFrame] | None = None,
     ):
         self.spark = spark
         self.root = str(root)
-        self.airport_rows = airports
+        self.airports = airports
         self.settings = settings
         self.markers = Markers(spark, self.root)
         self._raw = dict(raw or {})
         self._tables: dict[TableSpec, Table] = {}
 
+    @classmethod
+    def create(
+        cls, spark: SparkSession, root: str, airports: DataFrame, settings: Settings | None = None
+    ) -> Warehouse:
+        """Create the tables and dimensions that are missing under `root`, and open the warehouse.
+
+        The settings are stored with it, so that a later run can't load by other rules unnoticed.
+        Airports whose key isn't stored yet are added; stored ones never change.
+        """
+        journal = _settings_journal(spark, root)
+        journal.revise(lambda stored: stored or asdict(settings or DEFAULTS))
+        if settings and settings != (stored := Settings(**journal.latest()[1])):
+            raise ValueError(f"the warehouse at {root} was created with {stored}")
+        for spec in schemas.LAYER_TABLES:
+            Table(spark, root, spec).create()
+        run_together(
+            spark,
+            lambda: dimensions.add_airports(Table(spark, root, schemas.AIRPORTS), airports),
+            lambda: cls.open(spark, root).code_dimensions,
+        )
+        return cls.open(spark, root)
+
+    @classmethod
+    def open(cls, spark: SparkSession, root: str) -> Warehouse:
+        """The warehouse that was created under `root`, with its stored settings and airports."""
+        if not cls.exists(spark, root):
+            raise FileNotFoundError(f"there is no warehouse at {root}")
+        _, settings = _settings_journal(spark, root).latest()
+        airports = dimensions.airport_dimension(Table(spark, root, schemas.AIRPORTS).read())
+        return cls(spark, root, airports, Settings(**settings))
+
+    @staticmethod
+    def exists(spark: SparkSession, root: str) -> bool:
+        return _settings_journal(spark, root).latest()[0] > 0
+
     def table(self, spec: TableSpec) -> Table:
         if spec not in self._tables:
             self._tables[spec] = Table(self.spark, self.root, spec)
@@ -62,10 +90,6 @@ class Warehouse:
         """Stream checkpoints lie with the tables, since neither makes sense without the other."""
         return f"{self.root}/etl/checkpoints/{stream}"
 
-    @cached_property
-    def airports(self) -> Dimension:
-        return dimensions.airport_dimension(self.airport_rows)
-
     @cached_property
     def weather_types(self) -> Dimension:
         return self._seeded(schemas.WEATHER_TYPES, dimensions.weather_types(self.spark))
@@ -74,21 +98,15 @@ class Warehouse:
     def cancellation_codes(self) -> Dimension:
         return self._seeded(schemas.CANCELLATION_CODES, dimensions.cancellation_codes(self.spark))
 
-    def dimensions(self) -> list[Dimension]:
-        """Airports, weather types and cancellation codes. The last two are stored if missing."""
-        return run_together(
-            self.spark,
-            lambda: self.airports,
-            lambda: self.weather_types,
-            lambda: self.cancellation_codes,
-        )
-
-    def create(self) -> None:
-        """Create the layer tables and dimensions that don't exist yet."""
-        for spec in LAYER_TABLES:
-            self.table(spec).create()
-        self.dimensions()
+    @property
+    def code_dimensions(self) -> list[Dimension]:
+        """The weather types and the cancellation codes. Each is stored first if it is missing."""
+        return run_together(self.spark, lambda: self.weather_types, lambda: self.cancellation_codes)
 
     def _seeded(self, spec: TableSpec, seed: Dimension) -> Dimension:
         stored = snapshot_table(self.table(spec), seed.rows, keep_existing=True)
         return Dimension(stored, spec.key, stored.count())
+
+
+def _settings_journal(spark: SparkSession, root: str) -> Journal:
+    return Journal(Location(spark, f"{root}/etl/settings"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gatewind.functions.clock import combine_date_time, year_month
 from gatewind.functions.flags import any_of, differing_fields, is_flag_key
+from gatewind.operators.columns import evaluate_once
 from gatewind.operators.lookups import Dimension, role_playing_join
 from gatewind.plans.detail import SCHEDULED, with_airport_keys
 from gatewind.plans.dimensions import CANCELLATION_REASONS, airport_key
@@ -59,7 +60,8 @@ def reconcile_layers(
 ) -> DataFrame:
     """Per flight month, where each raw row ends up. Malformed rows are a month of their own."""
     casting, key = FLIGHTS.casting, FLIGHTS.staging.key
-    keyed = raw.select(F.when(casting.fits(), F.struct(*casting.typed(key))).alias("flight"))
+    typed_key = F.struct(*(casting.typed[name] for name in key))
+    keyed = evaluate_once(raw, "flight", F.when(casting.fits, typed_key))
     flights = keyed.select("flight.*").groupBy(*key).agg(F.count("*").alias("copies"))
     scheduled = combine_date_time(F.col("flight_date"), F.col("crs_dep_time"))
     placed = with_weather_airport(
@@ -99,7 +101,7 @@ def stale_rows(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
 
 
 def author_contributions(
-    fact: DataFrame, airports: DataFrame, settings: Settings = DEFAULTS
+    fact: DataFrame, airports: Dimension, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Per author: fact rows, those at the hub, and those that the view shows under each filter."""
     hub = F.col("hub_dk")

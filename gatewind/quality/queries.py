@@ -1,4 +1,4 @@
-"""The audits as functions of a session and a folder of input tables."""
+"""The audits as functions of a session and a folder: a warehouse's root, or input tables."""
 
 from __future__ import annotations
 
@@ -8,14 +8,14 @@ from gatewind.operators import history
 from gatewind.operators.casting import check_type_fit
 from gatewind.operators.increments import increment_slice
 from gatewind.operators.tallies import union_all
-from gatewind.plans.dataset import Dataset
+from gatewind.plans.dataset import Dataset, open_layers
 from gatewind.plans.detail import PER_AIRPORT
 from gatewind.plans.fact import FACT
 from gatewind.plans.feeds import FEEDS, FLIGHTS, WEATHER
 from gatewind.plans.ingest import rejected_lines
 from gatewind.quality import deliveries, mart, staged
 from gatewind.session import run_together
-from gatewind.sources.csv import parse_lines
+from gatewind.sources.csv import without_headers
 from gatewind.spec import LOADED_TS
 
 
@@ -23,62 +23,62 @@ def check_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered line that the raw layer refuses, with its file, number and reason."""
     data = Dataset(spark, data_dir)
     return union_all(
-        rejected_lines(parse_lines(data.lines(feed), feed.layout), feed) for feed in FEEDS
+        rejected_lines(feed.layout.parse(without_headers(data.lines(feed))), feed) for feed in FEEDS
     )
 
 
 def check_flight_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw flight value that staging can't type."""
-    raw = Dataset(spark, data_dir).raw(FLIGHTS)
+    raw = open_layers(spark, data_dir).raw(FLIGHTS)
     return check_type_fit(raw, FLIGHTS.casting, [*FLIGHTS.staging.key, LOADED_TS]).drop("problem")
 
 
 def check_weather_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw weather value that is missing, malformed, too large or too long for staging."""
-    raw = Dataset(spark, data_dir).raw(WEATHER)
+    raw = open_layers(spark, data_dir).raw(WEATHER)
     return check_type_fit(raw, WEATHER.casting, [*WEATHER.staging.key, LOADED_TS])
 
 
 def check_flight_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights that were delivered more than once: as repeats, corrections or conflicts."""
-    return deliveries.repeated_flight_keys(Dataset(spark, data_dir).typed(FLIGHTS))
+    return deliveries.repeated_flight_keys(open_layers(spark, data_dir).typed(FLIGHTS))
 
 
 def check_weather_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observations whose later, different reports lose to the first write."""
-    return deliveries.discarded_resends(Dataset(spark, data_dir).typed(WEATHER))
+    return deliveries.discarded_resends(open_layers(spark, data_dir).typed(WEATHER))
 
 
 def flight_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each load changed in flights that were already staged."""
-    return deliveries.flight_changes(Dataset(spark, data_dir).typed(FLIGHTS))
+    return deliveries.flight_changes(open_layers(spark, data_dir).typed(FLIGHTS))
 
 
 def load_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far back each load of both feeds reaches."""
-    data = Dataset(spark, data_dir)
+    data = open_layers(spark, data_dir)
     return union_all(deliveries.load_lateness(data.typed(feed), feed) for feed in FEEDS)
 
 
 def approx_raw_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of every text column of every load, which shows when a source changes."""
-    data = Dataset(spark, data_dir)
+    data = open_layers(spark, data_dir)
     return union_all(deliveries.text_profile(data.raw(feed), feed) for feed in FEEDS)
 
 
 def check_flight_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged flights whose period, cancellation code, clocks or airports don't agree."""
-    return staged.inconsistent_flights(Dataset(spark, data_dir).staged(FLIGHTS))
+    return staged.inconsistent_flights(open_layers(spark, data_dir).staged(FLIGHTS))
 
 
 def actual_date_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the stored actual date isn't the day on which the flight really left."""
-    return staged.actual_date_offsets(Dataset(spark, data_dir).staged(FLIGHTS))
+    return staged.actual_date_offsets(open_layers(spark, data_dir).staged(FLIGHTS))
 
 
 def weather_keyword_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather phrases in use, and where matching substrings misreads them."""
-    return staged.phrase_classification(Dataset(spark, data_dir).staged(WEATHER))
+    return staged.phrase_classification(open_layers(spark, data_dir).staged(WEATHER))
 
 
 def check_scd2_chain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,20 +89,20 @@ def check_scd2_chain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_mart_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys and codes in the shared fact table that no dimension has."""
-    data = Dataset(spark, data_dir)
+    data = open_layers(spark, data_dir)
     return mart.dangling_keys(data.mart, data.airports)
 
 
 def flights_missing_from_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detail flights that have no fact row, and why."""
-    data = Dataset(spark, data_dir)
+    data = open_layers(spark, data_dir)
     return mart.missing_flights(data.flights, data.spans)
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, how many raw flight rows reach each layer and where the rest stop."""
-    data = Dataset(spark, data_dir)
-    return mart.reconcile_layers(data.raw(FLIGHTS), data.airports, data.spans)
+    data = open_layers(spark, data_dir)
+    return mart.reconcile_layers(data.raw(FLIGHTS), data.airports, data.spans, data.settings.hub)
 
 
 def fact_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,5 +119,5 @@ def fact_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def view_filter_by_author(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each writer contributes to the shared fact table and to the view."""
-    data = Dataset(spark, data_dir)
-    return mart.author_contributions(data.mart, data.airport_rows)
+    data = open_layers(spark, data_dir)
+    return mart.author_contributions(data.mart, data.airports, data.settings)

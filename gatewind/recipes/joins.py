@@ -28,13 +28,13 @@ def raw_flight_airport_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def hub_station_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hub station's staged observations, each with the hub's key."""
     data = Dataset(spark, data_dir)
-    return hub_observations(data.raw(WEATHER), data.airport_rows)
+    return hub_observations(data.raw(WEATHER), data.airports)
 
 
 def hub_departures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact rows that the view shows: ours out of the hub, and anyone's into it."""
     data = Dataset(spark, data_dir)
-    return filter_author_airport(data.mart, data.airport_rows)
+    return filter_author_airport(data.mart, data.airports)
 
 
 def departure_airport_codes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,7 +72,7 @@ def markers_at_newest_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     for flow in (STAGE_FLIGHTS, STAGE_WEATHER):
         if increment := flow.pending(warehouse):
             warehouse.markers.advance(flow.name, increment.through)
-    return warehouse.markers.table.read()
+    return warehouse.markers.rows()
 
 
 def previewed_flight_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

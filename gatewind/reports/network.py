@@ -31,10 +31,12 @@ def shortest_routes(fact: DataFrame, hub_key: Column) -> DataFrame:
         .agg(F.min(miles).alias("miles"))
     )
     airports = routes.select(F.explode(F.array(SRC, DST)).alias(NODE)).distinct()
-    start = airports.where(F.col(NODE) == hub_key).withColumns({"cost": F.lit(0.0), "legs": F.lit(0)})
+    start = airports.where(F.col(NODE) == hub_key).withColumn("cost", F.lit(0.0))
     reached = cheapest_paths(routes, start, lambda so_far: so_far + F.col("miles"))
     return airports.join(reached, NODE, "left").select(
-        F.col(NODE).alias("airport_dk"), F.col("legs").alias("min_legs"), F.col("cost").alias("min_miles")
+        F.col(NODE).alias("airport_dk"),
+        F.col("legs").alias("min_legs"),
+        F.col("cost").alias("min_miles"),
     )
 
 
@@ -56,7 +58,7 @@ def earliest_arrivals(
     direct = (
         legs.where(F.col(SRC) == hub_key)
         .groupBy("travel_date", F.col(DST).alias(NODE))
-        .agg(F.min("lands").alias("cost"), F.lit(1).alias("legs"))
+        .agg(F.min("lands").alias("cost"))
     )
 
     def connect(landed: Column) -> Column:
@@ -66,7 +68,7 @@ def earliest_arrivals(
         "travel_date",
         F.col(NODE).alias("airport_dk"),
         F.col("cost").alias("earliest_arrival_ts"),
-        F.col("legs").alias("min_legs"),
+        (F.col("legs") + 1).alias("min_legs"),
     )
 
 

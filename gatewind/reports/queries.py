@@ -1,151 +1,151 @@
-"""The reports as functions of a session and a folder of input tables."""
+"""The reports as functions of a session and a folder: a warehouse's root, or input tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gatewind.plans.dataset import Dataset
+from gatewind.plans.dataset import open_layers
 from gatewind.plans.dimensions import airport_key
 from gatewind.plans.feeds import FLIGHTS, WEATHER
 from gatewind.plans.hub import HubJob
-from gatewind.plans.settings import DEFAULTS
 from gatewind.reports import aircraft, attribution, estimates, network, punctuality, weather
-from gatewind.sources.tables import publish_view
+from gatewind.sources.files import scratch_path
+from gatewind.sources.tables import Table, publish_view
 
 
 def delay_by_weather_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delays and cancellations per weather type, set against clear weather."""
-    return punctuality.by_weather_type(Dataset(spark, data_dir).mart)
+    return punctuality.by_weather_type(open_layers(spark, data_dir).mart)
 
 
 def delay_by_wind_and_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delays and cancellations in bands of temperature, wind and gusts."""
-    return punctuality.by_measurement_band(Dataset(spark, data_dir).mart)
+    return punctuality.by_measurement_band(open_layers(spark, data_dir).mart)
 
 
 def hub_weather_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the raw tables: how the hub's flights fare in each of its weather conditions."""
-    data = Dataset(spark, data_dir)
-    job = HubJob(data.raw(FLIGHTS), data.raw(WEATHER), data.airports)
-    return punctuality.by_hub_condition(job.view())
+    data = open_layers(spark, data_dir)
+    job = HubJob(data.raw(FLIGHTS), data.raw(WEATHER), data.airports, data.settings)
+    return punctuality.by_hub_condition(job.view(), data.settings.hub)
 
 
 def cancellations_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each airline's monthly cancellations, split by reason."""
-    return punctuality.cancellation_crosstab(Dataset(spark, data_dir).mart)
+    return punctuality.cancellation_crosstab(open_layers(spark, data_dir).mart)
 
 
 def airline_punctuality_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Punctuality for every combination of airline, origin and month."""
-    return punctuality.punctuality_cube(Dataset(spark, data_dir).mart)
+    return punctuality.punctuality_cube(open_layers(spark, data_dir).mart)
 
 
 def worst_routes_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten routes that lose the most minutes in each month."""
-    data = Dataset(spark, data_dir)
+    data = open_layers(spark, data_dir)
     return punctuality.worst_routes(data.mart, data.airports)
 
 
 def airport_rolling_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each origin's unbroken daily series of flights and delay, with seven-day figures."""
-    return punctuality.daily_series(Dataset(spark, data_dir).mart)
+    return punctuality.daily_series(open_layers(spark, data_dir).mart)
 
 
 def departure_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delay by how many other flights are due out of the airport within half an hour."""
-    return punctuality.by_congestion(Dataset(spark, data_dir).mart)
+    return punctuality.by_congestion(open_layers(spark, data_dir).mart)
 
 
 def weather_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weather history compacted into spells of one weather type."""
-    return weather.episodes(Dataset(spark, data_dir).history)
+    return weather.episodes(open_layers(spark, data_dir).history)
 
 
 def daily_weather_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minutes of each weather condition per airport and day."""
-    return weather.daily_exposure(Dataset(spark, data_dir).history)
+    return weather.daily_exposure(open_layers(spark, data_dir).history)
 
 
 def weather_at_both_ends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather at each flight's origin and destination at its scheduled departure."""
-    data = Dataset(spark, data_dir)
+    data = open_layers(spark, data_dir)
     return weather.at_both_ends(data.flights, data.stored_history)
 
 
 def weather_shift_during_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which weather flights wait out: the origin's type when due out and when leaving."""
-    data = Dataset(spark, data_dir)
+    data = open_layers(spark, data_dir)
     return weather.shift_during_delay(data.flights, data.stored_history)
 
 
 def weather_before_departure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The origin's weather over the six hours up to each scheduled departure."""
-    data = Dataset(spark, data_dir)
+    data = open_layers(spark, data_dir)
     return weather.before_departure(data.flights, data.observations)
 
 
 def station_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station outages of over six hours, and the departures that got outdated weather."""
-    data = Dataset(spark, data_dir)
+    data = open_layers(spark, data_dir)
     return weather.reporting_gaps(data.flights, data.history)
 
 
 def storm_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cancellations and delays during each storm and in the six hours after it."""
-    data = Dataset(spark, data_dir)
+    data = open_layers(spark, data_dir)
     return weather.storms_and_departures(data.flights, data.history)
 
 
 def weather_delay_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated weather delay per airport and month, beside what the airlines report."""
-    data = Dataset(spark, data_dir)
+    data = open_layers(spark, data_dir)
     return attribution.attribute_delays(data.flights, data.stored_history)
 
 
 def aircraft_idle_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the view of aircraft ground time by airline and month, and read through it."""
-    return publish_view(aircraft.idle_time(Dataset(spark, data_dir).mart), aircraft.IDLE_TIME_VIEW)
+    return publish_view(aircraft.idle_time(open_layers(spark, data_dir).mart), aircraft.IDLE_TIME_VIEW)
 
 
 def delay_propagation_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delays that an aircraft carried from flight to flight, traced to the first."""
-    return aircraft.delay_chains(Dataset(spark, data_dir).mart)
+    return aircraft.delay_chains(open_layers(spark, data_dir).mart)
 
 
 def shortest_routes_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fewest legs and miles from the hub to every airport."""
-    data = Dataset(spark, data_dir)
-    return network.shortest_routes(data.mart, airport_key(data.airport_rows, DEFAULTS.hub))
+    data = open_layers(spark, data_dir)
+    return network.shortest_routes(data.mart, airport_key(data.airports, data.settings.hub))
 
 
 def earliest_arrival_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
     """How early a traveller from the hub could reach each airport, day by day."""
-    data = Dataset(spark, data_dir)
-    return network.earliest_arrivals(data.mart, airport_key(data.airport_rows, DEFAULTS.hub))
+    data = open_layers(spark, data_dir)
+    return network.earliest_arrivals(data.mart, airport_key(data.airports, data.settings.hub))
 
 
 def airport_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each airport's weight in the network, which is where bad weather disrupts the most."""
-    return network.centrality(Dataset(spark, data_dir).mart)
+    return network.centrality(open_layers(spark, data_dir).mart)
 
 
 def airline_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which airports each airline connects with each other in each month."""
-    return network.airline_components(Dataset(spark, data_dir).mart)
+    return network.airline_components(open_layers(spark, data_dir).mart)
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median and tail delays per origin and weather type."""
-    return estimates.delay_quantiles(Dataset(spark, data_dir).mart)
+    return estimates.delay_quantiles(open_layers(spark, data_dir).mart)
 
 
 def approx_distinct_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch of the aircraft per origin and month, and estimate from the stored sketches."""
-    data = Dataset(spark, data_dir)
-    table = data.warehouse().table(estimates.AIRCRAFT_SKETCHES)
-    return estimates.distinct_aircraft(table.upsert(estimates.aircraft_sketches(data.mart)).rows())
+    """Store a sketch of the aircraft per origin and month, and estimate from those sketches."""
+    sketches = estimates.aircraft_sketches(open_layers(spark, data_dir).mart)
+    table = Table(spark, scratch_path(spark), estimates.AIRCRAFT_SKETCHES)
+    return estimates.distinct_aircraft(table.upsert(sketches).rows())
 
 
 def approx_busiest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The routes that dominate the raw flight feed, with estimated row counts."""
-    return estimates.busiest_routes(Dataset(spark, data_dir).raw(FLIGHTS))
+    return estimates.busiest_routes(open_layers(spark, data_dir).raw(FLIGHTS))

@@ -1,8 +1,8 @@
-"""Strict reading of delivered CSV files.
+"""Strict reading of delivered CSV files against a declared schema.
 
 Spark's CSV reader skips blank lines, accepts stray quotes, drops some characters and can't say
 where a bad line was. A raw layer must account for every line, so files are read as text and each
-line is checked and split against a declared layout with built-in expressions.
+line is checked and split with built-in expressions.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,102 +35,100 @@ class CsvLayout:
     numbers: Mapping[str, Form] = field(default_factory=dict)
 
     @property
-    def cell_pattern(self) -> str:
-        """A quoted or plain field. Possessive repeats keep very long lines off the call stack."""
-        return rf'(?:(?:"[^"\r\n]*+")++|[^"\r\n{re.escape(self.separator)}]*+)'
-
-    @property
-    def line_pattern(self) -> str:
-        further = f"(?:{re.escape(self.separator)}{self.cell_pattern}){{{len(self.fields) - 1}}}"
-        return rf"\A{self.cell_pattern}{further}\z"
+    def header(self) -> str:
+        return self.separator.join(cell.name for cell in self.fields)
+
+    def parse(self, lines: DataFrame) -> DataFrame:
+        """Split `line_text`, adding the fields, `problem` and `column_name`.
+
+        An unquoted empty field is null and a quoted one is ''. Text is never trimmed. `problem` is
+        null for a line that can be stored, else the first of 'shape', 'missing', 'too_long' and
+        'not_number' that applies, and `column_name` is the leftmost field that has it.
+        """
+        split = evaluate_once(lines, "_cells", self._cells)
+        unquoted = split.select(*lines.columns, F.isnull("_cells").alias("_misshapen"), *self._texts)
+        judged = evaluate_once(unquoted, "_fault", self._first_fault)
+        converted = {name: form.convert(F.col(name)) for name, form in self.numbers.items()}
+        verdict = {name: F.col("_fault")[name] for name in ("problem", "column_name")}
+        return judged.withColumns(converted | verdict).drop("_misshapen", "_fault")
+
+    @cached_property
+    def _cells(self) -> Column:
+        """The fields as written, quotes included; null unless the line has the right shape."""
+        line, separator = F.col("line_text"), re.escape(self.separator)
+        # Possessive repeats keep very long lines off the matcher's call stack.
+        cell = rf'(?:(?:"[^"\r\n]*+")++|[^"\r\n{separator}]*+)'
+        shape = rf"\A{cell}(?:{separator}{cell}){{{len(self.fields) - 1}}}\z"
+        closed = F.concat(line, F.lit(self.separator))
+        with_quotes = F.regexp_extract_all(closed, F.lit(f"({cell}){separator}"))
+        cells = F.when(line.contains('"'), with_quotes).otherwise(F.split(line, separator))
+        return F.when(line.rlike(shape), cells)
+
+    @cached_property
+    def _texts(self) -> list[Column]:
+        return [_unquote(F.get("_cells", at)).alias(cell.name) for at, cell in enumerate(self.fields)]
+
+    @cached_property
+    def _first_fault(self) -> Column:
+        first = F.when(F.col("_misshapen"), _fault("shape", None))
+        for name in (cell.name for cell in self.fields if cell.required):
+            first = first.when(F.isnull(name), _fault("missing", name))
+        for name, limit in ((cell.name, cell.max_length) for cell in self.fields if cell.max_length):
+            first = first.when(F.length(name) > limit, _fault("too_long", name))
+        for name, form in self.numbers.items():
+            first = first.when(~form.accepts(F.col(name)), _fault("not_number", name))
+        return first
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """The lines of all files under `path`, with the file and the split that each came from."""
     lines = reader.schema("value string").text(path, lineSep="\n", recursiveFileLookup=True)
     value = F.col("value")
+    without_return = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1))
     return lines.select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_modification_time").alias("file_time"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        F.when(value.endswith("\r"), F.left(value, F.length(value) - 1))
-        .otherwise(value)
-        .alias("line_text"),
+        without_return.otherwise(value).alias("line_text"),
     )
 
 
-def number_lines(lines: DataFrame, work: WorkFolder, per_file: Mapping[str, Column]) -> DataFrame:
-    """Give the output of `read_lines` a `line_no` within each file, without sorting any file.
+def parse_files(
+    lines: DataFrame, layout: CsvLayout, work: WorkFolder, per_file: Mapping[str, Column]
+) -> DataFrame:
+    """Parse the output of `read_lines`, add each line's `line_no`, and drop the headers.
 
-    A task reads its splits in order, so a line's number is its place in its split plus the lines
-    of the file's earlier splits. Places are stored first, as they hold for one scan only.
+    No file is sorted or sent to one task. A task reads its splits in order, so a line's number is
+    its place in its split plus the lines of the file's earlier splits. Places hold for one scan
+    only, so the parsed lines are stored in `work`; only refused ones keep their `line_text`.
     The `per_file` columns are computed from `file_path` and `file_time`, once per split.
     """
-    placed = work.materialize(lines.withColumn("place", F.monotonically_increasing_id()))
+    parsed = layout.parse(lines.withColumn("place", F.monotonically_increasing_id()))
+    refused_text = F.when(F.isnotnull("problem"), F.col("line_text"))
+    stored = work.materialize(parsed.withColumn("line_text", refused_text))
     split = ["file_path", "split_start"]
     so_far = Window.partitionBy("file_path").orderBy("split_start")
-    splits = (
-        placed.groupBy(*split, "file_time")
+    splits = work.materialize(
+        stored.groupBy(*split, "file_time")
         .agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
         .withColumn("shift", F.sum("lines").over(so_far) - F.col("last_place"))
         .select(*split, "shift", *(value.alias(name) for name, value in per_file.items()))
     )
-    return placed.join(broadcast_if_small(work.materialize(splits)), split).select(
-        (F.col("place") + F.col("shift")).alias("line_no"), "line_text", *per_file
-    )
-
-
-def parse_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
-    """Drop each file's header, and add the layout's fields, `problem` and `column_name`.
-
-    An unquoted empty field is null and a quoted one is ''. Text is never trimmed. `problem` is
-    null for a line that can be stored, else the first of 'shape', 'missing', 'too_long' and
-    'not_number' that applies, and `column_name` is the leftmost field that has it.
-    """
-    line = F.col("line_text")
-    body = lines.where(F.col("line_no") != HEADER_LINE)
-    split = evaluate_once(body, "_cells", F.when(line.rlike(layout.line_pattern), _cells(line, layout)))
-    unquoted = split.select(
-        *lines.columns,
-        F.col("_cells").isNull().alias("_misshapen"),
-        *(_unquote(F.get("_cells", at)).alias(cell.name) for at, cell in enumerate(layout.fields)),
+    numbered = stored.join(broadcast_if_small(splits), split).withColumn(
+        "line_no", F.col("place") + F.col("shift")
     )
-    judged = evaluate_once(unquoted, "_fault", _first_fault(layout))
-    return judged.withColumns(
-        {
-            **{name: form.convert(F.col(name)) for name, form in layout.numbers.items()},
-            "problem": F.col("_fault.problem"),
-            "column_name": F.col("_fault.column_name"),
-        }
-    ).drop("_misshapen", "_fault")
+    return without_headers(numbered).drop(*split, "file_time", "place", "shift")
 
 
-def _cells(line: Column, layout: CsvLayout) -> Column:
-    separator = re.escape(layout.separator)
-    closed = F.concat(line, F.lit(layout.separator))
-    with_quotes = F.regexp_extract_all(closed, F.lit(f"({layout.cell_pattern}){separator}"))
-    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, separator))
+def without_headers(numbered: DataFrame) -> DataFrame:
+    """Drop each file's first line. A header that is repeated further down is a line like any."""
+    return numbered.where(F.col("line_no") != HEADER_LINE)
 
 
 def _unquote(cell: Column) -> Column:
-    inner = cell.substr(F.lit(2), F.length(cell) - 2)
-    return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).when(
-        cell != "", cell
-    )
+    inner = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
+    return F.when(cell.startswith('"'), inner).when(cell != "", cell)
 
 
-def _first_fault(layout: CsvLayout) -> Column:
-    def fault(problem: str, name: str | None) -> Column:
-        column_name = F.lit(name).cast("string")
-        return F.struct(F.lit(problem).alias("problem"), column_name.alias("column_name"))
-
-    first = F.when(F.col("_misshapen"), fault("shape", None))
-    for cell in layout.fields:
-        if cell.required:
-            first = first.when(F.col(cell.name).isNull(), fault("missing", cell.name))
-    for cell in layout.fields:
-        if cell.max_length:
-            first = first.when(F.length(cell.name) > cell.max_length, fault("too_long", cell.name))
-    for name, form in layout.numbers.items():
-        first = first.when(~form.accepts(F.col(name)), fault("not_number", name))
-    return first
+def _fault(problem: str, name: str | None) -> Column:
+    return F.struct(F.lit(problem).alias("problem"), F.lit(name).cast("string").alias("column_name"))

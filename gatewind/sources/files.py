@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterable
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,12 +83,13 @@ class WorkFolder(Location):
     def __exit__(self, *error: object) -> None:
         self.discard()
 
-    def discard(self, child: str | None = None) -> None:
-        """Remove the folder, or one of its direct children."""
-        if child is None:
-            self._system.delete(self._path, True)
-        elif child in self.children():
-            self._system.delete((self / child)._path, True)
+    def discard(self) -> None:
+        self._system.delete(self._path, True)
+
+    def discard_children(self, names: Iterable[str]) -> None:
+        """Remove some of what this run wrote directly into the folder."""
+        for name in set(names) & set(self.children()):
+            self._system.delete((self / name)._path, True)
 
     def discard_at_exit(self) -> WorkFolder:
         """Keep the folder for as long as the application runs."""

@@ -1,0 +1,64 @@
+"""Small control records, such as markers, that several applications can replace safely."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Callable
+
+from gatewind.sources.files import Location, WorkFolder
+
+_FILE = "entry.json"
+
+
+class Journal:
+    """JSON entries numbered from 1 without gaps. A number can be claimed by one writer only.
+
+    Entry 0 is always there and empty.
+    """
+
+    def __init__(self, folder: Location):
+        self._folder = folder
+        self._newest_seen: tuple[int, dict] = (0, {})
+
+    def latest(self) -> tuple[int, dict]:
+        """The newest entry and its number, found by probing in growing steps, not by listing."""
+        seen = self._newest_seen
+        number, step = seen[0], 1
+        while step:
+            if self._slot(number + step).exists():
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        if number != seen[0]:
+            seen = self._newest_seen = (number, self.entry(number))
+        return seen
+
+    def entry(self, number: int) -> dict:
+        return self._read(number)["content"] if number else {}
+
+    def claim(self, number: int, content: dict) -> bool:
+        """Write the entry with this number. Return False if another writer had it first.
+
+        A folder is renamed into place. That is atomic on HDFS and POSIX file systems and, unlike
+        renaming a file, never replaces what is there, so reading back tells who won.
+        """
+        draft = WorkFolder(self._folder.spark, self._folder.path)
+        (draft / _FILE).write_text(json.dumps({"writer": draft.name, "content": content}, indent=1))
+        slot = self._slot(number)
+        if slot.exists() or not draft.rename_to(slot):
+            draft.discard()
+        return self._read(number)["writer"] == draft.name
+
+    def revise(self, change: Callable[[dict], dict]) -> None:
+        """Add `change(newest entry)` if it differs, trying again when another writer gets in."""
+        while True:
+            number, content = self.latest()
+            revised = change(content)
+            if revised == content or self.claim(number + 1, revised):
+                return
+
+    def _slot(self, number: int) -> Location:
+        return self._folder / f"{number:010d}"
+
+    def _read(self, number: int) -> dict:
+        return json.loads((self._slot(number) / _FILE).read_text())

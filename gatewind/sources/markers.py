@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from gatewind.functions.clock import instant
-from gatewind.operators.increments import FLOW_NAME, read_marker
-from gatewind.sources.tables import Table
+from gatewind.operators.columns import literal_rows
+from gatewind.operators.increments import FLOW_NAME
+from gatewind.sources.files import Location
+from gatewind.sources.journal import Journal
 from gatewind.spec import LOADED_TS, Field, TableSpec
 
 LOAD_MARKERS = TableSpec(
@@ -18,29 +18,34 @@ LOAD_MARKERS = TableSpec(
 
 
 class Markers:
-    """A table with one row per flow: the newest load that a finished run took in."""
+    """One marker per flow: the newest load that a finished run took in."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.table = Table(spark, root, LOAD_MARKERS)
+        self._spark = spark
+        self._journal = Journal(Location(spark, f"{root}/{LOAD_MARKERS.name}"))
+
+    def all(self) -> dict[str, datetime]:
+        _, stored = self._journal.latest()
+        return {flow: datetime.fromisoformat(marker) for flow, marker in stored.items()}
+
+    def rows(self) -> DataFrame:
+        """The markers as a table, for use in queries."""
+        _, stored = self._journal.latest()
+        return literal_rows(self._spark, LOAD_MARKERS, list(stored.items()))
 
     def read(self, flow: str) -> datetime | None:
         """The flow's marker, or None if it has never finished a run."""
-        own = [part for part in self.table.log.latest().parts if part.label == flow]
-        return read_marker(self.table.scan(own), flow) if own else None
+        return self.all().get(flow)
 
     def newest(self) -> datetime | None:
         """The latest marker of any flow."""
-        if not self.table.log.latest().parts:
-            return None
-        return self.table.read().agg(F.max(LOADED_TS)).first()[0]
+        return max(self.all().values(), default=None)
 
     def advance(self, flow: str, newest_load: datetime | None) -> None:
-        """Replace the flow's marker in one step. Call it only after the flow's write.
+        """Move the flow's marker forward in one step. Call it only after the flow's write.
 
-        None, the newest load of an empty increment, leaves the marker alone.
+        An earlier time leaves the marker alone, and so does None, the newest load of no rows.
         """
         if newest_load is not None:
-            row = self.table.spark.range(1, numPartitions=1).select(
-                F.lit(flow).alias(FLOW_NAME), instant(newest_load).alias(LOADED_TS)
-            )
-            self.table.append(row, label=flow)
+            marker = newest_load.isoformat()
+            self._journal.revise(lambda stored: {**stored, flow: max(stored.get(flow, ""), marker)})

@@ -10,6 +10,9 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from gatewind.spec import TableSpec
 
+# By default Spark silently skips a new file that was modified a week before the newest one.
+_ANY_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -23,9 +26,13 @@ class Pace:
     files_per_batch: int | None = None
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
+        reader = spark.readStream.option("maxFileAge", _ANY_AGE)
         if self.files_per_batch:
-            return spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
-        return spark.readStream
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        return reader
+
+
+CATCH_UP = Pace()
 
 
 def read_row_stream(spark: SparkSession, spec: TableSpec, folder: str, pace: Pace) -> DataFrame:

@@ -1,35 +1,54 @@
 """Parquet tables that are partitioned by month and loaded all or nothing.
 
-Every write goes to new folders, is checked there, and becomes visible when a manifest that lists
-them is published. So a failed or refused load leaves no trace in the table, a reader never sees
-half a load, and a task that runs again after an executor is lost still finds its input. Only the
-months that a load touches are read and rewritten. A writer that loses the race for a version
-applies its change again on top of the winner's.
+A load follows write-audit-publish: Spark writes it to new folders, it is checked there, and it
+enters the table when a version that lists those folders is published. So a failed or refused load
+leaves no trace, a reader never sees half a load, and a task that runs again after an executor is
+lost still finds its input. Only the months that a load touches are read and rewritten. A writer
+that loses the race for a version applies its change again on top of the winner's.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterable, Sequence
+import logging
+from collections import Counter
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatewind.functions.clock import year_month
 from gatewind.operators.columns import apply_defaults, conform_to_schema, empty_rows
-from gatewind.operators.constraints import enforce_constraints, refuse_if_any
+from gatewind.operators.constraints import enforce_unique_key, refuse_if_any, unfit_columns
 from gatewind.operators.merge import ACTION, INSERTED, KEPT, absent_rows, upsert
 from gatewind.sources.files import Location, WorkFolder
-from gatewind.sources.manifests import Manifest, ManifestLog, Part
-from gatewind.spec import TableSpec
-
-Parts = tuple[Part, ...]
-Audit = Callable[[DataFrame], None]
+from gatewind.sources.journal import Journal
+from gatewind.sources.versions import (
+    Part,
+    Parts,
+    Version,
+    in_months,
+    months_of,
+    newest_load,
+    with_loads_after,
+)
+from gatewind.spec import LOADED_TS, Field, TableSpec
+
+log = logging.getLogger(__name__)
+
+# Gets the table as a load would leave it, and raises to refuse the load.
+Audit = Callable[[DataFrame], object]
+
+# Gets the stored rows of some months and the new rows of those months.
+MergeRule = Callable[[DataFrame, DataFrame], DataFrame]
 
 _MONTH = "part_month"
 
+# These stand in the place of a month: for a table that isn't partitioned, and for unfit rows.
+_ALL, _UNFIT = "all", "unfit"
+
 
 def scan_table(spark: SparkSession, spec: TableSpec, *paths: str) -> DataFrame:
     """Read Parquet files with a table's declared schema; nothing is inferred from them."""
@@ -42,23 +61,42 @@ def publish_view(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.table(name)
 
 
+def snapshot_table(table: Table, rows: DataFrame, *, keep_existing: bool = False) -> DataFrame:
+    """Store a query's result in place of the previous one, and read it back.
+
+    With `keep_existing`, as for an initial load, a table that exists is left untouched.
+    """
+    if keep_existing and table.exists():
+        return table.read()
+    return table.overwrite(rows).rows()
+
+
 class Table:
-    """The table that `spec` declares, stored under `root`."""
+    """The table that `spec` declares, stored under `root`.
+
+    Rows are shuffled by month before they are written, into files of even size. Pass `grouped` for
+    rows that are grouped by month already, such as those of another table, to save that shuffle.
+    """
 
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec):
         self.spark = spark
         self.root = str(root)
         self.spec = spec
         self.path = f"{root}/{spec.name}"
-        self.log = ManifestLog(Location(spark, f"{self.path}/versions"))
+        self._versions = Journal(Location(spark, f"{self.path}/versions"))
 
-    @property
-    def version(self) -> int:
-        return self.log.latest().version
+    def version(self, number: int | None = None) -> Version:
+        """The numbered version, by default the newest."""
+        if number is None:
+            return Version.from_entry(*self._versions.latest())
+        return Version.from_entry(number, self._versions.entry(number))
 
-    def months(self, loaded_after: datetime | None = None) -> list[str]:
+    def exists(self) -> bool:
+        return self.version().number > 0
+
+    def months(self, loaded_after: datetime | None = None) -> set[str]:
         """The stored months, or only those that may hold a row loaded after the given time."""
-        return sorted(_months(_loaded_after(self.log.latest().parts, loaded_after)) - {None})
+        return months_of(with_loads_after(self.version().parts, loaded_after))
 
     def read(
         self,
@@ -71,66 +109,68 @@ class Table:
 
         `loaded_after` skips the folders that hold no later row. It doesn't filter the others.
         """
-        manifest = self.log.latest() if version is None else self.log.at(version)
-        parts = manifest.parts if months is None else _within(manifest.parts, months)
-        return self.scan(_loaded_after(parts, loaded_after))
+        parts = in_months(self.version(version).parts, months)
+        return self.scan(with_loads_after(parts, loaded_after))
 
-    def scan(self, parts: Iterable[Part], spec: TableSpec | None = None) -> DataFrame:
-        folders = [f"{self.path}/{part.folder}" for part in parts]
-        return scan_table(self.spark, spec or self.spec, *folders)
+    def scan(self, parts: Parts, extra: Sequence[Field] = ()) -> DataFrame:
+        """The rows of some folders. `extra` columns are null where a folder doesn't have them."""
+        folders = sorted(f"{self.path}/{part.folder}" for part in parts)
+        return scan_table(self.spark, self.spec.extended(*extra), *folders)
 
     def unchanged(self) -> Load:
         """The outcome of a run that had nothing to write."""
-        current = self.log.latest()
+        current = self.version()
         return Load(self, current, current)
 
     def create(self) -> None:
         """Record an empty table with the declared schema, unless the table exists."""
-        if not self.version:
-            self.log.publish(Manifest(1), self.spec.ddl)
-
-    def overwrite(
-        self, rows: DataFrame, months: Collection[str] | None = None, *, audit: Audit | None = None
-    ) -> Load:
-        """Replace the whole table, or only the given months, which `rows` must stay within."""
-        with _Change(self) as change:
-            incoming = change.store_checked(rows)
-            if months is not None and (stray := _months(incoming) - set(months)):
-                raise ValueError(f"rows of {sorted(stray)} lie outside the months to replace")
+        if not self.exists():
+            self.publish(Version(1, frozenset()))
 
-            def plan(stored: Parts) -> Parts:
-                kept = () if months is None else _without(stored, _within(stored, months))
-                return kept + incoming
+    def publish(self, version: Version) -> bool:
+        """Make a version visible. Return False if another writer has taken its number."""
+        return self._versions.claim(version.number, version.to_entry(self.spec.ddl))
 
-            return change.commit(plan, audit)
+    def overwrite(self, rows: DataFrame, *, audit: Audit | None = None) -> Load:
+        """Replace the whole table."""
+        with _Draft(self) as draft:
+            incoming = draft.store_checked(rows)
+            return draft.commit(lambda stored: incoming, audit)
 
-    def append(self, rows: DataFrame, label: str | None = None) -> Load:
+    def append(self, rows: DataFrame, label: str | None = None, *, grouped: bool = False) -> Load:
         """Add rows with no conflict handling: a repeated key refuses the whole append.
 
         An append replaces an earlier one with the same label, which makes retries harmless.
         """
-        with _Change(self) as change:
-            incoming = tuple(replace(part, label=label) for part in change.store_checked(rows))
-            key = list(self.spec.key)
+        key = list(self.spec.key)
+        with _Draft(self) as draft:
+            incoming = draft.store_checked(rows, grouped=grouped, label=label)
 
             def plan(stored: Parts) -> Parts:
-                kept = tuple(part for part in stored if label is None or part.label != label)
-                if key and (rivals := _within(kept, _months(incoming))):
+                kept = frozenset(part for part in stored if not label or part.label != label)
+                if key and (rivals := in_months(kept, months_of(incoming))):
                     clashes = self.scan(incoming).select(key).join(self.scan(rivals), key, "semi")
                     refuse_if_any(clashes, f"{self.spec.name} already has these keys")
-                return kept + incoming
+                return kept | incoming
 
-            return change.commit(plan)
+            return draft.commit(plan)
 
-    def insert_absent(self, rows: DataFrame) -> Load:
+    def insert_absent(self, rows: DataFrame, *, audit: Audit | None = None) -> Load:
         """Add the rows whose key isn't stored yet. No stored file is rewritten.
 
         In a table without a key, a row is identified by all its columns.
         """
         identity = self.spec.key or self.spec.columns
-        return self._combine(
-            rows, lambda stored, batch: absent_rows(stored, batch, identity), rewrite=False
-        )
+        with _Draft(self) as draft:
+            incoming = draft.store_checked(rows)
+            unseen = draft.combiner(lambda stored, batch: absent_rows(stored, batch, identity))
+
+            def plan(stored: Parts) -> Parts:
+                old = in_months(stored, months_of(incoming))
+                new = in_months(incoming, months_of(old))
+                return stored | (incoming - new) | unseen(old, new)
+
+            return draft.commit(plan, audit)
 
     def upsert(
         self,
@@ -138,28 +178,44 @@ class Table:
         updates: Sequence[str] | None = None,
         *,
         previous: Sequence[str] = (),
+        grouped: bool = False,
     ) -> Load:
         """Insert new keys, and overwrite the `updates` (by default the spec's) of stored ones."""
         columns = self.spec.updates if updates is None else updates
         return self.merge(
-            rows, lambda stored, batch: upsert(stored, batch, self.spec.key, columns, previous)
+            rows,
+            lambda stored, batch: upsert(stored, batch, self.spec.key, columns, previous),
+            grouped=grouped,
         )
 
     def merge(
         self,
         rows: DataFrame,
-        rule: Callable[[DataFrame, DataFrame], DataFrame],
+        rule: MergeRule,
         *,
         reach: Callable[[DataFrame, DataFrame], Collection[str]] | None = None,
         audit: Audit | None = None,
+        grouped: bool = False,
     ) -> Load:
         """Replace the months that `rows` touch by `rule(stored rows, new rows)`.
 
         Months that are new to the table are stored as they come. A rule that looks across months
         passes `reach(whole table, new rows)`, naming all the months that it must see together.
-        `audit` gets the table as it would be, and raises to refuse it.
         """
-        return self._combine(rows, rule, rewrite=True, reach=reach, audit=audit)
+        with _Draft(self) as draft:
+            incoming = draft.store_checked(rows, grouped=grouped)
+            merged = draft.combiner(rule)
+
+            def plan(stored: Parts) -> Parts:
+                if reach and stored and incoming:
+                    old = in_months(stored, reach(self.scan(stored), self.scan(incoming)))
+                    new = incoming
+                else:
+                    old = in_months(stored, months_of(incoming))
+                    new = in_months(incoming, months_of(old))
+                return (stored - old) | (incoming - new) | merged(old, new)
+
+            return draft.commit(plan, audit)
 
     def update(
         self,
@@ -168,45 +224,36 @@ class Table:
         *,
         audit: Audit | None = None,
     ) -> Load:
-        """Replace the given months, or all, by `rule(their rows)`, which must keep their keys."""
-        with _Change(self) as change:
+        """Replace the given months, or all, by `rule(their rows)`, which must not change keys."""
+        with _Draft(self) as draft:
 
             def plan(stored: Parts) -> Parts:
-                old = stored if months is None else _within(stored, months)
-                new = change.store(rule(self.scan(old))) if old else ()
-                return _without(stored, old) + new
+                old = in_months(stored, months)
+                return (stored - old) | draft.store(rule(self.scan(old))) if old else stored
 
-            return change.commit(plan, audit)
+            return draft.commit(plan, audit)
 
-    def _combine(
-        self,
-        rows: DataFrame,
-        rule: Callable[[DataFrame, DataFrame], DataFrame],
-        *,
-        rewrite: bool,
-        reach: Callable[[DataFrame, DataFrame], Collection[str]] | None = None,
-        audit: Audit | None = None,
-    ) -> Load:
-        with _Change(self) as change:
-            incoming = change.store_checked(rows)
+    def compact(self) -> Load:
+        """Rewrite the months that appends have spread over several folders.
 
-            @cache
-            def combined(old: Parts, new: Parts) -> Parts:
-                return change.store(rule(self.scan(old), self.scan(new)), _newest(old + new))
+        This forgets the appends' labels, so run it when no failed load is waiting for its retry.
+        """
+        folders = Counter(part.month for part in self.version().parts)
+        return self.update(lambda rows: rows, [month for month in folders if folders[month] > 1])
 
-            def plan(stored: Parts) -> Parts:
-                if reach and stored and incoming:
-                    old = _within(stored, reach(self.scan(stored), self.scan(incoming)))
-                    new = incoming
-                else:
-                    old = _within(stored, _months(incoming))
-                    new = _within(incoming, _months(old))
-                if not old:
-                    return stored + incoming
-                kept = _without(stored, old) if rewrite else stored
-                return kept + _without(incoming, new) + combined(old, new)
+    def expired_folders(self, keep_versions: int) -> list[str]:
+        """The data folders that only older versions than the newest `keep_versions` refer to.
 
-            return change.commit(plan, audit)
+        Nothing here deletes them: readers may still be on those versions.
+        """
+        newest = self.version().number
+        first_kept = max(newest - max(keep_versions, 1), 0) + 1
+
+        def folders(numbers: range) -> set[str]:
+            return {part.folder for number in numbers for part in self.version(number).parts}
+
+        expired = folders(range(1, first_kept)) - folders(range(first_kept, newest + 1))
+        return sorted(f"{self.path}/{folder}" for folder in expired)
 
 
 @dataclass(frozen=True)
@@ -214,54 +261,49 @@ class Load:
     """What one write did to a table."""
 
     table: Table
-    before: Manifest
-    after: Manifest
+    before: Version
+    after: Version
 
     @property
     def months(self) -> set[str]:
         """The months that got new files."""
-        return _months(_without(self.after.parts, self.before.parts))
+        return months_of(self.after.parts - self.before.parts)
 
     def rows(self) -> DataFrame:
         """The table as this write left it."""
         return self.table.scan(self.after.parts)
 
+    def rows_before(self) -> DataFrame:
+        """The table as this write found it."""
+        return self.table.scan(self.before.parts)
+
     def rows_with_actions(self, previous: Sequence[str] = ()) -> DataFrame:
-        """The same rows with their `load_action`, and the earlier values that an upsert kept.
+        """`rows` with their `load_action`, and the `previous` values that an upsert noted.
 
         Merges store these notes beside the rows, so reading them back needs no join.
         """
-        spec = self.table.spec
-        earlier = {f"previous_{name}": spec.field(name) for name in previous}
-        notes = [replace(field, name=note) for note, field in earlier.items()]
-        action = replace(spec.fields[0], name=ACTION, type="string")
-        written = _without(self.after.parts, self.before.parts)
-        changed = self.table.scan(written, replace(spec, fields=(*spec.fields, action, *notes)))
-        untouched = self.table.scan(_without(self.after.parts, written)).withColumns(
-            {ACTION: F.lit(KEPT), **{note: F.col(field.name) for note, field in earlier.items()}}
+        earlier = {f"previous_{name}": name for name in previous}
+        notes = [replace(self.table.spec.field(name), name=note) for note, name in earlier.items()]
+        written = self.table.scan(
+            self.after.parts - self.before.parts, [Field(ACTION, "string"), *notes]
         )
-        return changed.fillna({ACTION: INSERTED}).unionByName(untouched)
-
-
-def snapshot_table(table: Table, rows: DataFrame, *, keep_existing: bool = False) -> DataFrame:
-    """Store a query's result in place of the previous one, and read it back.
-
-    With `keep_existing`, as for an initial load, a table that exists is left untouched.
-    """
-    if keep_existing and table.version:
-        return table.read()
-    return table.overwrite(rows).rows()
+        untouched = self.table.scan(self.after.parts & self.before.parts).withColumns(
+            {ACTION: F.lit(KEPT), **{note: F.col(name) for note, name in earlier.items()}}
+        )
+        return written.fillna({ACTION: INSERTED}).unionByName(untouched)
 
 
-class _Change:
+class _Draft:
     """One write in progress. When it ends, the files it wrote but didn't publish are removed."""
 
     def __init__(self, table: Table):
+        month_of = table.spec.month_of
         self._table = table
+        self._month = year_month(F.col(month_of)) if month_of else F.lit(_ALL)
         self._written: dict[WorkFolder, Parts] = {}
-        self._published: Parts = ()
+        self._published: Parts = frozenset()
 
-    def __enter__(self) -> _Change:
+    def __enter__(self) -> _Draft:
         return self
 
     def __exit__(self, *error: object) -> None:
@@ -270,76 +312,74 @@ class _Change:
             unused = [part for part in parts if part.folder not in live]
             if len(unused) == len(parts):
                 folder.discard()
-                continue
-            for part in unused:
-                folder.discard(f"{_MONTH}={part.month}")
+            else:
+                folder.discard_children(f"{_MONTH}={part.month}" for part in unused)
 
-    def store(self, rows: DataFrame, newest_load: str | None = None) -> Parts:
-        """Write rows to a new folder. Rebalancing evens out file sizes and splits large months."""
-        spec = self._table.spec
-        folder = WorkFolder(self._table.spark, f"{self._table.path}/data")
-        self._written[folder] = ()
-        prefix = f"data/{folder.name}"
-        if spec.month_of:
-            monthly = rows.withColumn(_MONTH, year_month(F.col(spec.month_of)))
-            writer = monthly.hint("rebalance", _MONTH).write.partitionBy(_MONTH)
-            writer.mode("append").parquet(folder.path)
-            parts = tuple(
-                Part(f"{prefix}/{child}", child.removeprefix(f"{_MONTH}="), newest_load)
-                for child in folder.children()
-                if child.startswith(f"{_MONTH}=")
-            )
-        else:
-            rows.hint("rebalance").write.mode("append").parquet(folder.path)
-            parts = (Part(prefix, None, newest_load),)
-        self._written[folder] = parts
-        return parts
-
-    def store_checked(self, rows: DataFrame) -> Parts:
-        """Write a batch, then check its key and required columns without computing it again."""
-        spec = self._table.spec
-        parts = self.store(conform_to_schema(apply_defaults(rows, spec), spec))
-        newest = enforce_constraints(self._table.scan(parts), spec) if parts else None
-        return tuple(replace(part, newest_load=newest and newest.isoformat()) for part in parts)
+    def store(self, rows: DataFrame, newest: str | None = None) -> Parts:
+        """Store rows that are derived from checked ones."""
+        return frozenset(replace(part, newest_load=newest) for part in self._write(rows, self._month))
+
+    def store_checked(
+        self, rows: DataFrame, *, grouped: bool = False, label: str | None = None
+    ) -> Parts:
+        """Store a batch, computing it only once, and raise if it breaks a constraint.
+
+        Unfit rows are sorted out while writing, so only the key has to be read again.
+        """
+        table, spec = self._table, self._table.spec
+        conformed = conform_to_schema(apply_defaults(rows, spec), spec)
+        month = F.when(unfit_columns(spec) == "", self._month).otherwise(_UNFIT)
+        parts = self._write(conformed, month, grouped=grouped)
+        if unfit := in_months(parts, [_UNFIT]):
+            offenders = table.scan(unfit).select(unfit_columns(spec).alias("unfit"), *spec.key)
+            refuse_if_any(offenders, f"values don't fit {spec.name}")
+        newest = None
+        if parts and (spec.key or LOADED_TS in spec.required):
+            newest = enforce_unique_key(table.scan(parts), spec)
+        stamp = newest.isoformat() if newest else None
+        return frozenset(replace(part, newest_load=stamp, label=label) for part in parts)
+
+    def combiner(self, rule: MergeRule) -> Callable[[Parts, Parts], Parts]:
+        """Stores `rule(old, new)`. It needn't do so again if a rival only wrote other months."""
+
+        @cache
+        def combine(old: Parts, new: Parts) -> Parts:
+            if not old:
+                return new
+            rows = rule(self._table.scan(old), self._table.scan(new))
+            return self.store(rows, newest_load(old | new))
+
+        return combine
 
     def commit(self, plan: Callable[[Parts], Parts], audit: Audit | None = None) -> Load:
         """Publish `plan(stored parts)`, planning again whenever another writer gets in between."""
         table = self._table
         while True:
-            before = table.log.latest()
-            parts = plan(before.parts)
-            if before.version and parts == before.parts:
+            before = table.version()
+            after = Version(before.number + 1, plan(before.parts))
+            if before.number and after.parts == before.parts:
                 return Load(table, before, before)
             if audit:
-                audit(table.scan(parts))
-            after = Manifest(before.version + 1, parts)
+                audit(table.scan(after.parts))
             # If publishing raises, it may still have happened, so the files must stay.
-            self._published = parts
-            if table.log.publish(after, table.spec.ddl):
+            self._published = after.parts
+            if table.publish(after):
+                log.info("%s: published version %d", table.spec.name, after.number)
                 return Load(table, before, after)
-            self._published = ()
-
-
-def _months(parts: Parts) -> set[str | None]:
-    return {part.month for part in parts}
-
-
-def _within(parts: Parts, months: Collection[str | None]) -> Parts:
-    return tuple(part for part in parts if part.month in months)
-
-
-def _without(parts: Parts, dropped: Parts) -> Parts:
-    unwanted = set(dropped)
-    return tuple(part for part in parts if part not in unwanted)
-
-
-def _loaded_after(parts: Parts, bound: datetime | None) -> Parts:
-    if bound is None:
-        return parts
-    since = bound.isoformat()
-    return tuple(part for part in parts if not part.newest_load or part.newest_load > since)
-
-
-def _newest(parts: Parts) -> str | None:
-    loads = [part.newest_load for part in parts]
-    return max(loads) if all(loads) else None
+            self._published = frozenset()
+            log.info("%s: another writer took version %d", table.spec.name, after.number)
+
+    def _write(self, rows: DataFrame, month: Column, *, grouped: bool = False) -> Parts:
+        """Write rows to a new folder. Rebalancing splits a large month over many tasks."""
+        monthly = rows.withColumn(_MONTH, month)
+        if not grouped:
+            monthly = monthly.hint("rebalance", *([_MONTH] if self._table.spec.month_of else []))
+        folder = WorkFolder(self._table.spark, f"{self._table.path}/data")
+        self._written[folder] = frozenset()
+        monthly.write.mode("append").partitionBy(_MONTH).parquet(folder.path)
+        self._written[folder] = frozenset(
+            Part(f"data/{folder.name}/{child}", child.removeprefix(f"{_MONTH}="))
+            for child in folder.children()
+            if child.startswith(f"{_MONTH}=")
+        )
+        return self._written[folder]

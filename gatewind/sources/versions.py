@@ -1,0 +1,60 @@
+"""A version of a table is a list of Parquet folders, each holding rows of one month."""
+
+from __future__ import annotations
+
+from collections.abc import Collection
+from dataclasses import asdict, dataclass
+from datetime import datetime
+
+
+@dataclass(frozen=True)
+class Part:
+    """A folder of Parquet files, given relative to its table. It never changes once written.
+
+    `newest_load` (ISO text), if known, is at or after every `loaded_ts` in it. `label` names the
+    append that wrote it.
+    """
+
+    folder: str
+    month: str
+    newest_load: str | None = None
+    label: str | None = None
+
+
+Parts = frozenset[Part]
+
+
+@dataclass(frozen=True)
+class Version:
+    """Number 0 stands for a table that doesn't exist yet."""
+
+    number: int
+    parts: Parts
+
+    @classmethod
+    def from_entry(cls, number: int, entry: dict) -> Version:
+        return cls(number, frozenset(Part(**part) for part in entry.get("parts", ())))
+
+    def to_entry(self, schema: str) -> dict:
+        in_order = sorted(self.parts, key=lambda part: (part.month, part.folder))
+        return {"schema": schema, "parts": [asdict(part) for part in in_order]}
+
+
+def months_of(parts: Parts) -> set[str]:
+    return {part.month for part in parts}
+
+
+def in_months(parts: Parts, months: Collection[str] | None) -> Parts:
+    """The parts of the given months; None stands for all."""
+    return frozenset(part for part in parts if months is None or part.month in months)
+
+
+def with_loads_after(parts: Parts, bound: datetime | None) -> Parts:
+    """The parts that may hold a row loaded after the bound."""
+    since = bound.isoformat() if bound else ""
+    return frozenset(part for part in parts if not part.newest_load or part.newest_load > since)
+
+
+def newest_load(parts: Parts) -> str | None:
+    loads = [part.newest_load for part in parts]
+    return max(loads, default=None) if all(loads) else None

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 LOADED_TS = "loaded_ts"
 
@@ -64,3 +64,7 @@ class TableSpec:
 
     def field(self, name: str) -> Field:
         return self.fields[self.columns.index(name)]
+
+    def extended(self, *extra: Field) -> TableSpec:
+        """The same table with more columns."""
+        return replace(self, fields=(*self.fields, *extra))

@@ -8,13 +8,12 @@ every way of cutting, ordering and repeating batches.
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatewind.functions.clock import instant
-from gatewind.operators.casting import malformed_rows
 from gatewind.operators.merge import (
     fold_ranked_versions,
     keep_first_version,
@@ -30,9 +29,7 @@ from gatewind.sources.tables import Load, Table
 from gatewind.spec import LOADED_TS
 
 # Staging flights, with the rank of each key's first and last version beside the usual columns.
-RANKED_FLIGHTS = replace(
-    STAGING_FLIGHTS, fields=(*STAGING_FLIGHTS.fields, *rank_fields(STAGING_FLIGHTS))
-)
+RANKED_FLIGHTS = STAGING_FLIGHTS.extended(*rank_fields(STAGING_FLIGHTS))
 
 
 @dataclass(frozen=True)
@@ -97,6 +94,6 @@ def _stage(
     return with_quarantine(
         lambda: table.merge(fold(rows), lambda stored, batch: fold(stored.union(batch))),
         warehouse.table(feed.quarantine),
-        malformed_rows(raw, feed.casting),
+        feed.malformed(raw),
         label,
     )

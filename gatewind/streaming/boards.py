@@ -18,7 +18,7 @@ from gatewind.plans.schemas import FACT_DEPARTURE, STAGING_WEATHER, WEATHER_HIST
 from gatewind.plans.settings import DEFAULTS, Settings
 from gatewind.plans.warehouse import Warehouse
 from gatewind.reports.measures import LATE_MINUTES, delay, flight_counts
-from gatewind.sources.streams import Pace, read_row_stream, start_stream
+from gatewind.sources.streams import CATCH_UP, Pace, read_row_stream, start_stream
 from gatewind.spec import LOADED_TS, Field, TableSpec
 
 HOURLY_DEPARTURES = TableSpec(
@@ -70,13 +70,13 @@ def current_weather(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     )
 
 
-def stream_hourly_departures(warehouse: Warehouse, folder: str, pace: Pace = Pace()) -> StreamingQuery:
+def stream_hourly_departures(warehouse: Warehouse, folder: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep `HOURLY_DEPARTURES` current from the fact rows that arrive in a folder."""
     fact = read_row_stream(warehouse.spark, FACT_DEPARTURE, folder, pace)
     return _keep(warehouse, HOURLY_DEPARTURES, hourly_departures(fact), pace)
 
 
-def stream_current_weather(warehouse: Warehouse, folder: str, pace: Pace = Pace()) -> StreamingQuery:
+def stream_current_weather(warehouse: Warehouse, folder: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep `CURRENT_WEATHER` current from the raw observations that arrive in a folder."""
     raw = read_row_stream(warehouse.spark, WEATHER.raw, folder, pace)
     return _keep(warehouse, CURRENT_WEATHER, current_weather(raw, warehouse.settings), pace)

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gatewind.operators.casting import malformed_rows
 from gatewind.operators.columns import distinct_rows
 from gatewind.operators.tallies import union_all
 from gatewind.plans.detail import detail_flights
@@ -22,21 +21,21 @@ from gatewind.plans.warehouse import Warehouse
 from gatewind.session import run_together
 from gatewind.sources.csv import read_lines
 from gatewind.sources.files import Location, WorkFolder
-from gatewind.sources.streams import Pace, read_row_stream, start_stream
+from gatewind.sources.streams import CATCH_UP, Pace, read_row_stream, start_stream
 from gatewind.streaming.batches import Footprint, load_weather_batch, stage_flight_batch
 
 
-def stream_upsert_flights(warehouse: Warehouse, landing: str, pace: Pace = Pace()) -> StreamingQuery:
+def stream_upsert_flights(warehouse: Warehouse, landing: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep staging flights current from the CSV files that arrive in a folder."""
     return _stream_files(warehouse, FLIGHTS, landing, stage_flight_batch, pace)
 
 
-def stream_scd2_weather(warehouse: Warehouse, landing: str, pace: Pace = Pace()) -> StreamingQuery:
+def stream_scd2_weather(warehouse: Warehouse, landing: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep staging weather and its history current from the CSV files that arrive in a folder."""
     return _stream_files(warehouse, WEATHER, landing, load_weather_batch, pace)
 
 
-def stream_distinct_flights(warehouse: Warehouse, folder: str, pace: Pace = Pace()) -> StreamingQuery:
+def stream_distinct_flights(warehouse: Warehouse, folder: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Append each distinct typed record among arriving raw flights to `FLIGHT_RECORDS`, once."""
 
     def load(raw: DataFrame, label: str) -> None:
@@ -44,7 +43,7 @@ def stream_distinct_flights(warehouse: Warehouse, folder: str, pace: Pace = Pace
         with_quarantine(
             lambda: warehouse.table(FLIGHT_RECORDS).insert_absent(records),
             warehouse.table(FLIGHTS.quarantine),
-            malformed_rows(raw, FLIGHTS.casting),
+            FLIGHTS.malformed(raw),
             label,
         )
 
@@ -53,7 +52,7 @@ def stream_distinct_flights(warehouse: Warehouse, folder: str, pace: Pace = Pace
 
 
 def stream_fact_departure(
-    warehouse: Warehouse, flights_folder: str, weather_folder: str, pace: Pace = Pace()
+    warehouse: Warehouse, flights_folder: str, weather_folder: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Keep the fact table current from arriving raw flights and raw weather, in either order.
 
