@@ -21,7 +21,7 @@ MINUTES_PER_DAY = DAY // MINUTE
 
 def instant(value: datetime) -> Column:
     """A wall-clock literal. `lit` would make it a zoned timestamp."""
-    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'")
 
 
 def duration(value: timedelta) -> Column:

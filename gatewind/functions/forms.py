@@ -15,10 +15,19 @@ from pyspark.sql import functions as F
 from gatewind.functions.clock import MINUTES_PER_DAY
 
 _YEAR = "(?!0000)[0-9]{4}"
-_ONE_OR_TWO = "[0-9]{1,2}"
-_DAY_FIRST = "[.:/ -]".join(
-    f"({part})" for part in (_ONE_OR_TWO, _ONE_OR_TWO, _YEAR, _ONE_OR_TWO, _ONE_OR_TWO)
+_MULTIPLE_OF_FOUR = "(?:0[48]|[2468][048]|[13579][26])"
+
+# The days of the Gregorian calendar, as patterns for day, month and year.
+_CALENDAR = (
+    ("1[0-9]|2[0-8]|0?[1-9]", "1[0-2]|0?[1-9]", _YEAR),
+    ("29|30", "1[0-2]|0?[13-9]", _YEAR),
+    ("31", "1[02]|0?[13578]", _YEAR),
+    ("29", "0?2", f"[0-9][0-9]{_MULTIPLE_OF_FOUR}|{_MULTIPLE_OF_FOUR}00"),
 )
+_SEPARATOR = "[.:/ -]"
+_MONTH_FIRST = "|".join(f"(?:{month})/(?:{day})/(?:{year})" for day, month, year in _CALENDAR)
+_DAY_FIRST = "|".join(_SEPARATOR.join(f"(?:{part})" for part in date) for date in _CALENDAR)
+_TIME_OF_DAY = f"{_SEPARATOR}(?:2[0-3]|[01]?[0-9]){_SEPARATOR}[0-5]?[0-9]"
 _LARGEST_SMALLINT = 32767
 
 
@@ -34,8 +43,8 @@ class Form:
         return F.when(self.accepts(value), self.convert(value))
 
 
-def _whole(pattern: str) -> str:
-    return rf"\A *(?:{pattern}) *\z"
+def _written_as(pattern: str) -> Callable[[Column], Column]:
+    return lambda value: value.rlike(rf"\A *+(?:{pattern}) *+\z")
 
 
 def _month_first_date(value: Column) -> Column:
@@ -45,8 +54,8 @@ def _month_first_date(value: Column) -> Column:
 
 
 def _day_first_timestamp(value: Column) -> Column:
-    iso = F.regexp_replace(value, _whole(_DAY_FIRST), "$3-$2-$1 $4:$5:00")
-    return iso.try_cast("timestamp_ntz")
+    numbers = _SEPARATOR.join(["([0-9]++)"] * 5)
+    return F.regexp_replace(value, numbers, "$3-$2-$1 $4:$5:00").try_cast("timestamp_ntz")
 
 
 def _minute_of_day(value: Column) -> Column:
@@ -55,34 +64,18 @@ def _minute_of_day(value: Column) -> Column:
     return F.when(clock == 2400, MINUTES_PER_DAY - 1).otherwise(minutes)
 
 
-INTEGER = Form(
-    accepts=lambda value: value.rlike(_whole("[+-]?[0-9]{1,9}")),
-    convert=lambda value: value.try_cast("int"),
-)
+INTEGER = Form(_written_as("[+-]?+[0-9]{1,9}+"), lambda value: value.try_cast("int"))
 
 # Adding zero turns '-0.00' into the same double as '0'.
 NUMBER = Form(
-    accepts=lambda value: value.rlike(_whole(r"[+-]?[0-9]{1,6}(?:\.[0-9]+)?")),
-    convert=lambda value: value.try_cast("double") + 0.0,
+    _written_as(r"[+-]?+[0-9]{1,6}+(?:\.[0-9]++)?+"), lambda value: value.try_cast("double") + 0.0
 )
 
-US_DATE = Form(
-    accepts=lambda value: (
-        value.rlike(rf"\A *{_ONE_OR_TWO}/{_ONE_OR_TWO}/{_YEAR}(?: |\z)")
-        & _month_first_date(value).isNotNull()
-    ),
-    convert=_month_first_date,
-)
+US_DATE = Form(_written_as(f"(?:{_MONTH_FIRST})(?s: .*+)?+"), _month_first_date)
 
-DAY_FIRST_TIMESTAMP = Form(
-    accepts=lambda value: value.rlike(_whole(_DAY_FIRST)) & _day_first_timestamp(value).isNotNull(),
-    convert=_day_first_timestamp,
-)
+DAY_FIRST_TIMESTAMP = Form(_written_as(f"(?:{_DAY_FIRST}){_TIME_OF_DAY}"), _day_first_timestamp)
 
-HHMM = Form(
-    accepts=lambda value: value.rlike(_whole("(?:[01][0-9]|2[0-3])[0-5][0-9]|2400")),
-    convert=_minute_of_day,
-)
+HHMM = Form(_written_as("(?:[01][0-9]|2[0-3])[0-5][0-9]|2400"), _minute_of_day)
 
 # A small whole number that arrives as a double. NaN is above every number, so it fails the test.
 SMALL_COUNT = Form(

@@ -41,7 +41,9 @@ def fit_delay_to_weather(fact: DataFrame) -> DataFrame:
     return literal_rows(fact.sparkSession, COEFFICIENTS, rows)
 
 
-def _moments(digits: str, flights: int, wind: int, delay: int, squares: int, cross: int) -> np.ndarray:
+def _moments(
+    digits: str, flights: int, wind: int, delay: int, squares: int, cross: int
+) -> np.ndarray:
     """One type's sums of products, in whole numbers: the terms against the terms and the delay."""
     fixed = np.array([1, *map(int, digits)], dtype=object)
     wind_row = np.array([*(fixed * wind), squares, cross], dtype=object)

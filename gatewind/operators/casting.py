@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -9,8 +10,9 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatewind.functions.flags import all_of
+from gatewind.functions.flags import any_of
 from gatewind.functions.forms import Form
+from gatewind.operators.constraints import too_long
 from gatewind.spec import Field, TableSpec
 
 FAULTS = Field("faults", "array<struct<column_name:string,problem:string,raw_value:string>>")
@@ -30,7 +32,8 @@ class Casting:
     @cached_property
     def fits(self) -> Column:
         """Whether a raw row is well-formed. Never null."""
-        return all_of(problem.isNull() for problem in self._problems.values())
+        faulty = any_of(test for tests in self._tests.values() for test in tests.values())
+        return ~faulty.eqNullSafe(True)
 
     @cached_property
     def typed(self) -> dict[str, Column]:
@@ -41,34 +44,33 @@ class Casting:
     @cached_property
     def faults(self) -> Column:
         """A raw row's list of `FAULTS`: 'missing', 'too_long', 'malformed' or 'overflow'."""
-        verdicts = F.array(*map(self._verdict, self._problems))
+        verdicts = F.array(*(self._verdict(name) for name, tests in self._tests.items() if tests))
         return F.filter(verdicts, lambda verdict: verdict["problem"].isNotNull())
 
     @cached_property
-    def _problems(self) -> dict[str, Column]:
-        return {
-            field.name: self._problem(field)
-            for field in self.target.fields
-            if field.max_length or field.name in (*self.target.required, *self.forms)
-        }
-
-    def _problem(self, field: Field) -> Column:
-        value = F.col(field.name)
-        if_null = "missing" if field.name in self.target.required else None
-        problem = F.when(value.isNull(), F.lit(if_null))
-        if field.max_length:
-            problem = problem.when(F.length(value) > field.max_length, "too_long")
+    def _tests(self) -> dict[str, dict[str, Column]]:
+        return {field.name: self._problems_of(field) for field in self.target.fields}
+
+    def _problems_of(self, field: Field) -> dict[str, Column]:
+        """A test per problem, in order. Constraints that the source has aren't tested again."""
+        value, given = F.col(field.name), self.source.field(field.name)
+        tests = {}
+        if field.name in self.target.required and field.name not in self.source.required:
+            tests["missing"] = value.isNull()
+        if field.max_length and field.max_length < (given.max_length or math.inf):
+            tests["too_long"] = too_long(field.name, field.max_length)
         if form := self.forms.get(field.name):
-            problem = problem.when(~form.accepts(value), "malformed")
+            tests["malformed"] = ~form.accepts(value)
             if field.type.startswith("decimal"):
-                problem = problem.when(form.convert(value).isNull(), "overflow")
-        return problem
+                tests["overflow"] = value.isNotNull() & form.convert(value).isNull()
+        return tests
 
     def _verdict(self, name: str) -> Column:
         is_text = self.source.field(name).type == "string"
+        problems = [F.when(test, problem) for problem, test in self._tests[name].items()]
         return F.struct(
             F.lit(name).alias("column_name"),
-            self._problems[name].alias("problem"),
+            F.coalesce(*problems).alias("problem"),
             (F.col(name) if is_text else F.lit(None).cast("string")).alias("raw_value"),
         )
 

@@ -9,7 +9,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatewind.functions.flags import any_of, names_where
+from gatewind.functions.flags import any_of
 from gatewind.spec import LOADED_TS, TableSpec
 
 _EXAMPLES_IN_MESSAGE = 5
@@ -37,23 +37,32 @@ def refuse_if_any(offenders: DataFrame, rule: str) -> None:
         raise ConstraintViolation(f"{rule}: {[row.asDict() for row in examples]}")
 
 
+def too_long(name: str, limit: int) -> Column:
+    """Whether a text has more code points than the limit. Short ones needn't be decoded."""
+    return F.expr(f"octet_length(`{name}`) > {limit} AND length(`{name}`) > {limit}")
+
+
+def broken_rules(spec: TableSpec) -> dict[str, Column]:
+    """For each not-null and length constraint of a table, whether a row breaks it."""
+    rules = {name: F.isnull(name) for name in spec.required}
+    for field in spec.fields:
+        if field.max_length:
+            rules[f"length of {field.name}"] = too_long(field.name, field.max_length)
+    return rules
+
+
 @cache
-def unfit_columns(spec: TableSpec) -> Column:
-    """Names a row's columns that are null though required, or too long; '' for a sound row."""
-    missing = {name: F.isnull(name) for name in spec.required}
-    too_long = {
-        f"length of {field.name}": F.length(field.name) > field.max_length
-        for field in spec.fields
-        if field.max_length
-    }
-    return names_where(missing | too_long)
-
-
-def enforce_unique_key(rows: DataFrame, spec: TableSpec) -> datetime | None:
-    """Raise if rows repeat the table's key. The same pass finds and returns their newest load."""
-    stamp = F.col(LOADED_TS) if LOADED_TS in spec.columns else F.lit(None).cast("timestamp_ntz")
-    per_key = rows.groupBy(*spec.key).agg(F.count("*").alias("copies"), F.max(stamp).alias("load"))
-    copies, newest = per_key.agg(F.max("copies"), F.max("load")).first()
-    if spec.key and copies and copies > 1:
+def is_unfit(spec: TableSpec) -> Column:
+    return any_of(broken_rules(spec).values())
+
+
+def enforce_unique_key(rows: DataFrame, spec: TableSpec) -> tuple[int, datetime | None]:
+    """Raise if rows repeat the table's key. The same pass returns their number and newest load."""
+    stamp = LOADED_TS if LOADED_TS in spec.columns else "CAST(NULL AS timestamp_ntz)"
+    per_key = rows.groupBy(*spec.key).agg(
+        F.expr("count(*) AS copies"), F.expr(f"max({stamp}) AS load")
+    )
+    count, copies, newest = per_key.selectExpr("sum(copies)", "max(copies)", "max(load)").first()
+    if spec.key and count and copies > 1:
         refuse_if_any(check_unique_key(rows, spec.key), f"{spec.name} can't repeat a key")
-    return newest
+    return count or 0, newest

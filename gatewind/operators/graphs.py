@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatewind.operators.lookups import broadcast_if_small, join_side
+from gatewind.operators.sizing import Size, join_side, measure
 from gatewind.operators.tallies import union_all
 from gatewind.sources.files import WorkFolder
 
@@ -40,7 +40,7 @@ def cheapest_paths(
     work = WorkFolder(edges.sparkSession).discard_at_exit()
     reached = work.materialize(seeds.withColumns({"legs": F.lit(0), "improved": F.lit(True)}))
     legs = 0
-    while improved := reached.where("improved").count():
+    while (improved := measure(reached.where("improved"))).rows:
         legs += 1
         frontier = reached.where("improved").select(*groups, F.col(NODE).alias(SRC), "cost")
         offers = edges.join(join_side(frontier, improved), [*groups, SRC]).select(
@@ -73,22 +73,22 @@ def connected_components(edges: DataFrame, groups: Sequence[str] = ()) -> DataFr
     both_ways = edges.select(*groups, F.inline(F.array(F.struct(SRC, DST), reverse)))
     links = work.materialize(both_ways.distinct())
     labels = links.select(*groups, F.col(SRC).alias(NODE), F.col(SRC).alias("label")).distinct()
-    for seed in count():
-        link_count = links.count()
-        if not link_count:
-            break
+    whole = remaining = measure(links)
+    seeds = count()
+    while remaining.rows:
+        seed = next(seeds)
         lowest = F.min(F.least(_shuffled(SRC, seed), _shuffled(DST, seed)))[NODE].alias("_into")
         merges = work.materialize(links.groupBy(*groups, F.col(SRC).alias("_from")).agg(lowest))
-        merges = join_side(merges, link_count)
+        merges = join_side(merges, remaining)
         labels = _relabel(labels, "label", merges, groups)
         shrunk = _relabel(_relabel(links, SRC, merges, groups), DST, merges, groups)
         links = work.materialize(shrunk.where(F.col(SRC) != F.col(DST)).distinct())
+        remaining = measure(links)
     labels = work.materialize(labels)
     components = labels.groupBy(*groups, "label").agg(
         F.min(NODE).alias("component"), F.count("*").alias("size")
     )
-    named = labels.join(broadcast_if_small(work.materialize(components)), [*groups, "label"])
-    return named.drop("label")
+    return labels.join(join_side(components, whole), [*groups, "label"]).drop("label")
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
@@ -104,19 +104,20 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     work = WorkFolder(edges.sparkSession).discard_at_exit()
     ends = [edges.select(F.col(SRC).alias(NODE), "weight"), edges.select(F.col(DST).alias(NODE))]
     nodes = work.materialize(union_all(ends).groupBy(NODE).agg(F.sum("weight").alias("outflow")))
-    node_count = nodes.count()
-    moves = work.materialize(_moves(edges, nodes, node_count, damping))
+    size = measure(nodes)
+    moves = work.materialize(_moves(edges, nodes, size, damping))
     scores = nodes.select(NODE, F.lit(1.0).alias("score"))
     error, blending = float("inf"), True
-    while node_count:
+    while size.rows:
         iterates = work.materialize(_iterate(moves, scores))
-        total, residual, products = _measure(iterates)
+        total, residual, products = _progress(iterates)
         assured = error * damping**_STEPS_PER_PASS
         error = 2 * damping / (1 - damping) * residual / abs(total)
         if error < tolerance:
             return iterates.select(NODE, (F.col(_STEPS[-1]) / total).alias("score"))
         blending = blending and error < assured
-        scores = iterates.selectExpr(NODE, f"{_blend(products) if blending else _STEPS[-1]} AS score")
+        restart = _blend(products) if blending else _STEPS[-1]
+        scores = iterates.selectExpr(NODE, f"{restart} AS score")
     return scores
 
 
@@ -130,11 +131,11 @@ def _relabel(rows: DataFrame, name: str, merges: DataFrame, groups: Sequence[str
     return joined.withColumn(name, F.coalesce("_into", name)).drop("_into")
 
 
-def _moves(edges: DataFrame, nodes: DataFrame, node_count: int, damping: float) -> DataFrame:
+def _moves(edges: DataFrame, nodes: DataFrame, size: Size, damping: float) -> DataFrame:
     """Each edge's damped `share` of its source, and one loop per node, which has no share."""
     outflows = nodes.withColumnRenamed(NODE, SRC)
     share = F.col("weight") * damping / F.col("outflow")
-    flows = edges.join(join_side(outflows, node_count), SRC).select(SRC, DST, share.alias("share"))
+    flows = edges.join(join_side(outflows, size), SRC).select(SRC, DST, share.alias("share"))
     return union_all([flows, outflows.select(SRC, F.col(SRC).alias(DST))])
 
 
@@ -153,7 +154,7 @@ def _iterate(moves: DataFrame, scores: DataFrame) -> DataFrame:
     return state.withColumnRenamed(SRC, NODE)
 
 
-def _measure(iterates: DataFrame) -> tuple[float, float, np.ndarray]:
+def _progress(iterates: DataFrame) -> tuple[float, float, np.ndarray]:
     """The last iterate's sum, the size of the last change, and the changes' inner products."""
     changes = [f"({later} - {earlier})" for earlier, later in pairwise(_STEPS)]
     products = ", ".join(f"sum({one} * {other})" for one in changes for other in changes)

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from gatewind.functions.clock import MICROSECOND, duration, period_number
 from gatewind.operators.history import END, START
-from gatewind.operators.lookups import Dimension, broadcast_if_small, role_playing_join
+from gatewind.operators.lookups import Dimension, role_playing_join
+from gatewind.operators.sizing import Size, broadcast_if_small, measure
 
 PERIOD = timedelta(hours=6)
 RING_SLOTS = 1024
@@ -29,7 +30,7 @@ def interval_join(
     """Join on equal `key` and `date_start <= ts < date_end`. Intervals may overlap.
 
     `how` is 'inner', 'left', 'semi' or 'anti'. The sides may share no column name but the key.
-    The intervals are counted to see whether they can be broadcast, so pass stored rows.
+    The intervals are measured to see whether they can be broadcast, so pass stored rows.
     """
     first = period_number(F.col(START), PERIOD)
     last = period_number(F.col(END) - duration(MICROSECOND), PERIOD)
@@ -54,11 +55,11 @@ def interval_join(
 def coverage(history: DataFrame, key: str, key_bound: int | None = None) -> Dimension:
     """Each key's `span`, from its first start to its last end.
 
-    `key_bound` is a known limit on the number of keys; without it they are counted.
+    `key_bound` is a known limit on the number of numeric keys; without it they are measured.
     """
     span = F.struct(F.min(START).alias(START), F.max(END).alias(END))
     spans = history.groupBy(key).agg(span.alias("span"))
-    return Dimension(spans, (key,), spans.count() if key_bound is None else key_bound)
+    return Dimension(spans, (key,), measure(spans) if key_bound is None else Size(key_bound))
 
 
 def first_covering_key(

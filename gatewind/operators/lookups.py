@@ -8,67 +8,49 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructType
 
 from gatewind.functions.flags import key_to_flags
 from gatewind.operators.columns import literal_rows
 from gatewind.operators.constraints import check_unique_key, refuse_if_any
+from gatewind.operators.sizing import Size, join_side, size_aggregates
 from gatewind.spec import TableSpec
 
-# The largest estimated size in memory at which a join side is still broadcast.
-BROADCAST_BYTES = 64 * 2**20
-
-_ROW_OVERHEAD_BYTES, _NUMBER_BYTES, _TEXT_BYTES = 48, 8, 128
 _KEY_LANES = 256
 
 
-def join_side(rows: DataFrame, row_bound: int) -> DataFrame:
-    """Hint how to join a side that has at most `row_bound` rows.
-
-    A small side is broadcast. Any other gets a sort-merge join, which spills when it must and
-    whose hot partitions adaptive execution splits.
-    """
-    size = row_bound * (_ROW_OVERHEAD_BYTES + _width(rows.schema))
-    return rows.hint("broadcast" if size <= BROADCAST_BYTES else "merge")
-
-
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Count a join side and hint accordingly. Store it first if it is costly to compute."""
-    return join_side(rows, rows.count())
-
-
 @dataclass(frozen=True)
 class Dimension:
     """Rows in which each of the `unique` columns identifies a row.
 
-    Before the first join they are counted and checked, unless the way they were made proves both
-    their uniqueness and a `known_bound` on their number.
+    Before the first join they are measured and checked, unless the way they were made proves both
+    their uniqueness and a `known_size`.
     """
 
     rows: DataFrame
     unique: tuple[str, ...]
-    known_bound: int | None = None
+    known_size: Size | None = None
 
     @cached_property
-    def row_bound(self) -> int:
-        return self.check() if self.known_bound is None else self.known_bound
-
-    def check(self) -> int:
-        """Count the rows, and raise if a value of a `unique` column comes twice."""
-        repeats = [F.count(name) - F.count_distinct(name) for name in self.unique]
-        size, *surplus = self.rows.agg(F.count("*"), *repeats).first()
+    def size(self) -> Size:
+        return self.known_size or self.check()
+
+    def check(self) -> Size:
+        """Measure the rows, and raise if a value of a `unique` column comes twice."""
+        repeats = [F.expr(f"count(`{name}`) - count(DISTINCT `{name}`)") for name in self.unique]
+        totals = self.rows.agg(*size_aggregates(self.rows.schema), *repeats)
+        count, text_bytes, *surplus = totals.first()
         for name, extra in zip(self.unique, surplus):
             if extra:
                 repeated = check_unique_key(self.rows.dropna(subset=name), [name])
                 refuse_if_any(repeated, f"a dimension can't repeat its {name}")
-        return size
+        return Size(count, text_bytes)
 
     def keyed_by(self, key: str, alias: str, columns: Mapping[str, str]) -> DataFrame:
         """A join side: the unique column `key` as `alias`, and `columns` under their new names."""
         if key not in self.unique:
             raise ValueError(f"{key} isn't known to be unique in this dimension")
         renamed = [f"`{old}` AS `{new}`" for new, old in {alias: key, **columns}.items()]
-        return join_side(self.rows.selectExpr(*renamed), self.row_bound)
+        return join_side(self.rows.selectExpr(*renamed), self.size)
 
 
 def seed_dimension(spark: SparkSession, spec: TableSpec, rows: Iterable[Sequence]) -> Dimension:
@@ -76,15 +58,17 @@ def seed_dimension(spark: SparkSession, spec: TableSpec, rows: Iterable[Sequence
     rows = list(rows)
     if len({row[0] for row in rows}) < len(rows):
         raise ValueError(f"{spec.name} can't repeat its {spec.columns[0]}")
-    return Dimension(literal_rows(spark, spec, rows), (spec.columns[0],), len(rows))
+    size = Size(len(rows), len(repr(rows).encode()))
+    return Dimension(literal_rows(spark, spec, rows), (spec.columns[0],), size)
 
 
 def flag_dimension(spark: SparkSession, key: str, flags: Sequence[str]) -> Dimension:
     """Every combination of the flags, keyed by its digits."""
-    size = 2 ** len(flags)
+    count = 2 ** len(flags)
     digits = F.lpad(F.bin("id"), len(flags), "0")
-    keys = spark.range(size, numPartitions=1).select(digits.alias(key))
-    return Dimension(keys.withColumns(key_to_flags(F.col(key), flags)), (key,), size)
+    keys = spark.range(count, numPartitions=1).select(digits.alias(key))
+    rows = keys.withColumns(key_to_flags(F.col(key), flags))
+    return Dimension(rows, (key,), Size(count, count * len(flags)))
 
 
 def left_join_using(rows: DataFrame, dimension: Dimension, key: str) -> DataFrame:
@@ -140,9 +124,3 @@ def assign_surrogate_keys(new: DataFrame, existing: DataFrame, code: str, key: s
     highest = existing.agg(F.coalesce(F.max(key), F.lit(0))).scalar()
     stepped = new.withColumn(key, (place - 1) * _KEY_LANES + lane + 1)
     return stepped.withColumn(key, highest + F.col(key))
-
-
-def _width(data_type: DataType) -> int:
-    if isinstance(data_type, StructType):
-        return sum(_width(field.dataType) for field in data_type)
-    return _TEXT_BYTES if isinstance(data_type, StringType) else _NUMBER_BYTES

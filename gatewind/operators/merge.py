@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from gatewind.operators.sizing import Size
 from gatewind.spec import LOADED_TS, Field, TableSpec
 
 ACTION = "load_action"
@@ -20,10 +21,20 @@ INSERTED, UPDATED, IGNORED, KEPT = "inserted", "updated", "ignored", "kept"
 FIRST_RANK, LAST_RANK = "first_rank", "last_rank"
 
 
+def group_by_key(rows: DataFrame, key: Sequence[str]) -> GroupedData:
+    """`groupBy` for aggregates over structs, which Spark computes by sorting.
+
+    The sort is quick where the first column tells rows apart, so the key's hash goes first.
+    """
+    return rows.groupBy(F.hash(*key).alias("_key_hash"), *key)
+
+
 def keep_first_version(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """One row per key: the earliest loaded, with ties broken by the other columns in order."""
     first = F.min(F.struct(LOADED_TS, *spec.values)).alias("first")
-    return rows.groupBy(*spec.key).agg(first).select(*spec.key, "first.*").select(spec.columns)
+    firsts = group_by_key(rows, spec.key).agg(first, F.min(LOADED_TS).alias(LOADED_TS))
+    holder = dict.fromkeys(spec.values, "first.")
+    return firsts.selectExpr(*(holder.get(name, "") + name for name in spec.columns))
 
 
 def apply_corrections(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -34,11 +45,13 @@ def apply_corrections(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """
     order = _rank_order(spec)
     updated = [name for name in spec.values if name in spec.updates]
-    ends = rows.groupBy(*spec.key).agg(
-        F.min(F.struct(*order)).alias("first"), F.max(F.struct(*order, *updated)).alias("last")
+    ends = group_by_key(rows, spec.key).agg(
+        F.min(F.struct(*order)).alias("first"),
+        F.max(F.struct(*order, *updated)).alias("last"),
+        F.max(LOADED_TS).alias(LOADED_TS),
     )
-    holder = dict.fromkeys(order, "first.") | dict.fromkeys([LOADED_TS, *updated], "last.")
-    return ends.select(*(holder.get(name, "") + name for name in spec.columns))
+    holder = {name: "last." if name in updated else "first." for name in spec.values}
+    return ends.selectExpr(*(holder.get(name, "") + name for name in spec.columns))
 
 
 def rank_fields(spec: TableSpec) -> tuple[Field, Field]:
@@ -60,14 +73,14 @@ def fold_ranked_versions(ranked: DataFrame, spec: TableSpec) -> DataFrame:
     grouped, ordered or repeated, which lets a stream split or replay a load.
     """
     updated = [name for name in spec.values if name in spec.updates]
-    folded = ranked.groupBy(*spec.key).agg(
+    folded = group_by_key(ranked, spec.key).agg(
         F.min(FIRST_RANK).alias(FIRST_RANK),
         F.max(F.struct(LAST_RANK, *updated)).alias("last"),
         F.max(LOADED_TS).alias(LOADED_TS),
     )
     holder = {name: "last" if name in updated else FIRST_RANK for name in spec.values}
     columns = [f"{holder[name]}.{name}" if name in holder else name for name in spec.columns]
-    return folded.select(*columns, FIRST_RANK, f"last.{LAST_RANK}")
+    return folded.selectExpr(*columns, FIRST_RANK, f"last.{LAST_RANK}")
 
 
 def upsert(
@@ -84,23 +97,38 @@ def upsert(
     repeat a key, so the join can't be skewed.
     """
     values = [name for name in target.columns if name not in key]
-    stored, offered = F.col("_stored"), F.col("_offered")
     joined = target.select(*key, F.struct(*values).alias("_stored")).join(
         batch.select(*key, F.struct(*values).alias("_offered")), list(key), "full"
     )
 
-    def merged(name: str) -> Column:
-        winner, other = (offered, stored) if name in updates else (stored, offered)
-        return F.when(winner.isNotNull(), winner[name]).otherwise(other[name]).alias(name)
+    def merged(name: str) -> str:
+        winner, other = ("_offered", "_stored") if name in updates else ("_stored", "_offered")
+        return f"if({winner} IS NULL, {other}.`{name}`, {winner}.`{name}`) AS `{name}`"
 
-    action = F.when(stored.isNull(), INSERTED).when(offered.isNull(), KEPT).otherwise(UPDATED)
-    return joined.select(
-        *(name if name in key else merged(name) for name in target.columns),
-        action.alias(ACTION),
-        *(stored[name].alias(f"previous_{name}") for name in previous),
+    return joined.selectExpr(
+        *(f"`{name}`" if name in key else merged(name) for name in target.columns),
+        f"CASE WHEN _stored IS NULL THEN '{INSERTED}' WHEN _offered IS NULL THEN '{KEPT}' "
+        f"ELSE '{UPDATED}' END AS {ACTION}",
+        *(f"_stored.`{name}` AS `previous_{name}`" for name in previous),
     )
 
 
+def split_off_bystanders(
+    target: DataFrame, batch: DataFrame, key: Sequence[str], batch_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """Split the target, without a shuffle, into rows that the batch may match and rows it can't.
+
+    Only hashes of the batch's keys are broadcast; a collision merely adds a row to the first part.
+    If `batch_rows` are too many for that, the first part is the whole target.
+    """
+    key_hash = F.xxhash64(*key)
+    offered = batch.select(key_hash.alias("_offered"))
+    if not Size(batch_rows).allows_broadcast(offered.schema):
+        return target, target.where("false")
+    side, matches = F.broadcast(offered), key_hash == F.col("_offered")
+    return target.join(side, matches, "semi"), target.join(side, matches, "anti")
+
+
 def absent_rows(target: DataFrame, batch: DataFrame, identity: Sequence[str]) -> DataFrame:
     """The batch rows that the target lacks, compared on `identity`. Nulls equal each other."""
     stored = target.select(F.struct(*identity).alias("_identity"))

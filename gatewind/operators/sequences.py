@@ -144,32 +144,57 @@ class Sequences:
         return replace(self, blocked=whole.drop("_value", "_inherited"))
 
 
-def over_nearby_rows(
+def over_trailing_rows(
+    rows: DataFrame, keys: Sequence[str], ts: str, span: timedelta, aggregates: Mapping[str, Column]
+) -> DataFrame:
+    """Add aggregates over each row and the key's rows that lie less than `span` before it.
+
+    Reduce the rows to one per key and time first, which keeps the frames short.
+    """
+
+    def trailing(timeline: WindowSpec) -> dict[str, Column]:
+        frame = timeline.rangeBetween(1 - span // MICROSECOND, Window.currentRow)
+        return {name: aggregate.over(frame) for name, aggregate in aggregates.items()}
+
+    return _day_by_day(rows, keys, ts, span, timedelta(0), trailing)
+
+
+def sum_nearby_rows(
+    rows: DataFrame, keys: Sequence[str], ts: str, within: timedelta, value: str, name: str
+) -> DataFrame:
+    """Add the sum of `value` over the key's rows that lie at most `within` before or after each.
+
+    It is the difference of two running totals, so crowded times cost no more than others.
+    """
+    reach = within // MICROSECOND
+
+    def nearby(timeline: WindowSpec) -> dict[str, Column]:
+        through, before = (
+            F.sum(value).over(timeline.rangeBetween(Window.unboundedPreceding, limit))
+            for limit in (reach, -reach - 1)
+        )
+        return {name: through - F.coalesce(before, F.lit(0))}
+
+    return _day_by_day(rows, keys, ts, within, within, nearby)
+
+
+def _day_by_day(
     rows: DataFrame,
     keys: Sequence[str],
     ts: str,
     before: timedelta,
     after: timedelta,
-    aggregates: Mapping[str, Column],
+    columns: Callable[[WindowSpec], Mapping[str, Column]],
 ) -> DataFrame:
-    """Add aggregates over the key's rows from `before` earlier to `after` later, both included.
-
-    Each day is processed apart, with copies of the rows just outside it that it needs.
-    Reduce the rows to one per key and time first, which also keeps the frames short.
-    """
+    """Process each day apart, with copies of the rows just outside it that its frames need."""
     time = F.col(ts)
     first_day = period_number(time - duration(after), DAY)
     last_day = period_number(time + duration(before), DAY)
     copies = rows.withColumns(
         {"_tick": period_number(time, MICROSECOND), "_home": period_number(time, DAY)}
     ).withColumn(_BLOCK, F.explode(F.sequence(first_day, last_day)))
-    frame = (
-        Window.partitionBy(*keys, _BLOCK)
-        .orderBy("_tick")
-        .rangeBetween(-(before // MICROSECOND), after // MICROSECOND)
-    )
     return (
-        copies.withColumns({name: total.over(frame) for name, total in aggregates.items()})
+        copies.withColumns(columns(Window.partitionBy(*keys, _BLOCK).orderBy("_tick")))
         .where(F.col(_BLOCK) == F.col("_home"))
         .drop(_BLOCK, "_tick", "_home")
     )

@@ -16,6 +16,6 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def count_each(keys: Sequence[str], frames: Mapping[str, DataFrame]) -> DataFrame:
     """Per key, one column with each frame's number of rows, in a single aggregation."""
-    tagged = union_all(rows.select(*keys, F.lit(name).alias("_of")) for name, rows in frames.items())
+    tagged = [rows.select(*keys, F.lit(name).alias("_of")) for name, rows in frames.items()]
     counts = [F.count_if(F.col("_of") == name).alias(name) for name in frames]
-    return tagged.groupBy(*keys).agg(*counts)
+    return union_all(tagged).groupBy(*keys).agg(*counts)

@@ -13,7 +13,7 @@ from gatewind.operators.history import (
     scd2_close_open,
     scd2_repair_chain,
 )
-from gatewind.operators.lookups import broadcast_if_small
+from gatewind.operators.sizing import broadcast_if_small
 from gatewind.operators.tallies import count_each
 from gatewind.plans.detail import PER_AIRPORT
 from gatewind.plans.flows import with_quarantine

@@ -7,15 +7,19 @@ from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gatewind.operators.history import END
+from gatewind.functions.clock import instant
+from gatewind.operators.history import END, OPEN_END, START
 from gatewind.operators.increments import increment_slice, read_marker
 from gatewind.operators.lookups import Dimension
-from gatewind.plans import detail, fact, schemas
+from gatewind.operators.tallies import union_all
+from gatewind.plans import detail, fact, ingest, schemas
 from gatewind.plans.dimensions import airport_dimension
 from gatewind.plans.feeds import FEEDS, FLIGHTS, WEATHER, Feed
 from gatewind.plans.settings import DEFAULTS, Settings
 from gatewind.plans.warehouse import Warehouse
+from gatewind.sources.csv import without_headers
 from gatewind.sources.files import materialize, scratch_path
 from gatewind.sources.markers import LOAD_MARKERS
 from gatewind.sources.tables import scan_table
@@ -85,11 +89,32 @@ class Layers(ABC):
         """The time that each airport's history covers."""
         return fact.weather_coverage(self.stored_history, self.airports)
 
+    @cached_property
+    def departures(self) -> DataFrame:
+        """Our fact rows, built from scratch."""
+        spans = fact.weather_coverage(self.stored_history, self.airports)
+        return fact.departures(self.flights, self.stored_history, spans, self.settings)
+
     @property
     @abstractmethod
     def mart(self) -> DataFrame:
         """The fact table, with the rows of all its authors."""
 
+    @property
+    @abstractmethod
+    def loaded_departures(self) -> DataFrame:
+        """Our fact rows as the last run of the fact flow left them."""
+
+    @property
+    @abstractmethod
+    def archive(self) -> DataFrame:
+        """Weather history as it is stored, sound or not."""
+
+    @property
+    @abstractmethod
+    def rejected_lines(self) -> DataFrame:
+        """The delivered lines that the raw layer refuses."""
+
 
 class StoredLayers(Layers):
     """The tables of a warehouse."""
@@ -117,6 +142,18 @@ class StoredLayers(Layers):
     def mart(self) -> DataFrame:
         return self._warehouse.table(schemas.FACT_DEPARTURE).read()
 
+    @property
+    def loaded_departures(self) -> DataFrame:
+        return self.mart.where(F.col("author") == self.settings.author)
+
+    @property
+    def archive(self) -> DataFrame:
+        return self.history
+
+    @property
+    def rejected_lines(self) -> DataFrame:
+        return self._warehouse.table(schemas.REJECTED_LINES).read()
+
 
 class Dataset(Layers):
     """The input tables `<folder>/<name>.parquet`; staging and detail are computed on demand.
@@ -174,9 +211,21 @@ class Dataset(Layers):
         return materialize(self.history)
 
     @cached_property
-    def departures(self) -> DataFrame:
-        """Our fact rows, built from scratch."""
-        return fact.departures(self.flights, self.stored_history, self.spans, self.settings)
+    def spans(self) -> Dimension:
+        """Coverage depends on the times of the reports alone, so no history is built for it."""
+        reports = detail.with_station_airport(self.typed(WEATHER), self.airports)
+        time = F.col("local_datetime")
+        lasting = reports.withColumns({START: time, END: F.greatest(time, instant(OPEN_END))})
+        return fact.weather_coverage(lasting.dropna(subset="airport_dk"), self.airports)
+
+    @property
+    def loaded_departures(self) -> DataFrame:
+        return self.at_marker(fact.FACT.name).departures
+
+    @property
+    def rejected_lines(self) -> DataFrame:
+        parsed = {feed.name: feed.layout.parse(without_headers(self.lines(feed))) for feed in FEEDS}
+        return union_all(ingest.rejected_lines(parsed[feed.name], feed) for feed in FEEDS)
 
     @cached_property
     def mart(self) -> DataFrame:

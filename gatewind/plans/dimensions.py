@@ -47,7 +47,7 @@ def airport_key(airports: Dimension, code: str) -> Column:
 def stations(airports: Dimension) -> Dimension:
     """Each station's `airport_dk`. A station that airports share serves the smallest key."""
     served = airports.rows.groupBy("icao_code").agg(F.min("dwh_dk").alias("airport_dk"))
-    return Dimension(served, ("icao_code",), airports.row_bound)
+    return Dimension(served, ("icao_code",), airports.size)
 
 
 def weather_type_usage(types: DataFrame, versions: DataFrame) -> DataFrame:

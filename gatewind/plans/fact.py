@@ -8,23 +8,25 @@ each airport's coverage, so flights pass through one interval join, not two.
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatewind.functions.clock import year_month
+from gatewind.functions.clock import instant, year_month
 from gatewind.operators.columns import conform_to_schema, project_rename
 from gatewind.operators.history import END, START
 from gatewind.operators.increments import increment_slice
 from gatewind.operators.intervals import coverage, first_covering_key, interval_join
-from gatewind.operators.lookups import Dimension
+from gatewind.operators.lookups import Dimension, lookup_surrogate_key
 from gatewind.plans.detail import SCHEDULED
 from gatewind.plans.flows import Flow, Increment, with_quarantine
 from gatewind.plans.schemas import DETAIL_FLIGHTS, FACT_DEPARTURE, UNKEYED_FLIGHTS, WEATHER_HISTORY
 from gatewind.plans.settings import DEFAULTS, Settings
 from gatewind.plans.warehouse import Warehouse
 from gatewind.session import run_together
+from gatewind.sources.files import WorkFolder
 from gatewind.sources.tables import Load, Table
 from gatewind.spec import LOADED_TS
 
@@ -47,7 +49,7 @@ def has_both_keys() -> Column:
 
 def weather_coverage(history: DataFrame, airports: Dimension) -> Dimension:
     """The time that each airport's history spans. There can't be more rows than airports."""
-    return coverage(history, "airport_dk", airports.row_bound)
+    return coverage(history, "airport_dk", airports.size.rows)
 
 
 def with_weather_airport(flights: DataFrame, spans: Dimension) -> DataFrame:
@@ -121,6 +123,25 @@ def backfill_month(warehouse: Warehouse, month: str) -> Load:
     return warehouse.table(FACT_DEPARTURE).merge(rebuilt, replace_ours)
 
 
+def admit_unkeyed_flights(warehouse: Warehouse) -> Load:
+    """Let flights into the fact whose airports were unknown when they came, and are known now.
+
+    Corrections never change a detail flight's airport keys, so run this after adding airports.
+    The detail rows get their keys last, which lets a run that stopped half-way be repeated.
+    """
+    table, history = warehouse.table(DETAIL_FLIGHTS), warehouse.table(WEATHER_HISTORY).read()
+    waiting = table.read().where(~has_both_keys()).drop(*ENDS)
+    codes = dict(zip(ENDS, ("origin_code", "dest_code")))
+    rekeyed = lookup_surrogate_key(waiting, warehouse.airports, "src_iata_id", "dwh_dk", codes)
+    spans, settings = weather_coverage(history, warehouse.airports), warehouse.settings
+    with WorkFolder(warehouse.spark) as work:
+        admitted = work.materialize(rekeyed.where(has_both_keys()))
+        batch = departures(admitted, history, spans, settings)
+        load = warehouse.table(FACT_DEPARTURE).upsert(batch, settings.updates(FACT_DEPARTURE))
+        table.upsert(admitted, ENDS)
+    return load
+
+
 def upsert_concurrently(table: Table, batches: Sequence[DataFrame]) -> list[Load]:
     """Upsert several authors' batches at the same time; each becomes one version of the table.
 
@@ -150,7 +171,7 @@ def _departures(
 def _in_force_during(history: DataFrame, months: Collection[str]) -> DataFrame:
     if not months:
         return history.where("false")
-    first, last = (F.lit(f"{month}-01").cast("timestamp_ntz") for month in (min(months), max(months)))
+    first, last = (instant(datetime.fromisoformat(f"{pick(months)}-01")) for pick in (min, max))
     return history.where((F.col(END) > first) & (F.col(START) < last + F.expr("INTERVAL 1 MONTH")))
 
 

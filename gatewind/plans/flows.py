@@ -58,8 +58,8 @@ class Flow:
     def pending(self, warehouse: Warehouse) -> Increment | None:
         """What the next run would take, if anything. Rows that arrive later wait for another."""
         unread = Increment(self.name, warehouse.markers.read(self.name))
-        stamps = union_all(unread.of(source).select(LOADED_TS) for source in self.sources(warehouse))
-        newest = stamps.agg(F.max(LOADED_TS)).first()[0]
+        stamps = [unread.of(source).select(LOADED_TS) for source in self.sources(warehouse)]
+        newest = union_all(stamps).agg(F.max(LOADED_TS)).first()[0]
         return replace(unread, through=newest) if newest else None
 
     def run(self, warehouse: Warehouse) -> Load:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from gatewind.operators.constraints import check_unique_key
 from gatewind.operators.history import earliest_value
-from gatewind.operators.lookups import broadcast_if_small
 from gatewind.operators.merge import absent_rows
+from gatewind.operators.sizing import broadcast_if_small
 from gatewind.operators.tallies import count_each
 from gatewind.plans.feeds import Feed
 from gatewind.plans.schemas import CONFLICTING_FLIGHTS

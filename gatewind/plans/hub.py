@@ -1,8 +1,9 @@
-"""The one-station job: the hub's flights with the hub's weather, straight from raw rows."""
+"""The one-station job: the hub's flights with the hub's weather, straight from raw rows.
 
-from __future__ import annotations
+Airport and station are part of the keys, so the raw scans can drop all other rows.
+"""
 
-from functools import partial
+from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,50 +21,52 @@ from gatewind.session import run_together
 from gatewind.sources.files import materialize
 
 
+def hub_flights(raw: DataFrame, airports: Dimension, settings: Settings = DEFAULTS) -> DataFrame:
+    """The detail rows of the flights to or from the hub."""
+    at_hub = (F.col("origin") == settings.hub) | (F.col("destination") == settings.hub)
+    return detail_flights(FLIGHTS.staged(raw.where(at_hub)), airports, settings)
+
+
 def hub_observations(
-    raw_weather: DataFrame, airports: Dimension, settings: Settings = DEFAULTS
+    raw: DataFrame, airports: Dimension, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The hub station's staged observations, all with the hub's `airport_dk`."""
-    staged = WEATHER.staged(raw_weather.where(F.col("icao_code") == settings.hub_station))
+    staged = WEATHER.staged(raw.where(F.col("icao_code") == settings.hub_station))
     return attach_constant_key(
         staged, airports.rows, "src_iata_id", settings.hub, "dwh_dk", "airport_dk"
     )
 
 
-class HubJob:
-    """Airport and station are part of the keys, so the raw scans can drop all other rows."""
+def hub_history(raw: DataFrame, airports: Dimension, settings: Settings = DEFAULTS) -> DataFrame:
+    """The hub's weather history, stored for repeated use."""
+    observations = classified_observations(hub_observations(raw, airports, settings), settings)
+    return materialize(weather_versions(observations))
 
-    def __init__(
-        self,
-        raw_flights: DataFrame,
-        raw_weather: DataFrame,
-        airports: Dimension,
-        settings: Settings = DEFAULTS,
-    ):
-        self._raw = [(FLIGHTS, raw_flights), (WEATHER, raw_weather)]
-        self._airports = airports
-        self._settings = settings
-        at_hub = (F.col("origin") == settings.hub) | (F.col("destination") == settings.hub)
-        staged = FLIGHTS.staged(raw_flights.where(at_hub))
-        self._flights = detail_flights(staged, airports, settings)
-        placed = hub_observations(raw_weather, airports, settings)
-        self._history = materialize(weather_versions(classified_observations(placed, settings)))
-        self._spans = weather_coverage(self._history, airports)
 
-    def view(self) -> DataFrame:
-        """The view's rows. Flights into the hub get its weather at their own departure clock."""
-        spark = self._history.sparkSession
-        fact = departures(self._flights, self._history, self._spans, self._settings)
-        return flights_view(
-            fact, self._airports, weather_types(spark), cancellation_codes(spark), self._settings
-        )
+def hub_view(
+    flights: DataFrame, history: DataFrame, airports: Dimension, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The view's rows. Flights into the hub get its weather at their own departure clock."""
+    spark = flights.sparkSession
+    fact = departures(flights, history, weather_coverage(history, airports), settings)
+    return flights_view(fact, airports, weather_types(spark), cancellation_codes(spark), settings)
+
 
-    def quarantine(self, warehouse: Warehouse) -> None:
-        """Store the malformed raw rows, and the hub's flights whose other end is unknown."""
-        set_aside = {feed.quarantine: feed.malformed(raw) for feed, raw in self._raw}
-        set_aside[UNKEYED_FLIGHTS] = unkeyed_flights(self._flights, self._spans)
-        label = f"hub:{self._settings.hub}"
-        run_together(
-            warehouse.spark,
-            *(partial(warehouse.table(to).append, rows, label) for to, rows in set_aside.items()),
-        )
+def run_hub_job(warehouse: Warehouse, raw_flights: DataFrame, raw_weather: DataFrame) -> DataFrame:
+    """Return the `hub_view`, and quarantine malformed rows and flights with an unknown end."""
+    spark, airports, settings = warehouse.spark, warehouse.airports, warehouse.settings
+    label = f"hub:{settings.hub}"
+    flights, history, *_ = run_together(
+        spark,
+        lambda: materialize(hub_flights(raw_flights, airports, settings)),
+        lambda: hub_history(raw_weather, airports, settings),
+        lambda: warehouse.table(FLIGHTS.quarantine).append(FLIGHTS.malformed(raw_flights), label),
+        lambda: warehouse.table(WEATHER.quarantine).append(WEATHER.malformed(raw_weather), label),
+    )
+    unkeyed = unkeyed_flights(flights, weather_coverage(history, airports))
+    view, _ = run_together(
+        spark,
+        lambda: hub_view(flights, history, airports, settings),
+        lambda: warehouse.table(UNKEYED_FLIGHTS).append(unkeyed, label),
+    )
+    return view

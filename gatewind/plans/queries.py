@@ -15,20 +15,21 @@ from pyspark.sql import functions as F
 from gatewind.functions.clock import instant, year_month
 from gatewind.operators import increments
 from gatewind.operators.history import CLOSED, REPAIRED, with_text_end
-from gatewind.operators.merge import ACTION, note_resent_keys
+from gatewind.operators.lookups import role_playing_join
+from gatewind.operators.merge import ACTION, INSERTED, note_resent_keys
 from gatewind.operators.tallies import union_all
 from gatewind.plans import archive, schemas
 from gatewind.plans.dataset import Dataset
 from gatewind.plans.detail import DDS_FLIGHTS, DDS_WEATHER
-from gatewind.plans.dimensions import extend_airports, weather_type_usage
-from gatewind.plans.fact import FACT, backfill_month
+from gatewind.plans.dimensions import airport_dimension, extend_airports, weather_type_usage
+from gatewind.plans.fact import FACT, admit_unkeyed_flights, backfill_month
 from gatewind.plans.feeds import FEEDS, FLIGHTS, WEATHER
 from gatewind.plans.flows import Flow
 from gatewind.plans.gate import stage_all_or_nothing
-from gatewind.plans.hub import HubJob
+from gatewind.plans.hub import run_hub_job
 from gatewind.plans.refresh import refresh_layers
 from gatewind.plans.staging import STAGE_FLIGHTS, STAGE_WEATHER, snapshot_flight_increment
-from gatewind.plans.views import publish_flights_view
+from gatewind.plans.views import AIRPORT_CODE_ROLES, publish_flights_view
 from gatewind.plans.warehouse import Warehouse
 from gatewind.session import run_together
 from gatewind.spec import TableSpec
@@ -47,7 +48,7 @@ def _restore(data: Dataset, *current: TableSpec, resuming: Flow | None = None) -
     warehouse = data.warehouse()
 
     def fill(spec: TableSpec, source: Dataset) -> None:
-        warehouse.table(spec).overwrite(_CONTENTS[spec](source))
+        warehouse.table(spec).restore(_CONTENTS[spec](source))
 
     def rewind() -> None:
         earlier = data.at_marker(resuming.name)
@@ -132,7 +133,7 @@ def mart_takeover_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the shared fact table after our load, with whose each row was before."""
     data = Dataset(spark, data_dir)
     shared = data.warehouse().table(schemas.FACT_DEPARTURE)
-    _, ours = run_together(spark, lambda: shared.overwrite(data.mart), lambda: data.departures)
+    _, ours = run_together(spark, lambda: shared.restore(data.mart), lambda: data.departures)
     return shared.upsert(ours, previous=["author"]).rows_with_actions(previous=["author"])
 
 
@@ -145,8 +146,7 @@ def flights_full_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def hub_flights_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flight to or from the hub, with the hub station's weather, from the raw tables."""
     data = Dataset(spark, data_dir)
-    job = HubJob(data.raw(FLIGHTS), data.raw(WEATHER), data.airports)
-    return run_together(spark, job.view, lambda: job.quarantine(data.warehouse()))[0]
+    return run_hub_job(data.warehouse(), data.raw(FLIGHTS), data.raw(WEATHER))
 
 
 def warehouse_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,7 +218,7 @@ def guarded_history_append(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = data.warehouse()
     history = warehouse.table(schemas.WEATHER_HISTORY)
     _, offered = run_together(
-        spark, lambda: history.overwrite(data.archive), lambda: data.stored_history
+        spark, lambda: history.restore(data.archive), lambda: data.stored_history
     )
     return archive.append_unless_clashing(warehouse, offered)
 
@@ -227,7 +227,7 @@ def scd2_close_open(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the archive whose open versions end where the new observations begin."""
     data = Dataset(spark, data_dir)
     history = data.warehouse().table(schemas.WEATHER_HISTORY)
-    history.overwrite(data.archive)
+    history.restore(data.archive)
     rows = archive.close_open_versions(history, data.observations).rows_with_actions()
     return with_text_end(rows.withColumn("closed_now", F.col(ACTION) == CLOSED).drop(ACTION))
 
@@ -236,7 +236,7 @@ def scd2_repair_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the archive in which every version ends where the next one starts."""
     data = Dataset(spark, data_dir)
     history = data.warehouse().table(schemas.WEATHER_HISTORY)
-    history.overwrite(data.archive)
+    history.restore(data.archive)
     rows = archive.repair_history(history).rows_with_actions()
     return with_text_end(rows.withColumn("repaired", F.col(ACTION) == REPAIRED).drop(ACTION))
 
@@ -252,3 +252,21 @@ def extend_airport_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     table = data.warehouse().table(schemas.AIRPORTS)
     return extend_airports(table, data.airports.rows, data.staged(FLIGHTS))
+
+
+def late_airport_departures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact rows that a loaded warehouse gains once its unknown airport codes have keys."""
+    data = Dataset(spark, data_dir)
+    loaded = _restore(data, schemas.STAGING_FLIGHTS, schemas.WEATHER_HISTORY)
+    airports = loaded.table(schemas.AIRPORTS)
+    run_together(
+        spark,
+        lambda: [flow.run(loaded) for flow in (DDS_FLIGHTS, FACT)],
+        lambda: extend_airports(airports, data.airports.rows, loaded.table(FLIGHTS.staging).read()),
+    )
+    extended = airport_dimension(airports.read())
+    fact = admit_unkeyed_flights(Warehouse(spark, loaded.root, extended)).rows_with_actions()
+    gained = fact.where(F.col(ACTION) == INSERTED)
+    coded = role_playing_join(gained, extended, "dwh_dk", "src_iata_id", AIRPORT_CODE_ROLES)
+    others = gained.drop(*AIRPORT_CODE_ROLES.values(), ACTION).columns
+    return coded.select(*AIRPORT_CODE_ROLES, *others)

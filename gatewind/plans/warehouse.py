@@ -9,6 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from gatewind.operators.lookups import Dimension
+from gatewind.operators.sizing import measure
 from gatewind.plans import dimensions, schemas
 from gatewind.plans.feeds import Feed
 from gatewind.plans.settings import DEFAULTS, Settings
@@ -105,7 +106,7 @@ class Warehouse:
 
     def _seeded(self, spec: TableSpec, seed: Dimension) -> Dimension:
         stored = snapshot_table(self.table(spec), seed.rows, keep_existing=True)
-        return Dimension(stored, spec.key, stored.count())
+        return Dimension(stored, spec.key, measure(stored))
 
 
 def _settings_journal(spark: SparkSession, root: str) -> Journal:

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from gatewind.functions.clock import year_month
 from gatewind.functions.flags import differing_fields, names_where
 from gatewind.functions.sketches import distinct_sketch
-from gatewind.operators.lookups import broadcast_if_small
+from gatewind.operators.constraints import check_unique_key
+from gatewind.operators.merge import group_by_key
+from gatewind.operators.sizing import broadcast_if_small
 from gatewind.plans.feeds import Feed
 from gatewind.plans.schemas import STAGING_FLIGHTS, STAGING_WEATHER
 from gatewind.sources.files import materialize
@@ -16,18 +18,23 @@ from gatewind.spec import LOADED_TS
 
 
 def repeated_flight_keys(typed: DataFrame) -> DataFrame:
-    """The flight keys with several typed rows, and whether one load holds two different ones."""
+    """The flight keys with several typed rows, and whether one load holds two different ones.
+
+    Most keys come once. A first pass over key hashes alone spares them the distinct counts.
+    """
     spec = STAGING_FLIGHTS
-    sightings = typed.groupBy(spec.columns).agg(F.count("*").alias("copies"))
+    hashed = typed.withColumn("key_hash", F.xxhash64(*spec.key))
+    suspects = materialize(check_unique_key(hashed, ["key_hash"]).drop("copies"))
     loads = F.count_distinct(LOADED_TS)
     return (
-        sightings.groupBy(*spec.key)
+        hashed.join(broadcast_if_small(suspects), "key_hash", "semi")
+        .groupBy(*spec.key)
         .agg(
-            F.sum("copies").alias("raw_rows"),
+            F.count("*").alias("raw_rows"),
             F.count_distinct(F.struct(*spec.values)).alias("versions"),
             loads.alias("loads"),
             F.count_distinct("reporting_airline").alias("airlines"),
-            (F.count("*") > loads).alias("has_conflict"),
+            (F.count_distinct(F.struct(LOADED_TS, *spec.values)) > loads).alias("has_conflict"),
         )
         .where(F.col("raw_rows") > 1)
     )
@@ -40,7 +47,8 @@ def flight_changes(typed: DataFrame) -> DataFrame:
     """
     spec = STAGING_FLIGHTS
     compared = [name for name in spec.values if name in spec.updates]
-    states = typed.groupBy(*spec.key, LOADED_TS).agg(F.max(F.struct(*spec.values)).alias("new"))
+    last_of_load = F.max(F.struct(*spec.values)).alias("new")
+    states = group_by_key(typed, [*spec.key, LOADED_TS]).agg(last_of_load)
     by_load = Window.partitionBy(*spec.key).orderBy(LOADED_TS)
     paired = states.withColumns(
         {"old": F.lag("new").over(by_load), "previous_loaded_ts": F.lag(LOADED_TS).over(by_load)}
@@ -62,18 +70,16 @@ def discarded_resends(typed: DataFrame) -> DataFrame:
     """The observations that were sent again with other values, which staging doesn't keep."""
     spec, key = STAGING_WEATHER, list(STAGING_WEATHER.key)
     reports = typed.select(*key, LOADED_TS, F.struct(*spec.values).alias("report"))
-    disputed = materialize(
-        reports.groupBy(key)
-        .agg(
-            F.min(F.struct(LOADED_TS, "report")).alias("kept"),
-            (F.min("report") != F.max("report")).alias("disputed"),
-        )
-        .where("disputed")
+    resent = materialize(
+        group_by_key(reports, key)
+        .agg(F.min(F.struct(LOADED_TS, "report")).alias("kept"), F.count("*").alias("copies"))
+        .where("copies > 1")
+        .select(*key, "kept")
     )
     sent, kept = F.col("report"), F.col("kept.report")
     differing = {name: F.bool_or(~sent[name].eqNullSafe(kept[name])) for name in spec.values}
     return (
-        reports.join(broadcast_if_small(disputed), key)
+        reports.join(broadcast_if_small(resent), key)
         .where(sent != kept)
         .groupBy(key)
         .agg(

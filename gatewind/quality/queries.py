@@ -6,25 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gatewind.operators import history
 from gatewind.operators.casting import check_type_fit
-from gatewind.operators.increments import increment_slice
 from gatewind.operators.tallies import union_all
-from gatewind.plans.dataset import Dataset, open_layers
+from gatewind.plans.dataset import open_layers
 from gatewind.plans.detail import PER_AIRPORT
-from gatewind.plans.fact import FACT
 from gatewind.plans.feeds import FEEDS, FLIGHTS, WEATHER
-from gatewind.plans.ingest import rejected_lines
 from gatewind.quality import deliveries, mart, staged
 from gatewind.session import run_together
-from gatewind.sources.csv import without_headers
 from gatewind.spec import LOADED_TS
 
 
 def check_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered line that the raw layer refuses, with its file, number and reason."""
-    data = Dataset(spark, data_dir)
-    return union_all(
-        rejected_lines(feed.layout.parse(without_headers(data.lines(feed))), feed) for feed in FEEDS
-    )
+    return open_layers(spark, data_dir).rejected_lines
 
 
 def check_flight_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,8 +75,8 @@ def weather_keyword_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_scd2_chain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive's versions that leave a gap, overlap, run backwards or are wrongly open."""
-    archive = Dataset(spark, data_dir).archive
+    """The stored versions that leave a gap, overlap, run backwards or are wrongly open."""
+    archive = open_layers(spark, data_dir).archive
     return history.with_text_end(history.check_scd2_chain(archive, PER_AIRPORT))
 
 
@@ -106,15 +99,13 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The columns that the next incremental run of the fact flow leaves stale.
+    """The columns in which our loaded fact rows differ from a rebuild, and will go on differing.
 
-    Rows that it inserts or doesn't touch equal a rebuild. Those that it updates keep, in the
-    compared columns, the values they had at the marker.
+    They are the columns that an upsert never overwrites, so no incremental run mends them.
     """
-    data = Dataset(spark, data_dir)
-    earlier = data.at_marker(FACT.name)
-    stored, rebuilt = run_together(spark, lambda: earlier.departures, lambda: data.departures)
-    return mart.stale_rows(stored, increment_slice(rebuilt, after=earlier.through))
+    data = open_layers(spark, data_dir)
+    stored, rebuilt = run_together(spark, lambda: data.loaded_departures, lambda: data.departures)
+    return mart.stale_rows(stored, rebuilt)
 
 
 def view_filter_by_author(spark: SparkSession, data_dir: str) -> DataFrame:

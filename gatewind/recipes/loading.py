@@ -12,7 +12,7 @@ from gatewind.operators.history import END, START, with_text_end
 from gatewind.operators.increments import increment_slice
 from gatewind.operators.tallies import union_all
 from gatewind.plans.dataset import Dataset
-from gatewind.plans.detail import DDS_WEATHER, PER_AIRPORT
+from gatewind.plans.detail import PER_AIRPORT
 from gatewind.plans.feeds import FEEDS, FLIGHTS, WEATHER
 from gatewind.plans.schemas import FACT_DEPARTURE, WEATHER_HISTORY
 from gatewind.plans.staging import STAGE_FLIGHTS, STAGE_WEATHER
@@ -40,10 +40,8 @@ def open_archive_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def defaulted_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Observations as new history rows: open, and stamped with the history's last load time."""
-    data = Dataset(spark, data_dir)
-    given = data.observations.drop(LOADED_TS)
-    return with_text_end(apply_defaults(given, WEATHER_HISTORY, data.marker(DDS_WEATHER.name)))
+    """Observations as new history rows: they bring no end, so they get the open one."""
+    return with_text_end(apply_defaults(Dataset(spark, data_dir).observations, WEATHER_HISTORY))
 
 
 def appended_mart(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1 @@
-SELECT * REPLACE (
-           '3000-01-01 00:00:00' AS date_end,
-           (SELECT marker_ts FROM ${flow_markers} WHERE flow_name = 'dds_weather') AS loaded_ts
-       )
-FROM ${weather_history}
+SELECT * EXCLUDE (date_end), '3000-01-01 00:00:00' AS date_end FROM ${weather_history}

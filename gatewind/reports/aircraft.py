@@ -36,10 +36,9 @@ def idle_time(fact: DataFrame) -> DataFrame:
         add_minutes(F.col("flight_actual_time"), F.col("air_time")).alias("time"),
     )
     paired = Sequences.by_size(legs, ["tail_number"], order).with_previous("landing", landing).rows
-    idle = F.col("idle")
+    idle = minutes_between(F.col("landing.time"), F.col("flight_actual_time"))
     return (
-        paired.withColumn("idle", minutes_between(F.col("landing.time"), F.col("flight_actual_time")))
-        .where((F.col("landing.place") == F.col("airport_origin_dk")) & (idle >= 0))
+        paired.where((F.col("landing.place") == F.col("airport_origin_dk")) & (idle >= 0))
         .groupBy("airline", scheduled_month())
         .agg(
             F.count("*").alias("spells"),
@@ -53,10 +52,10 @@ def idle_time(fact: DataFrame) -> DataFrame:
 
 def inherits_delay(before: Column, flight: Column) -> Column:
     """Whether a late flight follows on from the aircraft's late flight before it."""
-    both_late = (before["dep_delay_min"] >= LATE_MINUTES) & (flight["dep_delay_min"] >= LATE_MINUTES)
+    was_late, is_late = (leg["dep_delay_min"] >= LATE_MINUTES for leg in (before, flight))
     apart = flight["flight_scheduled_ts"] - before["flight_scheduled_ts"]
     connects = before["airport_destination_dk"] == flight["airport_origin_dk"]
-    return both_late & connects & (apart <= duration(LONGEST_KNOCK_ON))
+    return was_late & is_late & connects & (apart <= duration(LONGEST_KNOCK_ON))
 
 
 def delay_chains(fact: DataFrame) -> DataFrame:

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from gatewind.operators.columns import project_rename
 from gatewind.operators.history import END, START
 from gatewind.operators.intervals import interval_join
-from gatewind.operators.lookups import broadcast_if_small
 from gatewind.operators.sequences import Sequences
+from gatewind.operators.sizing import broadcast_if_small
 from gatewind.plans.detail import SCHEDULED
 from gatewind.reports.aircraft import inherits_delay
 from gatewind.reports.measures import has_aircraft, is_cancelled, is_clear, scheduled_month
@@ -33,11 +33,15 @@ _ORDER = ["flight_scheduled_ts", "flight_number_reporting_airline", "origin_code
 
 def weather_shares(legs: DataFrame) -> DataFrame:
     """The `share` of each weather type at each airport; 0 for clear weather."""
-    cells = legs.dropna(subset=_CELL).groupBy(_CELL).agg(
-        F.count("*").alias("flights"), F.sum("dep_delay_min").alias("minutes")
+    cells = (
+        legs.dropna(subset=_CELL)
+        .groupBy(_CELL)
+        .agg(F.count("*").alias("flights"), F.sum("dep_delay_min").alias("minutes"))
     )
-    of_type, of_airport = (Window.partitionBy(name) for name in reversed(_CELL))
-    clear = {name: F.sum(F.when(is_clear(), F.col(name)).otherwise(0)) for name in ("minutes", "flights")}
+    of_airport, of_type = (Window.partitionBy(name) for name in _CELL)
+    clear = {
+        name: F.sum(F.when(is_clear(), F.col(name)).otherwise(0)) for name in ("minutes", "flights")
+    }
 
     def steadied(minutes: Column, flights: Column, overall: Column) -> Column:
         return (minutes + overall * PRIOR_FLIGHTS) / (flights + PRIOR_FLIGHTS)
@@ -65,7 +69,9 @@ def attribute_delays(flights: DataFrame, history: DataFrame) -> DataFrame:
     shares = broadcast_if_small(materialize(weather_shares(legs)))
     rated = legs.join(shares, _CELL, "left").fillna({"share": 0.0})
 
-    leg = F.struct("flight_scheduled_ts", "airport_origin_dk", "airport_destination_dk", "dep_delay_min")
+    leg = F.struct(
+        "flight_scheduled_ts", "airport_origin_dk", "airport_destination_dk", "dep_delay_min"
+    )
     follows = F.coalesce(has_aircraft() & inherits_delay(F.col("before"), leg), F.lit(False))
     chained = (
         Sequences.by_size(rated, ["tail_number"], _ORDER)

@@ -25,7 +25,7 @@ def has_aircraft() -> Column:
 
 
 def delay(name: str = "dep_delay_min") -> Column:
-    """The delay of a flight that left. One that is recorded for a cancelled flight doesn't count."""
+    """The delay of a flight that left. One recorded for a cancelled flight doesn't count."""
     return F.when(~is_cancelled(), F.col(name))
 
 

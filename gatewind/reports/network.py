@@ -75,7 +75,10 @@ def earliest_arrivals(
 def centrality(fact: DataFrame) -> DataFrame:
     """Each airport's flights out and in, and its PageRank with flights as weights."""
     routes = materialize(
-        _flown(fact).where(F.col(SRC) != F.col(DST)).groupBy(SRC, DST).agg(F.count("*").alias("weight"))
+        _flown(fact)
+        .where(F.col(SRC) != F.col(DST))
+        .groupBy(SRC, DST)
+        .agg(F.count("*").alias("weight"))
     )
     outbound = routes.select(F.col(SRC).alias(NODE), F.col("weight").alias("departures"))
     inbound = routes.select(F.col(DST).alias(NODE), F.col("weight").alias("arrivals"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatewind.operators.lookups import Dimension, role_playing_join
-from gatewind.operators.sequences import over_nearby_rows
+from gatewind.operators.sequences import sum_nearby_rows
 from gatewind.plans.dimensions import CANCELLATION_REASONS
 from gatewind.plans.schemas import WEATHER_FLAGS
 from gatewind.plans.settings import DEFAULTS
@@ -194,8 +194,8 @@ def by_congestion(fact: DataFrame, within: timedelta = timedelta(minutes=30)) ->
         F.count(F.when(is_clear(), delay())).alias("clear_flights"),
         F.sum(F.when(is_clear(), delay())).alias("clear_sum"),
     )
-    counted = over_nearby_rows(
-        slots, ["airport_origin_dk"], "flight_scheduled_ts", within, within, {"near": F.sum("flights")}
+    counted = sum_nearby_rows(
+        slots, ["airport_origin_dk"], "flight_scheduled_ts", within, "flights", "near"
     )
     return counted.groupBy("airport_origin_dk", (F.col("near") - 1).alias("nearby_flights")).agg(
         F.sum("flights").alias("flights"),

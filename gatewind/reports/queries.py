@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gatewind.plans.dataset import open_layers
 from gatewind.plans.dimensions import airport_key
 from gatewind.plans.feeds import FLIGHTS, WEATHER
-from gatewind.plans.hub import HubJob
+from gatewind.plans.hub import hub_flights, hub_history, hub_view
 from gatewind.reports import aircraft, attribution, estimates, network, punctuality, weather
 from gatewind.sources.files import scratch_path
 from gatewind.sources.tables import Table, publish_view
@@ -26,8 +26,10 @@ def delay_by_wind_and_temperature(spark: SparkSession, data_dir: str) -> DataFra
 def hub_weather_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the raw tables: how the hub's flights fare in each of its weather conditions."""
     data = open_layers(spark, data_dir)
-    job = HubJob(data.raw(FLIGHTS), data.raw(WEATHER), data.airports, data.settings)
-    return punctuality.by_hub_condition(job.view(), data.settings.hub)
+    flights = hub_flights(data.raw(FLIGHTS), data.airports, data.settings)
+    history = hub_history(data.raw(WEATHER), data.airports, data.settings)
+    view = hub_view(flights, history, data.airports, data.settings)
+    return punctuality.by_hub_condition(view, data.settings.hub)
 
 
 def cancellations_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +106,8 @@ def weather_delay_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def aircraft_idle_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the view of aircraft ground time by airline and month, and read through it."""
-    return publish_view(aircraft.idle_time(open_layers(spark, data_dir).mart), aircraft.IDLE_TIME_VIEW)
+    idle_time = aircraft.idle_time(open_layers(spark, data_dir).mart)
+    return publish_view(idle_time, aircraft.IDLE_TIME_VIEW)
 
 
 def delay_propagation_chains(spark: SparkSession, data_dir: str) -> DataFrame:

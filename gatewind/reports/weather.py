@@ -23,7 +23,7 @@ from gatewind.functions.clock import (
 from gatewind.operators.columns import null_unless
 from gatewind.operators.history import END, START, is_open, validity_intervals
 from gatewind.operators.intervals import interval_join, interval_join_any_key
-from gatewind.operators.sequences import Sequences, over_nearby_rows
+from gatewind.operators.sequences import Sequences, over_trailing_rows
 from gatewind.operators.tallies import union_all
 from gatewind.plans.detail import PER_AIRPORT, SCHEDULED
 from gatewind.plans.fact import ENDS, WEATHER_COLUMNS
@@ -120,24 +120,25 @@ def before_departure(
     those moments and becomes a history of its own, in which each flight finds a single row.
     """
     wet = F.greatest("rain", "snow", "drizzle") == 1
-    leaves = F.struct((F.col(START) + duration(lookback)).alias(START), F.lit(False).alias("enters"))
-    moments = F.inline(F.array(F.struct(START, F.lit(True).alias("enters")), leaves))
+    times = {True: F.col(START), False: F.col(START) + duration(lookback)}
+    events = [F.struct(at.alias(START), F.lit(new).alias("enters")) for new, at in times.items()]
+    moments = F.inline(F.array(*events))
     readings = {"wet": wet, "t": F.col("t"), "max_gws": F.col("max_gws")}
     changes = observations.withColumns(readings).select("airport_dk", moments, *readings)
     changes = null_unless(changes, F.col("enters"), readings)
-    merged = changes.groupBy("airport_dk", START).agg(*(F.max(name).alias(name) for name in readings))
+    entering = [F.max(name).alias(name) for name in readings]
+    merged = changes.groupBy("airport_dk", START).agg(*entering)
     summary = {
         "observations": F.count("wet"),
         "wet_observations": F.count_if("wet"),
         "min_t": F.min("t"),
         "max_gust": F.max("max_gws"),
     }
-    trailing = over_nearby_rows(
-        merged, PER_AIRPORT, START, lookback - MICROSECOND, timedelta(0), summary
-    ).drop(*readings)
+    trailing = over_trailing_rows(merged, PER_AIRPORT, START, lookback, summary).drop(*readings)
     summaries = materialize(validity_intervals(trailing, PER_AIRPORT).where("observations > 0"))
     matched = interval_join(_by_origin(flights), summaries, "airport_dk", SCHEDULED, "left")
-    return matched.select(*DETAIL_FLIGHTS.key, *summary).fillna(0, ["observations", "wet_observations"])
+    counted = matched.fillna(0, ["observations", "wet_observations"])
+    return counted.select(*DETAIL_FLIGHTS.key, *summary)
 
 
 def reporting_gaps(
@@ -168,10 +169,11 @@ def storms_and_departures(
 ) -> DataFrame:
     """Each spell of snow or thunder, with the departures during it and in its `aftermath`."""
     stormy = history.where(F.greatest("snow", "thunderstorm") == 1)
-    storms = (
-        Sequences.by_day(stormy, PER_AIRPORT, [START])
-        .summarise_runs([END], lambda before, version: before[END] == version[START], {})
-        .select("airport_dk", F.col("first")[START].alias("storm_start"), _end_of_run().alias("storm_end"))
+    runs = Sequences.by_day(stormy, PER_AIRPORT, [START]).summarise_runs(
+        [END], lambda before, version: before[END] == version[START], {}
+    )
+    storms = runs.select(
+        "airport_dk", F.col("first")[START].alias("storm_start"), _end_of_run().alias("storm_end")
     )
 
     def phase(during: bool, start: Column, end: Column) -> Column:

@@ -19,7 +19,8 @@ from pyspark.sql.streaming import DataStreamReader
 
 from gatewind.functions.forms import Form
 from gatewind.operators.columns import evaluate_once
-from gatewind.operators.lookups import broadcast_if_small
+from gatewind.operators.constraints import too_long
+from gatewind.operators.sizing import broadcast_if_small
 from gatewind.sources.files import WorkFolder
 from gatewind.spec import Field
 
@@ -46,7 +47,8 @@ class CsvLayout:
         'not_number' that applies, and `column_name` is the leftmost field that has it.
         """
         split = evaluate_once(lines, "_cells", self._cells)
-        unquoted = split.select(*lines.columns, F.isnull("_cells").alias("_misshapen"), *self._texts)
+        misshapen = F.isnull("_cells").alias("_misshapen")
+        unquoted = split.select(*lines.columns, misshapen, *self._texts)
         judged = evaluate_once(unquoted, "_fault", self._first_fault)
         converted = {name: form.convert(F.col(name)) for name, form in self.numbers.items()}
         verdict = {name: F.col("_fault")[name] for name in ("problem", "column_name")}
@@ -66,15 +68,16 @@ class CsvLayout:
 
     @cached_property
     def _texts(self) -> list[Column]:
-        return [_unquote(F.get("_cells", at)).alias(cell.name) for at, cell in enumerate(self.fields)]
+        names = [cell.name for cell in self.fields]
+        return [_unquote(F.get("_cells", at)).alias(name) for at, name in enumerate(names)]
 
     @cached_property
     def _first_fault(self) -> Column:
         first = F.when(F.col("_misshapen"), _fault("shape", None))
         for name in (cell.name for cell in self.fields if cell.required):
             first = first.when(F.isnull(name), _fault("missing", name))
-        for name, limit in ((cell.name, cell.max_length) for cell in self.fields if cell.max_length):
-            first = first.when(F.length(name) > limit, _fault("too_long", name))
+        for cell in (cell for cell in self.fields if cell.max_length):
+            first = first.when(too_long(cell.name, cell.max_length), _fault("too_long", cell.name))
         for name, form in self.numbers.items():
             first = first.when(~form.accepts(F.col(name)), _fault("not_number", name))
         return first
@@ -131,4 +134,5 @@ def _unquote(cell: Column) -> Column:
 
 
 def _fault(problem: str, name: str | None) -> Column:
-    return F.struct(F.lit(problem).alias("problem"), F.lit(name).cast("string").alias("column_name"))
+    column_name = F.lit(name).cast("string").alias("column_name")
+    return F.struct(F.lit(problem).alias("problem"), column_name)

@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Nothing here waits for a _SUCCESS file, so none is written.
+WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 class Location:
     """A path, reached with the session's own file system settings and credentials."""
@@ -99,7 +102,7 @@ class WorkFolder(Location):
     def materialize(self, rows: DataFrame) -> DataFrame:
         """Write the rows here and read them back."""
         path = f"{self.path}/{uuid4().hex}"
-        rows.write.parquet(path)
+        rows.write.options(**WRITE_OPTIONS).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
 

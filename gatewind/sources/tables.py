@@ -19,11 +19,18 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatewind.functions.clock import year_month
+from gatewind.functions.flags import names_where
 from gatewind.operators.columns import apply_defaults, conform_to_schema, empty_rows
-from gatewind.operators.constraints import enforce_unique_key, refuse_if_any, unfit_columns
-from gatewind.operators.merge import ACTION, INSERTED, KEPT, absent_rows, upsert
-from gatewind.sources.files import Location, WorkFolder
+from gatewind.operators.constraints import broken_rules, enforce_unique_key, is_unfit, refuse_if_any
+from gatewind.operators.merge import (
+    ACTION,
+    INSERTED,
+    KEPT,
+    absent_rows,
+    split_off_bystanders,
+    upsert,
+)
+from gatewind.sources.files import WRITE_OPTIONS, Location, WorkFolder
 from gatewind.sources.journal import Journal
 from gatewind.sources.versions import (
     Part,
@@ -44,10 +51,14 @@ Audit = Callable[[DataFrame], object]
 # Gets the stored rows of some months and the new rows of those months.
 MergeRule = Callable[[DataFrame, DataFrame], DataFrame]
 
+# Folders are named by month, like 202402; as a number it is much quicker to sort by than as text.
 _MONTH = "part_month"
 
 # These stand in the place of a month: for a table that isn't partitioned, and for unfit rows.
-_ALL, _UNFIT = "all", "unfit"
+_ALL, _UNFIT = 0, -1
+
+# Enough that two months seldom share one. Adaptive execution then merges and splits them by size.
+_MONTH_LANES = 128
 
 
 def scan_table(spark: SparkSession, spec: TableSpec, *paths: str) -> DataFrame:
@@ -137,6 +148,12 @@ class Table:
             incoming = draft.store_checked(rows)
             return draft.commit(lambda stored: incoming, audit)
 
+    def restore(self, rows: DataFrame) -> Load:
+        """Replace the whole table, without checks, by a copy of a table with the same rules."""
+        with _Draft(self) as draft:
+            copied = draft.store(conform_to_schema(rows, self.spec))
+            return draft.commit(lambda stored: copied)
+
     def append(self, rows: DataFrame, label: str | None = None, *, grouped: bool = False) -> Load:
         """Add rows with no conflict handling: a repeated key refuses the whole append.
 
@@ -185,6 +202,7 @@ class Table:
         return self.merge(
             rows,
             lambda stored, batch: upsert(stored, batch, self.spec.key, columns, previous),
+            by_key=True,
             grouped=grouped,
         )
 
@@ -193,18 +211,21 @@ class Table:
         rows: DataFrame,
         rule: MergeRule,
         *,
+        by_key: bool = False,
         reach: Callable[[DataFrame, DataFrame], Collection[str]] | None = None,
         audit: Audit | None = None,
         grouped: bool = False,
     ) -> Load:
         """Replace the months that `rows` touch by `rule(stored rows, new rows)`.
 
-        Months that are new to the table are stored as they come. A rule that looks across months
-        passes `reach(whole table, new rows)`, naming all the months that it must see together.
+        Months that are new to the table are stored as they come. Pass `by_key` for a rule that only
+        changes the keys of the new rows: other stored rows can then be copied without a shuffle. A
+        rule that looks across months passes `reach(whole table, new rows)`, naming all the months
+        that it must see together.
         """
         with _Draft(self) as draft:
             incoming = draft.store_checked(rows, grouped=grouped)
-            merged = draft.combiner(rule)
+            merged = draft.combiner(rule, by_key=by_key)
 
             def plan(stored: Parts) -> Parts:
                 if reach and stored and incoming:
@@ -286,11 +307,13 @@ class Load:
         notes = [replace(self.table.spec.field(name), name=note) for note, name in earlier.items()]
         written = self.table.scan(
             self.after.parts - self.before.parts, [Field(ACTION, "string"), *notes]
-        )
-        untouched = self.table.scan(self.after.parts & self.before.parts).withColumns(
-            {ACTION: F.lit(KEPT), **{note: F.col(name) for note, name in earlier.items()}}
-        )
-        return written.fillna({ACTION: INSERTED}).unionByName(untouched)
+        ).fillna({ACTION: INSERTED})
+        untouched = _kept(self.table.scan(self.after.parts & self.before.parts))
+        rows = written.unionByName(untouched, allowMissingColumns=True)
+        for note, name in earlier.items():
+            value = F.when(F.col(ACTION) == KEPT, F.col(name)).otherwise(F.col(note))
+            rows = rows.withColumn(note, value)
+        return rows
 
 
 class _Draft:
@@ -299,7 +322,8 @@ class _Draft:
     def __init__(self, table: Table):
         month_of = table.spec.month_of
         self._table = table
-        self._month = year_month(F.col(month_of)) if month_of else F.lit(_ALL)
+        self._month = F.year(month_of) * 100 + F.month(month_of) if month_of else F.lit(_ALL)
+        self._incoming_rows = 0
         self._written: dict[WorkFolder, Parts] = {}
         self._published: Parts = frozenset()
 
@@ -313,11 +337,11 @@ class _Draft:
             if len(unused) == len(parts):
                 folder.discard()
             else:
-                folder.discard_children(f"{_MONTH}={part.month}" for part in unused)
+                folder.discard_children(part.folder.rpartition("/")[2] for part in unused)
 
-    def store(self, rows: DataFrame, newest: str | None = None) -> Parts:
+    def store(self, rows: DataFrame) -> Parts:
         """Store rows that are derived from checked ones."""
-        return frozenset(replace(part, newest_load=newest) for part in self._write(rows, self._month))
+        return self._write(self._by_month(rows, self._month))
 
     def store_checked(
         self, rows: DataFrame, *, grouped: bool = False, label: str | None = None
@@ -328,26 +352,36 @@ class _Draft:
         """
         table, spec = self._table, self._table.spec
         conformed = conform_to_schema(apply_defaults(rows, spec), spec)
-        month = F.when(unfit_columns(spec) == "", self._month).otherwise(_UNFIT)
-        parts = self._write(conformed, month, grouped=grouped)
-        if unfit := in_months(parts, [_UNFIT]):
-            offenders = table.scan(unfit).select(unfit_columns(spec).alias("unfit"), *spec.key)
+        month = F.when(is_unfit(spec), _UNFIT).otherwise(self._month)
+        parts = self._write(self._by_month(conformed, month, grouped=grouped))
+        if unfit := in_months(parts, [_month_name(_UNFIT)]):
+            broken = names_where(broken_rules(spec)).alias("unfit")
+            offenders = table.scan(unfit).select(broken, *spec.key)
             refuse_if_any(offenders, f"values don't fit {spec.name}")
         newest = None
         if parts and (spec.key or LOADED_TS in spec.required):
-            newest = enforce_unique_key(table.scan(parts), spec)
+            self._incoming_rows, newest = enforce_unique_key(table.scan(parts), spec)
         stamp = newest.isoformat() if newest else None
         return frozenset(replace(part, newest_load=stamp, label=label) for part in parts)
 
-    def combiner(self, rule: MergeRule) -> Callable[[Parts, Parts], Parts]:
+    def combiner(self, rule: MergeRule, *, by_key: bool = False) -> Callable[[Parts, Parts], Parts]:
         """Stores `rule(old, new)`. It needn't do so again if a rival only wrote other months."""
+        table = self._table
 
         @cache
         def combine(old: Parts, new: Parts) -> Parts:
             if not old:
                 return new
-            rows = rule(self._table.scan(old), self._table.scan(new))
-            return self.store(rows, newest_load(old | new))
+            stored, batch, others = table.scan(old), table.scan(new), None
+            if by_key:
+                key = table.spec.key
+                stored, others = split_off_bystanders(stored, batch, key, self._incoming_rows)
+            rows = self._by_month(rule(stored, batch), self._month)
+            if others is not None:
+                copied = self._by_month(_kept(others), self._month, grouped=True)
+                rows = rows.unionByName(copied, allowMissingColumns=True)
+            newest = newest_load(old | new)
+            return frozenset(replace(part, newest_load=newest) for part in self._write(rows))
 
         return combine
 
@@ -369,17 +403,32 @@ class _Draft:
             self._published = frozenset()
             log.info("%s: another writer took version %d", table.spec.name, after.number)
 
-    def _write(self, rows: DataFrame, month: Column, *, grouped: bool = False) -> Parts:
-        """Write rows to a new folder. Rebalancing splits a large month over many tasks."""
+    def _by_month(self, rows: DataFrame, month: Column, *, grouped: bool = False) -> DataFrame:
+        """Rebalancing gathers a small month in one task and splits a large one over many."""
         monthly = rows.withColumn(_MONTH, month)
-        if not grouped:
-            monthly = monthly.hint("rebalance", *([_MONTH] if self._table.spec.month_of else []))
+        if grouped:
+            return monthly
+        by_month = (_MONTH_LANES, _MONTH) if self._table.spec.month_of else ()
+        return monthly.hint("rebalance", *by_month)
+
+    def _write(self, monthly: DataFrame) -> Parts:
         folder = WorkFolder(self._table.spark, f"{self._table.path}/data")
         self._written[folder] = frozenset()
-        monthly.write.mode("append").partitionBy(_MONTH).parquet(folder.path)
-        self._written[folder] = frozenset(
-            Part(f"data/{folder.name}/{child}", child.removeprefix(f"{_MONTH}="))
+        monthly.write.options(**WRITE_OPTIONS).parquet(folder.path, "append", _MONTH)
+        numbers = {
+            child: int(child.removeprefix(f"{_MONTH}="))
             for child in folder.children()
             if child.startswith(f"{_MONTH}=")
+        }
+        self._written[folder] = frozenset(
+            Part(f"data/{folder.name}/{child}", _month_name(numbers[child])) for child in numbers
         )
         return self._written[folder]
+
+
+def _month_name(number: int) -> str:
+    return {_ALL: "all", _UNFIT: "unfit"}.get(number, f"{number // 100:04d}-{number % 100:02d}")
+
+
+def _kept(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(ACTION, F.lit(KEPT))

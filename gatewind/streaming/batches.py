@@ -92,7 +92,7 @@ def _stage(
     fold: Callable[[DataFrame], DataFrame],
 ) -> Load:
     return with_quarantine(
-        lambda: table.merge(fold(rows), lambda stored, batch: fold(stored.union(batch))),
+        lambda: table.merge(fold(rows), lambda old, new: fold(old.union(new)), by_key=True),
         warehouse.table(feed.quarantine),
         feed.malformed(raw),
         label,

@@ -70,13 +70,17 @@ def current_weather(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     )
 
 
-def stream_hourly_departures(warehouse: Warehouse, folder: str, pace: Pace = CATCH_UP) -> StreamingQuery:
+def stream_hourly_departures(
+    warehouse: Warehouse, folder: str, pace: Pace = CATCH_UP
+) -> StreamingQuery:
     """Keep `HOURLY_DEPARTURES` current from the fact rows that arrive in a folder."""
     fact = read_row_stream(warehouse.spark, FACT_DEPARTURE, folder, pace)
     return _keep(warehouse, HOURLY_DEPARTURES, hourly_departures(fact), pace)
 
 
-def stream_current_weather(warehouse: Warehouse, folder: str, pace: Pace = CATCH_UP) -> StreamingQuery:
+def stream_current_weather(
+    warehouse: Warehouse, folder: str, pace: Pace = CATCH_UP
+) -> StreamingQuery:
     """Keep `CURRENT_WEATHER` current from the raw observations that arrive in a folder."""
     raw = read_row_stream(warehouse.spark, WEATHER.raw, folder, pace)
     return _keep(warehouse, CURRENT_WEATHER, current_weather(raw, warehouse.settings), pace)
@@ -85,7 +89,7 @@ def stream_current_weather(warehouse: Warehouse, folder: str, pace: Pace = CATCH
 def _keep(warehouse: Warehouse, spec: TableSpec, totals: DataFrame, pace: Pace) -> StreamingQuery:
     return start_stream(
         totals,
-        lambda changed, _: warehouse.table(spec).upsert(changed, spec.columns),
+        lambda changed, _: warehouse.table(spec).upsert(changed, spec.columns, grouped=True),
         warehouse.checkpoint_path(spec.name),
         pace,
         output_mode="update",

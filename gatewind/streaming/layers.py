@@ -25,17 +25,23 @@ from gatewind.sources.streams import CATCH_UP, Pace, read_row_stream, start_stre
 from gatewind.streaming.batches import Footprint, load_weather_batch, stage_flight_batch
 
 
-def stream_upsert_flights(warehouse: Warehouse, landing: str, pace: Pace = CATCH_UP) -> StreamingQuery:
+def stream_upsert_flights(
+    warehouse: Warehouse, landing: str, pace: Pace = CATCH_UP
+) -> StreamingQuery:
     """Keep staging flights current from the CSV files that arrive in a folder."""
     return _stream_files(warehouse, FLIGHTS, landing, stage_flight_batch, pace)
 
 
-def stream_scd2_weather(warehouse: Warehouse, landing: str, pace: Pace = CATCH_UP) -> StreamingQuery:
+def stream_scd2_weather(
+    warehouse: Warehouse, landing: str, pace: Pace = CATCH_UP
+) -> StreamingQuery:
     """Keep staging weather and its history current from the CSV files that arrive in a folder."""
     return _stream_files(warehouse, WEATHER, landing, load_weather_batch, pace)
 
 
-def stream_distinct_flights(warehouse: Warehouse, folder: str, pace: Pace = CATCH_UP) -> StreamingQuery:
+def stream_distinct_flights(
+    warehouse: Warehouse, folder: str, pace: Pace = CATCH_UP
+) -> StreamingQuery:
     """Append each distinct typed record among arriving raw flights to `FLIGHT_RECORDS`, once."""
 
     def load(raw: DataFrame, label: str) -> None:
