@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,13 +28,19 @@ def station_days(staged: DataFrame) -> DataFrame:
 
 
 def cluster_days(staged: DataFrame, kinds: int = 5, seed: int = 7) -> DataFrame:
-    """The station days with a `cluster_id`, by k-means on their standardised means."""
+    """The station days with a `cluster_id`, by k-means on their standardised means.
+
+    A measurement that never varies is left out. If none varies, all days are of one kind.
+    """
     days = materialize(station_days(staged))
-    if days.isEmpty():
-        return days.withColumn("cluster_id", F.lit(0))
-    steps = [
-        VectorAssembler(inputCols=list(DAILY_MEANS), outputCol="means"),
-        StandardScaler(inputCol="means", outputCol="features", withMean=True),
-        KMeans(k=kinds, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster_id"),
+    moments = days.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in DAILY_MEANS)).first()
+    standardised = [
+        (F.col(name) - mean) / spread
+        for name, (mean, spread) in zip(DAILY_MEANS, moments)
+        if spread
     ]
-    return Pipeline(stages=steps).fit(days).transform(days).select(*days.columns, "cluster_id")
+    if not standardised:
+        return days.withColumn("cluster_id", F.lit(0))
+    points = days.withColumn("features", array_to_vector(F.array(*standardised)))
+    k_means = KMeans(k=kinds, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster_id")
+    return k_means.fit(points).transform(points).drop("features")
