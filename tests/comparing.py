@@ -1,24 +1,35 @@
-"""Comparing a DataFrame with the result of a SQL definition in DuckDB."""
+"""Reading results, and comparing them with SQL definitions in DuckDB."""
 
 from __future__ import annotations
 
+import io
 import math
+from collections import Counter
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-INPUT_TABLES = (
-    "airports",
-    "flight_csv",
-    "load_markers",
-    "mart_departures",
-    "raw_flights",
-    "raw_weather",
-    "weather_archive",
-    "weather_csv",
-)
+from tests.building import INPUT_TABLES
+
+
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """The given columns, or all, as sorted tuples with nulls first."""
+    rows = (result.select(*columns) if columns else result).collect()
+    return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
+
+
+def contents(result: DataFrame) -> Counter:
+    """The rows in a form that compares equal whatever their order and types."""
+    return Counter(map(repr, result.collect()))
+
+
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
@@ -33,21 +44,22 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
 
 def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
     """Names, types and rows must be equal. Doubles may differ by the order of their additions."""
-    actual, expected = result.toArrow(), run_sql(data_dir, statement)
+    actual, expected = _sorted(result.toArrow()), _sorted(run_sql(data_dir, statement))
     assert _columns(actual) == _columns(expected), (_columns(actual), _columns(expected))
     assert actual.num_rows == expected.num_rows, (actual.num_rows, expected.num_rows)
-    for found, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
-        assert found == wanted or all(map(_same, found, wanted)), (found, wanted)
+    for name in actual.column_names:
+        if not actual[name].equals(expected[name].cast(actual[name].type)):
+            for at, pair in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist())):
+                assert _same(*pair), (name, *pair, expected.slice(at, 1).to_pylist())
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).removeprefix("large_")) for field in table.schema]
 
 
-def _sorted_rows(table: pa.Table) -> list[tuple]:
+def _sorted(table: pa.Table) -> pa.Table:
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
-    ordered = table.sort_by([(field.name, "ascending") for field in exact_first])
-    return list(zip(*(column.to_pylist() for column in ordered.columns)))
+    return table.sort_by([(field.name, "ascending") for field in exact_first])
 
 
 def _same(found: object, wanted: object) -> bool:
