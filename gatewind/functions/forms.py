@@ -6,6 +6,7 @@ the other, and neither is evaluated twice. Spaces around a value are ignored. Di
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -28,15 +29,21 @@ _SEPARATOR = "[.:/ -]"
 _MONTH_FIRST = "|".join(f"(?:{month})/(?:{day})/(?:{year})" for day, month, year in _CALENDAR)
 _DAY_FIRST = "|".join(_SEPARATOR.join(f"(?:{part})" for part in date) for date in _CALENDAR)
 _TIME_OF_DAY = f"{_SEPARATOR}(?:2[0-3]|[01]?[0-9]){_SEPARATOR}[0-5]?[0-9]"
+_NUMBER = r"[+-]?+[0-9]{1,6}+(?:\.[0-9]++)?+"
 _LARGEST_SMALLINT = 32767
 
 
 @dataclass(frozen=True)
 class Form:
-    """`accepts` tests a non-null value. `convert` types an accepted value and never raises."""
+    """`accepts` tests a non-null value. `convert` types an accepted value and never raises.
+
+    `example` is an accepted value. `overflows` tells the refused values that are only too large.
+    """
 
     accepts: Callable[[Column], Column]
     convert: Callable[[Column], Column]
+    example: str | float
+    overflows: Callable[[Column], Column] | None = None
 
     def parse(self, value: Column) -> Column:
         """The typed value, or null if it isn't written in this form."""
@@ -64,29 +71,39 @@ def _minute_of_day(value: Column) -> Column:
     return F.when(clock == 2400, MINUTES_PER_DAY - 1).otherwise(minutes)
 
 
-INTEGER = Form(_written_as("[+-]?+[0-9]{1,9}+"), lambda value: value.try_cast("int"))
+INTEGER = Form(_written_as("[+-]?+[0-9]{1,9}+"), lambda value: value.try_cast("int"), "-7")
 
 # Adding zero turns '-0.00' into the same double as '0'.
-NUMBER = Form(
-    _written_as(r"[+-]?+[0-9]{1,6}+(?:\.[0-9]++)?+"), lambda value: value.try_cast("double") + 0.0
-)
+NUMBER = Form(_written_as(_NUMBER), lambda value: value.try_cast("double") + 0.0, "-4.25")
 
-US_DATE = Form(_written_as(f"(?:{_MONTH_FIRST})(?s: .*+)?+"), _month_first_date)
+US_DATE = Form(_written_as(f"(?:{_MONTH_FIRST})(?s: .*+)?+"), _month_first_date, "8/31/2021")
 
-DAY_FIRST_TIMESTAMP = Form(_written_as(f"(?:{_DAY_FIRST}){_TIME_OF_DAY}"), _day_first_timestamp)
+DAY_FIRST_TIMESTAMP = Form(
+    _written_as(f"(?:{_DAY_FIRST}){_TIME_OF_DAY}"), _day_first_timestamp, "31.08.2021 23:51"
+)
 
-HHMM = Form(_written_as("(?:[01][0-9]|2[0-3])[0-5][0-9]|2400"), _minute_of_day)
+HHMM = Form(_written_as("(?:[01][0-9]|2[0-3])[0-5][0-9]|2400"), _minute_of_day, "0915")
 
 # A small whole number that arrives as a double. NaN is above every number, so it fails the test.
 SMALL_COUNT = Form(
     accepts=lambda value: F.abs(value) <= _LARGEST_SMALLINT,
     convert=lambda value: F.rint(value).try_cast("int"),
+    example=1.0,
 )
 
 
 def decimal_form(decimal_type: str) -> Form:
-    """A number rounded half away from zero to `decimal_type`; null if it is too large for it."""
-    return Form(NUMBER.accepts, lambda value: value.try_cast(decimal_type))
+    """A number that fits `decimal_type` once it is rounded half away from zero."""
+    precision, scale = map(int, re.findall("[0-9]+", decimal_type))
+    whole = precision - scale
+    # Too many digits before the point, or only nines that the next digit carries over, like 99.95.
+    too_large = rf"[+-]?+0*+(?:[0-9]{{{whole + 1}}}|9{{{whole}}}\.9{{{scale}}}[5-9])"
+    return Form(
+        accepts=_written_as(f"(?!{too_large}){_NUMBER}"),
+        convert=lambda value: value.try_cast(decimal_type),
+        example="0.0",
+        overflows=_written_as(f"(?={too_large}){_NUMBER}"),
+    )
 
 
 def parse_us_date(value: Column) -> Column:

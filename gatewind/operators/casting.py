@@ -32,14 +32,26 @@ class Casting:
     @cached_property
     def fits(self) -> Column:
         """Whether a raw row is well-formed. Never null."""
-        faulty = any_of(test for tests in self._tests.values() for test in tests.values())
-        return ~faulty.eqNullSafe(True)
+        failures = [
+            test
+            for tests in self._tests.values()
+            for problem, test in tests.items()
+            if problem != "overflow"  # It only names one way of failing the form's test.
+        ]
+        return ~any_of(failures).eqNullSafe(True)
 
     @cached_property
     def typed(self) -> dict[str, Column]:
         """The target's columns of a well-formed raw row."""
-        parsed = {name: form.convert(F.col(name)).alias(name) for name, form in self.forms.items()}
-        return {name: F.col(name) for name in self.target.columns} | parsed
+        columns = {name: F.col(name) for name in self.target.columns}
+        for name, form in self.forms.items():
+            value = form.convert(F.col(name))
+            if name in self.target.key:
+                # The example is never used. It shows the optimizer that a key isn't null, which it
+                # would otherwise test by parsing the text again for every join further on.
+                value = F.coalesce(value, form.convert(F.lit(form.example)))
+            columns[name] = value.alias(name)
+        return columns
 
     @cached_property
     def faults(self) -> Column:
@@ -60,9 +72,9 @@ class Casting:
         if field.max_length and field.max_length < (given.max_length or math.inf):
             tests["too_long"] = too_long(field.name, field.max_length)
         if form := self.forms.get(field.name):
+            if form.overflows:
+                tests["overflow"] = form.overflows(value)
             tests["malformed"] = ~form.accepts(value)
-            if field.type.startswith("decimal"):
-                tests["overflow"] = value.isNotNull() & form.convert(value).isNull()
         return tests
 
     def _verdict(self, name: str) -> Column:

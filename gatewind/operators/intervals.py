@@ -25,12 +25,18 @@ RING_SLOTS = 1024
 
 
 def interval_join(
-    points: DataFrame, intervals: DataFrame, key: str, ts: str, how: str = "inner"
+    points: DataFrame,
+    intervals: DataFrame,
+    key: str,
+    ts: str,
+    how: str = "inner",
+    *,
+    stored: bool = False,
 ) -> DataFrame:
     """Join on equal `key` and `date_start <= ts < date_end`. Intervals may overlap.
 
     `how` is 'inner', 'left', 'semi' or 'anti'. The sides may share no column name but the key.
-    The intervals are measured to see whether they can be broadcast, so pass stored rows.
+    Intervals that are `stored` are cheap to measure, and are broadcast if they are few.
     """
     first = period_number(F.col(START), PERIOD)
     last = period_number(F.col(END) - duration(MICROSECOND), PERIOD)
@@ -43,13 +49,12 @@ def interval_join(
     )
     matches = (
         (F.col(key) == F.col("_key"))
-        & (F.col("_point_slot") == F.col("_slot"))
+        & (F.pmod(period_number(F.col(ts), PERIOD), RING_SLOTS) == F.col("_slot"))
         & (F.col(START) <= F.col(ts))
         & (F.col(ts) < F.col(END))
     )
-    slotted = points.withColumn("_point_slot", F.pmod(period_number(F.col(ts), PERIOD), RING_SLOTS))
-    joined = slotted.join(broadcast_if_small(copies), matches, how)
-    return joined.drop("_key", "_slot", "_point_slot")
+    side = broadcast_if_small(copies) if stored else copies.hint("merge")
+    return points.join(side, matches, how).drop("_key", "_slot")
 
 
 def coverage(history: DataFrame, key: str, key_bound: int | None = None) -> Dimension:
@@ -95,11 +100,12 @@ def interval_join_any_key(
     """Match each point to the intervals in force for any of its `candidates` columns.
 
     There is one row per match. With `prefer_first`, only the first candidate that has a match
-    counts; it is chosen before the join, which requires each key's history to be unbroken.
+    counts. It is chosen before the join, which reads the intervals more than once and requires
+    each key's history to be unbroken.
     """
     if prefer_first:
         spans = coverage(intervals, key)
         keyed = first_covering_key(points, spans, candidates, key, ts).drop("covered_from")
     else:
         keyed = points.withColumn(key, F.explode(F.array_distinct(F.array(*candidates))))
-    return interval_join(keyed, intervals, key, ts)
+    return interval_join(keyed, intervals, key, ts, stored=prefer_first)

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from gatewind.functions.clock import DAY, MICROSECOND, duration, period_number
 from gatewind.sources.files import materialize
 
+BLOCK_ROWS = 50_000
+
 _BLOCK = "_block"
 
 # An aggregate that can be applied to its own partial results (sum, min or max), and its input.
@@ -30,6 +32,7 @@ class Sequences:
     blocked: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
+    is_cut: bool = True
 
     @classmethod
     def by_day(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
@@ -41,13 +44,19 @@ class Sequences:
         return cls(rows.withColumn(_BLOCK, block), tuple(keys), tuple(order))
 
     @classmethod
-    def by_size(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
-        """Cut into ranges of about equal size, however the rows crowd on a key or a moment.
+    def by_size(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int = BLOCK_ROWS
+    ) -> Sequences:
+        """Cut into blocks of at most `limit` rows, however they crowd on a key or a moment.
 
-        The ranges come from sampling, so the rows are stored to fix them.
+        Keys are counted first, so pass stored rows. If none is above the limit, nothing is cut.
+        Otherwise the rows are sorted and stored, which fixes the blocks for any retried task.
         """
-        ranged = rows.repartitionByRange(*keys, *order).withColumn(_BLOCK, F.spark_partition_id())
-        return cls(materialize(ranged), tuple(keys), tuple(order))
+        if rows.groupBy(*keys).count().where(F.col("count") > limit).isEmpty():
+            return cls(rows.withColumn(_BLOCK, F.lit(0)), tuple(keys), tuple(order), is_cut=False)
+        block = F.call_function("div", F.monotonically_increasing_id(), F.lit(limit))
+        in_order = rows.orderBy(*keys, *order).withColumn(_BLOCK, block)
+        return cls(materialize(in_order), tuple(keys), tuple(order))
 
     @property
     def rows(self) -> DataFrame:
@@ -74,11 +83,12 @@ class Sequences:
         carried: Sequence[str],
         continues: Callable[[Column, Column], Column],
         measures: Mapping[str, Measure],
+        having: Column | None = None,
     ) -> DataFrame:
         """One row per longest run of rows in which each `continues(previous row, row)`.
 
         The result has the keys, the measures, and the run's `first` and `last` row. Rows are
-        structs of the order columns and the `carried` ones.
+        structs of the order columns and the `carried` ones. `having` selects among the runs.
         """
         row = F.struct(*self.order, *carried)
         singles = self.blocked.select(
@@ -106,14 +116,19 @@ class Sequences:
 
         inside = Window.partitionBy(*self.keys, _BLOCK).orderBy("first")
         runs = join_up(singles.withColumn("last", F.col("first")), _BLOCK, inside, F.lit(True))
-        # A run in the middle of a block is finished, so it gets a window partition to itself.
-        runs = runs.withColumn("_finished", F.when(~F.col("_edge"), F.struct(_BLOCK, "_run")))
-        across = Window.partitionBy(*self.keys, "_finished").orderBy("first")
-        whole = join_up(runs, "_finished", across, F.lag(_BLOCK).over(across) != F.col(_BLOCK))
-        return whole.select(*self.keys, "first", "last", *measures)
+        wanted = F.lit(True) if having is None else having
+        if self.is_cut:
+            # A run in the middle of a block is finished, so it gets a window partition to itself.
+            finished = F.when(~F.col("_edge"), F.struct(_BLOCK, "_run"))
+            pieces = runs.where(wanted | F.col("_edge")).withColumn("_finished", finished)
+            across = Window.partitionBy(*self.keys, "_finished").orderBy("first")
+            runs = join_up(pieces, "_finished", across, F.lag(_BLOCK).over(across) != F.col(_BLOCK))
+        return runs.where(wanted).select(*self.keys, "first", "last", *measures)
 
     def _with_neighbour(self, name: str, value: Column, shift: Callable, blind: str) -> Sequences:
         inside = Window.partitionBy(*self.keys, _BLOCK).orderBy(*self.order)
+        if not self.is_cut:
+            return replace(self, blocked=self.blocked.withColumn(name, shift(value).over(inside)))
         across = Window.partitionBy(*self.keys).orderBy(*self.order)
         marked = self.blocked.withColumn("_value", value).withColumns(
             {
@@ -130,6 +145,10 @@ class Sequences:
     def _filled(self, name: str, value: Column, direction: Callable, pick: Callable) -> Sequences:
         block = [*self.keys, _BLOCK]
         inside = Window.partitionBy(*block).orderBy(*map(direction, self.order))
+        so_far = _up_to(inside, Window.currentRow)
+        if not self.is_cut:
+            nearest = F.last(value, True).over(so_far)
+            return replace(self, blocked=self.blocked.withColumn(name, nearest))
         across = Window.partitionBy(*self.keys).orderBy(direction(_BLOCK))
         valued = self.blocked.withColumn("_value", value).repartition(*block)
         place = F.when(F.col("_value").isNotNull(), F.struct(*self.order))
@@ -138,7 +157,7 @@ class Sequences:
             .agg(pick("_value", place).alias("_value"))
             .select(*block, F.last("_value", True).over(_up_to(across, -1)).alias("_inherited"))
         )
-        own = F.last("_value", True).over(_up_to(inside, Window.currentRow))
+        own = F.last("_value", True).over(so_far)
         filled = valued.withColumn("_value", own).join(inherited, block, "left")
         whole = filled.withColumn(name, F.coalesce("_value", "_inherited"))
         return replace(self, blocked=whole.drop("_value", "_inherited"))

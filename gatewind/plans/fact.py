@@ -60,7 +60,10 @@ def with_weather_airport(flights: DataFrame, spans: Dimension) -> DataFrame:
 def departures(
     flights: DataFrame, versions: DataFrame, spans: Dimension, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Fact rows for the detail flights that have both airport keys, cancelled ones included."""
+    """Fact rows for the detail flights that have both airport keys, cancelled ones included.
+
+    The `versions` are read more than once, so pass stored rows.
+    """
     how = "left" if settings.keep_flights_without_weather else "inner"
     return _departures(flights, versions, spans, settings.author, how)
 
@@ -161,7 +164,7 @@ def _departures(
         "airport_dk", START, END, *WEATHER_COLUMNS, F.col(LOADED_TS).alias("weather_loaded_ts")
     )
     placed = with_weather_airport(flights.where(has_both_keys()), spans)
-    matched = interval_join(placed, weather, "airport_dk", SCHEDULED, how)
+    matched = interval_join(placed, weather, "airport_dk", SCHEDULED, how, stored=True)
     sources = {name: _DETAIL_SOURCES.get(name, name) for name in FACT_DEPARTURE.columns}
     sources[LOADED_TS] = F.greatest(LOADED_TS, "weather_loaded_ts")
     del sources["author"]

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatewind.operators.constraints import check_unique_key
 from gatewind.operators.history import earliest_value
-from gatewind.operators.merge import absent_rows
+from gatewind.operators.merge import absent_rows, group_by_key
 from gatewind.operators.sizing import broadcast_if_small
 from gatewind.operators.tallies import count_each
 from gatewind.plans.feeds import Feed
@@ -32,7 +31,9 @@ def stage_all_or_nothing(warehouse: Warehouse, feed: Feed, raw: DataFrame) -> Da
         lambda: materialize(feed.typed(raw)),
         lambda: materialize(feed.malformed(raw)),
     )
-    conflicts = materialize(check_unique_key(typed.distinct(), [LOADED_TS, *key]))
+    values = F.struct(*feed.staging.values)
+    differ = (F.min(values) != F.max(values)).alias("differ")
+    conflicts = materialize(group_by_key(typed, [LOADED_TS, *key]).agg(differ).where("differ"))
     refused = F.col("malformed_rows") > 0
     if feed.takes_corrections:
         refused |= F.col("conflicting_keys") > 0

@@ -69,7 +69,8 @@ def archive_weather_at_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     flights = data.mart.select(*FACT_DEPARTURE.key, F.col("airport_origin_dk").alias("airport_dk"))
     versions = data.archive.select(*_VERSION)
-    return interval_join(flights, versions, "airport_dk", "flight_scheduled_ts").drop(END)
+    matched = interval_join(flights, versions, "airport_dk", "flight_scheduled_ts", stored=True)
+    return matched.drop(END)
 
 
 def observed_weather_for_mart(spark: SparkSession, data_dir: str) -> DataFrame:

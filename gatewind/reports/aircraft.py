@@ -66,9 +66,10 @@ def delay_chains(fact: DataFrame) -> DataFrame:
         carried,
         inherits_delay,
         {"chain_flights": (F.sum, F.lit(1)), "minutes": (F.sum, F.col("dep_delay_min"))},
+        having=F.col("chain_flights") > 1,
     )
     first_delay = F.col("first.dep_delay_min")
-    return chains.where(F.col("chain_flights") > 1).select(
+    return chains.select(
         *(f"first.{name}" for name in key),
         "tail_number",
         "first.weather_type_dk",

@@ -73,8 +73,10 @@ def attribute_delays(flights: DataFrame, history: DataFrame) -> DataFrame:
         "flight_scheduled_ts", "airport_origin_dk", "airport_destination_dk", "dep_delay_min"
     )
     follows = F.coalesce(has_aircraft() & inherits_delay(F.col("before"), leg), F.lit(False))
+    # Flights without an aircraft follow no other flight, so they needn't share a sequence.
+    apart = rated.withColumn("apart", F.when(has_aircraft(), 0).otherwise(F.hash(*_ORDER)))
     chained = (
-        Sequences.by_size(rated, ["tail_number"], _ORDER)
+        Sequences.by_size(apart, ["tail_number", "apart"], _ORDER)
         .with_previous("before", leg)
         .fill_forward("chain_share", F.when(~follows, F.col("share")))
         .rows

@@ -39,9 +39,9 @@ def flight_counts() -> list[Column]:
     return [F.count("*").alias("flights"), F.count_if(is_cancelled()).alias("cancelled_flights")]
 
 
-def delay_totals(name: str = "dep_delay_min") -> list[Column]:
+def delay_totals() -> list[Column]:
     """The aggregates `timed_flights` and `delay_sum`, which unlike a mean can be added up again."""
-    return [F.count(delay(name)).alias("timed_flights"), F.sum(delay(name)).alias("delay_sum")]
+    return [F.count(delay()).alias("timed_flights"), F.sum(delay()).alias("delay_sum")]
 
 
 def cancel_rate() -> Column:

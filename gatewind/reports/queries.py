@@ -71,13 +71,13 @@ def daily_weather_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_at_both_ends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather at each flight's origin and destination at its scheduled departure."""
     data = open_layers(spark, data_dir)
-    return weather.at_both_ends(data.flights, data.stored_history)
+    return weather.at_both_ends(data.flights, data.history)
 
 
 def weather_shift_during_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which weather flights wait out: the origin's type when due out and when leaving."""
     data = open_layers(spark, data_dir)
-    return weather.shift_during_delay(data.flights, data.stored_history)
+    return weather.shift_during_delay(data.flights, data.history)
 
 
 def weather_before_departure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +101,7 @@ def storm_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_delay_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated weather delay per airport and month, beside what the airlines report."""
     data = open_layers(spark, data_dir)
-    return attribution.attribute_delays(data.flights, data.stored_history)
+    return attribution.attribute_delays(data.flights, data.history)
 
 
 def aircraft_idle_time(spark: SparkSession, data_dir: str) -> DataFrame:

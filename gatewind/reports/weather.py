@@ -1,8 +1,4 @@
-"""Reports on weather history, alone and set against the detail flights.
-
-Where flights are only counted, they are reduced to totals per airport and scheduled time before
-they meet the weather.
-"""
+"""Reports on weather history, alone and set against the detail flights."""
 
 from __future__ import annotations
 
@@ -28,7 +24,7 @@ from gatewind.operators.tallies import union_all
 from gatewind.plans.detail import PER_AIRPORT, SCHEDULED
 from gatewind.plans.fact import ENDS, WEATHER_COLUMNS
 from gatewind.plans.schemas import DETAIL_FLIGHTS, WEATHER_FLAGS
-from gatewind.reports.measures import delay_totals, flight_counts
+from gatewind.reports.measures import delay, is_cancelled
 from gatewind.sources.files import materialize
 
 SIX_HOURS = timedelta(hours=6)
@@ -135,7 +131,7 @@ def before_departure(
         "max_gust": F.max("max_gws"),
     }
     trailing = over_trailing_rows(merged, PER_AIRPORT, START, lookback, summary).drop(*readings)
-    summaries = materialize(validity_intervals(trailing, PER_AIRPORT).where("observations > 0"))
+    summaries = validity_intervals(trailing, PER_AIRPORT).where("observations > 0")
     matched = interval_join(_by_origin(flights), summaries, "airport_dk", SCHEDULED, "left")
     counted = matched.fillna(0, ["observations", "wet_observations"])
     return counted.select(*DETAIL_FLIGHTS.key, *summary)
@@ -159,8 +155,7 @@ def reporting_gaps(
     return (
         _with_departures(gaps, flights)
         .groupBy("airport_dk", "gap_start", "gap_end", "gap_minutes")
-        .agg(F.sum("flights").alias("stale_departures"))
-        .fillna({"stale_departures": 0})
+        .agg(F.count(SCHEDULED).alias("stale_departures"))
     )
 
 
@@ -184,22 +179,18 @@ def storms_and_departures(
         phase(True, start, F.coalesce(end, instant(datetime.max))),
         phase(False, end, end + duration(aftermath)),
     )
-
-    def total(name: str, during: bool) -> Column:
-        return F.coalesce(F.sum(F.when(F.col("during") == during, F.col(name))), F.lit(0))
-
-    def mean_delay(during: bool) -> Column:
-        return F.try_divide(total("delay_sum", during), total("timed_flights", during))
-
+    is_flight = F.col(SCHEDULED).isNotNull()
+    during, after = is_flight & F.col("during"), is_flight & ~F.col("during")
+    minutes = delay("dep_delay_minutes")
     return (
         _with_departures(materialize(storms.select("*", F.inline(phases))), flights)
         .groupBy(storms.columns)
         .agg(
-            total("flights", True).alias("flights"),
-            total("cancelled_flights", True).alias("cancelled_flights"),
-            mean_delay(True).alias("avg_delay"),
-            total("flights", False).alias("flights_after"),
-            mean_delay(False).alias("avg_delay_after"),
+            F.count_if(during).alias("flights"),
+            F.count_if(during & is_cancelled()).alias("cancelled_flights"),
+            F.avg(F.when(during, minutes)).alias("avg_delay"),
+            F.count_if(after).alias("flights_after"),
+            F.avg(F.when(after, minutes)).alias("avg_delay_after"),
         )
     )
 
@@ -214,10 +205,6 @@ def _by_origin(flights: DataFrame) -> DataFrame:
 
 
 def _with_departures(periods: DataFrame, flights: DataFrame) -> DataFrame:
-    """Each period once by itself, and once with the flight totals of each scheduled time in it."""
-    slots = (
-        _by_origin(flights)
-        .groupBy("airport_dk", SCHEDULED)
-        .agg(*flight_counts(), *delay_totals("dep_delay_minutes"))
-    )
-    return union_all([periods, interval_join(slots, periods, "airport_dk", SCHEDULED)])
+    """Each stored period once by itself, and once with each flight that is due out in it."""
+    due = interval_join(_by_origin(flights), periods, "airport_dk", SCHEDULED, stored=True)
+    return union_all([periods, due])

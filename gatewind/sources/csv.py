@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
+from gatewind.functions.flags import any_of
 from gatewind.functions.forms import Form
 from gatewind.operators.columns import evaluate_once
 from gatewind.operators.constraints import too_long
@@ -47,7 +48,7 @@ class CsvLayout:
         'not_number' that applies, and `column_name` is the leftmost field that has it.
         """
         split = evaluate_once(lines, "_cells", self._cells)
-        misshapen = F.isnull("_cells").alias("_misshapen")
+        misshapen = (~F.array_size("_cells").eqNullSafe(len(self.fields))).alias("_misshapen")
         unquoted = split.select(*lines.columns, misshapen, *self._texts)
         judged = evaluate_once(unquoted, "_fault", self._first_fault)
         converted = {name: form.convert(F.col(name)) for name, form in self.numbers.items()}
@@ -56,15 +57,15 @@ class CsvLayout:
 
     @cached_property
     def _cells(self) -> Column:
-        """The fields as written, quotes included; null unless the line has the right shape."""
+        """The fields as written, quotes included; null if the line can't be split into them."""
         line, separator = F.col("line_text"), re.escape(self.separator)
         # Possessive repeats keep very long lines off the matcher's call stack.
         cell = rf'(?:(?:"[^"\r\n]*+")++|[^"\r\n{separator}]*+)'
         shape = rf"\A{cell}(?:{separator}{cell}){{{len(self.fields) - 1}}}\z"
         closed = F.concat(line, F.lit(self.separator))
         with_quotes = F.regexp_extract_all(closed, F.lit(f"({cell}){separator}"))
-        cells = F.when(line.contains('"'), with_quotes).otherwise(F.split(line, separator))
-        return F.when(line.rlike(shape), cells)
+        is_plain = ~any_of(line.contains(special) for special in '"\r\n')
+        return F.when(is_plain, F.split(line, separator)).when(line.rlike(shape), with_quotes)
 
     @cached_property
     def _texts(self) -> list[Column]:

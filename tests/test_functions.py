@@ -72,6 +72,16 @@ def test_forms_accept_only_their_own_spelling(form, meanings, refused):
     assert parsed(form.parse, expected) == expected
 
 
+def test_a_decimal_fits_exactly_when_its_rounded_value_does():
+    form = forms.decimal_form("decimal(3,1)")
+    wholes, fractions = ("0", "9", "89", "99", "0099", "100", "999"), ("", ".9", ".949", ".95", ".05")
+    texts = ["".join(parts) for parts in product(("", "+", " -"), wholes, fractions)]
+    fits = {text: abs(Decimal(text)) < Decimal("99.95") for text in texts}
+    assert parsed(form.accepts, texts) == fits
+    assert parsed(lambda text: ~form.overflows(text), texts) == fits
+    assert parsed(lambda text: form.convert(text).isNotNull(), texts) == fits
+
+
 def test_minutes_may_be_negative_fractional_or_missing():
     moved = clock.add_minutes(clock.instant(at("23:50")), F.col("minutes"))
     found = evaluate(moved, "minutes double", zip([20, -5, 2.5, None]))

@@ -2,6 +2,7 @@
 
 import random
 from datetime import timedelta
+from functools import partial
 
 import pytest
 
@@ -39,11 +40,12 @@ def test_interval_join_matches_a_comparison_of_all_pairs():
     ]
     unmatched = sorted({point for point, *_ in points} - {point for point, _ in pairs})
     sides = frame("point int, key int, time timestamp_ntz", points), frame(INTERVALS, intervals)
+    join = partial(interval_join, *sides, "key", "time", stored=True)
 
     assert pairs and unmatched
-    assert rows_of(interval_join(*sides, "key", "time"), "point", "name") == pairs
-    assert rows_of(interval_join(*sides, "key", "time", "anti"), "point") == list(zip(unmatched))
-    outer = interval_join(*sides, "key", "time", "left")
+    assert rows_of(join("inner"), "point", "name") == pairs
+    assert rows_of(join("anti"), "point") == list(zip(unmatched))
+    outer = join("left")
     assert rows_of(outer, "point", "name") == sorted(pairs + [(point, None) for point in unmatched])
 
 

@@ -2,6 +2,7 @@
 
 import random
 from datetime import timedelta
+from functools import partial
 from itertools import groupby
 
 import pytest
@@ -13,6 +14,18 @@ from tests.building import at, frame
 from tests.comparing import rows_of
 
 SHAPE = "key int, time timestamp_ntz, value int"
+CUTS = {
+    "by day": Sequences.by_day,
+    "by size": partial(Sequences.by_size, limit=7),
+    "uncut": Sequences.by_size,
+}
+
+
+@pytest.fixture(autouse=True)
+def several_tasks(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
 @pytest.fixture(scope="module")
@@ -28,17 +41,15 @@ def readings():
     return rows
 
 
-@pytest.fixture(params=[Sequences.by_day, Sequences.by_size], ids=["by_day", "by_size"])
-def sequences(request, spark, readings):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    cut = request.param(frame(SHAPE, readings[::-1]), ["key"], ["time"])
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    return cut
+@pytest.fixture(params=CUTS)
+def sequences(request, readings):
+    return CUTS[request.param](frame(SHAPE, readings[::-1]), ["key"], ["time"])
 
 
-def test_a_busy_key_is_spread_over_blocks(sequences):
-    sizes = sequences.blocked.where("key = 0").drop("time", "value")
-    assert max(row["count"] for row in sizes.groupBy(sizes.columns).count().collect()) < 200
+@pytest.mark.parametrize(("cut", "most"), [("by day", 96), ("by size", 7)])
+def test_a_busy_key_is_spread_over_blocks(readings, cut, most):
+    blocks = CUTS[cut](frame(SHAPE, readings), ["key"], ["time"]).blocked.drop("time", "value")
+    assert max(row["count"] for row in blocks.groupBy(blocks.columns).count().collect()) <= most
 
 
 def test_neighbours_and_fills_cross_blocks(sequences, readings):
@@ -55,14 +66,16 @@ def test_neighbours_and_fills_cross_blocks(sequences, readings):
         assert rows_of(blockwise("found", value).rows) == rows_of(expected), blockwise.__name__
 
 
-def test_runs_are_joined_across_any_number_of_blocks(sequences, readings):
+@pytest.mark.parametrize("shortest", [1, 3])
+def test_runs_are_joined_across_any_number_of_blocks(sequences, readings, shortest):
     runs = sequences.summarise_runs(
         ["value"],
         lambda before, row: before["value"].eqNullSafe(row["value"]),
         {"length": (F.sum, F.lit(1))},
+        having=F.col("length") >= shortest,
     )
     grouped = [list(run) for _, run in groupby(readings, lambda row: (row[0], row[2]))]
-    expected = [(run[0][0], run[0][1], run[-1][1], len(run)) for run in grouped]
+    expected = [(*run[0][:2], run[-1][1], len(run)) for run in grouped if len(run) >= shortest]
     assert rows_of(runs, "key", "first.time", "last.time", "length") == expected
 
 

@@ -1,12 +1,14 @@
 """Every query that has a SQL definition returns exactly what the definition says."""
 
 import inspect
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from gatewind.definitions import sql_definition
 from gatewind.models import queries as models
+from gatewind.operators.sequences import Sequences
 from gatewind.plans import queries as loads
 from gatewind.plans.dataset import Dataset
 from gatewind.plans.feeds import WEATHER
@@ -58,6 +60,14 @@ def test_query_gives_the_same_when_nothing_can_be_broadcast(spark, odd_dir, name
     assert "Broadcast" not in plan_of(result)
 
 
+@pytest.mark.parametrize(
+    "name", ["aircraft_idle_time", "delay_propagation_chains", "weather_delay_attribution"]
+)
+def test_query_gives_the_same_when_aircraft_are_cut_into_blocks(spark, odd_dir, monkeypatch, name):
+    monkeypatch.setattr(Sequences, "by_size", partial(Sequences.by_size, limit=9))
+    assert_matches_sql(QUERIES[name](spark, odd_dir), odd_dir, sql_definition(name))
+
+
 def test_running_figures_match_their_definitions(spark, odd_dir):
     data = Dataset(spark, odd_dir)
     hourly, current = boards.hourly_departures(data.mart), boards.current_weather(data.raw(WEATHER))
