@@ -21,18 +21,19 @@ INSERTED, UPDATED, IGNORED, KEPT = "inserted", "updated", "ignored", "kept"
 FIRST_RANK, LAST_RANK = "first_rank", "last_rank"
 
 
-def group_by_key(rows: DataFrame, key: Sequence[str]) -> GroupedData:
-    """`groupBy` for aggregates over structs, which Spark computes by sorting.
+def group_by_key(rows: DataFrame, spec: TableSpec, *more: str) -> GroupedData:
+    """Group by a table's key and any `more` columns, for aggregates over structs.
 
-    The sort is quick where the first column tells rows apart, so the key's hash goes first.
+    Spark computes those by sorting. With the date or time last, a series' rows become neighbours,
+    and the shuffle compresses well.
     """
-    return rows.groupBy(F.hash(*key).alias("_key_hash"), *key)
+    return rows.groupBy(*sorted(spec.key, key=lambda name: name == spec.month_of), *more)
 
 
 def keep_first_version(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """One row per key: the earliest loaded, with ties broken by the other columns in order."""
     first = F.min(F.struct(LOADED_TS, *spec.values)).alias("first")
-    firsts = group_by_key(rows, spec.key).agg(first, F.min(LOADED_TS).alias(LOADED_TS))
+    firsts = group_by_key(rows, spec).agg(first, F.min(LOADED_TS).alias(LOADED_TS))
     holder = dict.fromkeys(spec.values, "first.")
     return firsts.selectExpr(*(holder.get(name, "") + name for name in spec.columns))
 
@@ -45,7 +46,7 @@ def apply_corrections(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """
     order = _rank_order(spec)
     updated = [name for name in spec.values if name in spec.updates]
-    ends = group_by_key(rows, spec.key).agg(
+    ends = group_by_key(rows, spec).agg(
         F.min(F.struct(*order)).alias("first"),
         F.max(F.struct(*order, *updated)).alias("last"),
         F.max(LOADED_TS).alias(LOADED_TS),
@@ -73,7 +74,7 @@ def fold_ranked_versions(ranked: DataFrame, spec: TableSpec) -> DataFrame:
     grouped, ordered or repeated, which lets a stream split or replay a load.
     """
     updated = [name for name in spec.values if name in spec.updates]
-    folded = group_by_key(ranked, spec.key).agg(
+    folded = group_by_key(ranked, spec).agg(
         F.min(FIRST_RANK).alias(FIRST_RANK),
         F.max(F.struct(LAST_RANK, *updated)).alias("last"),
         F.max(LOADED_TS).alias(LOADED_TS),

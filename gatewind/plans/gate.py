@@ -33,7 +33,8 @@ def stage_all_or_nothing(warehouse: Warehouse, feed: Feed, raw: DataFrame) -> Da
     )
     values = F.struct(*feed.staging.values)
     differ = (F.min(values) != F.max(values)).alias("differ")
-    conflicts = materialize(group_by_key(typed, [LOADED_TS, *key]).agg(differ).where("differ"))
+    per_load = group_by_key(typed, feed.staging, LOADED_TS)
+    conflicts = materialize(per_load.agg(differ).where("differ"))
     refused = F.col("malformed_rows") > 0
     if feed.takes_corrections:
         refused |= F.col("conflicting_keys") > 0

@@ -48,7 +48,7 @@ def flight_changes(typed: DataFrame) -> DataFrame:
     spec = STAGING_FLIGHTS
     compared = [name for name in spec.values if name in spec.updates]
     last_of_load = F.max(F.struct(*spec.values)).alias("new")
-    states = group_by_key(typed, [*spec.key, LOADED_TS]).agg(last_of_load)
+    states = group_by_key(typed, spec, LOADED_TS).agg(last_of_load)
     by_load = Window.partitionBy(*spec.key).orderBy(LOADED_TS)
     paired = states.withColumns(
         {"old": F.lag("new").over(by_load), "previous_loaded_ts": F.lag(LOADED_TS).over(by_load)}
@@ -71,7 +71,7 @@ def discarded_resends(typed: DataFrame) -> DataFrame:
     spec, key = STAGING_WEATHER, list(STAGING_WEATHER.key)
     reports = typed.select(*key, LOADED_TS, F.struct(*spec.values).alias("report"))
     resent = materialize(
-        group_by_key(reports, key)
+        group_by_key(reports, spec)
         .agg(F.min(F.struct(LOADED_TS, "report")).alias("kept"), F.count("*").alias("copies"))
         .where("copies > 1")
         .select(*key, "kept")
