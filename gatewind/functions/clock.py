@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 EPOCH = datetime(1970, 1, 1)
 MICROSECOND = timedelta(microseconds=1)
 MINUTE = timedelta(minutes=1)
-HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 MINUTES_PER_DAY = DAY // MINUTE
 

@@ -27,7 +27,7 @@ Measure = tuple[Callable[[Column | str], Column], Column]
 
 @dataclass(frozen=True)
 class Sequences:
-    """Rows in order per key. Keys must not be null, and `order` must not tie within a key."""
+    """Rows in order per key. Neither keys nor `order` may be null, and no two rows may tie."""
 
     blocked: DataFrame
     keys: tuple[str, ...]
@@ -88,7 +88,8 @@ class Sequences:
         """One row per longest run of rows in which each `continues(previous row, row)`.
 
         The result has the keys, the measures, and the run's `first` and `last` row. Rows are
-        structs of the order columns and the `carried` ones. `having` selects among the runs.
+        structs of the order columns and the `carried` ones. `until` is the first order column of
+        the row after the run, null if there is none. `having` selects among the runs.
         """
         row = F.struct(*self.order, *carried)
         singles = self.blocked.select(
@@ -100,22 +101,30 @@ class Sequences:
         totals = [combine(name).alias(name) for name, (combine, _) in measures.items()]
 
         def join_up(pieces: DataFrame, group: str, window: WindowSpec, linked: Column) -> DataFrame:
-            before, after = F.lag("last").over(window), F.lead(_BLOCK).over(window)
+            before = F.lag("last").over(window)
             breaks = F.when(linked & continues(before, F.col("first")), 0).otherwise(1)
+            next_start = F.lead(F.col("first")[self.order[0]]).over(window)
+            marks = {
+                "_breaks": breaks,
+                "_edge": before.isNull() | next_start.isNull(),
+                "until": F.coalesce("until", next_start),
+            }
             return (
-                pieces.withColumns({"_breaks": breaks, "_edge": before.isNull() | after.isNull()})
+                pieces.withColumns(marks)
                 .withColumn("_run", F.sum("_breaks").over(_up_to(window, Window.currentRow)))
                 .groupBy(*self.keys, group, "_run")
                 .agg(
                     F.min("first").alias("first"),
                     F.max("last").alias("last"),
+                    F.when(F.count("until") == F.count("*"), F.max("until")).alias("until"),
                     F.max("_edge").alias("_edge"),
                     *totals,
                 )
             )
 
         inside = Window.partitionBy(*self.keys, _BLOCK).orderBy("first")
-        runs = join_up(singles.withColumn("last", F.col("first")), _BLOCK, inside, F.lit(True))
+        pieces = singles.withColumns({"last": F.col("first"), "until": F.lit(None)})
+        runs = join_up(pieces, _BLOCK, inside, F.lit(True))
         wanted = F.lit(True) if having is None else having
         if self.is_cut:
             # A run in the middle of a block is finished, so it gets a window partition to itself.
@@ -123,7 +132,7 @@ class Sequences:
             pieces = runs.where(wanted | F.col("_edge")).withColumn("_finished", finished)
             across = Window.partitionBy(*self.keys, "_finished").orderBy("first")
             runs = join_up(pieces, "_finished", across, F.lag(_BLOCK).over(across) != F.col(_BLOCK))
-        return runs.where(wanted).select(*self.keys, "first", "last", *measures)
+        return runs.where(wanted).select(*self.keys, "first", "last", "until", *measures)
 
     def _with_neighbour(self, name: str, value: Column, shift: Callable, blind: str) -> Sequences:
         inside = Window.partitionBy(*self.keys, _BLOCK).orderBy(*self.order)

@@ -1,4 +1,4 @@
-"""Choosing a join strategy from the measured size of a side."""
+"""Choices that depend on the size of the input: how to join it, and whether to spread it."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 BROADCAST_BYTES = 64 * 2**20
 
 _ROW_BYTES, _VALUE_BYTES = 48, 16
+_TASKS_PER_SPLIT = 8
 
 
 @dataclass(frozen=True)
@@ -55,6 +56,19 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return join_side(rows, measure(rows))
 
 
+def spread_over_cores(scan: DataFrame) -> DataFrame:
+    """Deal a scan's rows out evenly before costly work, if its splits would leave most cores idle.
+
+    A single load is often one file. A large input has enough splits and is returned as it is.
+    """
+    splits, cores = scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism
+    if not 0 < 2 * splits < cores:
+        return scan
+    dealt = scan.repartition(min(cores, splits * _TASKS_PER_SPLIT))
+    # This keeps every row, and stops the optimizer from moving later filters ahead of the shuffle.
+    return dealt.where("spark_partition_id() >= 0")
+
+
 def _values(schema: StructType, prefix: str = "") -> Iterator[tuple[str, DataType]]:
     for field in schema:
         path = f"{prefix}`{field.name}`"

@@ -13,6 +13,7 @@ from gatewind.functions.clock import instant
 from gatewind.operators.history import END, OPEN_END, START
 from gatewind.operators.increments import increment_slice, read_marker
 from gatewind.operators.lookups import Dimension
+from gatewind.operators.sizing import spread_over_cores
 from gatewind.operators.tallies import union_all
 from gatewind.plans import detail, fact, ingest, schemas
 from gatewind.plans.dimensions import airport_dimension
@@ -58,7 +59,7 @@ class Layers(ABC):
 
     def typed(self, feed: Feed) -> DataFrame:
         """The feed's well-formed rows, repeats included."""
-        return feed.typed(self.raw(feed))
+        return feed.typed(spread_over_cores(self.raw(feed)))
 
     @abstractmethod
     def staged(self, feed: Feed) -> DataFrame:

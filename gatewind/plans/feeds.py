@@ -10,6 +10,7 @@ from gatewind.functions import forms
 from gatewind.operators.casting import Casting, cast_columns, malformed_rows
 from gatewind.operators.columns import fill_null_text
 from gatewind.operators.merge import apply_corrections, keep_first_version
+from gatewind.operators.sizing import spread_over_cores
 from gatewind.plans import schemas
 from gatewind.sources.csv import CsvLayout
 from gatewind.spec import LOADED_TS, Field, TableSpec
@@ -52,8 +53,8 @@ class Feed:
         return settle(typed, self.staging)
 
     def staged(self, raw: DataFrame) -> DataFrame:
-        """What the staging table holds once all these raw rows are loaded."""
-        return self.settled(self.typed(raw))
+        """What the staging table holds once all these stored raw rows are loaded."""
+        return self.settled(self.typed(spread_over_cores(raw)))
 
 
 def _delivered(raw: TableSpec) -> tuple[Field, ...]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gatewind.operators.history import earliest_value
 from gatewind.operators.merge import absent_rows, group_by_key
-from gatewind.operators.sizing import broadcast_if_small
+from gatewind.operators.sizing import broadcast_if_small, spread_over_cores
 from gatewind.operators.tallies import count_each
 from gatewind.plans.feeds import Feed
 from gatewind.plans.schemas import CONFLICTING_FLIGHTS
@@ -28,7 +28,7 @@ def stage_all_or_nothing(warehouse: Warehouse, feed: Feed, raw: DataFrame) -> Da
     spark, key = warehouse.spark, list(feed.staging.key)
     typed, malformed = run_together(
         spark,
-        lambda: materialize(feed.typed(raw)),
+        lambda: materialize(feed.typed(spread_over_cores(raw))),
         lambda: materialize(feed.malformed(raw)),
     )
     values = F.struct(*feed.staging.values)
@@ -49,7 +49,8 @@ def stage_all_or_nothing(warehouse: Warehouse, feed: Feed, raw: DataFrame) -> Da
             warehouse.table(CONFLICTING_FLIGHTS).append(rivals)
 
     accepted = typed.join(broadcast_if_small(verdicts.where(~refused)), LOADED_TS, "semi")
-    load, _ = run_together(spark, lambda: write_staging(warehouse, feed, accepted), keep_offenders)
+    batch = feed.settled(accepted)
+    load, _ = run_together(spark, lambda: write_staging(warehouse, feed, batch), keep_offenders)
     first_seen = absent_rows(load.rows_before(), earliest_value(accepted, LOADED_TS, key), key)
     new_keys = first_seen.groupBy(LOADED_TS).agg(F.count("*").alias("new_keys"))
     report = verdicts.join(new_keys, LOADED_TS, "left").fillna({"new_keys": 0})

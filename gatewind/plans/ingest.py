@@ -4,6 +4,9 @@ Files may lie at any depth of a feed's landing folder. A folder on the way that
 `delivery=<arrival>` or `delivery=<arrival>_<station>`, like `delivery=20240301T043000_KBOS`, says
 when its files arrived and whose weather they hold. Without one, a file's modification time is its
 arrival, and the station is the hub's.
+
+A file whose arrival a marker has already passed is stamped just after that marker, or the flows
+would never read it.
 """
 
 from __future__ import annotations
@@ -95,29 +98,35 @@ def ingest_files(
     spark = warehouse.spark
     station = station or warehouse.settings.hub_station
     per_file = delivery_columns(Location(spark, path), station, load_ts)
-    append = partial(warehouse.table(feed.raw).append, grouped=True)
-    return take_delivery(warehouse, feed, read_lines(spark.read, path), per_file, append)
+    return _append_lines(warehouse, feed, read_lines(spark.read, path), per_file)
 
 
 def ingest_new_files(
     warehouse: Warehouse, feed: Feed, landing: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
-    """Append each file of a landing folder to the raw table exactly once.
-
-    The stream's checkpoint remembers the files. One that turns up with an arrival time that a
-    marker has already passed is stamped just after that marker, or no flow would ever read it.
-    """
+    """Append each file of a landing folder to the raw table once; a checkpoint remembers them."""
     spark = warehouse.spark
+    per_file = delivery_columns(Location(spark, landing), warehouse.settings.hub_station)
+    return start_stream(
+        read_lines(pace.reader(spark), landing),
+        lambda lines, label: _append_lines(warehouse, feed, lines, per_file, label),
+        warehouse.checkpoint_path(f"ingest_{feed.name}"),
+        pace,
+    )
 
-    def ingest(lines: DataFrame, label: str) -> None:
-        per_file = delivery_columns(Location(spark, landing), warehouse.settings.hub_station)
-        if passed := warehouse.markers.newest():
-            per_file[LOADED_TS] = F.greatest(per_file[LOADED_TS], instant(passed + MICROSECOND))
-        append = partial(warehouse.table(feed.raw).append, label=label, grouped=True)
-        take_delivery(warehouse, feed, lines, per_file, append, label)
 
-    checkpoint = warehouse.checkpoint_path(f"ingest_{feed.name}")
-    return start_stream(read_lines(pace.reader(spark), landing), ingest, checkpoint, pace)
+def _append_lines(
+    warehouse: Warehouse,
+    feed: Feed,
+    lines: DataFrame,
+    per_file: dict[str, Column],
+    label: str | None = None,
+) -> Load:
+    arrival = per_file[LOADED_TS]
+    if passed := warehouse.markers.newest():
+        arrival = F.greatest(arrival, instant(passed + MICROSECOND))
+    append = partial(warehouse.table(feed.raw).append, label=label, grouped=True)
+    return take_delivery(warehouse, feed, lines, per_file | {LOADED_TS: arrival}, append, label)
 
 
 def _refuse_long_stations(parsed: DataFrame) -> DataFrame:

@@ -24,18 +24,17 @@ FLIGHT_RECORDS = TableSpec(
 FLIGHT_SNAPSHOT = replace(FLIGHT_RECORDS, name="etl/flight_snapshot")
 
 
-def write_staging(warehouse: Warehouse, feed: Feed, typed: DataFrame) -> Load:
-    """Upsert typed flights, however old; insert typed observations unless they are stored."""
+def write_staging(warehouse: Warehouse, feed: Feed, settled: DataFrame) -> Load:
+    """Upsert flights, however old; insert observations unless they are stored."""
     table = warehouse.table(feed.staging)
-    write = table.upsert if feed.takes_corrections else table.insert_absent
-    return write(feed.settled(typed))
+    return table.upsert(settled) if feed.takes_corrections else table.insert_absent(settled)
 
 
 def _staging_flow(feed: Feed) -> Flow:
     def write(warehouse: Warehouse, increment: Increment) -> Load:
         raw = increment.of(warehouse.raw_source(feed))
         return with_quarantine(
-            lambda: write_staging(warehouse, feed, feed.typed(raw)),
+            lambda: write_staging(warehouse, feed, feed.staged(raw)),
             warehouse.table(feed.quarantine),
             feed.malformed(raw),
             increment.label,

@@ -25,7 +25,8 @@ class Warehouse:
     """All state is in the files under `root`, so a new object continues where another stopped.
 
     The raw layer may be maintained elsewhere: `raw` maps a feed's name to rows that the staging
-    flow reads in place of the warehouse's own raw table.
+    flow reads in place of the warehouse's own raw table. New rows of either feed must then be
+    stamped later than all that a refresh has already taken from both.
     """
 
     def __init__(

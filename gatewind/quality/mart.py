@@ -9,6 +9,7 @@ from gatewind.functions.clock import combine_date_time, year_month
 from gatewind.functions.flags import any_of, differing_fields, is_flag_key
 from gatewind.operators.columns import evaluate_once
 from gatewind.operators.lookups import Dimension, role_playing_join
+from gatewind.operators.sizing import spread_over_cores
 from gatewind.plans.detail import SCHEDULED, with_airport_keys
 from gatewind.plans.dimensions import CANCELLATION_REASONS, airport_key
 from gatewind.plans.fact import ENDS, has_both_keys, with_weather_airport
@@ -61,7 +62,7 @@ def reconcile_layers(
     """Per flight month, where each raw row ends up. Malformed rows are a month of their own."""
     casting, key = FLIGHTS.casting, FLIGHTS.staging.key
     typed_key = F.struct(*(casting.typed[name] for name in key))
-    keyed = evaluate_once(raw, "flight", F.when(casting.fits, typed_key))
+    keyed = evaluate_once(spread_over_cores(raw), "flight", F.when(casting.fits, typed_key))
     flights = keyed.select("flight.*").groupBy(*key).agg(F.count("*").alias("copies"))
     scheduled = combine_date_time(F.col("flight_date"), F.col("crs_dep_time"))
     placed = with_weather_airport(

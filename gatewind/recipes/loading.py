@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gatewind.operators import constraints, history, merge
 from gatewind.operators.casting import check_type_fit
 from gatewind.operators.columns import apply_defaults
-from gatewind.operators.history import END, START, with_text_end
+from gatewind.operators.history import START, with_text_end
 from gatewind.operators.increments import increment_slice
 from gatewind.operators.tallies import union_all
 from gatewind.plans.dataset import Dataset

@@ -60,7 +60,7 @@ def departure_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weather history compacted into spells of one weather type."""
-    return weather.episodes(open_layers(spark, data_dir).history)
+    return weather.episodes(open_layers(spark, data_dir).observations)
 
 
 def daily_weather_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +95,7 @@ def station_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def storm_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cancellations and delays during each storm and in the six hours after it."""
     data = open_layers(spark, data_dir)
-    return weather.storms_and_departures(data.flights, data.history)
+    return weather.storms_and_departures(data.flights, data.observations)
 
 
 def weather_delay_attribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,10 +30,10 @@ from gatewind.sources.files import materialize
 SIX_HOURS = timedelta(hours=6)
 
 
-def episodes(history: DataFrame) -> DataFrame:
+def episodes(observations: DataFrame) -> DataFrame:
     """Merge each airport's consecutive versions of one weather type. The last has no end."""
-    runs = Sequences.by_day(history, PER_AIRPORT, [START]).summarise_runs(
-        carried=[END, "weather_type_dk"],
+    runs = Sequences.by_day(observations, PER_AIRPORT, [START]).summarise_runs(
+        carried=["weather_type_dk"],
         continues=lambda before, version: before["weather_type_dk"] == version["weather_type_dk"],
         measures={
             "versions": (F.sum, F.lit(1)),
@@ -45,7 +45,7 @@ def episodes(history: DataFrame) -> DataFrame:
     return runs.select(
         "airport_dk",
         F.col("first")[START].alias("episode_start"),
-        _end_of_run().alias("episode_end"),
+        F.col("until").alias("episode_end"),
         "first.weather_type_dk",
         "versions",
         "min_t",
@@ -160,15 +160,18 @@ def reporting_gaps(
 
 
 def storms_and_departures(
-    flights: DataFrame, history: DataFrame, aftermath: timedelta = SIX_HOURS
+    flights: DataFrame, observations: DataFrame, aftermath: timedelta = SIX_HOURS
 ) -> DataFrame:
     """Each spell of snow or thunder, with the departures during it and in its `aftermath`."""
-    stormy = history.where(F.greatest("snow", "thunderstorm") == 1)
-    runs = Sequences.by_day(stormy, PER_AIRPORT, [START]).summarise_runs(
-        [END], lambda before, version: before[END] == version[START], {}
+    marked = observations.withColumn("stormy", F.greatest("snow", "thunderstorm") == 1)
+    runs = Sequences.by_day(marked, PER_AIRPORT, [START]).summarise_runs(
+        carried=["stormy"],
+        continues=lambda before, version: before["stormy"] == version["stormy"],
+        measures={},
+        having=F.col("first.stormy"),
     )
     storms = runs.select(
-        "airport_dk", F.col("first")[START].alias("storm_start"), _end_of_run().alias("storm_end")
+        "airport_dk", F.col("first")[START].alias("storm_start"), F.col("until").alias("storm_end")
     )
 
     def phase(during: bool, start: Column, end: Column) -> Column:
@@ -195,11 +198,6 @@ def storms_and_departures(
     )
 
 
-def _end_of_run() -> Column:
-    end = F.col("last")[END]
-    return F.when(~is_open(end), end)
-
-
 def _by_origin(flights: DataFrame) -> DataFrame:
     return flights.withColumn("airport_dk", F.col("airport_origin_dk"))
 

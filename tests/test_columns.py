@@ -9,6 +9,7 @@ from gatewind.functions.clock import EPOCH
 from gatewind.operators import columns, constraints, increments
 from gatewind.operators.casting import cast_columns, check_type_fit
 from gatewind.operators.history import OPEN_END
+from gatewind.operators.sizing import spread_over_cores
 from gatewind.plans.dataset import Dataset
 from gatewind.plans.feeds import FLIGHTS, WEATHER
 from gatewind.plans.schemas import WEATHER_HISTORY
@@ -91,3 +92,12 @@ def test_a_flow_without_a_marker_starts_in_1970():
 def test_the_marker_reaches_the_parquet_scan(spark, sample_dir):
     raw = increments.increment_slice(Dataset(spark, sample_dir).raw(FLIGHTS), SECOND_LOAD)
     assert "GreaterThan(loaded_ts" in plan_of(FLIGHTS.staged(raw))
+
+
+def test_only_an_input_of_few_splits_is_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    wide = spark.range(100, numPartitions=cores)
+    assert spread_over_cores(wide) is wide
+    spread = spread_over_cores(spark.range(100, numPartitions=1))
+    assert spread.rdd.getNumPartitions() == (min(cores, 8) if cores > 2 else 1)
+    assert rows_of(spread) == list(zip(range(100)))

@@ -74,7 +74,8 @@ def test_forms_accept_only_their_own_spelling(form, meanings, refused):
 
 def test_a_decimal_fits_exactly_when_its_rounded_value_does():
     form = forms.decimal_form("decimal(3,1)")
-    wholes, fractions = ("0", "9", "89", "99", "0099", "100", "999"), ("", ".9", ".949", ".95", ".05")
+    wholes = ("0", "9", "89", "99", "0099", "100", "999")
+    fractions = ("", ".9", ".949", ".95", ".05")
     texts = ["".join(parts) for parts in product(("", "+", " -"), wholes, fractions)]
     fits = {text: abs(Decimal(text)) < Decimal("99.95") for text in texts}
     assert parsed(form.accepts, texts) == fits
@@ -104,9 +105,9 @@ def test_the_hour_that_daylight_saving_skips_is_an_hour_like_any():
         clock.year_month(time),
         clock.month_label(time),
     )
-    assert evaluate(facts, "day date", [(date(2024, 3, 10),)]) == [
-        (at("2024-03-10 02:30"), at("2024-03-10 02:00"), "2024-03-10 02:30:00", 150, "2024-03", "03")
-    ]
+    (found,) = evaluate(facts, "day date", [(date(2024, 3, 10),)])
+    assert found[:2] == (at("2024-03-10 02:30"), at("2024-03-10 02:00"))
+    assert found[2:] == ("2024-03-10 02:30:00", 150, "2024-03", "03")
 
 
 @pytest.mark.parametrize(

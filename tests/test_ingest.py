@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from gatewind import Warehouse
+from gatewind import Warehouse, refresh_layers
 from gatewind.plans import schemas
 from gatewind.plans.dimensions import airport_dimension
 from gatewind.plans.feeds import FLIGHTS, WEATHER
@@ -88,7 +88,8 @@ def test_a_compressed_windows_file_with_a_byte_order_mark(warehouse, landing):
 def test_a_delivery_folder_gives_arrival_and_station(warehouse, landing):
     for name in ("20240301T043000_KBOS", "20240310T023000.25", "20240301T043000_MUCHTOOLONG"):
         deliver(landing / f"delivery={name}" / "w.csv", WEATHER, raw_report())
-    assert rows_of(ingest_files(warehouse, WEATHER, str(landing)).rows(), "icao_code", "loaded_ts") == [
+    load = ingest_files(warehouse, WEATHER, str(landing))
+    assert rows_of(load.rows(), "icao_code", "loaded_ts") == [
         ("KBOS", at("2024-03-01 04:30")),
         ("KJFK", at("2024-03-10 02:30:00.250000")),
     ]
@@ -107,3 +108,12 @@ def test_each_file_is_taken_once_and_a_straggler_is_stamped_after_the_markers(wa
         ("1", SECOND_LOAD),
         ("2", SECOND_LOAD.replace(microsecond=1)),
     ]
+
+
+def test_weather_that_is_ingested_after_newer_flights_still_reaches_the_fact(warehouse, landing):
+    deliver(landing / "f.csv", FLIGHTS, raw_flight())
+    deliver(landing / "w.csv", WEATHER, raw_report())
+    ingest_files(warehouse, FLIGHTS, str(landing / "f.csv"), SECOND_LOAD)
+    assert refresh_layers(warehouse).rows().count() == 0
+    ingest_files(warehouse, WEATHER, str(landing / "w.csv"), FIRST_LOAD)
+    assert refresh_layers(warehouse).rows().count() == 1

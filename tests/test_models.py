@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from gatewind.definitions import expand
+from gatewind.definitions import sql_definition
 from gatewind.models import queries
 from gatewind.models.clustering import DAILY_MEANS, cluster_days
 from gatewind.models.queries import TRAINING_CUTOFF
@@ -18,13 +18,6 @@ from gatewind.plans.schemas import FACT_DEPARTURE
 from tests.building import departure, frame, raw_report, stored_rows
 from tests.comparing import assert_matches_sql, rows_of
 
-STATION_DAYS = """
-SELECT icao_code, local_datetime::DATE AS weather_date, avg(air_temp) AS mean_temp,
-       avg(p_sea_lvl) AS mean_pressure, avg(humidity) AS mean_humidity,
-       avg(visibility) AS mean_visibility
-FROM ${stage_weather_full} GROUP BY ALL
-"""
-
 
 def area_under_curve(outcomes, scores):
     outcomes, ranks = np.array(outcomes), pd.Series(scores).rank().to_numpy()
@@ -124,7 +117,7 @@ def test_a_forecast_without_both_outcomes_falls_back_to_a_rate(training, chance)
 
 def test_station_days_form_five_tight_clusters(spark, sample_dir):
     clustered = queries.cluster_station_days(spark, sample_dir)
-    assert_matches_sql(clustered.drop("cluster_id"), sample_dir, expand(STATION_DAYS))
+    assert_matches_sql(clustered.drop("cluster_id"), sample_dir, sql_definition("station_days"))
     table = np.array(rows_of(clustered, "cluster_id", *DAILY_MEANS))
     labels, means = table[:, 0].astype(int), table[:, 1:]
     points = (means - means.mean(axis=0)) / means.std(axis=0)

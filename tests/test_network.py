@@ -108,9 +108,9 @@ def test_a_connection_needs_45_minutes_on_the_same_day():
 def test_centrality(spark, odd_dir, flown):
     edges = [(row[ORIGIN], row[DESTINATION], 1) for row in flown if row[ORIGIN] != row[DESTINATION]]
     origins, destinations, _ = zip(*edges)
+    ranks = {node: pytest.approx(rank, abs=1e-10) for node, rank in solved_ranks(edges).items()}
     assert rows_of(queries.airport_centrality(spark, odd_dir)) == [
-        (airport, origins.count(airport), destinations.count(airport), pytest.approx(rank, abs=1e-10))
-        for airport, rank in solved_ranks(edges).items()
+        (node, origins.count(node), destinations.count(node), rank) for node, rank in ranks.items()
     ]
 
 

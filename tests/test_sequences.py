@@ -75,8 +75,12 @@ def test_runs_are_joined_across_any_number_of_blocks(sequences, readings, shorte
         having=F.col("length") >= shortest,
     )
     grouped = [list(run) for _, run in groupby(readings, lambda row: (row[0], row[2]))]
-    expected = [(*run[0][:2], run[-1][1], len(run)) for run in grouped if len(run) >= shortest]
-    assert rows_of(runs, "key", "first.time", "last.time", "length") == expected
+    expected = [
+        (*run[0][:2], run[-1][1], after[0][1] if after[0][0] == run[0][0] else None, len(run))
+        for run, after in zip(grouped, [*grouped[1:], [(None,)]])
+        if len(run) >= shortest
+    ]
+    assert rows_of(runs, "key", "first.time", "last.time", "until", "length") == expected
 
 
 def count_around(readings, is_near):

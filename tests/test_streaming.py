@@ -122,7 +122,7 @@ def test_each_distinct_record_is_passed_on_once(data, tmp_path, crash_and_restar
     ],
     ids=["hourly_departures", "current_weather"],
 )
-def test_running_figures_count_no_row_twice(data, tmp_path, crash_and_restart, stream, source, spec):
+def test_running_figures_count_rows_once(data, tmp_path, crash_and_restart, stream, source, spec):
     warehouse = data.warehouse(tmp_path / "root")
     await_streams(stream(warehouse, land_half(data, source, tmp_path, 0)))
     folder = land_half(data, source, tmp_path, 1)
