@@ -132,10 +132,13 @@ def weather_versions(observations: DataFrame) -> DataFrame:
     return validity_intervals(observations, PER_AIRPORT).select(WEATHER_HISTORY.columns)
 
 
-def splice_history(table: Table, versions: DataFrame, *, replace_stored: bool = False) -> Load:
-    """Add versions to stored history, and publish it only if every airport's chain is whole."""
+def splice_history(table: Table, observations: DataFrame, *, replace_stored: bool = False) -> Load:
+    """Add classified observations to stored history, if every airport's chain is then whole.
+
+    The first ones are chained among themselves. Later ones get their ends as they are spliced in.
+    """
     return table.merge(
-        versions,
+        observations if table.months() else weather_versions(observations),
         lambda stored, batch: scd2_apply(stored, batch, PER_AIRPORT, replace_stored=replace_stored),
         reach=lambda stored, batch: months_to_splice(stored, batch, PER_AIRPORT),
         audit=lambda history: enforce_chain(history, PER_AIRPORT),
@@ -147,10 +150,10 @@ def extend_history(
 ) -> Load:
     """Add staged observations to the history; those of unknown stations are set aside."""
     placed = with_station_airport(staged, warehouse.airports)
-    versions = weather_versions(classified_observations(placed, warehouse.settings))
+    observations = classified_observations(placed, warehouse.settings)
     history = warehouse.table(WEATHER_HISTORY)
     return with_quarantine(
-        lambda: splice_history(history, versions, replace_stored=replace_stored),
+        lambda: splice_history(history, observations, replace_stored=replace_stored),
         warehouse.table(UNKNOWN_STATIONS),
         placed.where(F.col("airport_dk").isNull()),
         label,

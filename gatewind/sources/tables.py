@@ -178,9 +178,14 @@ class Table:
         In a table without a key, a row is identified by all its columns.
         """
         identity = self.spec.key or self.spec.columns
+
+        def not_stored(stored: DataFrame, batch: DataFrame) -> DataFrame:
+            rivals, _ = split_off_bystanders(stored, batch, identity, batch.count())
+            return absent_rows(rivals, batch, identity)
+
         with _Draft(self) as draft:
             incoming = draft.store_checked(rows)
-            unseen = draft.combiner(lambda stored, batch: absent_rows(stored, batch, identity))
+            unseen = draft.combiner(not_stored)
 
             def plan(stored: Parts) -> Parts:
                 old = in_months(stored, months_of(incoming))
@@ -370,8 +375,8 @@ class _Draft:
 
         @cache
         def combine(old: Parts, new: Parts) -> Parts:
-            if not old:
-                return new
+            if not new:
+                return old
             stored, batch, others = table.scan(old), table.scan(new), None
             if by_key:
                 key = table.spec.key

@@ -25,6 +25,7 @@ from gatewind.plans.feeds import FLIGHTS, WEATHER, Feed
 from gatewind.plans.flows import with_quarantine
 from gatewind.plans.schemas import STAGING_FLIGHTS, STAGING_WEATHER
 from gatewind.plans.warehouse import Warehouse
+from gatewind.session import run_together
 from gatewind.sources.tables import Load, Table
 from gatewind.spec import LOADED_TS
 
@@ -40,9 +41,10 @@ class Footprint:
     recent: Column
 
     @classmethod
-    def of(cls, raw: DataFrame, load: Load) -> Footprint:
-        """A row that the batch decided has the load time of one of the batch's rows, or a later."""
-        oldest = raw.agg(F.min(LOADED_TS)).first()[0] if load.months else None
+    def of(cls, raw: DataFrame, write: Callable[[], Load]) -> Footprint:
+        """Write a batch. The rows that it decides have one of its load times, or a later one."""
+        oldest_load = raw.agg(F.min(LOADED_TS))
+        load, (oldest,) = run_together(raw.sparkSession, write, oldest_load.first)
         return cls(load.months, F.col(LOADED_TS) >= instant(oldest) if oldest else F.lit(False))
 
     def rows(self, table: Table) -> DataFrame:
@@ -75,7 +77,7 @@ def load_weather_batch(warehouse: Warehouse, raw: DataFrame, label: str) -> Foot
     History takes its rows from staging as it then stands, not from what this attempt added to it.
     So a batch that failed between the two writes is completed when it comes again.
     """
-    footprint = Footprint.of(raw, stage_weather_batch(warehouse, raw, label))
+    footprint = Footprint.of(raw, lambda: stage_weather_batch(warehouse, raw, label))
     if footprint.months:
         staged = footprint.rows(warehouse.table(STAGING_WEATHER))
         extend_history(warehouse, staged, label, replace_stored=True)

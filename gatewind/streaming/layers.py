@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -75,9 +76,10 @@ def stream_fact_departure(
                 stored.where(F.col("feed") == feed.name).select(feed.raw.columns)
                 for feed, _ in folders
             )
+            stage_flights = partial(stage_flight_batch, warehouse, flights, label)
             footprints = run_together(
                 spark,
-                lambda: Footprint.of(flights, stage_flight_batch(warehouse, flights, label)),
+                lambda: Footprint.of(flights, stage_flights),
                 lambda: load_weather_batch(warehouse, weather, label),
             )
         _revise_fact(warehouse, *footprints, label)

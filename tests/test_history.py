@@ -92,14 +92,21 @@ def test_stored_history_is_the_same_for_any_order_of_arrival(spark, tmp_path):
     dice.shuffle(observations)
     table = Table(spark, tmp_path, WEATHER_HISTORY)
     for batch in (observations[:24], observations[24:26], observations[25:30], observations[30:]):
-        splice_history(table, weather_versions(versions(batch)))
+        splice_history(table, versions(batch))
     assert rows_of(table.read()) == rows_of(weather_versions(versions(observations)))
 
 
 def test_a_splice_rewrites_only_the_months_that_it_needs(spark, tmp_path):
     table = Table(spark, tmp_path, WEATHER_HISTORY)
     starts = [at(f"2024-{month:02}-10") for month in (1, 2, 3, 6)]
-    splice_history(table, weather_versions(versions([version(1, start) for start in starts[:3]])))
+    splice_history(table, versions([version(1, start) for start in starts[:3]]))
     load = splice_history(table, versions([version(1, starts[3])]))
     assert load.months == {"2024-03", "2024-06"}
     assert rows_of(load.rows(), START, END) == list(zip(starts, [*starts[1:], OPEN_END]))
+
+
+def test_a_new_airport_is_chained_in_a_month_that_is_new_too(spark, tmp_path):
+    table = Table(spark, tmp_path, WEATHER_HISTORY)
+    splice_history(table, versions([version(2, at("2023-06-01"))]))
+    load = splice_history(table, versions([version(1, TEN), version(1, ELEVEN)]))
+    assert rows_of(load.rows().where("airport_dk = 1")) == rows_of(versions(CHAIN))
