@@ -13,7 +13,7 @@ from gatewind.plans.staging import STAGE_FLIGHTS, STAGE_WEATHER
 from gatewind.plans.views import publish_flights_view
 from gatewind.plans.warehouse import Warehouse
 from gatewind.session import run_together
-from gatewind.sources.streams import await_streams
+from gatewind.sources.streams import await_stream
 from gatewind.sources.tables import Load
 
 FLOWS = (STAGE_FLIGHTS, STAGE_WEATHER, DDS_FLIGHTS, DDS_WEATHER, FACT)
@@ -46,9 +46,10 @@ def refresh_warehouse(
     no table. Run one refresh of a warehouse at a time.
     """
     warehouse = Warehouse.create(spark, root, airports, settings)
-    await_streams(
-        ingest_new_files(warehouse, FLIGHTS, flights_folder),
-        ingest_new_files(warehouse, WEATHER, weather_folder),
+    run_together(
+        spark,
+        lambda: await_stream(ingest_new_files(warehouse, FLIGHTS, flights_folder)),
+        lambda: await_stream(ingest_new_files(warehouse, WEATHER, weather_folder)),
     )
     refresh_layers(warehouse)
     return publish_flights_view(warehouse)

@@ -67,11 +67,9 @@ def start_stream(
     )
 
 
-def await_streams(*streams: StreamingQuery) -> None:
-    """Wait for all the streams. If one fails, the rest are stopped and its error is raised."""
+def await_stream(stream: StreamingQuery) -> None:
+    """Wait for a stream to end, and stop it if the wait is interrupted."""
     try:
-        for stream in streams:
-            stream.awaitTermination()
+        stream.awaitTermination()
     finally:
-        for stream in streams:
-            stream.stop()
+        stream.stop()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -54,12 +54,24 @@ def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
 
 
 @pytest.fixture
-def without_broadcasts(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
+def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
+    """Changes a setting of the session until the test ends."""
+    changed = []
+
+    def change(name: str, value: str) -> None:
+        changed.append(name)
+        spark.conf.set(name, value)
+
+    yield change
+    for name in changed:
+        spark.conf.unset(name)
+
+
+@pytest.fixture
+def without_broadcasts(configure: Callable, monkeypatch: pytest.MonkeyPatch) -> None:
     """Make every join side too large to broadcast, as it may be on a cluster."""
     monkeypatch.setattr("gatewind.operators.sizing.BROADCAST_BYTES", -1)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
 @pytest.fixture(params=["broadcast", "shuffle"])

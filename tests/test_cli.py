@@ -98,6 +98,14 @@ def test_mistakes_end_with_a_message(tmp_path, capsys):
     assert "isn't a month" in capsys.readouterr().err
 
 
+def test_a_missing_landing_folder_leaves_no_stream_running(spark, site, tmp_path):
+    for name in ("flights", "airports"):
+        shutil.copytree(site / name, tmp_path / name)
+    with pytest.raises(SystemExit, match="PATH_NOT_FOUND"):
+        refresh(tmp_path)
+    assert spark.streams.active == []
+
+
 @pytest.mark.parametrize("name", available_reports())
 def test_report_runs_on_a_stored_warehouse(spark, site, name):
     available_reports()[name](spark, str(site / "root")).collect()

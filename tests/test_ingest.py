@@ -11,7 +11,7 @@ from gatewind.plans.dimensions import airport_dimension
 from gatewind.plans.feeds import FLIGHTS, WEATHER
 from gatewind.plans.ingest import ingest_files, ingest_new_files
 from gatewind.sources.csv import CsvLayout
-from gatewind.sources.streams import await_streams
+from gatewind.sources.streams import await_stream
 from gatewind.spec import text
 from tests.building import (
     AIRPORT_ROWS,
@@ -60,14 +60,11 @@ def test_lines_are_split_strictly():
     assert faults == refused
 
 
-def test_line_numbers_hold_in_a_file_that_many_tasks_read(spark, warehouse, landing):
+def test_line_numbers_hold_in_a_file_that_many_tasks_read(configure, warehouse, landing):
     lines = [raw_flight() if number % 7 else f"junk {number}" for number in range(2, 1500)]
     deliver(landing / "deep" / "a+b %20.csv", FLIGHTS, *lines)
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
-    try:
-        load = ingest_files(warehouse, FLIGHTS, str(landing), FIRST_LOAD)
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    configure("spark.sql.files.maxPartitionBytes", "4096")
+    load = ingest_files(warehouse, FLIGHTS, str(landing), FIRST_LOAD)
     junk = [("deep/a+b %20.csv", number, f"junk {number}") for number in range(7, 1500, 7)]
     assert rejected(warehouse, "file_name", "line_no", "line_text") == junk
     assert rows_of(load.rows()) == [tuple(raw_flight().values())] * (len(lines) - len(junk))
@@ -98,12 +95,12 @@ def test_a_delivery_folder_gives_arrival_and_station(warehouse, landing):
 
 def test_each_file_is_taken_once_and_a_straggler_is_stamped_after_the_markers(warehouse, landing):
     deliver(landing / "delivery=20240401T000000" / "a.csv", FLIGHTS, raw_flight(flight_number="1"))
-    await_streams(ingest_new_files(warehouse, FLIGHTS, str(landing)))
+    await_stream(ingest_new_files(warehouse, FLIGHTS, str(landing)))
     warehouse.markers.advance("stage_flights", SECOND_LOAD)
     straggler = landing / "delivery=20240201T000000" / "b.csv"
     deliver(straggler, FLIGHTS, raw_flight(flight_number="2"))
     os.utime(straggler, (1e9, 1e9))
-    await_streams(ingest_new_files(warehouse, FLIGHTS, str(landing)))
+    await_stream(ingest_new_files(warehouse, FLIGHTS, str(landing)))
     assert rows_of(warehouse.table(FLIGHTS.raw).read(), "flight_number", "loaded_ts") == [
         ("1", SECOND_LOAD),
         ("2", SECOND_LOAD.replace(microsecond=1)),

@@ -49,6 +49,18 @@ def test_interval_join_matches_a_comparison_of_all_pairs():
     assert rows_of(outer, "point", "name") == sorted(pairs + [(point, None) for point in unmatched])
 
 
+def test_points_that_crowd_on_one_key_and_moment_are_split_over_tasks(spark, configure):
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    points = spark.range(40_000, numPartitions=8).selectExpr(
+        "id", "CAST(if(id < 100, id, 0) AS int) AS key", "TIMESTAMP_NTZ '2024-01-06' AS time"
+    )
+    intervals = frame(INTERVALS, [(key, at("10:00"), OPEN_END, key) for key in range(3)])
+    total = interval_join(points, intervals, "key", "time").selectExpr("count(name)", "max(id)")
+    assert total.collect() == [(39_903, 39_999)]
+    assert "skew=true" in plan_of(total)
+
+
 @pytest.mark.parametrize(
     ("prefer_first", "expected"),
     [

@@ -22,10 +22,8 @@ CUTS = {
 
 
 @pytest.fixture(autouse=True)
-def several_tasks(spark):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+def several_tasks(configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
 @pytest.fixture(scope="module")

@@ -13,7 +13,7 @@ from gatewind.plans import schemas
 from gatewind.plans.dataset import Dataset
 from gatewind.plans.feeds import FEEDS, FLIGHTS, WEATHER
 from gatewind.plans.staging import FLIGHT_RECORDS
-from gatewind.sources.streams import Pace, await_streams
+from gatewind.sources.streams import Pace, await_stream
 from gatewind.sources.tables import Table
 from gatewind.streaming import boards, layers
 from tests.building import (
@@ -53,8 +53,8 @@ def crash_and_restart(monkeypatch):
         with monkeypatch.context() as patch:
             patch.setattr(Table, "publish", publish_and_fail)
             with pytest.raises(StreamingQueryException, match="made-up crash"):
-                await_streams(start())
-        await_streams(start())
+                await_stream(start())
+        await_stream(start())
 
     return run
 
@@ -91,7 +91,7 @@ def test_history_catches_up_when_a_batch_died_after_staging(tmp_path, crash_and_
         return layers.stream_scd2_weather(warehouse, str(landing))
 
     deliver(landing / FEBRUARY / "a.csv", WEATHER, report("10:00", "5"), report("11:00", "5"))
-    await_streams(start())
+    await_stream(start())
     deliver(landing / FEBRUARY / "b.csv", WEATHER, report("10:00", "4"))
     deliver(landing / APRIL / "c.csv", WEATHER, report("10:30", "1"), report("11:00", "1"))
     crash_and_restart(start, WEATHER.staging)
@@ -106,7 +106,7 @@ def test_history_catches_up_when_a_batch_died_after_staging(tmp_path, crash_and_
 def test_each_distinct_record_is_passed_on_once(data, tmp_path, crash_and_restart):
     warehouse = data.warehouse(tmp_path / "root")
     folder = land_half(data, "raw_flights", tmp_path, 0)
-    await_streams(layers.stream_distinct_flights(warehouse, folder))
+    await_stream(layers.stream_distinct_flights(warehouse, folder))
     land_half(data, "raw_flights", tmp_path, 1)
     shutil.copy(f"{folder}/0.parquet", f"{folder}/resent.parquet")
     crash_and_restart(lambda: layers.stream_distinct_flights(warehouse, folder), FLIGHT_RECORDS)
@@ -124,7 +124,7 @@ def test_each_distinct_record_is_passed_on_once(data, tmp_path, crash_and_restar
 )
 def test_running_figures_count_rows_once(data, tmp_path, crash_and_restart, stream, source, spec):
     warehouse = data.warehouse(tmp_path / "root")
-    await_streams(stream(warehouse, land_half(data, source, tmp_path, 0)))
+    await_stream(stream(warehouse, land_half(data, source, tmp_path, 0)))
     folder = land_half(data, source, tmp_path, 1)
     crash_and_restart(lambda: stream(warehouse, folder), spec)
     statement = sql_definition(spec.name.removeprefix("mart/"))
@@ -142,7 +142,7 @@ def test_the_fact_is_whole_whichever_stream_runs_ahead(data, tmp_path, crash_and
 
     for name, half in (("raw_flights", 0), ("raw_weather", 0), ("raw_flights", 1)):
         land_half(data, name, tmp_path, half)
-        await_streams(start())
+        await_stream(start())
     land_half(data, "raw_weather", tmp_path, 1)
     crash_and_restart(start, schemas.WEATHER_HISTORY)
     fact = warehouse.table(schemas.FACT_DEPARTURE).read()

@@ -1,5 +1,6 @@
 """Stored tables: loads are checked, all or nothing, and safe against rivals and retries."""
 
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -72,6 +73,20 @@ def test_a_refused_load_leaves_no_trace(table, tmp_path, write, note, days, comp
     assert set(tmp_path.rglob("*")) == files
 
 
+@pytest.mark.usefixtures("each_join_strategy")
+def test_a_large_month_is_written_by_many_tasks(spark, tmp_path, configure):
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    configure("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    spec = replace(NOTES.extended(Field("id", "bigint")), key=("day", "id"))
+    rows = spark.range(40_000, numPartitions=8).selectExpr(
+        "id", "DATE '2024-01-01' AS day", "'new' AS note", "TIMESTAMP_NTZ '2024-02-01' AS loaded_ts"
+    )
+    table = Table(spark, tmp_path, spec)
+    for write in (table.overwrite, table.upsert):
+        per_file = write(rows).rows().groupBy("_metadata.file_path").count()
+        assert max(rows_of(per_file, "count")) < (10_000,)
+
+
 def test_a_load_of_nothing_new_makes_no_version(table):
     table.upsert(notes("new"))
     table.insert_absent(notes("new", JAN_1))
