@@ -13,7 +13,9 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 BROADCAST_BYTES = 64 * 2**20
 
 _ROW_BYTES, _VALUE_BYTES = 48, 16
-_TASKS_PER_SPLIT = 8
+
+# Tasks per split when a scan is spread. With fewer, the shuffle costs more than it saves.
+_SMALLEST_SPREAD, _LARGEST_SPREAD = 4, 8
 
 
 @dataclass(frozen=True)
@@ -62,9 +64,9 @@ def spread_over_cores(scan: DataFrame) -> DataFrame:
     A single load is often one file. A large input has enough splits and is returned as it is.
     """
     splits, cores = scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism
-    if not 0 < 2 * splits < cores:
+    if not splits or cores < splits * _SMALLEST_SPREAD:
         return scan
-    dealt = scan.repartition(min(cores, splits * _TASKS_PER_SPLIT))
+    dealt = scan.repartition(min(cores, splits * _LARGEST_SPREAD))
     # This keeps every row, and stops the optimizer from moving later filters ahead of the shuffle.
     return dealt.where("spark_partition_id() >= 0")
 

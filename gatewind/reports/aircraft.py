@@ -1,7 +1,7 @@
 """Following each aircraft from one flight to the next.
 
-A placeholder tail number can carry any share of the flights, so an aircraft's flights are never
-gathered in one task.
+A placeholder tail number can carry any share of the flights. If one does, they are cut into blocks
+instead of being gathered in one task.
 """
 
 from __future__ import annotations

@@ -99,5 +99,5 @@ def test_only_an_input_of_few_splits_is_spread(spark):
     wide = spark.range(100, numPartitions=cores)
     assert spread_over_cores(wide) is wide
     spread = spread_over_cores(spark.range(100, numPartitions=1))
-    assert spread.rdd.getNumPartitions() == (min(cores, 8) if cores > 2 else 1)
+    assert spread.rdd.getNumPartitions() == (min(cores, 8) if cores >= 4 else 1)
     assert rows_of(spread) == list(zip(range(100)))
