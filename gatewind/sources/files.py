@@ -31,12 +31,23 @@ class Location:
         """How many folders lie between the file system's root and this path's contents."""
         return self._system.makeQualified(self._path).depth()
 
+    @property
+    def qualified(self) -> str:
+        """The absolute path with its file system, which means the same on every machine."""
+        return self._system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
     def children(self) -> list[str]:
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
+    def create_empty(self) -> None:
+        """Make the folder, and refuse one that holds anything already."""
+        self._system.mkdirs(self._path)
+        if self.children():
+            raise FileExistsError(f"{self.path} isn't empty")
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:
@@ -45,10 +56,13 @@ class Location:
             stream.close()
 
     def write_text(self, content: str) -> None:
+        self.write_bytes(content.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create the file; it must not exist yet."""
         stream = self._system.create(self._path, False)
         try:
-            stream.write(content.encode())
+            stream.write(content)
         finally:
             stream.close()
 
