@@ -8,24 +8,23 @@ import re
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from datetime import datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from gatewind.models import queries as models
 from gatewind.plans import schemas
-from gatewind.plans.dimensions import extend_airports
-from gatewind.plans.fact import admit_unkeyed_flights, backfill_month
-from gatewind.plans.refresh import FLOWS, refresh_warehouse
+from gatewind.plans.fact import backfill_month
+from gatewind.plans.refresh import FLOWS, admit_unknown_airports, refresh_layers, refresh_warehouse
 from gatewind.plans.settings import Settings
-from gatewind.plans.views import FLIGHTS_VIEW, publish_flights_view
+from gatewind.plans.views import FLIGHTS_VIEW, publish_flights_view, publish_tables
 from gatewind.plans.warehouse import Warehouse
+from gatewind.plans.withdrawal import withdraw_loads
 from gatewind.quality import queries as audits
 from gatewind.reports import queries as reports
-from gatewind.session import build_session
-from gatewind.sources.tables import publish_view, scan_table
-
-_TABLES = (*schemas.LAYER_TABLES, schemas.AIRPORTS, *schemas.QUARANTINE_TABLES)
+from gatewind.session import build_session, run_together
+from gatewind.sources.tables import scan_table
 
 
 def available_reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -48,14 +47,14 @@ def refresh(spark: SparkSession, given: Namespace) -> None:
 
 
 def status(spark: SparkSession, given: Namespace) -> None:
-    """Show each flow's marker and backlog, and each table's version and number of rows."""
+    """Show each flow's marker and backlog, and each table's number of loads and rows."""
     warehouse = Warehouse.open(spark, given.root)
     for flow in FLOWS:
         waiting = flow.pending(warehouse)
         backlog = f"has loads waiting, through {waiting.through}" if waiting else "is up to date"
         print(f"{flow.name:32} {backlog}; marker {warehouse.markers.read(flow.name) or 'not set'}")
-    for table in map(warehouse.table, _TABLES):
-        print(f"{table.spec.name:32} version {table.version().number}, {table.read().count()} rows")
+    for table in map(warehouse.table, schemas.ALL_TABLES):
+        print(f"{table.spec.name:32} {len(table.loads())} loads, {table.read().count()} rows")
 
 
 def backfill(spark: SparkSession, given: Namespace) -> None:
@@ -65,22 +64,33 @@ def backfill(spark: SparkSession, given: Namespace) -> None:
 
 def admit_airports(spark: SparkSession, given: Namespace) -> None:
     """Give keys to unknown airport codes, and let their flights into the fact table."""
-    warehouse = Warehouse.open(spark, given.root)
-    staged = warehouse.table(schemas.STAGING_FLIGHTS).read()
-    extend_airports(warehouse.table(schemas.AIRPORTS), warehouse.airports.rows, staged)
-    admit_unkeyed_flights(Warehouse.open(spark, given.root))
+    admit_unknown_airports(Warehouse.open(spark, given.root))
+
+
+def withdraw(spark: SparkSession, given: Namespace) -> None:
+    """Take a wrong load of flights, of weather or of both back out of every layer."""
+    withdraw_loads(Warehouse.open(spark, given.root), given.flights, given.weather)
 
 
 def compact(spark: SparkSession, given: Namespace) -> None:
-    """Merge the layers' appended folders, and print the folders that only old versions use."""
+    """Fold each table's loads into one, and print the folders that are then no longer used."""
     warehouse = Warehouse.open(spark, given.root)
-    for table in map(warehouse.table, _TABLES):
-        if table.spec.key:
-            table.compact()
-        for folder in table.expired_folders(given.keep_versions):
+    refresh_layers(warehouse)
+    tables = [warehouse.table(spec) for spec in schemas.ALL_TABLES]
+    run_together(spark, *(table.compact for table in tables))
+    publish(spark, given)
+    for table in tables:
+        for folder in table.retired_folders():
             print(folder)
 
 
+def publish(spark: SparkSession, given: Namespace) -> None:
+    """Put the view, and each table under a name like mart_fact_departure, into the catalog."""
+    warehouse = Warehouse.open(spark, given.root)
+    publish_tables(warehouse)
+    publish_flights_view(warehouse)
+
+
 def report(spark: SparkSession, given: Namespace) -> None:
     """Run an audit, report or model on a warehouse or on a folder of input tables."""
     _deliver(available_reports()[given.name](spark, given.root), given.output)
@@ -88,10 +98,7 @@ def report(spark: SparkSession, given: Namespace) -> None:
 
 def sql(spark: SparkSession, given: Namespace) -> None:
     """Run Spark SQL on the view, and on the tables under names like mart_fact_departure."""
-    warehouse = Warehouse.open(spark, given.root)
-    for spec in _TABLES:
-        publish_view(warehouse.table(spec).read(), spec.name.replace("/", "_"))
-    publish_flights_view(warehouse)
+    publish(spark, given)
     _deliver(spark.sql(given.statement), given.output)
 
 
@@ -117,7 +124,11 @@ def build_parser() -> ArgumentParser:
     command(status)
     command(backfill).add_argument("month", type=_month, help="like 2024-02")
     command(admit_airports)
-    command(compact).add_argument("--keep-versions", type=int, default=10, help="default: 10")
+    options = command(withdraw)
+    for feed in ("flights", "weather"):
+        options.add_argument(f"--{feed}", type=datetime.fromisoformat, help="the load's loaded_ts")
+    command(compact)
+    command(publish)
     reporting, querying = command(report), command(sql)
     reporting.add_argument("name", choices=available_reports(), metavar="name", help="%(choices)s")
     querying.add_argument("statement", help=f"like 'SELECT * FROM {FLIGHTS_VIEW}'")

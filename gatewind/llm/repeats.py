@@ -9,7 +9,8 @@ times its size, so it is built in independent parts:
    counted, and one stands for all, so a million copies cost what two do.
 3. The pieces of the other buckets meet in a task, where bucket-pointer refinement sorts their
    suffixes. A window repeats if it equals its neighbour in that suffix array.
-4. A crowded bucket is sorted in several lanes, whose distinct windows are then matched by digest.
+4. The pieces of buckets that are too crowded for a task are a small corpus of their own, which is
+   refined in the same way with longer q-grams. At the last depth a q-gram is the whole window.
 
 Digests have 128 bits. No other hash can affect the result.
 """
@@ -28,10 +29,11 @@ from gatewind.llm.arrays import merge_spans, offsets_of, run_heads
 from gatewind.llm.columns import ID, SPANS, TEXT, let, row_key, utf8, without_spans
 from gatewind.llm.suffixes import sort_suffixes
 from gatewind.llm.tasks import Batches, map_groups, ship_library, text_portions
+from gatewind.operators.tallies import union_all
 from gatewind.sources.files import WorkFolder, materialize
 
-# The pieces that are sorted together, and the most windows in a piece.
-LANE_PIECES = 1024
+# The most distinct pieces of a bucket that are sorted together, and the most windows in a piece.
+BUCKET_PIECES = 1024
 _PIECE_WINDOWS = 512
 
 _PORTION_BYTES = 2**16
@@ -56,17 +58,8 @@ def remove_repeats(
     ship_library(docs.sparkSession)
     key = row_key(id_column, text_column)
     texts = docs.select(key.alias("key"), utf8(text_column).alias("data"))
-    pieces = _unfinished_pieces(texts, min_bytes)
-    kinds = materialize(
-        pieces.groupBy("bucket", "digest").agg(
-            F.count("*").alias("copies"), F.min(F.struct("key", "at", "length")).alias("first")
-        )
-    )
-    copied = kinds.where("copies > 1").selectExpr("digest", "0 AS start", "first.length AS stop")
-    stretches = copied.unionByName(_sorted_stretches(kinds, texts, min_bytes))
-    places = pieces.join(stretches, "digest").selectExpr(
-        "key", "at + start AS start", "at + stop AS stop"
-    )
+    grams = sorted({min_bytes // 3 + 1, min_bytes - min_bytes // 25, min_bytes})
+    places = _repeated_places(texts, min_bytes, grams)
     spans = F.coalesce("spans", F.array().cast(SPANS))
     return texts.join(_spans_by_text(places), "key", "left").select(
         F.col("key.id").alias(id_column),
@@ -76,23 +69,55 @@ def remove_repeats(
     )
 
 
-def _unfinished_pieces(texts: DataFrame, window: int) -> DataFrame:
+def _repeated_places(texts: DataFrame, window: int, grams: list[int]) -> DataFrame:
+    """Stretches from `start` to `stop` that together cover the repeated windows of each `key`."""
+    gram, *longer = grams
+    pieces = _unfinished_pieces(texts, window, gram)
+    kinds = materialize(
+        pieces.groupBy("bucket", "digest").agg(
+            F.count("*").alias("copies"), F.min(F.struct("key", "at", "length")).alias("first")
+        )
+    )
+    # Stored, this side is shuffled like the other, which lets a join split its hot partitions.
+    buckets = materialize(
+        kinds.groupBy("bucket")
+        .agg(F.count("*").alias("kinds"), F.min("copies").alias("fewest"))
+        .where("fewest = 1")
+    )
+    is_crowded = F.lit(bool(longer)) & (F.col("kinds") > BUCKET_PIECES)
+    sortable = _contents(kinds.join(buckets.where(~is_crowded), "bucket", "semi"), texts)
+    schema, sort_buckets = "digest binary, start int, stop int", partial(_sort, window=window)
+    stretches = [
+        kinds.where("copies > 1").selectExpr("digest", "0 AS start", "first.length AS stop"),
+        map_groups(sortable, "bucket", sort_buckets, schema, BUCKET_PIECES // 4),
+    ]
+    if not buckets.where(is_crowded).isEmpty():
+        crowd = _contents(kinds.join(buckets.where(is_crowded), "bucket", "semi"), texts)
+        crowd = materialize(crowd.selectExpr("digest AS key", "data"))
+        stretches.append(_repeated_places(crowd, window, longer).withColumnRenamed("key", "digest"))
+    return pieces.join(union_all(stretches), "digest").selectExpr(
+        "key", "at + start AS start", "at + stop AS stop"
+    )
+
+
+def _unfinished_pieces(texts: DataFrame, window: int, gram: int) -> DataFrame:
     """The pieces of the buckets in which two windows could be equal."""
     schema = (
         f"key {texts.schema['key'].dataType.simpleString()}, at int, length int, "
         "bucket long, digest binary, periodic boolean"
     )
+    cut = partial(_cut_texts, window=window, gram=gram)
+    is_open = F.expr("count(*) > 1 OR any(periodic)").alias("is_open")
     with WorkFolder(texts.sparkSession) as work:
-        pieces = work.materialize(texts.mapInArrow(partial(_cut_texts, window=window), schema))
-        is_open = F.expr("count(*) > 1 OR any(periodic)").alias("is_open")
-        buckets = pieces.groupBy("bucket").agg(is_open).where("is_open")
+        pieces = work.materialize(texts.mapInArrow(cut, schema))
+        buckets = work.materialize(pieces.groupBy("bucket").agg(is_open).where("is_open"))
         return materialize(pieces.drop("periodic").join(buckets, "bucket", "semi"))
 
 
-def _cut_texts(batches: Batches, window: int) -> Batches:
+def _cut_texts(batches: Batches, window: int, gram: int) -> Batches:
     for batch in batches:
         pieces = [
-            _cut_portion(batch["key"][rows], texts, window)
+            _cut_portion(batch["key"][rows], texts, window, gram)
             for rows, texts in text_portions(batch["data"], _PORTION_BYTES)
             if max(map(len, texts)) >= window
         ]
@@ -100,10 +125,10 @@ def _cut_texts(batches: Batches, window: int) -> Batches:
             yield pa.concat_batches(pieces)
 
 
-def _cut_portion(keys: pa.Array, texts: list[bytes], window: int) -> pa.RecordBatch:
+def _cut_portion(keys: pa.Array, texts: list[bytes], window: int, gram: int) -> pa.RecordBatch:
     """The pieces of some texts. A piece is `periodic` if two of its own windows could be equal."""
     data, offsets = b"".join(texts), offsets_of([len(text) for text in texts])
-    starts, buckets, recurrences = _bucket_runs(data, window)
+    starts, buckets, recurrences = _bucket_runs(data, window, gram)
     limits = np.maximum(offsets[1:] - window + 1, offsets[:-1])
     cuts = np.unique(np.concatenate([starts, offsets, limits]))
     long_runs = np.flatnonzero(np.diff(cuts) > _PIECE_WINDOWS)
@@ -126,13 +151,12 @@ def _cut_portion(keys: pa.Array, texts: list[bytes], window: int) -> pa.RecordBa
     )
 
 
-def _bucket_runs(data: bytes, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _bucket_runs(data: bytes, window: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Where each run of windows with one bucket starts, and that bucket.
 
     Also returns the windows whose last q-gram is their lowest. Two windows of a run can only be
     equal if the run's lowest q-gram comes in again between them.
     """
-    gram = 1 << max(window // 3, 1).bit_length() - 1
     found = []
     for first in range(0, len(data) - window + 1, _PORTION_BYTES):
         hashes = _gram_hashes(data[first : first + _PORTION_BYTES + window - 1], gram)
@@ -146,14 +170,15 @@ def _bucket_runs(data: bytes, window: int) -> tuple[np.ndarray, np.ndarray, np.n
 
 
 def _gram_hashes(data: bytes, gram: int) -> np.ndarray:
-    """A hash of the `gram` bytes from each position on; `gram` is a power of two."""
-    width = min(gram, 8)
+    """A hash of the `gram` bytes from each position on, made by doubling shorter ones."""
+    width = 8 if gram >= 8 else 1
     hashes = np.ndarray(len(data) - width + 1, f"<u{width}", data, strides=1).astype(np.uint64)
     while width < gram:
-        mixed = hashes[:-width] * _MIXER
+        step = min(width, gram - width)
+        mixed = hashes[:-step] * _MIXER
         mixed ^= mixed >> 29
-        mixed += hashes[width:]
-        hashes, width = mixed, 2 * width
+        mixed += hashes[step:]
+        hashes, width = mixed, width + step
     hashes *= _MIXER
     return hashes
 
@@ -171,38 +196,18 @@ def _digests(data: bytes, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
     return pa.array([xxh3_128_digest(data[start:stop]) for start, stop in bounds], pa.binary())
 
 
-def _sorted_stretches(kinds: DataFrame, texts: DataFrame, window: int) -> DataFrame:
-    """The repeated stretches, from `start` to `stop`, of the pieces that have no copy."""
-    buckets = kinds.groupBy("bucket").agg(
-        F.ceil(F.count("*") / LANE_PIECES).alias("lanes"), F.min("copies").alias("fewest")
-    )
-    request = """struct(
-        xxhash64(bucket, pmod(xxhash64(digest), lanes)) AS lane, lanes > 1 AS crowded,
-        copies = 1 AS single, digest, first.at, first.length)"""
-    requests = (
-        kinds.join(buckets.where("fewest = 1"), "bucket")
-        .groupBy(F.col("first.key").alias("key"))
-        .agg(F.expr(f"collect_list({request}) AS requests"))
-    )
-    cut = """transform(requests, r -> struct(
-        r.lane, r.crowded, r.single, r.digest, substr(whole, r.at + 1, r.length)))"""
-    pieces = texts.join(requests, "key").selectExpr(
-        f"inline({let(cut, whole='data')}) AS (lane, crowded, single, digest, data)"
-    )
-    schema = "digest binary, single boolean, start int, stop int, window_digest binary"
-    sort_lanes = partial(_sort_lanes, window=window)
-    found = map_groups(pieces.distinct(), "lane", sort_lanes, schema, LANE_PIECES // 2)
-    # Each lane reports a window once, so these groups have at most a row per lane.
-    lanes_with_window = F.count("*").over(Window.partitionBy(F.coalesce("window_digest", "digest")))
-    return (
-        found.withColumn("lanes", lanes_with_window)
-        .where("single AND (window_digest IS NULL OR lanes > 1)")
-        .select("digest", "start", "stop")
+def _contents(kinds: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each kind of piece once, with its `bucket`, its `digest` and its bytes as `data`."""
+    requests = kinds.groupBy(F.col("first.key").alias("key")).agg(
+        F.expr("collect_list(struct(bucket, digest, first.at, first.length)) AS requests")
     )
+    cut = "transform(requests, r -> struct(r.bucket, r.digest, substr(whole, r.at + 1, r.length)))"
+    pieces = f"inline({let(cut, whole='data')}) AS (bucket, digest, data)"
+    return texts.join(requests, "key").selectExpr(pieces).distinct()
 
 
-def _sort_lanes(pieces: pa.RecordBatch, window: int) -> Batches:
-    """Yield the stretches that repeat here, and the distinct windows of crowded buckets."""
+def _sort(pieces: pa.RecordBatch, window: int) -> Batches:
+    """Yield the stretches of these pieces that their suffix array shows to be repeated."""
     contents = pieces["data"].to_pylist()
     # The byte between two pieces keeps their stretches from touching.
     data, offsets = b"\0".join(contents), offsets_of([len(piece) + 1 for piece in contents])
@@ -211,21 +216,16 @@ def _sort_lanes(pieces: pa.RecordBatch, window: int) -> Batches:
     suffixes = sort_suffixes(np.frombuffer(data, np.uint8), window)
     suffixes = suffixes.compress(starts_window[suffixes])
     follows_equal = _equals_previous(data, suffixes, window)
-
-    def stretches(starts: np.ndarray, stops: np.ndarray, digests: pa.Array) -> pa.RecordBatch:
-        origins = offsets[owners[starts]]
-        rows = pieces.select(["digest", "single"]).take(owners[starts])
-        rows = rows.append_column("start", pa.array(starts - origins, pa.int32()))
-        rows = rows.append_column("stop", pa.array(stops - origins, pa.int32()))
-        return rows.append_column("window_digest", digests)
-
     repeated = suffixes[follows_equal | np.roll(follows_equal, -1)]
     starts, stops = merge_spans(repeated, repeated + window)
-    yield stretches(starts, stops, pa.nulls(len(starts), pa.binary()))
-    crowded = pieces["crowded"].to_numpy(zero_copy_only=False)
-    if crowded.any():
-        starts = np.sort(suffixes[crowded[owners[suffixes]] & ~follows_equal])
-        yield stretches(starts, starts + window, _digests(data, starts, starts + window))
+    origins = offsets[owners[starts]]
+    yield pa.record_batch(
+        {
+            "digest": pieces["digest"].take(owners[starts]),
+            "start": (starts - origins).astype(np.int32),
+            "stop": (stops - origins).astype(np.int32),
+        }
+    )
 
 
 def _equals_previous(data: bytes, suffixes: np.ndarray, window: int) -> np.ndarray:

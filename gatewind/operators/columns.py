@@ -56,11 +56,12 @@ def project_rename(
     return rows.select(*(source.alias(name) for name, source in sources.items()))
 
 
-def conform_to_schema(rows: DataFrame, spec: TableSpec) -> DataFrame:
+def conform_to_schema(rows: DataFrame, spec: TableSpec, more: Sequence[str] = ()) -> DataFrame:
     """Select the table's columns in order and convert them to their declared types.
 
     Numbers are rounded as a SQL database does on insert, where a Spark cast would truncate:
-    decimals half away from zero, and doubles half to even.
+    decimals half away from zero, and doubles half to even. Any of the table's notes that the rows
+    have are kept as they are, and so are the `more` columns.
     """
     types = dict(rows.dtypes)
 
@@ -72,7 +73,9 @@ def conform_to_schema(rows: DataFrame, spec: TableSpec) -> DataFrame:
             value = f"rint({value})"
         return value if types[name] == target else f"CAST({value} AS {target}) AS `{name}`"
 
-    return rows.selectExpr(*(converted(field.name, field.type) for field in spec.fields))
+    notes = [note.name for note in spec.notes if note.name in types]
+    declared = (converted(field.name, field.type) for field in spec.fields)
+    return rows.selectExpr(*declared, *notes, *more)
 
 
 def fill_null_text(rows: DataFrame, names: Iterable[str]) -> DataFrame:

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatewind.functions.flags import any_of
-from gatewind.spec import LOADED_TS, TableSpec
+from gatewind.spec import TableSpec
 
 _EXAMPLES_IN_MESSAGE = 5
 
@@ -56,13 +55,13 @@ def is_unfit(spec: TableSpec) -> Column:
     return any_of(broken_rules(spec).values())
 
 
-def enforce_unique_key(rows: DataFrame, spec: TableSpec) -> tuple[int, datetime | None]:
-    """Raise if rows repeat the table's key. The same pass returns their number and newest load."""
-    stamp = LOADED_TS if LOADED_TS in spec.columns else "CAST(NULL AS timestamp_ntz)"
-    per_key = rows.groupBy(*spec.key).agg(
-        F.expr("count(*) AS copies"), F.expr(f"max({stamp}) AS load")
-    )
-    count, copies, newest = per_key.selectExpr("sum(copies)", "max(copies)", "max(load)").first()
-    if spec.key and count and copies > 1:
+def enforce_unique_key(rows: DataFrame, spec: TableSpec) -> int:
+    """Raise if stored rows repeat the table's key, and otherwise return their number.
+
+    Only the keys' hashes are shuffled, unless two of those are equal.
+    """
+    per_hash = rows.groupBy(F.xxhash64(*spec.key)).count()
+    count, copies = per_hash.agg(F.sum("count"), F.max("count")).first()
+    if count and copies > 1:
         refuse_if_any(check_unique_key(rows, spec.key), f"{spec.name} can't repeat a key")
-    return count or 0, newest
+    return count or 0

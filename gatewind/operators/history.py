@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatewind.functions.clock import instant, timestamp_text, year_month
+from gatewind.functions.clock import instant, timestamp_text
 from gatewind.operators.constraints import refuse_if_any
-from gatewind.operators.merge import ACTION, INSERTED, KEPT, upsert
+from gatewind.operators.merge import ACTION, INSERTED, KEPT, UPDATED, upsert
 from gatewind.operators.sequences import Sequences
+from gatewind.operators.sizing import Size, join_side, size_aggregates
 
 START, END = "date_start", "date_end"
 
@@ -68,39 +69,53 @@ def scd2_apply(
     """Add a batch of versions to an unbroken history, however late they come.
 
     A new version ends the one that covered its start. A start that is already stored is skipped,
-    or with `replace_stored` takes the batch's values. `load_action` is 'inserted', 'closed',
-    'shortened' or 'kept'. `history` may be only the months that `months_to_splice` names.
+    or with `replace_stored` takes the batch's values. `load_action` is 'inserted', 'updated' for
+    other values, 'closed', 'shortened' or 'kept'. `history` may be only the batch's `ChainTails`.
     """
     identity = [*keys, START]
-    updates = [name for name in history.columns if replace_stored and name != END]
-    merged = upsert(history, batch.withColumn(END, instant(OPEN_END)), identity, updates)
+    values = [name for name in history.columns if name not in (*identity, END)]
+    offered = batch.withColumn(END, instant(OPEN_END))
+    merged = upsert(history, offered, identity, values if replace_stored else (), previous=values)
+    replaced = F.struct(*values) != F.struct(*(f"previous_{name}" for name in values))
+    merged = merged.select(*history.columns, ACTION, replaced.alias("replaced"))
     end = F.when(is_open(), _chained_end()).otherwise(F.least(END, "next_start"))
     action = (
         F.when(F.col(ACTION) == INSERTED, INSERTED)
+        .when(F.col("replaced"), UPDATED)
         .when(end == F.col(END), KEPT)
         .when(is_open(), CLOSED)
         .otherwise(SHORTENED)
     )
-    return with_next_start(merged, keys).withColumns({END: end, ACTION: action}).drop("next_start")
-
-
-def months_to_splice(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> set[str]:
-    """The months of the batch's starts, and of the stored versions just before and after them."""
-    stored = history.select(*keys, START, F.col(START).alias("stored"))
-    new = batch.select(*keys, START, F.col(START).alias("new"))
-    months = (
-        stored.unionByName(new, allowMissingColumns=True)
-        .groupBy(*keys, year_month(F.col(START)).alias("month"))
-        .agg(
-            (F.count("new") > 0).alias("has_new"),
-            (F.min("new") == F.min(START)).alias("opens_new"),
-            (F.max("new") == F.max(START)).alias("closes_new"),
-        )
-    )
-    in_order = Window.partitionBy(*keys).orderBy("month")
-    borders = F.lead("opens_new").over(in_order) | F.lag("closes_new").over(in_order)
-    needed = months.withColumn("needed", F.col("has_new") | borders).where("needed")
-    return set(needed.agg(F.collect_set("month")).first()[0])
+    chained = with_next_start(merged, keys).withColumns({END: end, ACTION: action})
+    return chained.drop("next_start", "replaced")
+
+
+class ChainTails:
+    """The part of a history that a change at some starts can affect.
+
+    For each key of the `starts`, that is its chain from the version that reaches the earliest.
+    `store` keeps one row per key.
+    """
+
+    def __init__(
+        self, starts: DataFrame, keys: Sequence[str], store: Callable[[DataFrame], DataFrame]
+    ):
+        self._keys = list(keys)
+        earliest = store(starts.groupBy(*keys).agg(F.min(START).alias("_since")))
+        limits = (F.array(F.min(name), F.max(name)) for name in keys)
+        totals = earliest.agg(*size_aggregates(earliest.schema), F.min("_since"), *limits)
+        count, text_bytes, self._since, *self._limits = totals.first()
+        self._earliest = join_side(earliest, Size(count, text_bytes))
+
+    def of(self, history: DataFrame) -> DataFrame:
+        """Those versions. The overall bounds are literals, so the scan skips files outside them."""
+        if self._since is None:
+            return history.where("false")
+        near = history.where(F.col(END) >= instant(min(self._since, OPEN_END)))
+        for name, limits in zip(self._keys, self._limits):
+            near = near.where(F.col(name).between(*limits))
+        reaches = (F.col(END) >= F.col("_since")) | is_open()
+        return near.join(self._earliest, self._keys).where(reaches).select(history.columns)
 
 
 def scd2_repair_chain(history: DataFrame, keys: Sequence[str]) -> DataFrame:

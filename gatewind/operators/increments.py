@@ -14,10 +14,12 @@ from gatewind.spec import LOADED_TS
 FLOW_NAME = "flow_name"
 
 
-def read_markers(markers: DataFrame, flows: Sequence[str]) -> dict[str, datetime]:
-    """Per flow, the newest load in a marker log that it has finished, else 1970-01-01."""
+def read_markers(
+    markers: DataFrame, flows: Sequence[str], default: datetime | None = EPOCH
+) -> dict[str, datetime | None]:
+    """Per flow, the newest load in a marker log that it has finished, else the default."""
     newest = [F.max(F.when(F.col(FLOW_NAME) == flow, F.col(LOADED_TS))) for flow in flows]
-    return {flow: marker or EPOCH for flow, marker in zip(flows, markers.agg(*newest).first())}
+    return {flow: marker or default for flow, marker in zip(flows, markers.agg(*newest).first())}
 
 
 def read_marker(markers: DataFrame, flow: str) -> datetime:

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from gatewind.functions.clock import MICROSECOND, duration, period_number
 from gatewind.operators.history import END, START
 from gatewind.operators.lookups import Dimension, role_playing_join
-from gatewind.operators.sizing import Size, broadcast_if_small, measure
+from gatewind.operators.sizing import Size, join_side, measure
+from gatewind.operators.tallies import union_all
 
 PERIOD = timedelta(hours=6)
 RING_SLOTS = 1024
@@ -40,20 +41,17 @@ def interval_join(
     """
     first = period_number(F.col(START), PERIOD)
     last = period_number(F.col(END) - duration(MICROSECOND), PERIOD)
-    periods = F.sequence(first, F.least(last, first + (RING_SLOTS - 1)))
-    copies = (
-        intervals.where(F.col(START) < F.col(END))
-        .withColumnRenamed(key, "_key")
-        .withColumn("_slot", F.explode(periods))
-        .withColumn("_slot", F.pmod("_slot", RING_SLOTS))
-    )
+    last = F.least(last, first + (RING_SLOTS - 1))
+    valid = intervals.where(F.col(START) < F.col(END)).withColumnRenamed(key, "_key")
+    periods = valid.withColumn("_slot", F.explode(F.sequence(first, last)))
+    copies = periods.withColumn("_slot", F.pmod("_slot", RING_SLOTS))
     matches = (
         (F.col(key) == F.col("_key"))
         & (F.pmod(period_number(F.col(ts), PERIOD), RING_SLOTS) == F.col("_slot"))
         & (F.col(START) <= F.col(ts))
         & (F.col(ts) < F.col(END))
     )
-    side = broadcast_if_small(copies) if stored else copies.hint("merge")
+    side = join_side(copies, measure(valid, last - first + 1)) if stored else copies.hint("merge")
     return points.join(side, matches, how).drop("_key", "_slot")
 
 
@@ -100,12 +98,16 @@ def interval_join_any_key(
     """Match each point to the intervals in force for any of its `candidates` columns.
 
     There is one row per match. With `prefer_first`, only the first candidate that has a match
-    counts. It is chosen before the join, which reads the intervals more than once and requires
-    each key's history to be unbroken.
+    counts: the points that one leaves unmatched, also in a gap, are tried with the next. Both sides
+    are then read more than once, so pass stored rows.
     """
-    if prefer_first:
-        spans = coverage(intervals, key)
-        keyed = first_covering_key(points, spans, candidates, key, ts).drop("covered_from")
-    else:
+    if not prefer_first:
         keyed = points.withColumn(key, F.explode(F.array_distinct(F.array(*candidates))))
-    return interval_join(keyed, intervals, key, ts, stored=prefer_first)
+        return interval_join(keyed, intervals, key, ts)
+    matched, bounds = [], intervals.select(key, START, END)
+    for place, candidate in enumerate(candidates):
+        if place:
+            points = interval_join(points, bounds, key, ts, "anti", stored=True)
+        points = points.withColumn(key, F.col(candidate))
+        matched.append(interval_join(points, intervals, key, ts, stored=True))
+    return union_all(matched)

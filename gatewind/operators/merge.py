@@ -7,20 +7,24 @@ with nulls first and text by code point, so no result depends on the order of th
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from gatewind.operators.sizing import Size
+from gatewind.operators.sizing import Size, join_side, measure
 from gatewind.spec import LOADED_TS, Field, TableSpec
 
 ACTION = "load_action"
-INSERTED, UPDATED, IGNORED, KEPT = "inserted", "updated", "ignored", "kept"
+INSERTED, UPDATED, DELETED, IGNORED, KEPT = "inserted", "updated", "deleted", "ignored", "kept"
 
 FIRST_RANK, LAST_RANK = "first_rank", "last_rank"
 
 
+def with_action(rows: DataFrame, action: str) -> DataFrame:
+    return rows.withColumn(ACTION, F.lit(action))
+
+
 def group_by_key(rows: DataFrame, spec: TableSpec, *more: str) -> GroupedData:
     """Group by a table's key and any `more` columns, for aggregates over structs.
 
@@ -62,26 +66,52 @@ def rank_fields(spec: TableSpec) -> tuple[Field, Field]:
 
 
 def rank_versions(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """Note where each row stands in its key's order, as both its first and its last version."""
-    rank = F.struct(*_rank_order(spec))
-    return rows.withColumns({FIRST_RANK: rank, LAST_RANK: rank})
+    """Note where each row's first and last version stand in their key's order.
+
+    A row without a rank is taken to be its own only version.
+    """
+    own = F.struct(*_rank_order(spec))
+    given = set(rows.columns)
+    return rows.withColumns(
+        {name: F.coalesce(name, own) if name in given else own for name in (FIRST_RANK, LAST_RANK)}
+    )
 
 
-def fold_ranked_versions(ranked: DataFrame, spec: TableSpec) -> DataFrame:
-    """`apply_corrections` for ranked rows, keeping the ranks.
+def fold_ranked_versions(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """`apply_corrections`, keeping the ranks that a row's own columns don't tell.
 
     The result can be folded again with more rows. It comes out the same however the versions are
-    grouped, ordered or repeated, which lets a stream split or replay a load.
+    grouped, ordered or repeated, so a load may come late, in parts or twice.
     """
-    updated = [name for name in spec.values if name in spec.updates]
-    folded = group_by_key(ranked, spec).agg(
-        F.min(FIRST_RANK).alias(FIRST_RANK),
-        F.max(F.struct(LAST_RANK, *updated)).alias("last"),
-        F.max(LOADED_TS).alias(LOADED_TS),
-    )
-    holder = {name: "last" if name in updated else FIRST_RANK for name in spec.values}
-    columns = [f"{holder[name]}.{name}" if name in holder else name for name in spec.columns]
-    return folded.selectExpr(*columns, FIRST_RANK, f"last.{LAST_RANK}")
+    first, last = F.min(FIRST_RANK).alias("first"), F.max(_last_version(spec)).alias("last")
+    return _from_ends(group_by_key(rank_versions(rows, spec), spec).agg(first, last), spec)
+
+
+def fold_into(target: DataFrame, batch: DataFrame, spec: TableSpec) -> DataFrame:
+    """Each folded row of a batch, folded with the target's row of its key.
+
+    `load_action` is 'inserted', 'updated', or 'kept' if the stored row stays as it is.
+    """
+
+    def ends(rows: DataFrame, name: str) -> DataFrame:
+        both = F.struct(F.col(FIRST_RANK).alias("first"), _last_version(spec).alias("last"))
+        return rank_versions(rows, spec).select(*spec.key, both.alias(name))
+
+    first = F.least("_offered.first", "_stored.first").alias("first")
+    last = F.greatest("_offered.last", "_stored.last").alias("last")
+    action = _action_on_stored(F.struct(first, last) != F.col("_stored"))
+    joined = ends(batch, "_offered").join(ends(target, "_stored"), list(spec.key), "left")
+    return _from_ends(joined.select(*spec.key, first, last, action), spec, ACTION)
+
+
+def claim_if_earlier(target: DataFrame, batch: DataFrame, spec: TableSpec) -> DataFrame:
+    """Each first version of a batch, with what `keep_first_version` makes of it beside the target.
+
+    `load_action` is 'inserted', 'updated' if it comes before the stored row, or else 'kept'.
+    """
+    order = F.struct(LOADED_TS, *spec.values)
+    joined = batch.join(target.select(*spec.key, order.alias("_stored")), list(spec.key), "left")
+    return joined.select(*spec.columns, _action_on_stored(order < F.col("_stored")))
 
 
 def upsert(
@@ -97,16 +127,12 @@ def upsert(
     Each column in `previous` is also reported as it was, as `previous_<name>`. Neither side may
     repeat a key, so the join can't be skewed.
     """
-    values = [name for name in target.columns if name not in key]
-    joined = target.select(*key, F.struct(*values).alias("_stored")).join(
-        batch.select(*key, F.struct(*values).alias("_offered")), list(key), "full"
-    )
 
     def merged(name: str) -> str:
         winner, other = ("_offered", "_stored") if name in updates else ("_stored", "_offered")
         return f"if({winner} IS NULL, {other}.`{name}`, {winner}.`{name}`) AS `{name}`"
 
-    return joined.selectExpr(
+    return _side_by_side(target, batch, key).selectExpr(
         *(f"`{name}`" if name in key else merged(name) for name in target.columns),
         f"CASE WHEN _stored IS NULL THEN '{INSERTED}' WHEN _offered IS NULL THEN '{KEPT}' "
         f"ELSE '{UPDATED}' END AS {ACTION}",
@@ -114,20 +140,35 @@ def upsert(
     )
 
 
-def split_off_bystanders(
-    target: DataFrame, batch: DataFrame, key: Sequence[str], batch_rows: int
-) -> tuple[DataFrame, DataFrame]:
-    """Split the target, without a shuffle, into rows that the batch may match and rows it can't.
+def restate(target: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The `wanted` rows as 'inserted', 'updated' or 'kept', and the target's others as 'deleted'."""
+    row = F.coalesce("_offered", "_stored")
+    action = _action_on_stored(F.col("_offered") != F.col("_stored"))
+    return _side_by_side(target, wanted, key).select(
+        *(name if name in key else row[name].alias(name) for name in target.columns),
+        F.when(F.isnull("_offered"), DELETED).otherwise(action).alias(ACTION),
+    )
+
 
-    Only hashes of the batch's keys are broadcast; a collision merely adds a row to the first part.
-    If `batch_rows` are too many for that, the first part is the whole target.
+def possible_matches(
+    target: DataFrame,
+    batch: DataFrame,
+    key: Sequence[str],
+    batch_rows: int,
+    store: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """The target's rows whose key has the hash of one in the batch, whatever the batch's size.
+
+    The hashes are broadcast, so that the target isn't shuffled. If `batch_rows` are too many for
+    that, only the target's hashes are shuffled to find the shared ones, which `store` keeps; most
+    of a large batch is usually new. Whole rows are shuffled only if those are too many as well.
     """
     key_hash = F.xxhash64(*key)
-    offered = batch.select(key_hash.alias("_offered"))
-    if not Size(batch_rows).allows_broadcast(offered.schema):
-        return target, target.where("false")
-    side, matches = F.broadcast(offered), key_hash == F.col("_offered")
-    return target.join(side, matches, "semi"), target.join(side, matches, "anti")
+    offered, size = batch.select(key_hash.alias("_offered")), Size(batch_rows)
+    if not size.allows_broadcast(offered.schema):
+        offered = store(offered.join(target.select(key_hash.alias("_offered")), "_offered", "semi"))
+        size = measure(offered)
+    return target.join(join_side(offered, size), key_hash == F.col("_offered"), "semi")
 
 
 def absent_rows(target: DataFrame, batch: DataFrame, identity: Sequence[str]) -> DataFrame:
@@ -149,9 +190,37 @@ def insert_if_absent(target: DataFrame, batch: DataFrame, spec: TableSpec) -> Da
     `load_action` is 'inserted', 'ignored' for a stored key that was offered again, or 'kept'.
     """
     new = absent_rows(target, keep_first_version(batch, spec), spec.key)
-    stored = note_resent_keys(target.withColumn(ACTION, F.lit(KEPT)), batch, spec.key)
-    return stored.unionByName(new.withColumn(ACTION, F.lit(INSERTED)))
+    stored = note_resent_keys(with_action(target, KEPT), batch, spec.key)
+    return stored.unionByName(with_action(new, INSERTED))
 
 
 def _rank_order(spec: TableSpec) -> list[str]:
     return [LOADED_TS, *(name for name in spec.values if name not in spec.updates)]
+
+
+def _last_version(spec: TableSpec) -> Column:
+    return F.struct(LAST_RANK, *(name for name in spec.values if name in spec.updates))
+
+
+def _from_ends(ends: DataFrame, spec: TableSpec, *more: str) -> DataFrame:
+    """A table's rows and their ranks, from each key's `first` rank and `last` version."""
+    holders = {name: "last." if name in spec.updates else "first." for name in spec.values}
+    holders[LOADED_TS] = f"last.{LAST_RANK}."
+    ranks = {FIRST_RANK: "first", LAST_RANK: f"last.{LAST_RANK}"}
+    return ends.selectExpr(
+        *(holders.get(name, "") + name for name in spec.columns),
+        *(f"if(first = last.{LAST_RANK}, NULL, {rank}) AS {name}" for name, rank in ranks.items()),
+        *more,
+    )
+
+
+def _side_by_side(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key of either side, with its other columns as the structs `_stored` and `_offered`."""
+    values = F.struct(*(name for name in target.columns if name not in key))
+    offered = batch.select(*key, values.alias("_offered"))
+    return target.select(*key, values.alias("_stored")).join(offered, list(key), "full")
+
+
+def _action_on_stored(replaces: Column) -> Column:
+    action = F.when(F.isnull("_stored"), INSERTED).when(replaces, UPDATED).otherwise(KEPT)
+    return action.alias(ACTION)

@@ -30,18 +30,19 @@ class Size:
         return self.rows * width + self.text_bytes <= BROADCAST_BYTES
 
 
-def size_aggregates(schema: StructType) -> list[Column]:
-    """The two aggregates that make the `Size` of rows with this schema."""
+def size_aggregates(schema: StructType, copies: Column | int = 1) -> list[Column]:
+    """The two aggregates that make the `Size` of so many copies of each row with this schema."""
     lengths = ["0L"]
     for path, data_type in _values(schema):
         if isinstance(data_type, (StringType, BinaryType, ArrayType, MapType)):
             lengths.append(f"coalesce(octet_length(CAST({path} AS string)), 0)")
-    return [F.count("*"), F.expr(f"coalesce(sum({' + '.join(lengths)}), 0)")]
+    sizes = (F.lit(1), F.expr(" + ".join(lengths)))
+    return [F.coalesce(F.sum(size * copies), F.lit(0)) for size in sizes]
 
 
-def measure(rows: DataFrame) -> Size:
+def measure(rows: DataFrame, copies: Column | int = 1) -> Size:
     """Run a job to find the rows' size. Store them first if they are costly to compute."""
-    return Size(*rows.agg(*size_aggregates(rows.schema)).first())
+    return Size(*rows.agg(*size_aggregates(rows.schema, copies)).first())
 
 
 def join_side(rows: DataFrame, size: Size) -> DataFrame:

@@ -5,14 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatewind.functions.clock import year_month
-from gatewind.operators.history import (
-    START,
-    enforce_chain,
-    is_open,
-    scd2_close_open,
-    scd2_repair_chain,
-)
+from gatewind.operators.history import enforce_chain, scd2_close_open, scd2_repair_chain
 from gatewind.operators.sizing import broadcast_if_small
 from gatewind.operators.tallies import count_each
 from gatewind.plans.detail import PER_AIRPORT
@@ -24,16 +17,14 @@ from gatewind.sources.tables import Load, Table
 
 
 def close_open_versions(history: Table, batch: DataFrame) -> Load:
-    """End each open version where the batch takes over. Months without one aren't rewritten."""
-    waiting = history.read().where(is_open())
-    months = waiting.agg(F.collect_set(year_month(F.col(START)))).first()[0]
-    return history.update(lambda stored: scd2_close_open(stored, batch, PER_AIRPORT), months)
+    """End each open version where the batch takes over. Only the closed versions are written."""
+    return history.apply(scd2_close_open(history.read(), batch, PER_AIRPORT))
 
 
 def repair_history(history: Table) -> Load:
     """Mend gaps, overlaps and stray open versions by changing ends only."""
-    return history.update(
-        lambda stored: scd2_repair_chain(stored, PER_AIRPORT),
+    return history.apply(
+        scd2_repair_chain(history.read(), PER_AIRPORT),
         audit=lambda repaired: enforce_chain(repaired, PER_AIRPORT),
     )
 

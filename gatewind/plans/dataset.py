@@ -57,9 +57,9 @@ class Layers(ABC):
     def raw(self, feed: Feed) -> DataFrame:
         """The feed's rows as they were delivered."""
 
-    def typed(self, feed: Feed) -> DataFrame:
-        """The feed's well-formed rows, repeats included."""
-        return feed.typed(spread_over_cores(self.raw(feed)))
+    def typed(self, feed: Feed, after: datetime | None = None) -> DataFrame:
+        """The feed's well-formed rows, or those loaded after a marker, repeats included."""
+        return feed.typed(spread_over_cores(increment_slice(self.raw(feed), after)))
 
     @abstractmethod
     def staged(self, feed: Feed) -> DataFrame:
@@ -242,5 +242,8 @@ class Dataset(Layers):
         """The log of how far each flow has loaded."""
         return self._scan("load_markers", LOAD_MARKERS)
 
+    def path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
     def _scan(self, name: str, spec: TableSpec) -> DataFrame:
-        return scan_table(self.spark, spec, f"{self.folder}/{name}.parquet")
+        return scan_table(self.spark, spec, self.path(name))

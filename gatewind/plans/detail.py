@@ -17,12 +17,13 @@ from gatewind.operators.columns import null_unless
 from gatewind.operators.history import (
     END,
     START,
+    ChainTails,
     enforce_chain,
-    months_to_splice,
     scd2_apply,
     validity_intervals,
 )
 from gatewind.operators.lookups import Dimension, left_join_using, lookup_surrogate_key
+from gatewind.operators.merge import INSERTED, with_action
 from gatewind.plans.dimensions import stations
 from gatewind.plans.flows import Flow, Increment, with_quarantine
 from gatewind.plans.schemas import (
@@ -35,6 +36,7 @@ from gatewind.plans.schemas import (
 )
 from gatewind.plans.settings import DEFAULTS, Settings
 from gatewind.plans.warehouse import Warehouse
+from gatewind.sources.files import WorkFolder
 from gatewind.sources.tables import Load, Table
 
 # The words in a weather report that set each flag.
@@ -132,46 +134,55 @@ def weather_versions(observations: DataFrame) -> DataFrame:
     return validity_intervals(observations, PER_AIRPORT).select(WEATHER_HISTORY.columns)
 
 
-def splice_history(table: Table, observations: DataFrame, *, replace_stored: bool = False) -> Load:
-    """Add classified observations to stored history, if every airport's chain is then whole.
+def splice_history(table: Table, observations: DataFrame) -> Load:
+    """Add classified observations to stored history, if their airports' chains are then whole.
 
-    The first ones are chained among themselves. Later ones get their ends as they are spliced in.
+    An observation replaces a stored one of the same airport and time. Of the stored history, only
+    those airports' versions from their earliest new one on are read and checked.
     """
-    return table.merge(
-        observations if table.months() else weather_versions(observations),
-        lambda stored, batch: scd2_apply(stored, batch, PER_AIRPORT, replace_stored=replace_stored),
-        reach=lambda stored, batch: months_to_splice(stored, batch, PER_AIRPORT),
-        audit=lambda history: enforce_chain(history, PER_AIRPORT),
-    )
+    if not table.parts():
+        first_versions = with_action(weather_versions(observations), INSERTED)
+        return table.apply(first_versions, audit=lambda history: enforce_chain(history, PER_AIRPORT))
+    with WorkFolder(table.spark) as work:
+        tails = ChainTails(observations, PER_AIRPORT, work.materialize)
+        return table.apply(
+            scd2_apply(tails.of(table.read()), observations, PER_AIRPORT, replace_stored=True),
+            audit=lambda history: enforce_chain(tails.of(history), PER_AIRPORT),
+        )
+
+
+def restate_history(table: Table, observations: DataFrame, dropped: DataFrame) -> Load:
+    """Take the `dropped` observations out of stored history, put these in, and close the chain."""
+    key = list(WEATHER_HISTORY.key)
+    touched = observations.select(key).union(dropped.select(key))
+    with WorkFolder(table.spark) as work:
+        tails = ChainTails(touched, PER_AIRPORT, work.materialize)
+        stored = work.materialize(tails.of(table.read()))
+        remaining = stored.join(touched.distinct(), key, "anti").drop(END)
+        return table.restate(
+            stored,
+            weather_versions(remaining.unionByName(observations)),
+            audit=lambda history: enforce_chain(tails.of(history), PER_AIRPORT),
+        )
+
+
+def _write_flights(warehouse: Warehouse, increment: Increment) -> Load:
+    batch = detail_flights(increment.rows, warehouse.airports, warehouse.settings)
+    return warehouse.table(DETAIL_FLIGHTS).upsert(batch, warehouse.settings.updates(DETAIL_FLIGHTS))
 
 
-def extend_history(
-    warehouse: Warehouse, staged: DataFrame, label: str, *, replace_stored: bool = False
-) -> Load:
-    """Add staged observations to the history; those of unknown stations are set aside."""
-    placed = with_station_airport(staged, warehouse.airports)
+def _write_weather(warehouse: Warehouse, increment: Increment) -> Load:
+    """Observations of unknown stations are set aside; they stay in staging until one is known."""
+    placed = with_station_airport(increment.rows, warehouse.airports)
     observations = classified_observations(placed, warehouse.settings)
-    history = warehouse.table(WEATHER_HISTORY)
     return with_quarantine(
-        lambda: splice_history(history, observations, replace_stored=replace_stored),
+        lambda: splice_history(warehouse.table(WEATHER_HISTORY), observations),
         warehouse.table(UNKNOWN_STATIONS),
         placed.where(F.col("airport_dk").isNull()),
-        label,
+        increment.label,
     )
 
 
-def _write_flights(warehouse: Warehouse, increment: Increment) -> Load:
-    staged = increment.of(warehouse.table(STAGING_FLIGHTS))
-    batch = detail_flights(staged, warehouse.airports, warehouse.settings)
-    updates = warehouse.settings.updates(DETAIL_FLIGHTS)
-    return warehouse.table(DETAIL_FLIGHTS).upsert(batch, updates, grouped=True)
-
-
-def _write_weather(warehouse: Warehouse, increment: Increment) -> Load:
-    staged = increment.of(warehouse.table(STAGING_WEATHER))
-    return extend_history(warehouse, staged, increment.label)
-
-
 DDS_FLIGHTS = Flow(
     name="dds_flights",
     target=DETAIL_FLIGHTS,

@@ -66,23 +66,33 @@ def add_airports(table: Table, airports: DataFrame) -> Load:
     return table.insert_absent(airports, audit=lambda rows: airport_dimension(rows).check())
 
 
+def with_unknown_codes(airports: DataFrame, codes: DataFrame) -> DataFrame:
+    """The airports, and a new key for each `src_iata_id` among `codes` that they lack."""
+    unknown = codes.select("src_iata_id").distinct().join(airports, "src_iata_id", "anti")
+    added = assign_surrogate_keys(unknown, airports, "src_iata_id", "dwh_dk")
+    return airports.select(AIRPORTS.columns).unionByName(added, allowMissingColumns=True)
+
+
+def flown_codes(staged_flights: DataFrame) -> DataFrame:
+    """Each flight's date, once for each `src_iata_id` at its ends."""
+    ends = F.explode(F.array_distinct(F.array("origin", "destination")))
+    return staged_flights.select(ends.alias("src_iata_id"), "flight_date")
+
+
 def extend_airports(table: Table, airports: DataFrame, staged_flights: DataFrame) -> DataFrame:
     """Store the airports plus a new key for each code that only the flights know.
 
     Returns the stored dimension with `is_new` and each code's use. Existing keys never change.
     """
-    ends = F.explode(F.array_distinct(F.array("origin", "destination"))).alias("src_iata_id")
     usage = materialize(
-        staged_flights.select(ends, "flight_date")
+        flown_codes(staged_flights)
         .groupBy("src_iata_id")
         .agg(F.count("*").alias("flights"), F.min("flight_date").alias("first_flight_date"))
     )
-    unknown = usage.select("src_iata_id").join(airports, "src_iata_id", "anti")
-    added = assign_surrogate_keys(unknown, airports, "src_iata_id", "dwh_dk")
-    extended = airports.select(AIRPORTS.columns).unionByName(added, allowMissingColumns=True)
-    stored = add_airports(table, extended).rows()
+    stored = add_airports(table, with_unknown_codes(airports, usage)).rows()
+    known = airports.select("src_iata_id", F.lit(False).alias("is_new"))
     return (
-        stored.join(unknown.withColumn("is_new", F.lit(True)), "src_iata_id", "left")
+        stored.join(known, "src_iata_id", "left")
         .join(usage, "src_iata_id", "left")
-        .fillna({"is_new": False, "flights": 0})
+        .fillna({"is_new": True, "flights": 0})
     )

@@ -7,9 +7,9 @@ each airport's coverage, so flights pass through one interval join, not two.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
+from dataclasses import replace
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,22 +17,23 @@ from pyspark.sql import functions as F
 from gatewind.functions.clock import instant, year_month
 from gatewind.operators.columns import conform_to_schema, project_rename
 from gatewind.operators.history import END, START
-from gatewind.operators.increments import increment_slice
 from gatewind.operators.intervals import coverage, first_covering_key, interval_join
-from gatewind.operators.lookups import Dimension, lookup_surrogate_key
+from gatewind.operators.lookups import Dimension
 from gatewind.plans.detail import SCHEDULED
 from gatewind.plans.flows import Flow, Increment, with_quarantine
 from gatewind.plans.schemas import DETAIL_FLIGHTS, FACT_DEPARTURE, UNKEYED_FLIGHTS, WEATHER_HISTORY
 from gatewind.plans.settings import DEFAULTS, Settings
 from gatewind.plans.warehouse import Warehouse
-from gatewind.session import run_together
 from gatewind.sources.files import WorkFolder
-from gatewind.sources.tables import Load, Table
+from gatewind.sources.tables import Load
 from gatewind.spec import LOADED_TS
 
 ENDS = ("airport_origin_dk", "airport_dest_dk")
 WEATHER_COLUMNS = ("weather_type_dk", "t", "max_gws", "w_speed")
 
+# The detail columns that name a flight both in the detail layer and in the fact.
+FLIGHT_IDENTITY = [*DETAIL_FLIGHTS.key, *ENDS]
+
 _DETAIL_SOURCES = {
     "airport_destination_dk": "airport_dest_dk",
     "flight_scheduled_ts": SCHEDULED,
@@ -65,7 +66,8 @@ def departures(
     The `versions` are read more than once, so pass stored rows.
     """
     how = "left" if settings.keep_flights_without_weather else "inner"
-    return _departures(flights, versions, spans, settings.author, how)
+    placed = with_weather_airport(flights.where(has_both_keys()), spans)
+    return _fact_rows(_with_weather(placed, versions, how), settings.author)
 
 
 def unkeyed_flights(flights: DataFrame, spans: Dimension) -> DataFrame:
@@ -74,31 +76,6 @@ def unkeyed_flights(flights: DataFrame, spans: Dimension) -> DataFrame:
     return placed.where(F.col("airport_dk").isNotNull()).select(flights.columns)
 
 
-def revised_departures(
-    warehouse: Warehouse,
-    changed_flights: DataFrame,
-    changed_months: Collection[str],
-    other_flights: DataFrame | None,
-    new_versions: DataFrame,
-) -> tuple[DataFrame, DataFrame]:
-    """The fact rows that new data affects, and the affected flights that lack an airport key.
-
-    Changed flights are matched against all the history of their months. Other flights are matched
-    against the new versions only, since nothing else can have changed for them.
-    """
-    history = warehouse.table(WEATHER_HISTORY).read()
-    spans = weather_coverage(history, warehouse.airports)
-    settings = warehouse.settings
-    rows = departures(changed_flights, _in_force_during(history, changed_months), spans, settings)
-    unkeyed = unkeyed_flights(changed_flights, spans)
-    if other_flights is None:
-        return rows, unkeyed
-    revisited = _departures(other_flights, new_versions, spans, settings.author, "inner")
-    placed = with_weather_airport(other_flights.where(~has_both_keys()), spans)
-    newly_covered = interval_join(placed, new_versions, "airport_dk", SCHEDULED, "semi")
-    return rows.union(revisited), unkeyed.union(newly_covered.select(unkeyed.columns))
-
-
 def months_covered(versions: DataFrame, months: Collection[str]) -> set[str]:
     """Those of the given months in which one of the versions is in force."""
     if not months:
@@ -114,63 +91,77 @@ def backfill_month(warehouse: Warehouse, month: str) -> Load:
     This clears what partial updates left stale. Other months, other authors' flights and the
     markers stay as they are, and a month without flights changes nothing.
     """
-    history = warehouse.table(WEATHER_HISTORY).read()
-    spans = weather_coverage(history, warehouse.airports)
-    flights = warehouse.table(DETAIL_FLIGHTS).read([month])
-    rebuilt = departures(flights, _in_force_during(history, [month]), spans, warehouse.settings)
+    fact, flights = warehouse.table(FACT_DEPARTURE), warehouse.table(DETAIL_FLIGHTS).read([month])
+    if flights.isEmpty():
+        return fact.unchanged()
+    history = _in_force_during(warehouse.table(WEATHER_HISTORY).read(), [month])
+    stored, key = fact.read([month]), list(FACT_DEPARTURE.key)
+    with WorkFolder(warehouse.spark) as work:
+        rebuilt = work.materialize(_rebuilt(warehouse, flights, history))
+        taken_over = stored.where(~_is_ours(warehouse)).join(rebuilt, key, "semi")
+        return fact.restate(stored.where(_is_ours(warehouse)).unionByName(taken_over), rebuilt)
 
-    def replace_ours(stored: DataFrame, ours: DataFrame) -> DataFrame:
-        theirs = stored.where(~F.col("author").eqNullSafe(warehouse.settings.author))
-        return ours.unionByName(theirs.join(ours, list(FACT_DEPARTURE.key), "anti"))
 
-    return warehouse.table(FACT_DEPARTURE).merge(rebuilt, replace_ours)
+def our_departures(warehouse: Warehouse, flights: DataFrame) -> DataFrame:
+    """Our stored fact rows of some flights, given by their `FLIGHT_IDENTITY`."""
+    return _stored_departures(warehouse, flights).where(_is_ours(warehouse))
 
 
-def admit_unkeyed_flights(warehouse: Warehouse) -> Load:
-    """Let flights into the fact whose airports were unknown when they came, and are known now.
+def restate_departures(warehouse: Warehouse, flights: DataFrame) -> Load:
+    """Rebuild our fact rows of some flights in every column, or delete them if nothing is left.
 
-    Corrections never change a detail flight's airport keys, so run this after adding airports.
-    The detail rows get their keys last, which lets a run that stopped half-way be repeated.
+    `flights` are stored rows with the `FLIGHT_IDENTITY`. Other authors' rows stay as they are.
     """
-    table, history = warehouse.table(DETAIL_FLIGHTS), warehouse.table(WEATHER_HISTORY).read()
-    waiting = table.read().where(~has_both_keys()).drop(*ENDS)
-    codes = dict(zip(ENDS, ("origin_code", "dest_code")))
-    rekeyed = lookup_surrogate_key(waiting, warehouse.airports, "src_iata_id", "dwh_dk", codes)
-    spans, settings = weather_coverage(history, warehouse.airports), warehouse.settings
+    detailed = warehouse.table(DETAIL_FLIGHTS).read().join(flights, list(DETAIL_FLIGHTS.key), "semi")
+    rebuilt = _rebuilt(warehouse, detailed, warehouse.table(WEATHER_HISTORY).read())
     with WorkFolder(warehouse.spark) as work:
-        admitted = work.materialize(rekeyed.where(has_both_keys()))
-        batch = departures(admitted, history, spans, settings)
-        load = warehouse.table(FACT_DEPARTURE).upsert(batch, settings.updates(FACT_DEPARTURE))
-        table.upsert(admitted, ENDS)
-    return load
+        stored = work.materialize(_stored_departures(warehouse, flights))
+        wanted = rebuilt.join(stored.where(~_is_ours(warehouse)), list(FACT_DEPARTURE.key), "anti")
+        return warehouse.table(FACT_DEPARTURE).restate(stored.where(_is_ours(warehouse)), wanted)
 
 
-def upsert_concurrently(table: Table, batches: Sequence[DataFrame]) -> list[Load]:
-    """Upsert several authors' batches at the same time; each becomes one version of the table.
+def _is_ours(warehouse: Warehouse) -> Column:
+    return F.col("author").eqNullSafe(warehouse.settings.author)
 
-    Each writer opens the table for itself and shares nothing with the others but its files,
-    exactly as separate applications do.
-    """
-    writers = [Table(table.spark, table.root, table.spec) for _ in batches]
-    return run_together(
-        table.spark, *(partial(writer.upsert, batch) for writer, batch in zip(writers, batches))
-    )
 
+def _stored_departures(warehouse: Warehouse, flights: DataFrame) -> DataFrame:
+    key = {name: _DETAIL_SOURCES.get(name, name) for name in FACT_DEPARTURE.key}
+    fact = warehouse.table(FACT_DEPARTURE).read()
+    return fact.join(project_rename(flights, key), list(key), "semi")
 
-def _departures(
-    flights: DataFrame, versions: DataFrame, spans: Dimension, author: str, how: str
-) -> DataFrame:
+
+def _rebuilt(warehouse: Warehouse, flights: DataFrame, history: DataFrame) -> DataFrame:
+    spans = weather_coverage(history, warehouse.airports)
+    return departures(flights, history, spans, warehouse.settings)
+
+
+def _with_weather(placed: DataFrame, versions: DataFrame, how: str) -> DataFrame:
     weather = versions.select(
         "airport_dk", START, END, *WEATHER_COLUMNS, F.col(LOADED_TS).alias("weather_loaded_ts")
     )
-    placed = with_weather_airport(flights.where(has_both_keys()), spans)
-    matched = interval_join(placed, weather, "airport_dk", SCHEDULED, how, stored=True)
+    return interval_join(placed, weather, "airport_dk", SCHEDULED, how, stored=True)
+
+
+def _fact_rows(matched: DataFrame, author: str) -> DataFrame:
     sources = {name: _DETAIL_SOURCES.get(name, name) for name in FACT_DEPARTURE.columns}
     sources[LOADED_TS] = F.greatest(LOADED_TS, "weather_loaded_ts")
     del sources["author"]
     return conform_to_schema(project_rename(matched, sources, {"author": author}), FACT_DEPARTURE)
 
 
+def _newly_covered(
+    flights: DataFrame, new_versions: DataFrame, spans: Dimension, airports: Dimension
+) -> DataFrame:
+    """The flights whose weather is one of the new versions, with that weather.
+
+    Flights of other airports and times are dropped by lookups, ahead of any shuffle.
+    """
+    reach = weather_coverage(new_versions, airports)
+    placed = with_weather_airport(flights, spans)
+    near = first_covering_key(placed, reach, ["airport_dk"], "airport_dk", SCHEDULED)
+    return _with_weather(near.dropna(subset="airport_dk"), new_versions, "inner")
+
+
 def _in_force_during(history: DataFrame, months: Collection[str]) -> DataFrame:
     if not months:
         return history.where("false")
@@ -179,21 +170,30 @@ def _in_force_during(history: DataFrame, months: Collection[str]) -> DataFrame:
 
 
 def _write(warehouse: Warehouse, increment: Increment) -> Load:
-    flights = warehouse.table(DETAIL_FLIGHTS)
-    new_versions = increment.of(warehouse.table(WEATHER_HISTORY))
-    older = None
-    if increment.after and (months := months_covered(new_versions, flights.months())):
-        older = increment_slice(flights.read(months), through=increment.after)
-    batch, unkeyed = revised_departures(
-        warehouse, increment.of(flights), flights.months(increment.after), older, new_versions
-    )
-    updates = warehouse.settings.updates(FACT_DEPARTURE)
-    return with_quarantine(
-        lambda: warehouse.table(FACT_DEPARTURE).upsert(batch, updates),
-        warehouse.table(UNKEYED_FLIGHTS),
-        unkeyed,
-        increment.label,
-    )
+    """Match changed flights with all weather of their months, and the others with new weather."""
+    changed, new_versions = increment.changes
+    detail, settings = warehouse.table(DETAIL_FLIGHTS), warehouse.settings
+    revisited = set() if increment.is_first else months_covered(new_versions.rows, detail.months())
+    history = warehouse.table(WEATHER_HISTORY).read()
+    in_force = _in_force_during(history, {*changed.months, *revisited})
+    with WorkFolder(warehouse.spark) as work:
+        spans = weather_coverage(in_force, warehouse.airports)
+        spans = replace(spans, rows=work.materialize(spans.rows))
+        batch = departures(changed.rows, _in_force_during(history, changed.months), spans, settings)
+        unkeyed = unkeyed_flights(changed.rows, spans)
+        if revisited:
+            covered = _newly_covered(
+                detail.read(revisited), new_versions.rows, spans, warehouse.airports
+            )
+            others = work.materialize(covered.join(changed.rows, list(DETAIL_FLIGHTS.key), "anti"))
+            batch = batch.union(_fact_rows(others.where(has_both_keys()), settings.author))
+            unkeyed = unkeyed.union(others.where(~has_both_keys()).select(unkeyed.columns))
+        return with_quarantine(
+            lambda: warehouse.table(FACT_DEPARTURE).upsert(batch, settings.updates(FACT_DEPARTURE)),
+            warehouse.table(UNKEYED_FLIGHTS),
+            unkeyed,
+            increment.label,
+        )
 
 
 FACT = Flow(

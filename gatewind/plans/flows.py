@@ -19,7 +19,8 @@ from gatewind.operators.increments import increment_slice
 from gatewind.operators.tallies import union_all
 from gatewind.plans.warehouse import Warehouse
 from gatewind.session import run_together
-from gatewind.sources.tables import Load, Table
+from gatewind.sources.markers import Marker
+from gatewind.sources.tables import Changes, Load, Table
 from gatewind.spec import LOADED_TS, TableSpec
 
 log = logging.getLogger(__name__)
@@ -30,20 +31,21 @@ Result = TypeVar("Result")
 
 @dataclass(frozen=True)
 class Increment:
-    """The loads that one run takes: `after < loaded_ts <= through`."""
+    """What one run takes: each source's `changes`, whose newest load time is `through`.
 
-    flow: str
-    after: datetime | None
-    through: datetime | None = None
+    `label` is the same for every attempt from one marker, so that a retry appends nothing twice.
+    """
 
-    @property
-    def label(self) -> str:
-        """The same for every attempt from one marker, so that a retry's appends replace its own."""
-        return f"{self.flow}:{self.after or 'start'}"
+    changes: Sequence[Changes]
+    through: datetime
+    cursors: dict[str, int]
+    label: str
+    is_first: bool
 
-    def of(self, source: Source) -> DataFrame:
-        rows = source.read(loaded_after=self.after) if isinstance(source, Table) else source
-        return increment_slice(rows, self.after, self.through)
+    @property
+    def rows(self) -> DataFrame:
+        """The rows of the first source, which for most flows is the only one."""
+        return self.changes[0].rows
 
 
 @dataclass(frozen=True)
@@ -57,10 +59,20 @@ class Flow:
 
     def pending(self, warehouse: Warehouse) -> Increment | None:
         """What the next run would take, if anything. Rows that arrive later wait for another."""
-        unread = Increment(self.name, warehouse.markers.read(self.name))
-        stamps = [unread.of(source).select(LOADED_TS) for source in self.sources(warehouse)]
-        newest = union_all(stamps).agg(F.max(LOADED_TS)).first()[0]
-        return replace(unread, through=newest) if newest else None
+        marker, sources = warehouse.markers.marker(self.name), self.sources(warehouse)
+        changes = [unread(source, marker) for source in sources]
+        stamps = [found.rows.select(LOADED_TS) for found in changes]
+        newest = union_all(stamps).agg(F.max(LOADED_TS)).first()[0] if stamps else None
+        if newest is None:
+            return None
+        cursors = {}
+        for place, (source, found) in enumerate(zip(sources, changes)):
+            if isinstance(source, Table):
+                cursors[source.spec.name] = found.last_load
+            else:
+                changes[place] = replace(found, rows=increment_slice(found.rows, through=newest))
+        label = f"{self.name} after {marker.newest_load} {sorted(marker.cursors.items())}"
+        return Increment(changes, newest, cursors, label, is_first=marker == Marker())
 
     def run(self, warehouse: Warehouse) -> Load:
         """Load what is pending. Without new rows, neither the table nor the marker changes."""
@@ -69,10 +81,23 @@ class Flow:
             log.info("%s: nothing new", self.name)
             return warehouse.table(self.target).unchanged()
         load = self.write(warehouse, increment)
-        warehouse.markers.advance(self.name, increment.through)
+        warehouse.markers.advance(self.name, increment.through, increment.cursors)
         log.info("%s: loaded through %s into %s", self.name, increment.through, sorted(load.months))
         return load
 
+    def skip_pending(self, warehouse: Warehouse) -> None:
+        """Move the marker past what is pending, because the target has it by other means."""
+        if increment := self.pending(warehouse):
+            warehouse.markers.advance(self.name, increment.through, increment.cursors)
+
+
+def unread(source: Source, marker: Marker) -> Changes:
+    """A source's rows after a marker: by the marker's cursors, or without any by their time."""
+    if isinstance(source, Table) and marker.cursors:
+        return source.changes(marker.cursors.get(source.spec.name, 0))
+    everything = source.changes() if isinstance(source, Table) else Changes(source, (), 0)
+    return replace(everything, rows=increment_slice(everything.rows, marker.newest_load))
+
 
 def with_quarantine(
     write: Callable[[], Result], quarantine: Table, set_aside: DataFrame, label: str | None

@@ -3,10 +3,12 @@
 Files may lie at any depth of a feed's landing folder. A folder on the way that is named
 `delivery=<arrival>` or `delivery=<arrival>_<station>`, like `delivery=20240301T043000_KBOS`, says
 when its files arrived and whose weather they hold. Without one, a file's modification time is its
-arrival, and the station is the hub's.
+arrival, and the station is the hub's. A row keeps its arrival as `loaded_ts` however late it is
+ingested, and corrections are applied in that order.
 
-A file whose arrival a marker has already passed is stamped just after that marker, or the flows
-would never read it.
+A long file may be sent in pieces that each start with a header. A folder named
+`piece=<line>_<name>` says that its file continues the file `<name>` from that line on, and
+rejected lines are reported under that name and their number there.
 """
 
 from __future__ import annotations
@@ -19,12 +21,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gatewind.functions.clock import MICROSECOND, instant
+from gatewind.functions.clock import instant
 from gatewind.plans.feeds import Feed
 from gatewind.plans.flows import Result, with_quarantine
 from gatewind.plans.schemas import RAW_WEATHER, REJECTED_LINES
 from gatewind.plans.warehouse import Warehouse
-from gatewind.sources.csv import parse_files, read_lines
+from gatewind.sources.csv import HEADER_LINE, LINES_BEFORE, parse_files, read_lines
 from gatewind.sources.files import Location, WorkFolder
 from gatewind.sources.streams import CATCH_UP, Pace, start_stream
 from gatewind.sources.tables import Load
@@ -32,6 +34,7 @@ from gatewind.spec import LOADED_TS
 
 _DELIVERY = r".*/delivery=(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d(?:\.\d+)?)(_[^/]*)?/.*"
 _STATION_GROUP = 7
+_PIECE = r"/piece=(\d{1,18})_([^/]*)/[^/]*$"
 _STATION = RAW_WEATHER.field("icao_code")
 
 
@@ -49,15 +52,18 @@ def accepted_rows(parsed: DataFrame, feed: Feed) -> DataFrame:
 def delivery_columns(
     landing: Location, station: str, load_ts: datetime | None = None
 ) -> dict[str, Column]:
-    """A file's name within its landing folder, its arrival and its station, from its path."""
+    """A file's name within its landing folder, its place, arrival and station, from its path."""
     path = F.col("file_path")
     arrival = F.regexp_replace(path, _DELIVERY, "$1-$2-$3 $4:$5:$6").try_cast("timestamp_ntz")
     suffix = F.regexp_extract(path, _DELIVERY, _STATION_GROUP)
     named = F.when(suffix != "", _unescape(_unescape(F.regexp_replace(suffix, "^_", ""))))
     parents = rf"^[^:]*:(?://[^/]*)?(?:/[^/]+){{0,{landing.depth}}}/"
     modified = F.col("file_time").cast("timestamp_ntz")
+    first_line = F.regexp_extract(path, _PIECE, 1).try_cast("bigint")
+    whole_name = F.when(first_line.isNotNull(), _unescape(F.regexp_extract(path, _PIECE, 2)))
     return {
-        "file_name": _unescape(F.regexp_replace(path, parents, "")),
+        "file_name": _unescape(F.coalesce(whole_name, F.regexp_replace(path, parents, ""))),
+        LINES_BEFORE: F.coalesce(first_line - 1, F.lit(HEADER_LINE)),
         LOADED_TS: instant(load_ts) if load_ts else F.coalesce(arrival, modified),
         _STATION.name: F.coalesce(named, F.lit(station)),
     }
@@ -122,11 +128,8 @@ def _append_lines(
     per_file: dict[str, Column],
     label: str | None = None,
 ) -> Load:
-    arrival = per_file[LOADED_TS]
-    if passed := warehouse.markers.newest():
-        arrival = F.greatest(arrival, instant(passed + MICROSECOND))
-    append = partial(warehouse.table(feed.raw).append, label=label, grouped=True)
-    return take_delivery(warehouse, feed, lines, per_file | {LOADED_TS: arrival}, append, label)
+    append = partial(warehouse.table(feed.raw).append, label=label)
+    return take_delivery(warehouse, feed, lines, per_file, append, label)
 
 
 def _refuse_long_stations(parsed: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ restores its target as it stood at the flow's marker, and then runs the flow onc
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,23 +17,31 @@ from gatewind.functions.clock import instant, year_month
 from gatewind.operators import increments
 from gatewind.operators.history import CLOSED, REPAIRED, with_text_end
 from gatewind.operators.lookups import role_playing_join
-from gatewind.operators.merge import ACTION, INSERTED, note_resent_keys
+from gatewind.operators.merge import ACTION, UPDATED, note_resent_keys
 from gatewind.operators.tallies import union_all
 from gatewind.plans import archive, schemas
+from gatewind.plans.airports import follow_airports
 from gatewind.plans.dataset import Dataset
 from gatewind.plans.detail import DDS_FLIGHTS, DDS_WEATHER
 from gatewind.plans.dimensions import airport_dimension, extend_airports, weather_type_usage
-from gatewind.plans.fact import FACT, admit_unkeyed_flights, backfill_month
+from gatewind.plans.fact import FACT, backfill_month
 from gatewind.plans.feeds import FEEDS, FLIGHTS, WEATHER
 from gatewind.plans.flows import Flow
 from gatewind.plans.gate import stage_all_or_nothing
 from gatewind.plans.hub import run_hub_job
-from gatewind.plans.refresh import refresh_layers
+from gatewind.plans.refresh import admit_unknown_airports, refresh_layers
 from gatewind.plans.staging import STAGE_FLIGHTS, STAGE_WEATHER, snapshot_flight_increment
-from gatewind.plans.views import AIRPORT_CODE_ROLES, publish_flights_view
+from gatewind.plans.views import (
+    AIRPORT_CODE_ROLES,
+    FLIGHTS_VIEW,
+    VIEW_COLUMNS,
+    publish_flights_view,
+)
 from gatewind.plans.warehouse import Warehouse
+from gatewind.plans.withdrawal import withdraw_loads
 from gatewind.session import run_together
-from gatewind.spec import TableSpec
+from gatewind.sources.files import WorkFolder, scratch_path
+from gatewind.spec import LOADED_TS, TableSpec
 
 _CONTENTS: Mapping[TableSpec, Callable[[Dataset], DataFrame]] = {
     schemas.STAGING_FLIGHTS: lambda data: data.staged(FLIGHTS),
@@ -97,7 +106,7 @@ def stage_weather_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging weather after one run from the marker; resent observations show as 'ignored'."""
     data = Dataset(spark, data_dir)
     load = STAGE_WEATHER.run(_restore(data, resuming=STAGE_WEATHER))
-    offered = increments.increment_slice(data.typed(WEATHER), data.marker(STAGE_WEATHER.name))
+    offered = data.typed(WEATHER, after=data.marker(STAGE_WEATHER.name))
     return note_resent_keys(load.rows_with_actions(), offered, WEATHER.staging.key)
 
 
@@ -140,7 +149,36 @@ def mart_takeover_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def flights_full_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the view over the shared fact table, and read through it."""
     data = Dataset(spark, data_dir)
-    return publish_flights_view(data.warehouse(), data.mart)
+    inputs = {schemas.FACT_DEPARTURE: "mart_departures", schemas.AIRPORTS: "airports"}
+    return publish_flights_view(data.warehouse(), {spec: data.path(inputs[spec]) for spec in inputs})
+
+
+def view_follows_loads(
+    spark: SparkSession, data_dir: str, load_ts: datetime = datetime(2024, 7, 1)
+) -> DataFrame:
+    """What another session sees through the view after a load, and how each row has changed.
+
+    The view is published before the load, whose rows come without a time and are given `load_ts`.
+    """
+    data = Dataset(spark, data_dir)
+    warehouse, key = data.warehouse(), list(schemas.FACT_DEPARTURE.key)
+    shared, work = warehouse.table(schemas.FACT_DEPARTURE), WorkFolder(spark).discard_at_exit()
+
+    def publish() -> DataFrame:
+        shared.restore(data.mart)
+        return work.materialize(publish_flights_view(warehouse))
+
+    before, ours = run_together(spark, publish, lambda: data.departures)
+    stamps = shared.upsert(ours.drop(LOADED_TS), load_ts=load_ts).rows().select(*key, LOADED_TS)
+    reader = spark.newSession()
+    after = work.materialize(reader.table(f"`{spark.catalog.currentDatabase()}`.{FLIGHTS_VIEW}"))
+    shown = F.struct(*VIEW_COLUMNS)
+    change = F.when(F.isnull("before"), "added").when(F.col("before") != shown, "changed")
+    return (
+        after.join(stamps, key)
+        .join(before.select(*key, shown.alias("before")), key, "left")
+        .select(*VIEW_COLUMNS, LOADED_TS, change.otherwise("same").alias("view_change"))
+    )
 
 
 def hub_flights_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,15 +296,44 @@ def late_airport_departures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact rows that a loaded warehouse gains once its unknown airport codes have keys."""
     data = Dataset(spark, data_dir)
     loaded = _restore(data, schemas.STAGING_FLIGHTS, schemas.WEATHER_HISTORY)
-    airports = loaded.table(schemas.AIRPORTS)
     run_together(
         spark,
         lambda: [flow.run(loaded) for flow in (DDS_FLIGHTS, FACT)],
-        lambda: extend_airports(airports, data.airports.rows, loaded.table(FLIGHTS.staging).read()),
+        lambda: follow_airports(loaded, data.airports.rows),
     )
-    extended = airport_dimension(airports.read())
-    fact = admit_unkeyed_flights(Warehouse(spark, loaded.root, extended)).rows_with_actions()
-    gained = fact.where(F.col(ACTION) == INSERTED)
+    gained = admit_unknown_airports(loaded).rows_written()
+    extended = airport_dimension(loaded.table(schemas.AIRPORTS).read())
     coded = role_playing_join(gained, extended, "dwh_dk", "src_iata_id", AIRPORT_CODE_ROLES)
     others = gained.drop(*AIRPORT_CODE_ROLES.values(), ACTION).columns
     return coded.select(*AIRPORT_CODE_ROLES, *others)
+
+
+def refresh_with_changed_airports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table of a warehouse that began with the hub's airports only, once it has them all.
+
+    The first edition has the hub and the airports that it serves, and only the hub has a station.
+    """
+    data = Dataset(spark, data_dir)
+    warehouse, code, hub = data.warehouse(), F.col("src_iata_id"), data.settings.hub
+    from_hub = FLIGHTS.typed(data.raw(FLIGHTS).where(F.col("origin") == hub))
+    served = from_hub.select(F.col("destination").alias("src_iata_id"), F.lit(True).alias("served"))
+    first_edition = (
+        data.airports.rows.join(served.distinct(), "src_iata_id", "left")
+        .where(F.col("served") | (code == hub))
+        .withColumn("icao_code", F.when(code == hub, F.col("icao_code")))
+    )
+    refresh_layers(warehouse, first_edition)
+    return refresh_layers(warehouse, data.airports.rows).rows_with_actions()
+
+
+def withdraw_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of each fact row when the loads at the two staging markers are taken back."""
+    data = Dataset(spark, data_dir)
+    warehouse = Warehouse(spark, scratch_path(spark), data.airports)
+    copies = (partial(warehouse.table(feed.raw).restore, data.raw(feed)) for feed in FEEDS)
+    run_together(spark, *copies)
+    refresh_layers(warehouse)
+    flows = [STAGE_FLIGHTS.name, STAGE_WEATHER.name]
+    wrong = increments.read_markers(data.markers, flows, default=None)
+    rows = withdraw_loads(warehouse, *wrong.values()).rows_with_actions()
+    return rows.replace(UPDATED, "restated", ACTION)

@@ -4,34 +4,54 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gatewind.plans.airports import follow_airports
 from gatewind.plans.detail import DDS_FLIGHTS, DDS_WEATHER
+from gatewind.plans.dimensions import flown_codes, with_unknown_codes
 from gatewind.plans.fact import FACT
 from gatewind.plans.feeds import FLIGHTS, WEATHER
 from gatewind.plans.ingest import ingest_new_files
 from gatewind.plans.settings import Settings
 from gatewind.plans.staging import STAGE_FLIGHTS, STAGE_WEATHER
+from gatewind.plans.submissions import SUBMISSIONS
 from gatewind.plans.views import publish_flights_view
 from gatewind.plans.warehouse import Warehouse
 from gatewind.session import run_together
+from gatewind.sources.files import WorkFolder
 from gatewind.sources.streams import await_stream
 from gatewind.sources.tables import Load
 
 FLOWS = (STAGE_FLIGHTS, STAGE_WEATHER, DDS_FLIGHTS, DDS_WEATHER, FACT)
 
 
-def refresh_layers(warehouse: Warehouse) -> Load:
+def refresh_layers(warehouse: Warehouse, airports: DataFrame | None = None) -> Load:
     """Carry all new raw rows through staging and detail into the fact table.
 
-    After a failure, call it again: finished flows find nothing new, and the others repeat.
+    `airports` is the outside dimension as it is now; stored rows follow its changes. What other
+    teams have submitted enters the fact table before our rows do. After a failure, call it again:
+    finished flows find nothing new, and the others repeat.
     """
+    if airports is not None:
+        warehouse = follow_airports(warehouse, airports)
     run_together(
         warehouse.spark,
         lambda: [flow.run(warehouse) for flow in (STAGE_FLIGHTS, DDS_FLIGHTS)],
         lambda: [flow.run(warehouse) for flow in (STAGE_WEATHER, DDS_WEATHER)],
+        lambda: SUBMISSIONS.run(warehouse),
     )
     return FACT.run(warehouse)
 
 
+def admit_unknown_airports(warehouse: Warehouse) -> Load:
+    """Give keys to the codes that only flights know, and let those flights into the fact table.
+
+    If the outside dimension lists such a code later, its key replaces the one given here.
+    """
+    codes = flown_codes(warehouse.table(FLIGHTS.staging).read())
+    with WorkFolder(warehouse.spark) as work:
+        extended = work.materialize(with_unknown_codes(warehouse.airports.rows, codes))
+        return FACT.run(follow_airports(warehouse, extended))
+
+
 def refresh_warehouse(
     spark: SparkSession,
     flights_folder: str,
@@ -42,14 +62,15 @@ def refresh_warehouse(
 ) -> DataFrame:
     """Load the CSV files that are new in the two folders into every layer, and publish the view.
 
-    Bad lines and rows go to quarantine and never stop the load. A call with no new files changes
-    no table. Run one refresh of a warehouse at a time.
+    Bad lines and rows go to quarantine and never stop the load. `airports` is read afresh. A call
+    with no new files and the same airports changes no table. Run one refresh at a time.
     """
+    is_new = not Warehouse.exists(spark, root)
     warehouse = Warehouse.create(spark, root, airports, settings)
     run_together(
         spark,
         lambda: await_stream(ingest_new_files(warehouse, FLIGHTS, flights_folder)),
         lambda: await_stream(ingest_new_files(warehouse, WEATHER, weather_folder)),
     )
-    refresh_layers(warehouse)
+    refresh_layers(warehouse, None if is_new else airports)
     return publish_flights_view(warehouse)

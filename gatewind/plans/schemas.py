@@ -5,8 +5,11 @@ Times are wall-clock times without a zone. A time of day is stored as minutes si
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from gatewind.operators.casting import FAULTS
 from gatewind.operators.history import END, OPEN_END, START
+from gatewind.operators.merge import rank_fields
 from gatewind.spec import LOADED_TS, Field, TableSpec, text
 
 DEFAULT_STATION = "KJFK"
@@ -104,6 +107,7 @@ STAGING_FLIGHTS = TableSpec(
         LOADED_TS,
     ),
 )
+STAGING_FLIGHTS = replace(STAGING_FLIGHTS, notes=rank_fields(STAGING_FLIGHTS))
 
 STAGING_WEATHER = TableSpec(
     "staging/weather",
@@ -286,3 +290,5 @@ QUARANTINE_TABLES = (
     UNKEYED_FLIGHTS,
     CLASHING_VERSIONS,
 )
+
+ALL_TABLES = (*LAYER_TABLES, AIRPORTS, *QUARANTINE_TABLES)

@@ -4,14 +4,23 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from gatewind.operators.columns import distinct_rows
+from gatewind.operators.merge import (
+    claim_if_earlier,
+    fold_into,
+    fold_ranked_versions,
+    keep_first_version,
+)
+from gatewind.operators.sizing import spread_over_cores
 from gatewind.plans.feeds import FLIGHTS, WEATHER, Feed
-from gatewind.plans.flows import Flow, Increment, with_quarantine
+from gatewind.plans.flows import Flow, Increment, unread, with_quarantine
 from gatewind.plans.schemas import STAGING_FLIGHTS
 from gatewind.plans.warehouse import Warehouse
+from gatewind.sources.markers import Marker
 from gatewind.sources.tables import Load, snapshot_table
 from gatewind.spec import LOADED_TS, TableSpec
 
@@ -24,21 +33,35 @@ FLIGHT_RECORDS = TableSpec(
 FLIGHT_SNAPSHOT = replace(FLIGHT_RECORDS, name="etl/flight_snapshot")
 
 
-def write_staging(warehouse: Warehouse, feed: Feed, settled: DataFrame) -> Load:
-    """Upsert flights, however old; insert observations unless they are stored."""
-    table = warehouse.table(feed.staging)
-    return table.upsert(settled) if feed.takes_corrections else table.insert_absent(settled)
+def ranked_rows(feed: Feed, typed: DataFrame) -> DataFrame:
+    """One row per key of the typed rows, with the notes that staging keeps on their order."""
+    settle = fold_ranked_versions if feed.takes_corrections else keep_first_version
+    return settle(typed, feed.staging)
+
+
+def write_staging(warehouse: Warehouse, feed: Feed, typed: DataFrame) -> Load:
+    """Add typed rows to staging: a flight takes its corrections, and the first observation wins.
+
+    First and last go by `loaded_ts`, not by when a row gets here. So the table comes out the same
+    however the loads are cut into batches, ordered or repeated.
+    """
+    rule = partial(fold_into if feed.takes_corrections else claim_if_earlier, spec=feed.staging)
+    return warehouse.table(feed.staging).merge(ranked_rows(feed, typed), rule)
+
+
+def stage_rows(warehouse: Warehouse, feed: Feed, raw: DataFrame, label: str) -> Load:
+    """Stage the well-formed among some stored raw rows, and quarantine the others."""
+    return with_quarantine(
+        lambda: write_staging(warehouse, feed, feed.typed(raw)),
+        warehouse.table(feed.quarantine),
+        feed.malformed(raw),
+        label,
+    )
 
 
 def _staging_flow(feed: Feed) -> Flow:
     def write(warehouse: Warehouse, increment: Increment) -> Load:
-        raw = increment.of(warehouse.raw_source(feed))
-        return with_quarantine(
-            lambda: write_staging(warehouse, feed, feed.staged(raw)),
-            warehouse.table(feed.quarantine),
-            feed.malformed(raw),
-            increment.label,
-        )
+        return stage_rows(warehouse, feed, spread_over_cores(increment.rows), increment.label)
 
     return Flow(
         name=f"stage_{feed.name}",
@@ -59,6 +82,6 @@ def snapshot_flight_increment(
 
     The snapshot replaces the previous one unless `keep_existing` is set, as for an initial load.
     """
-    raw = Increment(STAGE_FLIGHTS.name, after).of(warehouse.raw_source(FLIGHTS))
+    raw = unread(warehouse.raw_source(FLIGHTS), Marker(after)).rows
     records = distinct_rows(FLIGHTS.typed(raw))
     return snapshot_table(warehouse.table(FLIGHT_SNAPSHOT), records, keep_existing=keep_existing)

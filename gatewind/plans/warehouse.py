@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
+from copy import copy
 from dataclasses import asdict
 from functools import cached_property
 
@@ -15,7 +17,6 @@ from gatewind.plans.feeds import Feed
 from gatewind.plans.settings import DEFAULTS, Settings
 from gatewind.session import run_together
 from gatewind.sources.files import Location
-from gatewind.sources.journal import Journal
 from gatewind.sources.markers import Markers
 from gatewind.sources.tables import Table, snapshot_table
 from gatewind.spec import TableSpec
@@ -25,8 +26,8 @@ class Warehouse:
     """All state is in the files under `root`, so a new object continues where another stopped.
 
     The raw layer may be maintained elsewhere: `raw` maps a feed's name to rows that the staging
-    flow reads in place of the warehouse's own raw table. New rows of either feed must then be
-    stamped later than all that a refresh has already taken from both.
+    flow reads in place of the warehouse's own raw table. Those have no load numbers, so new rows
+    must be stamped later than all that staging has already taken from their feed.
     """
 
     def __init__(
@@ -52,33 +53,37 @@ class Warehouse:
         """Create the tables and dimensions that are missing under `root`, and open the warehouse.
 
         The settings are stored with it, so that a later run can't load by other rules unnoticed.
-        Airports whose key isn't stored yet are added; stored ones never change.
+        `airports` is the dimension's first edition; `follow_airports` takes in later ones.
         """
-        journal = _settings_journal(spark, root)
-        journal.revise(lambda stored: stored or asdict(settings or DEFAULTS))
-        if settings and settings != (stored := Settings(**journal.latest()[1])):
-            raise ValueError(f"the warehouse at {root} was created with {stored}")
-        for spec in schemas.LAYER_TABLES:
-            Table(spark, root, spec).create()
-        run_together(
-            spark,
-            lambda: dimensions.add_airports(Table(spark, root, schemas.AIRPORTS), airports),
-            lambda: cls.open(spark, root).code_dimensions,
-        )
-        return cls.open(spark, root)
+        if not cls.exists(spark, root):
+            _settings_file(spark, root).publish_text(json.dumps(asdict(settings or DEFAULTS)))
+        warehouse = cls.open(spark, root)
+        if settings and settings != warehouse.settings:
+            raise ValueError(f"the warehouse at {root} was created with {warehouse.settings}")
+        steps = [warehouse.table(spec).create for spec in schemas.LAYER_TABLES]
+        if not (stored := warehouse.table(schemas.AIRPORTS)).exists():
+            steps.append(lambda: dimensions.add_airports(stored, airports))
+        run_together(spark, *steps, lambda: warehouse.code_dimensions)
+        return warehouse.using(dimensions.airport_dimension(stored.read()))
 
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> Warehouse:
         """The warehouse that was created under `root`, with its stored settings and airports."""
         if not cls.exists(spark, root):
             raise FileNotFoundError(f"there is no warehouse at {root}")
-        _, settings = _settings_journal(spark, root).latest()
+        settings = Settings(**json.loads(_settings_file(spark, root).read_text()))
         airports = dimensions.airport_dimension(Table(spark, root, schemas.AIRPORTS).read())
-        return cls(spark, root, airports, Settings(**settings))
+        return cls(spark, root, airports, settings)
 
     @staticmethod
     def exists(spark: SparkSession, root: str) -> bool:
-        return _settings_journal(spark, root).latest()[0] > 0
+        return _settings_file(spark, root).exists()
+
+    def using(self, airports: Dimension | None = None, settings: Settings | None = None) -> Warehouse:
+        """The same tables, loaded with other airports or settings."""
+        other = copy(self)
+        other.airports, other.settings = airports or self.airports, settings or self.settings
+        return other
 
     def table(self, spec: TableSpec) -> Table:
         if spec not in self._tables:
@@ -110,5 +115,5 @@ class Warehouse:
         return Dimension(stored, spec.key, measure(stored))
 
 
-def _settings_journal(spark: SparkSession, root: str) -> Journal:
-    return Journal(Location(spark, f"{root}/etl/settings"))
+def _settings_file(spark: SparkSession, root: str) -> Location:
+    return Location(spark, f"{root}/etl/settings.json")

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gatewind.functions.clock import year_month
+from gatewind.functions.clock import instant, year_month
 from gatewind.functions.flags import differing_fields, names_where
 from gatewind.functions.sketches import distinct_sketch
 from gatewind.operators.constraints import check_unique_key
+from gatewind.operators.history import END, START
+from gatewind.operators.intervals import interval_join
 from gatewind.operators.merge import group_by_key
 from gatewind.operators.sizing import broadcast_if_small
 from gatewind.plans.feeds import Feed
@@ -66,6 +70,71 @@ def flight_changes(typed: DataFrame) -> DataFrame:
     return changes.where(F.col("changed_columns") != "")
 
 
+def restated_figures(typed: DataFrame, raw: DataFrame) -> DataFrame:
+    """Each airline's monthly figures as they stood after every load of the `raw` rows.
+
+    No load is replayed. Each flight adds what a load changed in it, those differences are summed
+    up over the loads, and every load then looks up the totals in force at its time.
+    """
+    group = ["reporting_airline", "year_month"]
+    steps = _figure_steps(typed)
+    in_order = Window.partitionBy(*group).orderBy(START)
+    counted = ("flights", "cancelled_flights", "timed_flights", "delay_sum")
+    totals = steps.withColumns(
+        {
+            END: F.coalesce(F.lead(START).over(in_order), instant(datetime.max)),
+            **{name: F.sum(name).over(in_order) for name in counted},
+        }
+    )
+    loads = raw.select(F.col(LOADED_TS).alias("as_of_ts")).distinct()
+    one_timeline = (rows.withColumn("timeline", F.lit(0)) for rows in (loads, totals))
+    restated = F.when(F.col(START) == F.col("as_of_ts"), F.col("restated_flights")).otherwise(0)
+    return interval_join(*one_timeline, "timeline", "as_of_ts").select(
+        "as_of_ts",
+        *group,
+        "flights",
+        "cancelled_flights",
+        F.try_divide(F.col("delay_sum").cast("double"), "timed_flights").alias("avg_delay"),
+        restated.alias("restated_flights"),
+    )
+
+
+def _figure_steps(typed: DataFrame) -> DataFrame:
+    """What each load adds to an airline's monthly figures.
+
+    Delays are summed as decimals, so that taking a corrected one out again leaves no residue.
+    """
+    spec = STAGING_FLIGHTS
+    fixed = [name for name in spec.values if name not in spec.updates]
+    states = group_by_key(typed, spec, LOADED_TS).agg(
+        F.min(F.struct(*fixed)).alias("first"), F.max(F.struct(*spec.values)).alias("last")
+    )
+    by_load = Window.partitionBy(*spec.key).orderBy(LOADED_TS)
+    outcome = F.struct("last.cancelled", "last.dep_delay_min")
+    paired = states.select(
+        F.first("first.reporting_airline").over(by_load).alias("reporting_airline"),
+        year_month(F.col("flight_date")).alias("year_month"),
+        F.col(LOADED_TS).alias(START),
+        outcome.alias("new"),
+        F.lag(outcome).over(by_load).alias("old"),
+    )
+
+    def shares(state: Column) -> dict[str, Column]:
+        delay = F.when(state["cancelled"] == 0, state["dep_delay_min"])
+        return {
+            "flights": state.isNotNull().cast("int"),
+            "cancelled_flights": F.when(state["cancelled"] != 0, 1).otherwise(0),
+            "timed_flights": delay.isNotNull().cast("int"),
+            "delay_sum": F.coalesce(delay, F.lit(0)).cast("decimal(18,10)"),
+        }
+
+    new, old = shares(F.col("new")), shares(F.col("old"))
+    return paired.groupBy("reporting_airline", "year_month", START).agg(
+        *(F.sum(new[name] - old[name]).alias(name) for name in new),
+        F.count_if(F.col("new") != F.col("old")).alias("restated_flights"),
+    )
+
+
 def discarded_resends(typed: DataFrame) -> DataFrame:
     """The observations that were sent again with other values, which staging doesn't keep."""
     spec, key = STAGING_WEATHER, list(STAGING_WEATHER.key)

@@ -47,6 +47,12 @@ def flight_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.flight_changes(open_layers(spark, data_dir).typed(FLIGHTS))
 
 
+def figures_as_of_each_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each airline's monthly figures after every load, which shows how far they get restated."""
+    data = open_layers(spark, data_dir)
+    return deliveries.restated_figures(data.typed(FLIGHTS), data.raw(FLIGHTS))
+
+
 def load_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far back each load of both feeds reaches."""
     data = open_layers(spark, data_dir)

@@ -16,7 +16,8 @@ from gatewind.plans.detail import PER_AIRPORT
 from gatewind.plans.feeds import FEEDS, FLIGHTS, WEATHER
 from gatewind.plans.schemas import FACT_DEPARTURE, WEATHER_HISTORY
 from gatewind.plans.staging import STAGE_FLIGHTS, STAGE_WEATHER
-from gatewind.sources.files import materialize
+from gatewind.sources.files import Location, materialize
+from gatewind.sources.layout import parquet_sql
 from gatewind.sources.tables import publish_view, scan_table, snapshot_table
 from gatewind.spec import LOADED_TS
 
@@ -27,9 +28,10 @@ def declared_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cancelled_departures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the cancelled flights as a view, and query it in SQL."""
-    publish_view(Dataset(spark, data_dir).mart.where("cancelled <> 0"), "cancelled_departures")
-    return spark.sql("SELECT * FROM cancelled_departures")
+    """Publish the cancelled flights as a view in the catalog, and read through it."""
+    mart = parquet_sql(Location(spark, f"{data_dir}/mart_departures.parquet").qualified)
+    statement = f"SELECT {', '.join(FACT_DEPARTURE.columns)} FROM {mart} WHERE cancelled <> 0"
+    return publish_view(spark, "cancelled_departures", statement)
 
 
 def open_archive_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,8 +70,7 @@ def markers_at_newest_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move both staging markers past all raw rows, as when adopting tables loaded elsewhere."""
     warehouse = Dataset(spark, data_dir).warehouse()
     for flow in (STAGE_FLIGHTS, STAGE_WEATHER):
-        if increment := flow.pending(warehouse):
-            warehouse.markers.advance(flow.name, increment.through)
+        flow.skip_pending(warehouse)
     return warehouse.markers.rows()
 
 
@@ -85,7 +86,7 @@ def previewed_weather_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the next run would make of staging weather, without writing anything."""
     data = Dataset(spark, data_dir)
     earlier = data.at_marker(STAGE_WEATHER.name)
-    batch = increment_slice(data.typed(WEATHER), after=earlier.through)
+    batch = data.typed(WEATHER, after=earlier.through)
     return merge.insert_if_absent(earlier.staged(WEATHER), batch, WEATHER.staging)
 
 

@@ -32,9 +32,13 @@ _ORDER = ["flight_scheduled_ts", "flight_number_reporting_airline", "origin_code
 
 
 def weather_shares(legs: DataFrame) -> DataFrame:
-    """The `share` of each weather type at each airport; 0 for clear weather."""
+    """The `share` of each weather type at each airport; 0 for clear weather.
+
+    Flights whose delay is unknown say nothing about a mean, and are left out.
+    """
     cells = (
-        legs.dropna(subset=_CELL)
+        legs.where("timed")
+        .dropna(subset=_CELL)
         .groupBy(_CELL)
         .agg(F.count("*").alias("flights"), F.sum("dep_delay_min").alias("minutes"))
     )
@@ -107,6 +111,7 @@ def _legs_with_weather(flights: DataFrame, history: DataFrame) -> DataFrame:
             "flight_scheduled_ts": SCHEDULED,
             "airport_destination_dk": "airport_dest_dk",
             "dep_delay_min": F.greatest("dep_delay_minutes", F.lit(0.0)),
+            "timed": F.isnotnull("dep_delay_minutes"),
             "reported": F.coalesce("weather_delay", F.lit(0.0)),
         },
     )

@@ -10,7 +10,7 @@ from gatewind.plans.feeds import FLIGHTS, WEATHER
 from gatewind.plans.hub import hub_flights, hub_history, hub_view
 from gatewind.reports import aircraft, attribution, estimates, network, punctuality, weather
 from gatewind.sources.files import scratch_path
-from gatewind.sources.tables import Table, publish_view
+from gatewind.sources.tables import Table
 
 
 def delay_by_weather_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,9 +105,10 @@ def weather_delay_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def aircraft_idle_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the view of aircraft ground time by airline and month, and read through it."""
+    """Aircraft ground time by airline and month, also as a named view of this session."""
     idle_time = aircraft.idle_time(open_layers(spark, data_dir).mart)
-    return publish_view(idle_time, aircraft.IDLE_TIME_VIEW)
+    idle_time.createOrReplaceTempView(aircraft.IDLE_TIME_VIEW)
+    return spark.table(aircraft.IDLE_TIME_VIEW)
 
 
 def delay_propagation_chains(spark: SparkSession, data_dir: str) -> DataFrame:

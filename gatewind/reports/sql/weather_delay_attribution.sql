@@ -7,10 +7,11 @@ WITH legs AS (
         ON airport_dk = airport_origin_dk AND flight_dep_scheduled_ts >= date_start
     WHERE cancelled = 0
 ),
-overall AS (SELECT kind, avg(late) AS mean FROM legs GROUP BY kind),
+timed AS (SELECT * FROM legs WHERE dep_delay_minutes IS NOT NULL),
+overall AS (SELECT kind, avg(late) AS mean FROM timed GROUP BY kind),
 steadied AS (
     SELECT airport_origin_dk, kind, (sum(late) + 50 * min(mean)) / (count(*) + 50) AS mean
-    FROM legs JOIN overall USING (kind)
+    FROM timed JOIN overall USING (kind)
     GROUP BY airport_origin_dk, kind
 ),
 shares AS (

@@ -27,6 +27,9 @@ from gatewind.spec import Field
 
 HEADER_LINE = 1
 
+# For a piece of a longer file: the number there of the line before its first one of data.
+LINES_BEFORE = "lines_before"
+
 
 @dataclass(frozen=True)
 class CsvLayout:
@@ -105,7 +108,8 @@ def parse_files(
     No file is sorted or sent to one task. A task reads its splits in order, so a line's number is
     its place in its split plus the lines of the file's earlier splits. Places hold for one scan
     only, so the parsed lines are stored in `work`; only refused ones keep their `line_text`.
-    The `per_file` columns are computed from `file_path` and `file_time`, once per split.
+    The `per_file` columns are computed from `file_path` and `file_time`, once per split. With
+    `LINES_BEFORE` among them, lines are numbered on from there.
     """
     parsed = layout.parse(lines.withColumn("place", F.monotonically_increasing_id()))
     refused_text = F.when(F.isnotnull("problem"), F.col("line_text"))
@@ -121,7 +125,10 @@ def parse_files(
     numbered = stored.join(broadcast_if_small(splits), split).withColumn(
         "line_no", F.col("place") + F.col("shift")
     )
-    return without_headers(numbered).drop(*split, "file_time", "place", "shift")
+    data = without_headers(numbered)
+    if LINES_BEFORE in per_file:
+        data = data.withColumn("line_no", F.col("line_no") - HEADER_LINE + F.col(LINES_BEFORE))
+    return data.drop(*split, "file_time", "place", "shift", LINES_BEFORE)
 
 
 def without_headers(numbered: DataFrame) -> DataFrame:

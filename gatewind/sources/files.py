@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterable
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +12,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Nothing here waits for a _SUCCESS file, so none is written.
 WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
+# These stores move a folder by copying its files one by one.
+_NO_ATOMIC_RENAME = ("s3", "s3a", "s3n", "gs", "oss", "cos", "cosn", "wasb", "wasbs", "swift")
+
 
 class Location:
     """A path, reached with the session's own file system settings and credentials."""
@@ -42,6 +44,12 @@ class Location:
     def children(self) -> list[str]:
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
+    def glob(self, pattern: str) -> list[str]:
+        """The paths in this folder that match a pattern, relative to it and in order."""
+        found = self._system.globStatus((self / pattern)._path) or ()
+        depth = pattern.count("/") + 1
+        return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found)
+
     def create_empty(self) -> None:
         """Make the folder, and refuse one that holds anything already."""
         self._system.mkdirs(self._path)
@@ -66,8 +74,21 @@ class Location:
         finally:
             stream.close()
 
-    def rename_to(self, target: Location) -> bool:
-        return self._system.rename(self._path, target._path)
+    def publish_text(self, content: str) -> None:
+        """Create the file in one step, so that nobody can find it half written."""
+        with WorkFolder(self.spark, f"{self._path.getParent().toString()}/_drafts") as work:
+            (work / "draft").write_text(content)
+            (work / "draft").move_to(self)
+
+    def move_to(self, target: Location) -> None:
+        """Rename to a path that doesn't exist yet."""
+        self._system.mkdirs(target._path.getParent())
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise FileExistsError(f"{self.path} can't become {target.path}")
+
+    def require_atomic_rename(self) -> None:
+        if self._system.getUri().getScheme() in _NO_ATOMIC_RENAME:
+            raise ValueError(f"{self.path} is in a store that can't rename a folder in one step")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -103,11 +124,6 @@ class WorkFolder(Location):
     def discard(self) -> None:
         self._system.delete(self._path, True)
 
-    def discard_children(self, names: Iterable[str]) -> None:
-        """Remove some of what this run wrote directly into the folder."""
-        for name in set(names) & set(self.children()):
-            self._system.delete((self / name)._path, True)
-
     def discard_at_exit(self) -> WorkFolder:
         """Keep the folder for as long as the application runs."""
         self._system.deleteOnExit(self._path)

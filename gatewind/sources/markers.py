@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from gatewind.operators.columns import literal_rows
 from gatewind.operators.increments import FLOW_NAME
 from gatewind.sources.files import Location
-from gatewind.sources.journal import Journal
 from gatewind.spec import LOADED_TS, Field, TableSpec
 
 LOAD_MARKERS = TableSpec(
@@ -17,35 +19,68 @@ LOAD_MARKERS = TableSpec(
 )
 
 
+@dataclass(frozen=True)
+class Marker:
+    """The `newest_load` time that a flow has taken in, and the last load of each source table.
+
+    A table's rows are followed by its load numbers, so they may come with any `loaded_ts`. The time
+    decides only for rows that aren't in a table, and for a marker that has no cursors.
+    """
+
+    newest_load: datetime | None = None
+    cursors: Mapping[str, int] = field(default_factory=dict)
+
+
 class Markers:
-    """One marker per flow: the newest load that a finished run took in."""
+    """Each flow's folder gets a numbered file for every finished run; the last is its marker."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._spark = spark
-        self._journal = Journal(Location(spark, f"{root}/{LOAD_MARKERS.name}"))
+        self._folder = Location(spark, f"{root}/{LOAD_MARKERS.name}")
 
     def all(self) -> dict[str, datetime]:
-        _, stored = self._journal.latest()
-        return {flow: datetime.fromisoformat(marker) for flow, marker in stored.items()}
+        flows = {run.partition("/")[0] for run in self._folder.glob("*/*.json")}
+        return {flow: self.read(flow) for flow in sorted(flows)}
 
     def rows(self) -> DataFrame:
-        """The markers as a table, for use in queries."""
-        _, stored = self._journal.latest()
-        return literal_rows(self._spark, LOAD_MARKERS, list(stored.items()))
+        """The markers' times as a table, for use in queries."""
+        times = [(flow, newest.isoformat()) for flow, newest in self.all().items()]
+        return literal_rows(self._folder.spark, LOAD_MARKERS, times)
 
     def read(self, flow: str) -> datetime | None:
-        """The flow's marker, or None if it has never finished a run."""
-        return self.all().get(flow)
+        """The time of the flow's marker, or None if it has never finished a run."""
+        return self.marker(flow).newest_load
 
-    def newest(self) -> datetime | None:
-        """The latest marker of any flow."""
-        return max(self.all().values(), default=None)
+    def marker(self, flow: str) -> Marker:
+        return self._last_run(flow)[1]
 
-    def advance(self, flow: str, newest_load: datetime | None) -> None:
+    def advance(
+        self, flow: str, newest_load: datetime | None, cursors: Mapping[str, int] | None = None
+    ) -> None:
         """Move the flow's marker forward in one step. Call it only after the flow's write.
 
-        An earlier time leaves the marker alone, and so does None, the newest load of no rows.
+        Its time never moves back. None, the newest load of no rows, changes nothing.
         """
-        if newest_load is not None:
-            marker = newest_load.isoformat()
-            self._journal.revise(lambda stored: {**stored, flow: max(stored.get(flow, ""), marker)})
+        if newest_load is None:
+            return
+        runs, old = self._last_run(flow)
+        newest = max(newest_load, old.newest_load or newest_load)
+        new = Marker(newest, {**old.cursors, **(cursors or {})})
+        if new != old:
+            content = json.dumps({"newest_load": newest.isoformat(), "cursors": new.cursors})
+            self._file(flow, runs + 1).publish_text(content)
+
+    def _last_run(self, flow: str) -> tuple[int, Marker]:
+        """Found by probing in growing steps, since listing would slow down with every run."""
+        runs, step = 0, 1
+        while step:
+            runs, step = (runs + step, 2 * step) if self._has(flow, runs + step) else (runs, step // 2)
+        if not runs:
+            return 0, Marker()
+        stored = json.loads(self._file(flow, runs).read_text())
+        return runs, Marker(datetime.fromisoformat(stored["newest_load"]), stored["cursors"])
+
+    def _has(self, flow: str, run: int) -> bool:
+        return self._file(flow, run).exists()
+
+    def _file(self, flow: str, run: int) -> Location:
+        return self._folder / f"{flow}/{run:08d}.json"

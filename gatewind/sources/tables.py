@@ -1,22 +1,21 @@
-"""Parquet tables that are partitioned by month and loaded all or nothing.
+"""Parquet tables that are only ever added to, and are loaded all or nothing.
 
-A load follows write-audit-publish: Spark writes it to new folders, it is checked there, and it
-enters the table when a version that lists those folders is published. So a failed or refused load
-leaves no trace, a reader never sees half a load, and a task that runs again after an executor is
-lost still finds its input. Only the months that a load touches are read and rewritten. A writer
-that loses the race for a version applies its change again on top of the winner's.
+A load follows write-audit-publish: Spark writes the changed rows to a hidden folder, they are
+checked there, and one rename puts them into the table. So a load writes no more than its batch, a
+failed one leaves no trace, a reader never sees half of one, and a task that runs again after an
+executor is lost still finds its input. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import hashlib
 import logging
-from collections import Counter
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import datetime
-from functools import cache
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatewind.functions.flags import names_where
@@ -24,38 +23,31 @@ from gatewind.operators.columns import apply_defaults, conform_to_schema, empty_
 from gatewind.operators.constraints import broken_rules, enforce_unique_key, is_unfit, refuse_if_any
 from gatewind.operators.merge import (
     ACTION,
+    DELETED,
     INSERTED,
     KEPT,
+    UPDATED,
     absent_rows,
-    split_off_bystanders,
+    possible_matches,
+    restate,
     upsert,
+    with_action,
 )
+from gatewind.sources import layout
 from gatewind.sources.files import WRITE_OPTIONS, Location, WorkFolder
-from gatewind.sources.journal import Journal
-from gatewind.sources.versions import (
-    Part,
-    Parts,
-    Version,
-    in_months,
-    months_of,
-    newest_load,
-    with_loads_after,
-)
-from gatewind.spec import LOADED_TS, Field, TableSpec
+from gatewind.sources.layout import LoadFolder, Part, Parts, in_months, months_of
+from gatewind.spec import LOADED_TS, TableSpec
 
 log = logging.getLogger(__name__)
 
 # Gets the table as a load would leave it, and raises to refuse the load.
 Audit = Callable[[DataFrame], object]
 
-# Gets the stored rows of some months and the new rows of those months.
+# Gets the stored rows that a batch may match, and the batch. Returns rows with a `load_action`.
 MergeRule = Callable[[DataFrame, DataFrame], DataFrame]
 
-# Folders are named by month, like 202402; as a number it is much quicker to sort by than as text.
-_MONTH = "part_month"
-
-# These stand in the place of a month: for a table that isn't partitioned, and for unfit rows.
-_ALL, _UNFIT = 0, -1
+# The tags of a load without a label, and of one that only declares the columns.
+_PLAIN, _SCHEMA = "rows", "schema"
 
 # Enough that two months seldom share one. Adaptive execution then merges and splits them by size.
 _MONTH_LANES = 128
@@ -66,10 +58,10 @@ def scan_table(spark: SparkSession, spec: TableSpec, *paths: str) -> DataFrame:
     return spark.read.schema(spec.ddl).parquet(*paths) if paths else empty_rows(spark, spec)
 
 
-def publish_view(rows: DataFrame, name: str) -> DataFrame:
-    """Create or replace an unmaterialised view in the session, and read through it."""
-    rows.createOrReplaceTempView(name)
-    return rows.sparkSession.table(name)
+def publish_view(spark: SparkSession, name: str, statement: str) -> DataFrame:
+    """Create or replace an unmaterialised view in the catalog, and read through it."""
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {statement}")
+    return spark.table(name)
 
 
 def snapshot_table(table: Table, rows: DataFrame, *, keep_existing: bool = False) -> DataFrame:
@@ -82,117 +74,127 @@ def snapshot_table(table: Table, rows: DataFrame, *, keep_existing: bool = False
     return table.overwrite(rows).rows()
 
 
+@dataclass(frozen=True)
+class Changes:
+    """A table's new and updated `rows`, which lie in these `months`, up to its `last_load`."""
+
+    rows: DataFrame
+    months: Collection[str]
+    last_load: int
+
+
 class Table:
     """The table that `spec` declares, stored under `root`.
 
-    Rows are shuffled by month before they are written, into files of even size. Pass `grouped` for
-    rows that are grouped by month already, such as those of another table, to save that shuffle.
+    Rows that are written without a `loaded_ts` get `load_ts`, by default the time of the write.
     """
 
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec):
         self.spark = spark
-        self.root = str(root)
         self.spec = spec
-        self.path = f"{root}/{spec.name}"
-        self._versions = Journal(Location(spark, f"{self.path}/versions"))
+        self._folder = Location(spark, Location(spark, f"{root}/{spec.name}").qualified)
+        self._listed: dict[LoadFolder, Parts] = {}
 
-    def version(self, number: int | None = None) -> Version:
-        """The numbered version, by default the newest."""
-        if number is None:
-            return Version.from_entry(*self._versions.latest())
-        return Version.from_entry(number, self._versions.entry(number))
+    def loads(self) -> list[LoadFolder]:
+        return LoadFolder.all_under(self._folder)
 
     def exists(self) -> bool:
-        return self.version().number > 0
+        return bool(self.loads())
 
-    def months(self, loaded_after: datetime | None = None) -> set[str]:
-        """The stored months, or only those that may hold a row loaded after the given time."""
-        return months_of(with_loads_after(self.version().parts, loaded_after))
+    def parts(self) -> list[Part]:
+        """The folders that make up the table now."""
+        return self._current_parts(self.loads())
 
-    def read(
-        self,
-        months: Collection[str] | None = None,
-        *,
-        loaded_after: datetime | None = None,
-        version: int | None = None,
-    ) -> DataFrame:
-        """The rows of one version, by default the newest; later writes don't affect them.
-
-        `loaded_after` skips the folders that hold no later row. It doesn't filter the others.
-        """
-        parts = in_months(self.version(version).parts, months)
-        return self.scan(with_loads_after(parts, loaded_after))
-
-    def scan(self, parts: Parts, extra: Sequence[Field] = ()) -> DataFrame:
-        """The rows of some folders. `extra` columns are null where a folder doesn't have them."""
-        folders = sorted(f"{self.path}/{part.folder}" for part in parts)
-        return scan_table(self.spark, self.spec.extended(*extra), *folders)
+    def months(self) -> set[str]:
+        return months_of(self.parts())
+
+    def read(self, months: Collection[str] | None = None, *, with_notes: bool = False) -> DataFrame:
+        """The current rows, of all months or some; later writes don't affect them."""
+        return self.rows_of(in_months(self.parts(), months), with_notes=with_notes)
+
+    def rows_of(self, parts: Parts, *, with_notes: bool = False) -> DataFrame:
+        """The rows of a table that consists of these parts."""
+        rows = layout.latest_rows(self.spark, self.spec, parts).where(F.col(ACTION) != DELETED)
+        return rows.drop(layout.LOAD, ACTION) if with_notes else rows.select(self.spec.columns)
+
+    def changes(self, after_load: int = 0) -> Changes:
+        """The rows that later loads inserted or updated, as they are now. No earlier file is read."""
+        loads = self.loads()
+        last_load = loads[-1].number if loads else 0
+        if not after_load:
+            parts = self._current_parts(loads)
+            return Changes(self.rows_of(parts), months_of(parts), last_load)
+        later = self._parts_of([load for load in loads if load.number > after_load])
+        fresh = [part for part in later if part.action in (INSERTED, UPDATED)]
+        since = [part for part in in_months(later, months_of(fresh)) if _is_current(part, loads)]
+        rows = self.rows_of(since)
+        if [part for part in since if part.action != DELETED] != fresh:
+            identity = F.struct(*self.spec.identity)
+            wanted = layout.scan_parts(self.spark, self.spec, fresh).select(identity.alias("_fresh"))
+            rows = rows.join(wanted.distinct(), identity == F.col("_fresh"), "semi")
+        return Changes(rows, months_of(fresh), last_load)
+
+    def definition(self) -> str:
+        """A SQL query for the table that follows later loads, until the next generation starts."""
+        if not self.parts() and [load.tag for load in self.loads()[-1:]] != [_SCHEMA]:
+            # Spark can't open a folder that has no file to take the columns from.
+            with self._draft(_SCHEMA) as draft:
+                empty_rows(self.spark, self.spec).write.parquet(Part(draft.load, KEPT, 0).path)
+                draft.publish(even_if_empty=True)
+        return layout.current_rows_sql(self.spec, self.loads()[-1].generation_path)
 
     def unchanged(self) -> Load:
         """The outcome of a run that had nothing to write."""
-        current = self.version()
-        return Load(self, current, current)
+        return Load(self, self.parts(), ())
 
     def create(self) -> None:
-        """Record an empty table with the declared schema, unless the table exists."""
+        """Record an empty table, unless the table exists."""
         if not self.exists():
-            self.publish(Version(1, frozenset()))
-
-    def publish(self, version: Version) -> bool:
-        """Make a version visible. Return False if another writer has taken its number."""
-        return self._versions.claim(version.number, version.to_entry(self.spec.ddl))
+            with self._draft() as draft:
+                draft.publish()
 
-    def overwrite(self, rows: DataFrame, *, audit: Audit | None = None) -> Load:
-        """Replace the whole table."""
-        with _Draft(self) as draft:
-            incoming = draft.store_checked(rows)
-            return draft.commit(lambda stored: incoming, audit)
+    def overwrite(
+        self, rows: DataFrame, *, audit: Audit | None = None, load_ts: datetime | None = None
+    ) -> Load:
+        """Replace the whole table, which starts a generation."""
+        with self._draft(new_generation=True) as draft:
+            draft.write(self._inserted(rows, load_ts)).check_key()
+            return draft.publish(audit)
 
     def restore(self, rows: DataFrame) -> Load:
-        """Replace the whole table, without checks, by a copy of a table with the same rules."""
-        with _Draft(self) as draft:
-            copied = draft.store(conform_to_schema(rows, self.spec))
-            return draft.commit(lambda stored: copied)
+        """`overwrite` without checks, for a copy of a table that has the same rules."""
+        with self._draft(new_generation=True) as draft:
+            return draft.write(self._inserted(rows), checked=False).publish()
 
-    def append(self, rows: DataFrame, label: str | None = None, *, grouped: bool = False) -> Load:
+    def append(
+        self, rows: DataFrame, label: str | None = None, *, load_ts: datetime | None = None
+    ) -> Load:
         """Add rows with no conflict handling: a repeated key refuses the whole append.
 
-        An append replaces an earlier one with the same label, which makes retries harmless.
-        """
-        key = list(self.spec.key)
-        with _Draft(self) as draft:
-            incoming = draft.store_checked(rows, grouped=grouped, label=label)
-
-            def plan(stored: Parts) -> Parts:
-                kept = frozenset(part for part in stored if not label or part.label != label)
-                if key and (rivals := in_months(kept, months_of(incoming))):
-                    clashes = self.scan(incoming).select(key).join(self.scan(rivals), key, "semi")
-                    refuse_if_any(clashes, f"{self.spec.name} already has these keys")
-                return kept | incoming
-
-            return draft.commit(plan)
-
-    def insert_absent(self, rows: DataFrame, *, audit: Audit | None = None) -> Load:
-        """Add the rows whose key isn't stored yet. No stored file is rewritten.
-
-        In a table without a key, a row is identified by all its columns.
+        Rows that an append with the same label has stored are left out, so retries are harmless.
         """
+        tag = hashlib.sha256(label.encode()).hexdigest()[:16] if label else _PLAIN
+        rows, key = self._inserted(rows, load_ts), list(self.spec.key)
+        if label and (attempts := self._parts_of([one for one in self.loads() if one.tag == tag])):
+            rows = rows.exceptAll(self._inserted(self.rows_of(attempts)))
+        with self._draft(tag) as draft:
+            draft.write(rows).check_key()
+            if key and (rivals := in_months(draft.stored, months_of(draft.parts))):
+                clashes = draft.rows().select(key).join(self.rows_of(rivals), key, "semi")
+                refuse_if_any(clashes, f"{self.spec.name} already has these keys")
+            return draft.publish()
+
+    def insert_absent(
+        self, rows: DataFrame, *, audit: Audit | None = None, load_ts: datetime | None = None
+    ) -> Load:
+        """Add the rows whose key isn't stored yet; without a key, all columns are compared."""
         identity = self.spec.key or self.spec.columns
-
-        def not_stored(stored: DataFrame, batch: DataFrame) -> DataFrame:
-            rivals, _ = split_off_bystanders(stored, batch, identity, batch.count())
-            return absent_rows(rivals, batch, identity)
-
-        with _Draft(self) as draft:
-            incoming = draft.store_checked(rows)
-            unseen = draft.combiner(not_stored)
-
-            def plan(stored: Parts) -> Parts:
-                old = in_months(stored, months_of(incoming))
-                new = in_months(incoming, months_of(old))
-                return stored | (incoming - new) | unseen(old, new)
-
-            return draft.commit(plan, audit)
+        return self.merge(
+            rows,
+            lambda stored, batch: with_action(absent_rows(stored, batch, identity), INSERTED),
+            audit=audit,
+            load_ts=load_ts,
+        )
 
     def upsert(
         self,
@@ -200,15 +202,14 @@ class Table:
         updates: Sequence[str] | None = None,
         *,
         previous: Sequence[str] = (),
-        grouped: bool = False,
+        load_ts: datetime | None = None,
     ) -> Load:
         """Insert new keys, and overwrite the `updates` (by default the spec's) of stored ones."""
         columns = self.spec.updates if updates is None else updates
         return self.merge(
             rows,
             lambda stored, batch: upsert(stored, batch, self.spec.key, columns, previous),
-            by_key=True,
-            grouped=grouped,
+            load_ts=load_ts,
         )
 
     def merge(
@@ -216,224 +217,175 @@ class Table:
         rows: DataFrame,
         rule: MergeRule,
         *,
-        by_key: bool = False,
-        reach: Callable[[DataFrame, DataFrame], Collection[str]] | None = None,
         audit: Audit | None = None,
-        grouped: bool = False,
+        load_ts: datetime | None = None,
     ) -> Load:
-        """Replace the months that `rows` touch by `rule(stored rows, new rows)`.
+        """Store what `rule` makes of a batch. The batch is computed and checked once.
 
-        Months that are new to the table are stored as they come. Pass `by_key` for a rule that only
-        changes the keys of the new rows: other stored rows can then be copied without a shuffle. A
-        rule that looks across months passes `reach(whole table, new rows)`, naming all the months
-        that it must see together.
+        Stored months that it touches are scanned for its keys. Without any, it goes in as it is.
         """
-        with _Draft(self) as draft:
-            incoming = draft.store_checked(rows, grouped=grouped)
-            merged = draft.combiner(rule, by_key=by_key)
-
-            def plan(stored: Parts) -> Parts:
-                if reach and stored and incoming:
-                    old = in_months(stored, reach(self.scan(stored), self.scan(incoming)))
-                    new = incoming
-                else:
-                    old = in_months(stored, months_of(incoming))
-                    new = in_months(incoming, months_of(old))
-                return (stored - old) | (incoming - new) | merged(old, new)
-
-            return draft.commit(plan, audit)
-
-    def update(
-        self,
-        rule: Callable[[DataFrame], DataFrame],
-        months: Collection[str] | None = None,
-        *,
-        audit: Audit | None = None,
-    ) -> Load:
-        """Replace the given months, or all, by `rule(their rows)`, which must not change keys."""
-        with _Draft(self) as draft:
-
-            def plan(stored: Parts) -> Parts:
-                old = in_months(stored, months)
-                return (stored - old) | draft.store(rule(self.scan(old))) if old else stored
-
-            return draft.commit(plan, audit)
-
-    def compact(self) -> Load:
-        """Rewrite the months that appends have spread over several folders.
-
-        This forgets the appends' labels, so run it when no failed load is waiting for its retry.
+        with self._draft() as offer:
+            size = offer.write(self._inserted(rows, load_ts)).check_key()
+            if not (rivals := in_months(offer.stored, months_of(offer.parts))):
+                return offer.publish(audit)
+            batch, stored = offer.rows(), self.rows_of(rivals, with_notes=True)
+            key = self.spec.key or self.spec.columns
+            matches = possible_matches(stored, batch, key, size or batch.count(), offer.materialize)
+            with self._draft() as draft:
+                return draft.write(rule(matches, batch).where(F.col(ACTION) != KEPT)).publish(audit)
+
+    def apply(self, changes: DataFrame, *, audit: Audit | None = None) -> Load:
+        """Store whole rows with a `load_action`, worked out from the table's current ones.
+
+        'inserted' is for a key that isn't stored, 'deleted' removes one, 'kept' is ignored, and
+        any other action replaces the stored row.
         """
-        folders = Counter(part.month for part in self.version().parts)
-        return self.update(lambda rows: rows, [month for month in folders if folders[month] > 1])
+        changed = conform_to_schema(changes.where(F.col(ACTION) != KEPT), self.spec, [ACTION])
+        with self._draft() as draft:
+            draft.write(changed).check_key()
+            return draft.publish(audit)
 
-    def expired_folders(self, keep_versions: int) -> list[str]:
-        """The data folders that only older versions than the newest `keep_versions` refer to.
+    def restate(self, stored: DataFrame, wanted: DataFrame, *, audit: Audit | None = None) -> Load:
+        """Turn some `stored` rows into the `wanted` ones. Only the differences are written.
 
-        Nothing here deletes them: readers may still be on those versions.
+        `stored` must have each current row whose key is wanted.
         """
-        newest = self.version().number
-        first_kept = max(newest - max(keep_versions, 1), 0) + 1
+        wanted = conform_to_schema(wanted, self.spec)
+        return self.apply(restate(stored, wanted, self.spec.key), audit=audit)
 
-        def folders(numbers: range) -> set[str]:
-            return {part.folder for number in numbers for part in self.version(number).parts}
+    def delete(self, stored: DataFrame) -> Load:
+        """Remove current rows, and all that share their `identity`."""
+        return self.apply(with_action(stored, DELETED))
 
-        expired = folders(range(1, first_kept)) - folders(range(first_kept, newest + 1))
-        return sorted(f"{self.path}/{folder}" for folder in expired)
+    def compact(self) -> Load:
+        """Fold all loads into a new generation of evenly sized files, if there is more than one."""
+        parts = self.parts()
+        if len({part.load for part in parts}) <= 1:
+            return self.unchanged()
+        with self._draft(new_generation=True) as draft:
+            rows = with_action(self.rows_of(parts, with_notes=True), KEPT)
+            return draft.write(rows, checked=False, evenly=True).publish()
+
+    def retired_folders(self) -> list[str]:
+        """The earlier generations. Nothing here deletes them, since readers may still be there."""
+        return list(dict.fromkeys(load.generation_path for load in self.loads()))[:-1]
+
+    def _current_parts(self, loads: Sequence[LoadFolder]) -> list[Part]:
+        return self._parts_of([load for load in loads if load.generation == loads[-1].generation])
+
+    def _parts_of(self, loads: Sequence[LoadFolder]) -> list[Part]:
+        """A published load never changes, so each is listed once."""
+        for load in set(loads) - set(self._listed):
+            self._listed[load] = () if load.tag == _SCHEMA else load.list_parts(self.spark)
+        return [part for load in loads for part in self._listed[load]]
+
+    def _inserted(self, rows: DataFrame, load_ts: datetime | None = None) -> DataFrame:
+        if not load_ts and LOADED_TS in set(self.spec.columns) - set(rows.columns):
+            (load_ts,) = self.spark.sql("SELECT localtimestamp()").first()
+        rows = conform_to_schema(apply_defaults(rows, self.spec, load_ts), self.spec)
+        return with_action(rows, INSERTED)
+
+    @contextmanager
+    def _draft(self, tag: str = _PLAIN, *, new_generation: bool = False) -> Iterator[Draft]:
+        self._folder.require_atomic_rename()
+        loads = self.loads()
+        number, generation = (loads[-1].number, loads[-1].generation) if loads else (0, 0)
+        starts = new_generation or not loads
+        target = LoadFolder(number + 1, generation + starts, tag, self._folder.path)
+        with WorkFolder(self.spark, f"{target.base}/_drafts") as work:
+            yield Draft(self, work, target, None if starts else self._current_parts(loads))
 
 
 @dataclass(frozen=True)
 class Load:
-    """What one write did to a table."""
+    """What one write did to a table: the parts that it `found` there, and those `written`."""
 
     table: Table
-    before: Version
-    after: Version
+    found: Parts
+    written: Parts
 
     @property
     def months(self) -> set[str]:
         """The months that got new files."""
-        return months_of(self.after.parts - self.before.parts)
+        return months_of(self.written)
 
     def rows(self) -> DataFrame:
         """The table as this write left it."""
-        return self.table.scan(self.after.parts)
+        return self.table.rows_of([*self.found, *self.written])
 
     def rows_before(self) -> DataFrame:
-        """The table as this write found it."""
-        return self.table.scan(self.before.parts)
+        """The rows that this write built on."""
+        return self.table.rows_of(self.found)
 
-    def rows_with_actions(self, previous: Sequence[str] = ()) -> DataFrame:
-        """`rows` with their `load_action`, and the `previous` values that an upsert noted.
-
-        Merges store these notes beside the rows, so reading them back needs no join.
-        """
-        earlier = {f"previous_{name}": name for name in previous}
-        notes = [replace(self.table.spec.field(name), name=note) for note, name in earlier.items()]
-        written = self.table.scan(
-            self.after.parts - self.before.parts, [Field(ACTION, "string"), *notes]
-        ).fillna({ACTION: INSERTED})
-        untouched = _kept(self.table.scan(self.after.parts & self.before.parts))
-        rows = written.unionByName(untouched, allowMissingColumns=True)
-        for note, name in earlier.items():
-            value = F.when(F.col(ACTION) == KEPT, F.col(name)).otherwise(F.col(note))
-            rows = rows.withColumn(note, value)
-        return rows
-
-
-class _Draft:
-    """One write in progress. When it ends, the files it wrote but didn't publish are removed."""
-
-    def __init__(self, table: Table):
-        month_of = table.spec.month_of
-        self._table = table
-        self._month = F.year(month_of) * 100 + F.month(month_of) if month_of else F.lit(_ALL)
-        self._incoming_rows = 0
-        self._written: dict[WorkFolder, Parts] = {}
-        self._published: Parts = frozenset()
-
-    def __enter__(self) -> _Draft:
-        return self
+    def rows_written(self) -> DataFrame:
+        """All that this write stored, with each row's `load_action`."""
+        rows = layout.scan_parts(self.table.spark, self.table.spec, self.written)
+        return rows.select(*self.table.spec.columns, ACTION)
 
-    def __exit__(self, *error: object) -> None:
-        live = {part.folder for part in self._published}
-        for folder, parts in self._written.items():
-            unused = [part for part in parts if part.folder not in live]
-            if len(unused) == len(parts):
-                folder.discard()
-            else:
-                folder.discard_children(part.folder.rpartition("/")[2] for part in unused)
-
-    def store(self, rows: DataFrame) -> Parts:
-        """Store rows that are derived from checked ones."""
-        return self._write(self._by_month(rows, self._month))
-
-    def store_checked(
-        self, rows: DataFrame, *, grouped: bool = False, label: str | None = None
-    ) -> Parts:
-        """Store a batch, computing it only once, and raise if it breaks a constraint.
-
-        Unfit rows are sorted out while writing, so only the key has to be read again.
-        """
-        table, spec = self._table, self._table.spec
-        conformed = conform_to_schema(apply_defaults(rows, spec), spec)
-        month = F.when(is_unfit(spec), _UNFIT).otherwise(self._month)
-        parts = self._write(self._by_month(conformed, month, grouped=grouped))
-        if unfit := in_months(parts, [_month_name(_UNFIT)]):
+    def rows_with_actions(self, previous: Sequence[str] = ()) -> DataFrame:
+        """`rows` and those just deleted, with their `load_action` and an upsert's `previous` values."""
+        spec = self.table.spec
+        notes = tuple(replace(spec.field(name), name=f"previous_{name}") for name in previous)
+        parts = [*self.found, *self.written]
+        rows = layout.latest_rows(self.table.spark, replace(spec, notes=notes), parts)
+        is_own = F.col(layout.LOAD).isin([part.load.name for part in self.written[:1]])
+        own = {ACTION: F.lit(KEPT), **{f"previous_{name}": F.col(name) for name in previous}}
+        told = (F.when(is_own, F.col(name)).otherwise(own[name]).alias(name) for name in own)
+        return rows.where(is_own | (F.col(ACTION) != DELETED)).select(*spec.columns, *told)
+
+
+class Draft:
+    """A load in a hidden work folder. It builds on the `stored` parts, or starts a generation."""
+
+    def __init__(self, table: Table, work: WorkFolder, target: LoadFolder, stored: Parts | None):
+        self.table = table
+        self.stored = stored or ()
+        self.load = replace(target, base=work.path)
+        self.parts: Parts = ()
+        self.materialize = work.materialize
+        self._target = target
+        self._starts_generation = stored is None
+
+    def write(self, changes: DataFrame, *, checked: bool = True, evenly: bool = False) -> Draft:
+        """Write rows with a `load_action`. Those that break a constraint are sorted out on the way."""
+        spark, spec = self.table.spark, self.table.spec
+        month = layout.month_number(spec)
+        if checked:
+            month = F.when(is_unfit(spec), layout.UNFIT).otherwise(month)
+        rows = changes.withColumn(layout.MONTH, month)
+        if evenly:
+            rows = rows.hint("rebalance", *((_MONTH_LANES, layout.MONTH) if spec.month_of else ()))
+        rows.write.options(**WRITE_OPTIONS).partitionBy(ACTION, layout.MONTH).parquet(self.load.path)
+        self.parts = self.load.list_parts(spark)
+        if unfit := [part for part in self.parts if part.month_number == layout.UNFIT]:
             broken = names_where(broken_rules(spec)).alias("unfit")
-            offenders = table.scan(unfit).select(broken, *spec.key)
+            offenders = layout.scan_parts(spark, spec, unfit).select(broken, *spec.key)
             refuse_if_any(offenders, f"values don't fit {spec.name}")
-        newest = None
-        if parts and (spec.key or LOADED_TS in spec.required):
-            self._incoming_rows, newest = enforce_unique_key(table.scan(parts), spec)
-        stamp = newest.isoformat() if newest else None
-        return frozenset(replace(part, newest_load=stamp, label=label) for part in parts)
-
-    def combiner(self, rule: MergeRule, *, by_key: bool = False) -> Callable[[Parts, Parts], Parts]:
-        """Stores `rule(old, new)`. It needn't do so again if a rival only wrote other months."""
-        table = self._table
-
-        @cache
-        def combine(old: Parts, new: Parts) -> Parts:
-            if not new:
-                return old
-            stored, batch, others = table.scan(old), table.scan(new), None
-            if by_key:
-                key = table.spec.key
-                stored, others = split_off_bystanders(stored, batch, key, self._incoming_rows)
-            rows = self._by_month(rule(stored, batch), self._month)
-            if others is not None:
-                copied = self._by_month(_kept(others), self._month, grouped=True)
-                rows = rows.unionByName(copied, allowMissingColumns=True)
-            newest = newest_load(old | new)
-            return frozenset(replace(part, newest_load=newest) for part in self._write(rows))
-
-        return combine
-
-    def commit(self, plan: Callable[[Parts], Parts], audit: Audit | None = None) -> Load:
-        """Publish `plan(stored parts)`, planning again whenever another writer gets in between."""
-        table = self._table
-        while True:
-            before = table.version()
-            after = Version(before.number + 1, plan(before.parts))
-            if before.number and after.parts == before.parts:
-                return Load(table, before, before)
-            if audit:
-                audit(table.scan(after.parts))
-            # If publishing raises, it may still have happened, so the files must stay.
-            self._published = after.parts
-            if table.publish(after):
-                log.info("%s: published version %d", table.spec.name, after.number)
-                return Load(table, before, after)
-            self._published = frozenset()
-            log.info("%s: another writer took version %d", table.spec.name, after.number)
-
-    def _by_month(self, rows: DataFrame, month: Column, *, grouped: bool = False) -> DataFrame:
-        """Rebalancing gathers a small month in one task and splits a large one over many."""
-        monthly = rows.withColumn(_MONTH, month)
-        if grouped:
-            return monthly
-        by_month = (_MONTH_LANES, _MONTH) if self._table.spec.month_of else ()
-        return monthly.hint("rebalance", *by_month)
-
-    def _write(self, monthly: DataFrame) -> Parts:
-        folder = WorkFolder(self._table.spark, f"{self._table.path}/data")
-        self._written[folder] = frozenset()
-        monthly.write.options(**WRITE_OPTIONS).parquet(folder.path, "append", _MONTH)
-        numbers = {
-            child: int(child.removeprefix(f"{_MONTH}="))
-            for child in folder.children()
-            if child.startswith(f"{_MONTH}=")
-        }
-        self._written[folder] = frozenset(
-            Part(f"data/{folder.name}/{child}", _month_name(numbers[child])) for child in numbers
-        )
-        return self._written[folder]
-
-
-def _month_name(number: int) -> str:
-    return {_ALL: "all", _UNFIT: "unfit"}.get(number, f"{number // 100:04d}-{number % 100:02d}")
-
+        return self
 
-def _kept(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(ACTION, F.lit(KEPT))
+    def rows(self) -> DataFrame:
+        rows = layout.scan_parts(self.table.spark, self.table.spec, self.parts)
+        return rows.drop(layout.LOAD, ACTION)
+
+    def check_key(self) -> int | None:
+        """Raise if the rows repeat the table's key. If it has one, return their number."""
+        if self.parts and self.table.spec.key:
+            return enforce_unique_key(self.rows(), self.table.spec)
+        return None
+
+    def publish(self, audit: Audit | None = None, *, even_if_empty: bool = False) -> Load:
+        """Move the load into the table, unless it changes nothing or the audit refuses it."""
+        table, target = self.table, self._target
+        if not (self.parts or self._starts_generation or even_if_empty):
+            return Load(table, self.stored, ())
+        if audit:
+            audit(table.rows_of([*self.stored, *self.parts]))
+        if any(load.number >= target.number for load in table.loads()):
+            raise RuntimeError(f"another writer has loaded {table.spec.name} meanwhile")
+        Location(table.spark, self.load.path).move_to(Location(table.spark, target.path))
+        log.info("%s: published load %d", table.spec.name, target.number)
+        return Load(table, self.stored, [replace(part, load=target) for part in self.parts])
+
+
+def _is_current(part: Part, loads: Sequence[LoadFolder]) -> bool:
+    return part.load.generation == loads[-1].generation

@@ -29,7 +29,8 @@ class TableSpec:
 
     `key` identifies a row, and its columns are required. `month_of` names the date or timestamp
     whose month partitions the table. In a keyed table it must be part of the key, so that an
-    update never moves a row. `updates` are the columns that an upsert overwrites on a match.
+    update never moves a row. `updates` are the columns that an upsert overwrites on a match. `notes`
+    are optional columns that loads keep for each other, and that readers don't get.
     """
 
     name: str
@@ -37,6 +38,7 @@ class TableSpec:
     key: tuple[str, ...] = ()
     month_of: str | None = None
     updates: tuple[str, ...] = ()
+    notes: tuple[Field, ...] = ()
 
     def __post_init__(self) -> None:
         unknown = {*self.key, *self.updates, self.month_of} - {*self.columns, None}
@@ -49,6 +51,11 @@ class TableSpec:
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    @property
+    def identity(self) -> list[str]:
+        """What a stored row is revised or deleted by: its key, or else its whole load."""
+        return list(self.key) or ([LOADED_TS] if LOADED_TS in self.columns else self.columns)
+
     @property
     def values(self) -> list[str]:
         """The columns that are neither part of the key nor the load time."""

@@ -2,5 +2,5 @@
 
 No job has a watermark, because a correction or an observation counts however late it comes. Where
 state would grow with the rows, it is the target table itself, of which a batch reads only the
-months that it touches. Give a stream a warehouse root of its own, not one that the flows load.
+months that it touches. Streams and refreshes may load the same warehouse, but not at one time.
 """

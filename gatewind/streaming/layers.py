@@ -1,8 +1,12 @@
-"""Streams that keep staging, weather history and the fact table current."""
+"""Streams that keep staging, weather history and the fact table current.
+
+Each batch is staged and then carried on by the flows, which pick up after a failure by their own
+markers. A stream may cut a load in two or repeat a batch; staging comes out the same.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,33 +15,31 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gatewind.operators.columns import distinct_rows
 from gatewind.operators.tallies import union_all
-from gatewind.plans.detail import detail_flights
-from gatewind.plans.fact import months_covered, revised_departures
+from gatewind.plans.detail import DDS_FLIGHTS, DDS_WEATHER
+from gatewind.plans.fact import FACT
 from gatewind.plans.feeds import FLIGHTS, WEATHER, Feed
-from gatewind.plans.flows import with_quarantine
+from gatewind.plans.flows import Flow, with_quarantine
 from gatewind.plans.ingest import delivery_columns, take_delivery
-from gatewind.plans.schemas import FACT_DEPARTURE, STAGING_FLIGHTS, UNKEYED_FLIGHTS, WEATHER_HISTORY
-from gatewind.plans.staging import FLIGHT_RECORDS
+from gatewind.plans.staging import FLIGHT_RECORDS, stage_rows
 from gatewind.plans.warehouse import Warehouse
 from gatewind.session import run_together
 from gatewind.sources.csv import read_lines
 from gatewind.sources.files import Location, WorkFolder
 from gatewind.sources.streams import CATCH_UP, Pace, read_row_stream, start_stream
-from gatewind.streaming.batches import Footprint, load_weather_batch, stage_flight_batch
 
 
 def stream_upsert_flights(
     warehouse: Warehouse, landing: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Keep staging flights current from the CSV files that arrive in a folder."""
-    return _stream_files(warehouse, FLIGHTS, landing, stage_flight_batch, pace)
+    return _stream_files(warehouse, FLIGHTS, landing, pace)
 
 
 def stream_scd2_weather(
     warehouse: Warehouse, landing: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Keep staging weather and its history current from the CSV files that arrive in a folder."""
-    return _stream_files(warehouse, WEATHER, landing, load_weather_batch, pace)
+    return _stream_files(warehouse, WEATHER, landing, pace, DDS_WEATHER)
 
 
 def stream_distinct_flights(
@@ -67,66 +69,39 @@ def stream_fact_departure(
     rewrite a flight. Affected rows are rewritten in every column, so nothing goes stale.
     """
     spark = warehouse.spark
-    folders = [(FLIGHTS, flights_folder), (WEATHER, weather_folder)]
+    warehouse = warehouse.using(settings=replace(warehouse.settings, update_all_columns=True))
+
+    def to_detail(batch: DataFrame, label: str, feed: Feed, flow: Flow) -> None:
+        raw = batch.where(F.col("feed") == feed.name).select(feed.raw.columns)
+        stage_rows(warehouse, feed, raw, label)
+        flow.run(warehouse)
 
     def load(batch: DataFrame, label: str) -> None:
         with WorkFolder(spark) as work:
-            stored = work.materialize(batch)
-            flights, weather = (
-                stored.where(F.col("feed") == feed.name).select(feed.raw.columns)
-                for feed, _ in folders
-            )
-            stage_flights = partial(stage_flight_batch, warehouse, flights, label)
-            footprints = run_together(
-                spark,
-                lambda: Footprint.of(flights, stage_flights),
-                lambda: load_weather_batch(warehouse, weather, label),
+            carry = partial(to_detail, work.materialize(batch), label)
+            run_together(
+                spark, lambda: carry(FLIGHTS, DDS_FLIGHTS), lambda: carry(WEATHER, DDS_WEATHER)
             )
-        _revise_fact(warehouse, *footprints, label)
+        FACT.run(warehouse)
 
     rows = union_all(
         read_row_stream(spark, feed.raw, folder, pace).withColumn("feed", F.lit(feed.name))
-        for feed, folder in folders
+        for feed, folder in [(FLIGHTS, flights_folder), (WEATHER, weather_folder)]
     )
     return start_stream(rows, load, warehouse.checkpoint_path("fact_departure"), pace)
 
 
-def _revise_fact(warehouse: Warehouse, flights: Footprint, weather: Footprint, label: str) -> None:
-    staging = warehouse.table(STAGING_FLIGHTS)
-
-    def detailed(staged: DataFrame) -> DataFrame:
-        return detail_flights(staged, warehouse.airports, warehouse.settings)
-
-    new_versions = weather.rows(warehouse.table(WEATHER_HISTORY))
-    others = None
-    if months := months_covered(new_versions, staging.months()):
-        beside_changed = staging.read(months & set(flights.months)).where(~flights.recent)
-        others = detailed(staging.read(months - set(flights.months)).union(beside_changed))
-    batch, unkeyed = revised_departures(
-        warehouse, detailed(flights.rows(staging)), flights.months, others, new_versions
-    )
-    with_quarantine(
-        lambda: warehouse.table(FACT_DEPARTURE).upsert(batch, FACT_DEPARTURE.columns),
-        warehouse.table(UNKEYED_FLIGHTS),
-        unkeyed,
-        label,
-    )
-
-
 def _stream_files(
-    warehouse: Warehouse,
-    feed: Feed,
-    landing: str,
-    load_rows: Callable[[Warehouse, DataFrame, str], object],
-    pace: Pace,
+    warehouse: Warehouse, feed: Feed, landing: str, pace: Pace, *onward: Flow
 ) -> StreamingQuery:
     spark = warehouse.spark
     per_file = delivery_columns(Location(spark, landing), warehouse.settings.hub_station)
 
     def load(lines: DataFrame, label: str) -> None:
-        take_delivery(
-            warehouse, feed, lines, per_file, lambda raw: load_rows(warehouse, raw, label), label
-        )
+        stage = partial(stage_rows, warehouse, feed, label=label)
+        take_delivery(warehouse, feed, lines, per_file, stage, label)
+        for flow in onward:
+            flow.run(warehouse)
 
     checkpoint = warehouse.checkpoint_path(f"stage_{feed.name}")
     return start_stream(read_lines(pace.reader(spark), landing), load, checkpoint, pace)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
+from itertools import count
 from pathlib import Path
 
 import pyarrow as pa
@@ -37,6 +38,8 @@ FIRST_LOAD, SECOND_LOAD, THIRD_LOAD = (datetime(2024, month, 1) for month in (2,
 JFK, BOS, ORD = 1, 2, 3
 AIRPORT_ROWS = [(JFK, "JFK", "KJFK"), (BOS, "BOS", "KBOS"), (ORD, "ORD", None)]
 
+_FLIGHT_NUMBERS = count()
+
 
 def at(text: str) -> datetime:
     """A time in ISO form; a bare clock like '10:30' is on 5 January 2024."""
@@ -86,6 +89,17 @@ def raw_report(**changes: object) -> dict:
     } | changes
 
 
+def flight_at(time: str, delay: float | None = 5, **changes: object) -> dict:
+    """A raw flight that is scheduled for the given time, and has a number of its own."""
+    scheduled = {"flight_date": f"{at(time):%m/%d/%Y}", "crs_dep_time": f"{at(time):%H%M}"}
+    outcome = {"dep_delay_min": None if delay is None else str(delay)}
+    return raw_flight(flight_number=f"#{next(_FLIGHT_NUMBERS)}", **scheduled, **outcome) | changes
+
+
+def report_at(time: str, **changes: object) -> dict:
+    return raw_report(local_datetime=f"{at(time):%d.%m.%Y %H:%M}", **changes)
+
+
 def departure(**changes: object) -> dict:
     return {
         "airport_origin_dk": JFK,

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import io
 import math
 from collections import Counter
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -27,9 +25,9 @@ def contents(result: DataFrame) -> Counter:
 
 
 def plan_of(result: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        result.explain("formatted")
-    return printed.getvalue()
+    """The text that `explain` prints."""
+    explain = result.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(result._jdf.queryExecution(), "formatted")
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:

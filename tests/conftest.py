@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from gatewind import build_session
 from gatewind.sources.files import CHECKPOINT_SETTING
-from tests.building import write_dataset
+from tests.building import AIRPORT_ROWS, write_dataset
 from tests.odd_rows import ODD_ROWS
 
 
@@ -34,6 +34,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -53,6 +55,18 @@ def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
     return write_dataset(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture
+def run_on(spark: SparkSession, tmp_path: Path) -> Callable[..., DataFrame]:
+    """Runs a query on three airports and the given rows. Fact rows get distinct flight numbers."""
+
+    def run(query: Callable, flights: Iterable = (), weather: Iterable = (), mart: Iterable = ()):
+        numbered = [row | {"flight_number": str(place)} for place, row in enumerate(mart)]
+        rows = {"raw_flights": flights, "raw_weather": weather, "mart_departures": numbered}
+        return query(spark, write_dataset(tmp_path, {"airports": AIRPORT_ROWS, **rows}))
+
+    return run
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
     """Changes a setting of the session until the test ends."""

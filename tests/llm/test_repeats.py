@@ -65,7 +65,7 @@ def test_copies_passages_periods_and_odd_rows(spark):
 
 @pytest.mark.parametrize("width", [1, 13, 50])
 def test_crowded_buckets_lose_nothing(spark, monkeypatch, without_broadcasts, width):
-    monkeypatch.setattr("gatewind.llm.repeats.LANE_PIECES", 2)
+    monkeypatch.setattr("gatewind.llm.repeats.BUCKET_PIECES", 2)
     chance, shared = random.Random(width), prose(3, 14)
 
     def noise() -> str:

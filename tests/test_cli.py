@@ -49,9 +49,12 @@ def test_files_reach_the_view(spark, root):
 
 
 def test_a_refresh_without_new_files_changes_no_table(site):
-    entries = set(site.rglob("entry.json"))
+    def stored() -> set:
+        return {*site.rglob("load=*"), *site.rglob("*.parquet"), *site.rglob("*.json")}
+
+    before = stored()
     refresh(site)
-    assert set(site.rglob("entry.json")) == entries
+    assert stored() == before
 
 
 def test_a_warehouse_keeps_the_settings_that_it_was_created_with(spark, site):
@@ -75,12 +78,19 @@ def test_admitting_airports_lets_their_flights_in_once(spark, root):
 
 
 def test_the_tables_do_without_the_folders_that_compaction_lists(spark, root, capsys):
-    main(["compact", root, "--keep-versions", "1"])
+    main(["compact", root])
     expired = capsys.readouterr().out.split()
     warehouse = Warehouse.open(spark, root)
     tables = [warehouse.table(spec).read() for spec in schemas.LAYER_TABLES]
     live = [path for rows in tables for path in rows.inputFiles()]
     assert expired and not any(folder in path for folder in expired for path in live)
+    live = spark.table("flights_full_data").inputFiles()
+    assert live and not any(folder in path for folder in expired for path in live)
+
+
+def test_withdrawing_a_correction_undoes_it(spark, root):
+    main(["withdraw", root, "--flights", "2024-04-01"])
+    assert view_rows(spark, root, "string(flight_actual_time)") == [("2024-01-05 10:20:00",)]
 
 
 def test_status_shows_markers_and_sizes(root, capsys):

@@ -123,9 +123,9 @@ def test_what_is_left_out_is_in_quarantine(twice):
 
 
 def test_a_refresh_without_new_rows_changes_nothing(twice):
-    versions = [twice.table(spec).version() for spec in STORED]
+    loads = [twice.table(spec).loads() for spec in STORED]
     refresh_layers(twice)
-    assert [twice.table(spec).version() for spec in STORED] == versions
+    assert [twice.table(spec).loads() for spec in STORED] == loads
     assert twice.markers.all() == {flow.name: SECOND_LOAD for flow in FLOWS}
 
 
@@ -224,4 +224,4 @@ def test_unknown_codes_get_new_keys_once(tmp_path):
     assert list(keys.values()) == [False] * 3 + [True] * 2 and list(keys)[:3] == [1, 2, 3]
     again = extend_airports(table, table.read(), staged)
     assert rows_of(again, "src_iata_id", "dwh_dk") == rows_of(extended, "src_iata_id", "dwh_dk")
-    assert table.version().number == 1
+    assert len(table.loads()) == 1

@@ -96,12 +96,14 @@ def test_stored_history_is_the_same_for_any_order_of_arrival(spark, tmp_path):
     assert rows_of(table.read()) == rows_of(weather_versions(versions(observations)))
 
 
-def test_a_splice_rewrites_only_the_months_that_it_needs(spark, tmp_path):
+def test_a_splice_writes_only_the_new_version_and_the_one_that_it_closes(spark, tmp_path):
     table = Table(spark, tmp_path, WEATHER_HISTORY)
     starts = [at(f"2024-{month:02}-10") for month in (1, 2, 3, 6)]
     splice_history(table, versions([version(1, start) for start in starts[:3]]))
     load = splice_history(table, versions([version(1, starts[3])]))
-    assert load.months == {"2024-03", "2024-06"}
+    written = rows_of(load.rows_written(), START, "load_action")
+    assert written == [(starts[2], "closed"), (starts[3], "inserted")]
+    assert rows_of(table.changes(after_load=1).rows, START) == [(starts[3],)]
     assert rows_of(load.rows(), START, END) == list(zip(starts, [*starts[1:], OPEN_END]))
 
 

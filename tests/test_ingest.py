@@ -10,6 +10,7 @@ from gatewind.plans import schemas
 from gatewind.plans.dimensions import airport_dimension
 from gatewind.plans.feeds import FLIGHTS, WEATHER
 from gatewind.plans.ingest import ingest_files, ingest_new_files
+from gatewind.plans.staging import STAGE_FLIGHTS
 from gatewind.sources.csv import CsvLayout
 from gatewind.sources.streams import await_stream
 from gatewind.spec import text
@@ -93,18 +94,42 @@ def test_a_delivery_folder_gives_arrival_and_station(warehouse, landing):
     assert rejected(warehouse, "problem", "column_name") == [("too_long", "icao_code")]
 
 
-def test_each_file_is_taken_once_and_a_straggler_is_stamped_after_the_markers(warehouse, landing):
+def test_pieces_of_a_file_keep_its_name_and_line_numbers(warehouse, landing):
+    deliver(landing / "piece=2_big%3A1.csv" / "a.txt", FLIGHTS, "junk 2", raw_flight())
+    deliver(landing / "piece=4_big%3A1.csv" / "b.txt", FLIGHTS, raw_flight(), "junk 5")
+    assert ingest_files(warehouse, FLIGHTS, str(landing)).rows().count() == 2
+    assert rejected(warehouse, "file_name", "line_no") == [("big:1.csv", 2), ("big:1.csv", 5)]
+
+
+def test_each_file_is_taken_once_and_a_straggler_keeps_its_arrival(warehouse, landing):
     deliver(landing / "delivery=20240401T000000" / "a.csv", FLIGHTS, raw_flight(flight_number="1"))
     await_stream(ingest_new_files(warehouse, FLIGHTS, str(landing)))
-    warehouse.markers.advance("stage_flights", SECOND_LOAD)
+    STAGE_FLIGHTS.run(warehouse)
     straggler = landing / "delivery=20240201T000000" / "b.csv"
     deliver(straggler, FLIGHTS, raw_flight(flight_number="2"))
     os.utime(straggler, (1e9, 1e9))
     await_stream(ingest_new_files(warehouse, FLIGHTS, str(landing)))
-    assert rows_of(warehouse.table(FLIGHTS.raw).read(), "flight_number", "loaded_ts") == [
-        ("1", SECOND_LOAD),
-        ("2", SECOND_LOAD.replace(microsecond=1)),
-    ]
+    for rows in (warehouse.table(FLIGHTS.raw).read(), STAGE_FLIGHTS.run(warehouse).rows()):
+        assert rows_of(rows, "flight_number", "loaded_ts") == [("1", SECOND_LOAD), ("2", FIRST_LOAD)]
+
+
+@pytest.mark.parametrize("refreshes", [[(2, 3)], [(3,), (2,)]], ids=["together", "newer first"])
+def test_late_deliveries_count_in_the_order_of_their_arrival(warehouse, landing, refreshes):
+    deliver(landing / "april.csv", WEATHER, raw_report(local_datetime="05.01.2024 09:00"))
+    ingest_files(warehouse, WEATHER, str(landing / "april.csv"), SECOND_LOAD)
+    refresh_layers(warehouse)
+    sent = {2: ("50", "snow"), 3: ("5", "rain")}
+    for months in refreshes:
+        for month in months:
+            delay, phenomenon = sent[month]
+            rows = raw_flight(dep_delay_min=delay), raw_report(phenomena_observed=phenomenon)
+            for feed, row in zip((FLIGHTS, WEATHER), rows):
+                deliver(path := landing / f"{feed.name}{month}.csv", feed, row)
+                ingest_files(warehouse, feed, str(path), at(f"2024-0{month}-01"))
+        fact = refresh_layers(warehouse).rows()
+    staged = warehouse.table(FLIGHTS.staging).read()
+    assert rows_of(staged, "dep_delay_min", "loaded_ts") == [(5, at("2024-03-01"))]
+    assert rows_of(fact, "flight_actual_time", "weather_type_dk") == [(at("10:20"), "001000")]
 
 
 def test_weather_that_is_ingested_after_newer_flights_still_reaches_the_fact(warehouse, landing):

@@ -85,6 +85,15 @@ def test_either_end_may_match(prefer_first, expected):
     assert rows_of(joined, "trip", "name") == expected
 
 
+def test_a_gap_at_the_first_end_falls_back_to_the_second():
+    stored = [(1, at("08:00"), at("09:00"), 1), (1, at("11:00"), OPEN_END, 1), (2, at("08:00"), OPEN_END, 2)]
+    trips = frame("here int, there int, time timestamp_ntz", [(1, 2, at("09:00")), (1, 2, at("11:00"))])
+    joined = interval_join_any_key(
+        trips, frame(INTERVALS, stored), ["here", "there"], "key", "time", prefer_first=True
+    )
+    assert rows_of(joined, "time", "name") == [(at("09:00"), 2), (at("11:00"), 1)]
+
+
 @pytest.mark.usefixtures("each_join_strategy")
 def test_an_unknown_code_gets_no_key_and_keeps_its_row():
     airports = airport_dimension(frame(AIRPORTS, AIRPORT_ROWS))

@@ -5,6 +5,8 @@ import random
 import pytest
 
 from gatewind.operators import merge
+from gatewind.operators.tallies import union_all
+from gatewind.sources.files import materialize
 from gatewind.spec import Field, TableSpec
 from tests.building import FIRST_LOAD, SECOND_LOAD, THIRD_LOAD, frame
 from tests.comparing import plan_of, rows_of
@@ -43,6 +45,11 @@ def one_by_one(versions, correct):
     return sorted(stored.values())
 
 
+def after(stored, changes):
+    written = changes.where("load_action != 'kept'").drop("load_action")
+    return materialize(union_all([written, stored.join(written, "id", "anti")]))
+
+
 def test_corrections_act_as_if_they_were_upserted_in_order(versions):
     settled = merge.apply_corrections(frame(ITEMS, versions), ITEMS)
     assert rows_of(settled) == one_by_one(versions, correct=True)
@@ -87,9 +94,30 @@ def test_insert_if_absent_leaves_stored_keys_alone():
     ]
 
 
-def test_bystanders_are_split_off_only_for_a_batch_of_bounded_size():
+def test_batches_fold_into_a_table_alike_in_any_order(versions):
+    corrected = first_kept = frame(ITEMS, [])
+    for part in (versions[200:], versions[:120], versions[100:250]):
+        batch = frame(ITEMS, part)
+        folded = merge.fold_into(corrected, merge.fold_ranked_versions(batch, ITEMS), ITEMS)
+        claims = merge.claim_if_earlier(first_kept, merge.keep_first_version(batch, ITEMS), ITEMS)
+        corrected, first_kept = after(corrected, folded), after(first_kept, claims)
+    assert rows_of(corrected, *ITEMS.columns) == one_by_one(versions, correct=True)
+    assert rows_of(first_kept) == one_by_one(versions, correct=False)
+
+
+def test_restating_tells_each_difference():
+    stored = frame("id int, note string", [(1, None), (2, None), (3, "gone")])
+    wanted = frame("id int, note string", [(1, None), (2, "set"), (4, "new")])
+    assert rows_of(merge.restate(stored, wanted, ["id"])) == [
+        (1, None, "kept"),
+        (2, "set", "updated"),
+        (3, "gone", "deleted"),
+        (4, "new", "inserted"),
+    ]
+
+
+@pytest.mark.usefixtures("each_join_strategy")
+@pytest.mark.parametrize("batch_rows", [2, 10**9])
+def test_a_batch_meets_the_same_stored_rows_whatever_its_size(batch_rows):
     target, batch = frame("id int", zip([1, 2, 3])), frame("id int", zip([3, 4]))
-    small = merge.split_off_bystanders(target, batch, ["id"], batch_rows=2)
-    assert list(map(rows_of, small)) == [[(3,)], [(1,), (2,)]]
-    large = merge.split_off_bystanders(target, batch, ["id"], batch_rows=10**9)
-    assert list(map(rows_of, large)) == [[(1,), (2,), (3,)], []]
+    assert rows_of(merge.possible_matches(target, batch, ["id"], batch_rows, materialize)) == [(3,)]

@@ -12,9 +12,9 @@ from gatewind.operators.history import OPEN_END
 from gatewind.plans import schemas
 from gatewind.plans.dataset import Dataset
 from gatewind.plans.feeds import FEEDS, FLIGHTS, WEATHER
-from gatewind.plans.staging import FLIGHT_RECORDS
+from gatewind.plans.staging import FLIGHT_RECORDS, STAGE_FLIGHTS
 from gatewind.sources.streams import Pace, await_stream
-from gatewind.sources.tables import Table
+from gatewind.sources.tables import Draft
 from gatewind.streaming import boards, layers
 from tests.building import (
     INPUT_TABLES,
@@ -42,16 +42,16 @@ def crash_and_restart(monkeypatch):
     """Runs a stream until it has just published to a table, fails it there, and runs it again."""
 
     def run(start, spec):
-        publish = Table.publish
+        publish = Draft.publish
 
-        def publish_and_fail(table, version):
-            published = publish(table, version)
-            if table.spec.name == spec.name:
+        def publish_and_fail(draft, *checks):
+            published = publish(draft, *checks)
+            if draft.table.spec.name == spec.name:
                 raise OSError("made-up crash")
             return published
 
         with monkeypatch.context() as patch:
-            patch.setattr(Table, "publish", publish_and_fail)
+            patch.setattr(Draft, "publish", publish_and_fail)
             with pytest.raises(StreamingQueryException, match="made-up crash"):
                 await_stream(start())
         await_stream(start())
@@ -81,6 +81,24 @@ def test_flight_files_may_come_in_any_order(tmp_path, crash_and_restart):
     assert warehouse.table(FLIGHTS.quarantine).read().count() == 1
 
 
+@pytest.mark.usefixtures("each_join_strategy")
+@pytest.mark.parametrize("with_ranks", [True, False])
+def test_a_stream_continues_a_table_that_was_loaded_in_batch(tmp_path, with_ranks):
+    flights = [raw_flight(flight_number=number) for number in "12"]
+    warehouse = fed_warehouse(tmp_path / "root", flights)
+    table = warehouse.table(FLIGHTS.staging)
+    if with_ranks:
+        STAGE_FLIGHTS.run(warehouse)
+    else:
+        table.restore(FLIGHTS.staged(warehouse.raw_source(FLIGHTS)))
+    untouched, _ = rows_of(table.read())
+    correction = raw_flight(flight_number="2", reporting_airline="ZZ", dep_delay_min="50")
+    deliver(tmp_path / "landing" / APRIL / "a.csv", FLIGHTS, correction)
+    await_stream(layers.stream_upsert_flights(warehouse, str(tmp_path / "landing")))
+    assert rows_of(table.read())[0] == untouched
+    assert rows_of(table.read(), "reporting_airline", "dep_delay_min") == [("QQ", 5), ("QQ", 50)]
+
+
 def test_history_catches_up_when_a_batch_died_after_staging(tmp_path, crash_and_restart):
     warehouse, landing = fed_warehouse(tmp_path / "root"), tmp_path / "landing"
 

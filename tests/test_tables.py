@@ -1,22 +1,20 @@
-"""Stored tables: loads are checked, all or nothing, and safe against rivals and retries."""
+"""Stored tables: loads write only their changes, are checked, and are safe against retries."""
 
+import random
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime, timedelta
 from functools import partial
 
 import pytest
 from pyspark import TaskContext
 
 from gatewind.operators.constraints import ConstraintViolation
-from gatewind.operators.merge import upsert
-from gatewind.plans.fact import upsert_concurrently
-from gatewind.session import run_together
-from gatewind.sources.files import Location, WorkFolder, materialize, shared_folder
-from gatewind.sources.journal import Journal
-from gatewind.sources.markers import Markers
-from gatewind.sources.tables import Table, snapshot_table
+from gatewind.operators.merge import upsert, with_action
+from gatewind.sources.files import WorkFolder, materialize, shared_folder
+from gatewind.sources.markers import Marker, Markers
+from gatewind.sources.tables import Table, publish_view, snapshot_table
 from gatewind.spec import Field, TableSpec, text
-from tests.building import FIRST_LOAD, SECOND_LOAD, frame
+from tests.building import FIRST_LOAD, SECOND_LOAD, THIRD_LOAD, frame
 from tests.comparing import rows_of
 
 NOTES = TableSpec(
@@ -45,9 +43,10 @@ def table(spark, tmp_path):
 
 
 @pytest.mark.usefixtures("each_join_strategy")
-def test_an_upsert_writes_only_the_months_that_it_touches(table):
+def test_an_upsert_writes_only_the_rows_of_its_batch(table):
     load = table.upsert(notes("new", JAN_1, MAR_1, load=SECOND_LOAD), previous=["note"])
-    assert load.months == table.months(loaded_after=FIRST_LOAD) == {"2024-01", "2024-03"}
+    assert load.months == table.changes(after_load=1).months == {"2024-01", "2024-03"}
+    assert rows_of(load.rows_written(), "day") == [(JAN_1,), (MAR_1,)]
     assert rows_of(load.rows_with_actions(["note"]).drop("loaded_ts")) == [
         (JAN_1, "new", "updated", "old"),
         (JAN_2, "old", "kept", "old"),
@@ -73,8 +72,7 @@ def test_a_refused_load_leaves_no_trace(table, tmp_path, write, note, days, comp
     assert set(tmp_path.rglob("*")) == files
 
 
-@pytest.mark.usefixtures("each_join_strategy")
-def test_a_large_month_is_written_by_many_tasks(spark, tmp_path, configure):
+def test_compaction_spreads_a_large_month_over_many_files(spark, tmp_path, configure):
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
     configure("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
     spec = replace(NOTES.extended(Field("id", "bigint")), key=("day", "id"))
@@ -82,28 +80,76 @@ def test_a_large_month_is_written_by_many_tasks(spark, tmp_path, configure):
         "id", "DATE '2024-01-01' AS day", "'new' AS note", "TIMESTAMP_NTZ '2024-02-01' AS loaded_ts"
     )
     table = Table(spark, tmp_path, spec)
-    for write in (table.overwrite, table.upsert):
-        per_file = write(rows).rows().groupBy("_metadata.file_path").count()
-        assert max(rows_of(per_file, "count")) < (10_000,)
+    table.overwrite(rows)
+    table.upsert(rows.where("id % 100 = 0"))
+    files = table.compact().rows().inputFiles()
+    per_file = spark.read.parquet(*files).groupBy("_metadata.file_path").count()
+    assert max(rows_of(per_file, "count")) < (10_000,)
 
 
-def test_a_load_of_nothing_new_makes_no_version(table):
+def test_a_load_of_nothing_new_adds_no_folder(table):
     table.upsert(notes("new"))
     table.insert_absent(notes("new", JAN_1))
-    assert table.version().number == 1
+    assert len(table.loads()) == 1
+
+
+def test_merged_rows_are_checked_too(table):
+    def blank(stored, batch):
+        return with_action(stored.replace("old", None), "updated")
+
+    with pytest.raises(ConstraintViolation, match="'note'"):
+        table.merge(notes("new", JAN_1), blank)
+
 
+def test_rows_without_a_load_time_get_one(table):
+    table.upsert(notes("new", JAN_1, MAR_1).drop("loaded_ts"), load_ts=THIRD_LOAD)
+    table.append(notes("now", date(2024, 4, 1)).drop("loaded_ts"))
+    *stamps, now = (row[-1] for row in rows_of(table.read()))
+    assert stamps == [THIRD_LOAD, FIRST_LOAD, FIRST_LOAD, THIRD_LOAD]
+    assert abs(now - datetime.now()) < timedelta(days=1)
 
-def test_a_reader_keeps_the_version_that_it_opened(table):
+
+def test_a_reader_keeps_the_rows_that_it_opened(table):
     opened = table.read()
+    table.upsert(notes("new", JAN_1))
     table.overwrite(notes("new", MAR_1))
-    assert rows_of(opened) == rows_of(table.read(version=1))
     assert rows_of(opened, "note") == [("old",)] * 3
 
 
-def test_a_repeated_append_replaces_its_first_attempt(table):
+def test_a_repeated_append_adds_only_what_its_first_attempt_lacked(table):
     table.append(notes("one", MAR_1), label="batch 7")
-    table.append(notes("two", MAR_1), label="batch 7")
-    assert rows_of(table.read(["2024-03"]), "note") == [("two",)]
+    table.append(notes("one", MAR_1, date(2024, 3, 2)), label="batch 7")
+    assert rows_of(table.read(["2024-03"]), "day") == [(MAR_1,), (date(2024, 3, 2),)]
+
+
+def test_any_run_of_loads_reads_alike_in_python_and_through_a_view(spark, tmp_path):
+    table, dice, expected = Table(spark, tmp_path / "a b", NOTES), random.Random(4), {}
+    assert publish_view(spark, "notes", table.definition()).count() == 0
+    reader, days = spark.newSession(), [date(2024, 1 + n % 3, 1 + n) for n in range(8)]
+    for step in range(9):
+        chosen = dice.sample(days, 3)
+        if step % 3 == 2:
+            table.delete(table.read().join(notes("x", *chosen), "day", "semi"))
+            expected = {day: note for day, note in expected.items() if day not in chosen}
+        else:
+            table.upsert(notes(str(step), *chosen))
+            expected |= dict.fromkeys(chosen, str(step))
+        if step == 3:
+            cursor = table.changes().last_load
+        assert rows_of(table.read(), "day", "note") == sorted(expected.items())
+        assert rows_of(reader.table("notes")) == rows_of(table.read())
+    changed = sorted((day, note) for day, note in expected.items() if note > "3")
+    assert rows_of(table.changes(cursor).rows, "day", "note") == changed
+    table.compact()
+    assert rows_of(table.changes(cursor).rows, "day", "note") == changed
+
+
+def test_a_table_without_a_key_loses_whole_loads(spark, tmp_path):
+    table = Table(spark, tmp_path, replace(NOTES, key=(), month_of="loaded_ts"))
+    table.append(notes("one", JAN_1, JAN_1).union(notes("two", JAN_1, load=SECOND_LOAD)))
+    table.delete(table.read().where("note = 'one'"))
+    table.append(notes("one", JAN_2))
+    assert rows_of(table.read(), "day", "note") == [(JAN_1, "two"), (JAN_2, "one")]
 
 
 def test_a_snapshot_replaces_the_last_unless_told_to_keep_it(table):
@@ -112,35 +158,25 @@ def test_a_snapshot_replaces_the_last_unless_told_to_keep_it(table):
     assert snapshot_table(table, notes("new")).count() == 0
 
 
-def test_compaction_keeps_the_rows_and_names_the_folders_it_retired(table):
-    appended = table.append(notes("new", date(2024, 1, 3)))
-    compacted = table.compact()
-    assert rows_of(compacted.rows()) == rows_of(appended.rows())
-    assert sorted(part.month for part in compacted.after.parts) == ["2024-01", "2024-02"]
-    retired = appended.after.parts - compacted.after.parts
-    assert table.expired_folders(1) == sorted(f"{table.path}/{part.folder}" for part in retired)
-    assert table.expired_folders(2) == []
-
+def test_after_compaction_a_plain_read_gives_the_current_rows(spark, table):
+    revised = table.upsert(notes("new", JAN_1, date(2024, 1, 3)))
+    table.compact()
+    first, *_, last = table.loads()
+    plain = spark.read.parquet(last.generation_path)
+    assert rows_of(plain, *NOTES.columns) == rows_of(table.read()) == rows_of(revised.rows())
+    assert table.retired_folders() == [first.generation_path]
+    assert table.changes(after_load=2).rows.count() == 0
+    assert not table.compact().written
 
-def test_a_writer_that_loses_the_race_builds_on_the_winner(spark, table):
-    rivals = [notes("won", JAN_2)]
 
+def test_a_second_writer_at_the_same_time_is_refused(spark, table, tmp_path):
     def let_a_rival_in(_):
-        if rivals:
-            Table(spark, table.root, NOTES).upsert(rivals.pop())
+        Table(spark, tmp_path, NOTES).upsert(notes("won", JAN_2))
 
     rule = partial(upsert, key=NOTES.key, updates=NOTES.updates)
-    load = table.merge(notes("new", JAN_1), rule, audit=let_a_rival_in)
-    assert load.after.number == 3
-    assert rows_of(table.read(), "day", "note") == [(JAN_1, "new"), (JAN_2, "won"), (FEB_1, "old")]
-
-
-def test_every_version_of_a_shared_table_holds_whole_loads_only(table):
-    days = {f"w{day}": [date(2024, month, day) for month in (1, 2, 3)] for day in (11, 12, 13)}
-    upsert_concurrently(table, [notes(writer, *own) for writer, own in days.items()])
-    for number in range(1, 5):
-        counts = table.read(version=number).groupBy("note").count()
-        assert rows_of(counts, "count") == [(3,)] * number
+    with pytest.raises(RuntimeError, match="another writer"):
+        table.merge(notes("new", JAN_1), rule, audit=let_a_rival_in)
+    assert rows_of(table.read(), "day", "note") == [(JAN_1, "old"), (JAN_2, "won"), (FEB_1, "old")]
 
 
 def test_tasks_that_die_while_writing_double_no_row(spark, tmp_path):
@@ -150,17 +186,14 @@ def test_tasks_that_die_while_writing_double_no_row(spark, tmp_path):
             raise OSError("made-up loss of an executor")
 
     rows = notes("new", JAN_1, JAN_2, FEB_1)
-    load = Table(spark, tmp_path, NOTES).upsert(rows.mapInArrow(die_once, NOTES.ddl), grouped=True)
+    load = Table(spark, tmp_path, NOTES).upsert(rows.mapInArrow(die_once, NOTES.ddl))
     assert rows_of(load.rows()) == rows_of(rows)
 
 
-def test_no_revision_of_a_journal_is_lost(spark, tmp_path):
-    def count_up():
-        for _ in range(5):
-            Journal(Location(spark, tmp_path)).revise(lambda old: {"n": old.get("n", 0) + 1})
-
-    run_together(spark, *[count_up] * 6)
-    assert Journal(Location(spark, tmp_path)).latest() == (30, {"n": 30})
+def test_the_last_of_many_runs_is_the_marker(spark, tmp_path):
+    for run in range(1, 12):
+        Markers(spark, tmp_path).advance("flow", FIRST_LOAD, {"source": run})
+        assert Markers(spark, tmp_path).marker("flow") == Marker(FIRST_LOAD, {"source": run})
 
 
 def test_a_marker_never_moves_back(spark, tmp_path):
@@ -173,7 +206,6 @@ def test_a_work_folder_removes_only_itself(spark, tmp_path):
     (tmp_path / "theirs").write_text("keep")
     with WorkFolder(spark, tmp_path) as work:
         work.materialize(notes("new", JAN_1))
-        work.discard_children(["..", "../theirs"])
     assert [path.name for path in tmp_path.iterdir()] == ["theirs"]
 
 
