@@ -94,7 +94,7 @@ class ChainTails:
     """The part of a history that a change at some starts can affect.
 
     For each key of the `starts`, that is its chain from the version that reaches the earliest.
-    `store` keeps one row per key.
+    `since` is the earliest of all, or None. `store` keeps one row per key.
     """
 
     def __init__(
@@ -104,18 +104,25 @@ class ChainTails:
         earliest = store(starts.groupBy(*keys).agg(F.min(START).alias("_since")))
         limits = (F.array(F.min(name), F.max(name)) for name in keys)
         totals = earliest.agg(*size_aggregates(earliest.schema), F.min("_since"), *limits)
-        count, text_bytes, self._since, *self._limits = totals.first()
-        self._earliest = join_side(earliest, Size(count, text_bytes))
+        self._count, text_bytes, self.since, *self._limits = totals.first()
+        self._earliest = join_side(earliest, Size(self._count, text_bytes))
 
     def of(self, history: DataFrame) -> DataFrame:
-        """Those versions. The overall bounds are literals, so the scan skips files outside them."""
-        if self._since is None:
-            return history.where("false")
-        near = history.where(F.col(END) >= instant(min(self._since, OPEN_END)))
+        """Those versions."""
+        return self._reaching(history).select(history.columns)
+
+    def begin_in(self, history: DataFrame) -> bool:
+        """Whether the latest part of a history goes back far enough to hold all of them."""
+        earlier = self._reaching(history).where(F.col(START) < F.col("_since"))
+        return earlier.select(self._keys).distinct().count() == self._count
+
+    def _reaching(self, history: DataFrame) -> DataFrame:
+        """The overall bounds are literals, so that they apply in the scan."""
+        near = history.where(F.col(END) >= instant(min(self.since or OPEN_END, OPEN_END)))
         for name, limits in zip(self._keys, self._limits):
             near = near.where(F.col(name).between(*limits))
         reaches = (F.col(END) >= F.col("_since")) | is_open()
-        return near.join(self._earliest, self._keys).where(reaches).select(history.columns)
+        return near.join(self._earliest, self._keys).where(reaches)
 
 
 def scd2_repair_chain(history: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -41,7 +41,7 @@ def follow_airports(warehouse: Warehouse, listed: DataFrame) -> Warehouse:
     """
     table, listed = warehouse.table(AIRPORTS), listed.select(AIRPORTS.columns)
     if not table.exists():
-        table.overwrite(listed, audit=lambda rows: airport_dimension(rows).check())
+        table.overwrite(listed, audit=lambda load: airport_dimension(load.rows()).check())
     elif not listed.exceptAll(stored := table.read()).isEmpty():
         airport_dimension(listed).check()
         with WorkFolder(warehouse.spark) as work:

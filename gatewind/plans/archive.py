@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatewind.operators.history import enforce_chain, scd2_close_open, scd2_repair_chain
+from gatewind.operators.history import scd2_close_open, scd2_repair_chain
 from gatewind.operators.sizing import broadcast_if_small
 from gatewind.operators.tallies import count_each
-from gatewind.plans.detail import PER_AIRPORT
+from gatewind.plans.detail import PER_AIRPORT, has_whole_chains
 from gatewind.plans.flows import with_quarantine
 from gatewind.plans.schemas import CLASHING_VERSIONS, WEATHER_HISTORY
 from gatewind.plans.warehouse import Warehouse
@@ -23,10 +23,7 @@ def close_open_versions(history: Table, batch: DataFrame) -> Load:
 
 def repair_history(history: Table) -> Load:
     """Mend gaps, overlaps and stray open versions by changing ends only."""
-    return history.apply(
-        scd2_repair_chain(history.read(), PER_AIRPORT),
-        audit=lambda repaired: enforce_chain(repaired, PER_AIRPORT),
-    )
+    return history.apply(scd2_repair_chain(history.read(), PER_AIRPORT), audit=has_whole_chains)
 
 
 def append_unless_clashing(warehouse: Warehouse, offered: DataFrame) -> DataFrame:

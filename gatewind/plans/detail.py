@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from bisect import bisect
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from gatewind.functions.flags import (
 from gatewind.operators.columns import null_unless
 from gatewind.operators.history import (
     END,
+    OPEN_END,
     START,
     ChainTails,
     enforce_chain,
@@ -37,7 +40,7 @@ from gatewind.plans.schemas import (
 from gatewind.plans.settings import DEFAULTS, Settings
 from gatewind.plans.warehouse import Warehouse
 from gatewind.sources.files import WorkFolder
-from gatewind.sources.tables import Load, Table
+from gatewind.sources.tables import Audit, Load, Table
 
 # The words in a weather report that set each flag.
 WEATHER_KEYWORDS = {
@@ -137,18 +140,16 @@ def weather_versions(observations: DataFrame) -> DataFrame:
 def splice_history(table: Table, observations: DataFrame) -> Load:
     """Add classified observations to stored history, if their airports' chains are then whole.
 
-    An observation replaces a stored one of the same airport and time. Of the stored history, only
-    those airports' versions from their earliest new one on are read and checked.
+    An observation replaces a stored one of the same airport and time. Only those airports' versions
+    from their earliest new one on are checked, and earlier months aren't read.
     """
     if not table.parts():
         first_versions = with_action(weather_versions(observations), INSERTED)
-        return table.apply(first_versions, audit=lambda history: enforce_chain(history, PER_AIRPORT))
+        return table.apply(first_versions, audit=has_whole_chains)
     with WorkFolder(table.spark) as work:
-        tails = ChainTails(observations, PER_AIRPORT, work.materialize)
-        return table.apply(
-            scd2_apply(tails.of(table.read()), observations, PER_AIRPORT, replace_stored=True),
-            audit=lambda history: enforce_chain(tails.of(history), PER_AIRPORT),
-        )
+        stored, audit = _chain_tails(table, observations, work)
+        spliced = scd2_apply(stored, observations, PER_AIRPORT, replace_stored=True)
+        return table.apply(spliced, audit=audit)
 
 
 def restate_history(table: Table, observations: DataFrame, dropped: DataFrame) -> Load:
@@ -156,14 +157,34 @@ def restate_history(table: Table, observations: DataFrame, dropped: DataFrame) -
     key = list(WEATHER_HISTORY.key)
     touched = observations.select(key).union(dropped.select(key))
     with WorkFolder(table.spark) as work:
-        tails = ChainTails(touched, PER_AIRPORT, work.materialize)
-        stored = work.materialize(tails.of(table.read()))
+        stored, audit = _chain_tails(table, touched, work)
+        stored = work.materialize(stored)
         remaining = stored.join(touched.distinct(), key, "anti").drop(END)
-        return table.restate(
-            stored,
-            weather_versions(remaining.unionByName(observations)),
-            audit=lambda history: enforce_chain(tails.of(history), PER_AIRPORT),
-        )
+        wanted = weather_versions(remaining.unionByName(observations))
+        return table.restate(stored, wanted, audit=audit)
+
+
+def has_whole_chains(load: Load) -> None:
+    """An audit of all the history that a load leaves."""
+    enforce_chain(load.rows(), PER_AIRPORT)
+
+
+def _chain_tails(table: Table, starts: DataFrame, work: WorkFolder) -> tuple[DataFrame, Audit]:
+    """The stored versions that a change at these starts can affect, and an audit of just those.
+
+    A version lies in the month of its start, so the search goes back from the starts' first month,
+    in growing steps, for as long as some airport has been silent.
+    """
+    tails, months = ChainTails(starts, PER_AIRPORT, work.materialize), sorted(table.months())
+    first, step = bisect(months, (tails.since or OPEN_END).isoformat()) - 1, 1
+    while first > 0 and not tails.begin_in(table.read(months[first:])):
+        first, step = first - step, 2 * step
+    months = months[max(first, 0) :]
+
+    def audit(load: Load) -> None:
+        enforce_chain(tails.of(load.rows({*months, *load.months})), PER_AIRPORT)
+
+    return tails.of(table.read(months)), audit
 
 
 def _write_flights(warehouse: Warehouse, increment: Increment) -> Load:

@@ -63,7 +63,7 @@ def weather_type_usage(types: DataFrame, versions: DataFrame) -> DataFrame:
 
 def add_airports(table: Table, airports: DataFrame) -> Load:
     """Store the airports whose key is new, unless that would give a code a second key."""
-    return table.insert_absent(airports, audit=lambda rows: airport_dimension(rows).check())
+    return table.insert_absent(airports, audit=lambda load: airport_dimension(load.rows()).check())
 
 
 def with_unknown_codes(airports: DataFrame, codes: DataFrame) -> DataFrame:

@@ -40,8 +40,8 @@ from gatewind.spec import LOADED_TS, TableSpec
 
 log = logging.getLogger(__name__)
 
-# Gets the table as a load would leave it, and raises to refuse the load.
-Audit = Callable[[DataFrame], object]
+# Gets a load that is written but not yet published, and raises to refuse it.
+Audit = Callable[["Load"], object]
 
 # Gets the stored rows that a batch may match, and the batch. Returns rows with a `load_action`.
 MergeRule = Callable[[DataFrame, DataFrame], DataFrame]
@@ -309,9 +309,9 @@ class Load:
         """The months that got new files."""
         return months_of(self.written)
 
-    def rows(self) -> DataFrame:
-        """The table as this write left it."""
-        return self.table.rows_of([*self.found, *self.written])
+    def rows(self, months: Collection[str] | None = None) -> DataFrame:
+        """The table as this write left it, in all months or some."""
+        return self.table.rows_of(in_months([*self.found, *self.written], months))
 
     def rows_before(self) -> DataFrame:
         """The rows that this write built on."""
@@ -379,7 +379,7 @@ class Draft:
         if not (self.parts or self._starts_generation or even_if_empty):
             return Load(table, self.stored, ())
         if audit:
-            audit(table.rows_of([*self.stored, *self.parts]))
+            audit(Load(table, self.stored, self.parts))
         if any(load.number >= target.number for load in table.loads()):
             raise RuntimeError(f"another writer has loaded {table.spec.name} meanwhile")
         Location(table.spark, self.load.path).move_to(Location(table.spark, target.path))

@@ -9,14 +9,14 @@ from pyspark.sql import DataFrameWriter
 from gatewind import refresh_layers
 from gatewind.plans import queries as loads
 from gatewind.plans.dataset import Dataset
-from gatewind.plans.detail import splice_history
+from gatewind.plans.detail import has_whole_chains, splice_history
 from gatewind.plans.fact import FACT
 from gatewind.plans.refresh import FLOWS
 from gatewind.plans.schemas import WEATHER_HISTORY
 from gatewind.recipes.loading import previewed_weather_insert
 from gatewind.sources.tables import Table
 from tests.building import at, frame, version
-from tests.comparing import plan_of
+from tests.comparing import plan_of, rows_of
 
 UNSCALABLE_STEPS = "CartesianProduct|BroadcastNestedLoopJoin|EvalPython|SinglePartition"
 
@@ -35,7 +35,8 @@ def written_plans(monkeypatch):
 
 
 def pushed_filters(plan: str, table: str) -> list[str]:
-    return re.findall(rf"Location: .*{table}.*\n(?:PushedFilters: (.*))?", plan)
+    scan = rf"Location: .*{table}.*\n(?:PartitionFilters: .*\n)?"
+    return re.findall(scan + "(?:PushedFilters: (.*))?", plan)
 
 
 def test_an_incremental_refresh_has_scalable_plans_and_writes_only_changes(
@@ -56,14 +57,28 @@ def test_an_incremental_refresh_has_scalable_plans_and_writes_only_changes(
 def test_the_marker_reaches_every_raw_scan(spark, odd_dir, written_plans, query):
     plans = [plan_of(query(spark, odd_dir)), *written_plans]
     filters = [found for plan in plans for found in pushed_filters(plan, "raw_weather")]
-    assert filters and all(re.search(r"(GreaterThan|LessThanOrEqual)\(loaded_ts", one) for one in filters)
+    bound = re.compile(r"(GreaterThan|LessThanOrEqual)\(loaded_ts")
+    assert filters and all(map(bound.search, filters))
 
 
-def test_a_batch_of_one_airport_reads_only_the_end_of_its_history(spark, tmp_path, written_plans):
-    table, starts = Table(spark, tmp_path, WEATHER_HISTORY), [at("10:00") + timedelta(n) for n in range(99)]
-    stored = [version(airport, start) for airport in range(9) for start in starts[:-1]]
-    splice_history(table, frame(WEATHER_HISTORY, stored))
-    splice_history(table, frame(WEATHER_HISTORY, [version(4, starts[-1])]))
+@pytest.mark.parametrize(("airport", "months_read"), [(4, ["04"]), (9, ["03", "04"])])
+def test_a_batch_of_one_airport_reads_only_the_end_of_its_history(
+    spark, tmp_path, written_plans, airport, months_read
+):
+    table = Table(spark, tmp_path, WEATHER_HISTORY)
+    *days, newest = [at("10:00") + timedelta(days=n) for n in range(99)]
+    stored = [version(steady, day) for steady in range(9) for day in days]
+    splice_history(table, frame(WEATHER_HISTORY, [*stored, version(9, at("2024-03-31 23:59"))]))
+    # The files of the other months are spoilt on purpose, so that reading them fails.
+    files = {path: path.read_bytes() for path in tmp_path.rglob("*.parquet")}
+    for path in files:
+        if path.parent.name[-2:] not in months_read:
+            path.write_bytes(b"not Parquet")
+    load = splice_history(table, frame(WEATHER_HISTORY, [version(airport, newest)]))
+    for path, content in files.items():
+        path.write_bytes(content)
+    assert rows_of(load.rows_written(), "load_action") == [("closed",), ("inserted",)]
+    has_whole_chains(load)
     filters = [found for plan in written_plans for found in pushed_filters(plan, "dds/weather")]
-    bounds = ("GreaterThanOrEqual(date_end,2024-04-12", "OrEqual(airport_dk,4)")
+    bounds = ("GreaterThanOrEqual(date_end,2024-04-12", f"OrEqual(airport_dk,{airport})")
     assert filters and all(bound in found for found in filters for bound in bounds)
