@@ -102,7 +102,7 @@ def learn_languages(
         raise ValueError(f"{label_column} has more than {MAX_LANGUAGES} values")
     tasks = ceil(sum(min(size, sample_docs) for size in sizes.values()) / _TRAINING_TASK_DOCS)
     sample = texts.where(F.pmod(F.xxhash64("data"), _by_label(sizes)) < sample_docs)
-    sample = sample.repartition(max(tasks, 1), "data").distinct()
+    sample = sample.distinct().repartition(max(tasks, 1), "data")
     with WorkFolder(labelled.sparkSession) as work:
         tallies = sample.mapInArrow(_tally_grams, "label string, gram long, n long")
         counts = work.materialize(tallies.groupBy("label", "gram").agg(F.sum("n").alias("n")))
