@@ -1,4 +1,4 @@
-"""NumPy steps for runs, ranges and bits, used inside tasks."""
+"""NumPy steps for runs, ranges, words and bits, used inside tasks."""
 
 from __future__ import annotations
 
@@ -6,6 +6,12 @@ from collections.abc import Iterator
 
 import numpy as np
 
+# 2^64 over the golden ratio. Multiplying by it spreads a value's bits over all higher ones.
+MIXER = np.uint64(0x9E3779B97F4A7C15)
+
+# Lower-cases A to Z, and turns every ASCII byte but letters and digits into a space.
+_FOLD = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
+
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.float64)
 
 
@@ -29,6 +35,12 @@ def run_heads(values: np.ndarray) -> np.ndarray:
     return heads
 
 
+def run_slices(values: np.ndarray) -> Iterator[slice]:
+    """Where each run of equal values lies."""
+    bounds = [*np.flatnonzero(run_heads(values)).tolist(), len(values)]
+    return map(slice, bounds, bounds[1:])
+
+
 def sort_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Non-negative keys in stable order, and the place that each came from.
 
@@ -57,6 +69,18 @@ def merge_spans(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.n
     return starts[np.append(True, gaps)], stops[np.append(gaps, True)]
 
 
+def word_bounds(texts: list[bytes]) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
+    """The texts in one string, the starts and stops of its words, and the texts' `offsets_of`.
+
+    A word is a run of ASCII letters, digits and non-ASCII characters, with A to Z lower-cased. All
+    other bytes become spaces.
+    """
+    folded = b" ".join([b"", *texts, b""]).translate(_FOLD)
+    in_word = np.frombuffer(folded, np.uint8) != ord(" ")
+    edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
+    return folded, edges[::2], edges[1::2], offsets_of([len(text) + 1 for text in texts]) + 1
+
+
 def count_bits(masks: np.ndarray, owners: np.ndarray, n_owners: int) -> np.ndarray:
     """For each owner, how many of its masks have each bit. A mask is a row of bytes, low first."""
     bins = owners * 256

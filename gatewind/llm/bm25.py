@@ -1,36 +1,114 @@
-"""A BM25 inverted index over one shard of documents, queried by its own documents.
+"""BM25 over a sharded corpus: statistics of all documents, and an inverted index for each shard.
 
-After Robertson and Zaragoza, "The probabilistic relevance framework: BM25 and beyond", 2009.
+After Robertson and Zaragoza, "The probabilistic relevance framework: BM25 and beyond", 2009. Topics
+are drawn as in Moulton and Jiang, "Maximally consistent sampling and the Jaccard index of
+probability distributions", 2018.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from gatewind.llm.arrays import MIXER, offsets_of, ranges, run_heads, sort_with_order, word_bounds
+from gatewind.llm.tasks import Batches, text_portions
 
-from gatewind.llm.arrays import bounded_slices, offsets_of, ranges, sort_with_order
+# Terms are counted in so many slots, by their hashes, which keeps a table of counts to 2 MiB.
+TERM_SLOTS = 2**18
 
 K1, B = 1.2, 0.75
 
-_PORTION_WORDS = 2**16
+_TERM_BITS = 40
+_PORTION_BYTES = 2**18
+
+
+@dataclass(frozen=True)
+class Postings:
+    """Each pair of a text and a term of it, in that order, and how often it occurs there.
+
+    A term is the hash of a word, as `word_bounds` finds it. `lengths` counts each text's words.
+    """
+
+    docs: np.ndarray
+    terms: np.ndarray
+    counts: np.ndarray
+    lengths: np.ndarray
+
+    @classmethod
+    def of(cls, texts: list[bytes]) -> Postings:
+        folded, starts, stops, origins = word_bounds(texts)
+        lengths = np.diff(np.searchsorted(starts, origins))
+        pairs = np.repeat(np.arange(len(texts)) << _TERM_BITS, lengths)
+        pairs |= _word_hashes(folded, starts, stops)
+        pairs, counts = np.unique(pairs, return_counts=True)
+        docs, terms = pairs >> _TERM_BITS, pairs & 2**_TERM_BITS - 1
+        return cls(docs, terms, counts.astype(np.float32), lengths)
+
+
+@dataclass(frozen=True)
+class CorpusStatistics:
+    """The inverse document frequency of each slot's terms, and the corpus's totals."""
+
+    rarity: np.ndarray
+    n_docs: int
+    n_words: int
+    n_bytes: int
+
+    @classmethod
+    def gather(cls, texts: DataFrame) -> CorpusStatistics:
+        """Count all of the binary column `data`. Each task adds up its own rows first."""
+        tallies = texts.select("data").mapInArrow(_tally, "slot long, n long")
+        holders, totals = np.split(slot_totals(tallies, TERM_SLOTS + 3), [TERM_SLOTS])
+        n_docs, n_words, n_bytes = totals.tolist()
+        rarity = np.log((n_docs + 1) / (np.minimum(holders, n_docs) + 0.5))
+        return cls(rarity.astype(np.float32), n_docs, n_words, n_bytes)
+
+    def weights(self, postings: Postings) -> np.ndarray:
+        """What each posting adds to its text's score, when a query has its term."""
+        rarity, counts = self.rarity.take(postings.terms & TERM_SLOTS - 1), postings.counts
+        damping = K1 * (1 - B + B * self.n_docs / (self.n_words or 1) * postings.lengths)
+        return rarity * counts * (K1 + 1) / (counts + damping.astype(np.float32)[postings.docs])
+
+    def topics(self, texts: pa.Array) -> np.ndarray:
+        """One term of each text, drawn by its weight; 0 for a text without any.
+
+        A term has the same luck in every text, so texts draw the same one about as often as their
+        weights overlap.
+        """
+        topics = np.zeros(len(texts), np.int64)
+        for rows, some in text_portions(texts, _PORTION_BYTES):
+            postings, best = Postings.of(some), np.zeros(len(some))
+            draws = self.weights(postings) / -np.log((postings.terms + 0.5) / 2**_TERM_BITS)
+            np.maximum.at(best, postings.docs, draws)
+            drawn = np.flatnonzero(draws == best[postings.docs])
+            topics[rows.start + postings.docs[drawn]] = postings.terms[drawn]
+        return topics
 
 
 class Bm25Index:
-    """Document i has the words `terms[firsts[i]:firsts[i + 1]]`; a negative one is no term."""
-
-    def __init__(self, terms: np.ndarray, firsts: np.ndarray):
-        self._size = len(firsts) - 1
-        docs, self._terms, counts = _term_counts(terms, firsts)
-        lengths = np.bincount(docs, counts, self._size)
-        holders = np.bincount(self._terms)
-        rarity = np.log1p((self._size - holders + 0.5) / (holders + 0.5))
-        # A term that only one document has can't lead to another.
-        rarity = np.where(holders > 1, rarity, 0).astype(np.float32)
-        damping = (K1 * (1 - B + B * lengths / (lengths.mean() or 1))).astype(np.float32)
-        self._weights = rarity[self._terms] * counts * (K1 + 1) / (counts + damping[docs])
-        self._first_terms = np.searchsorted(docs, np.arange(self._size + 1, dtype=docs.dtype))
-        by_term = sort_with_order(self._terms)[1]
-        self._posted_docs, self._posted_weights = docs[by_term], self._weights[by_term]
-        self._first_postings, self._holders = offsets_of(holders), holders
+    """The inverted index of one shard's texts, which are also its queries."""
+
+    def __init__(self, texts: pa.Array, statistics: CorpusStatistics):
+        self._size, parts = len(texts), []
+        for rows, some in text_portions(texts, _PORTION_BYTES):
+            found = Postings.of(some)
+            docs = found.docs.astype(np.int32) + rows.start
+            parts.append((docs, found.terms, statistics.weights(found)))
+        docs, terms, weights = map(np.concatenate, zip(*parts))
+        terms, by_term = sort_with_order(terms)
+        self._posted_docs, self._posted_weights = docs[by_term], weights[by_term]
+        heads = run_heads(terms)
+        self._first_postings = np.flatnonzero(heads)
+        self._holders = np.diff(self._first_postings, append=len(terms))
+        terms[by_term] = heads.cumsum() - 1
+        # A term that only one document of the shard has can't lead to another.
+        shared = self._holders[terms] > 1
+        self._terms, self._weights = terms[shared], weights[shared]
+        self._first_terms = offsets_of(np.bincount(docs[shared], minlength=self._size))
 
     def scores(self, seed: int, query_terms: int) -> np.ndarray:
         """Every document's score for a query made of the seed's weightiest terms."""
@@ -42,12 +120,36 @@ class Bm25Index:
         return np.bincount(self._posted_docs[postings], self._posted_weights[postings], self._size)
 
 
-def _term_counts(terms: np.ndarray, firsts: np.ndarray) -> list[np.ndarray]:
-    """Each pair of a document and a term of it, in that order, and how often it occurs."""
-    sizes, found = np.diff(firsts), []
-    for docs in bounded_slices(sizes, _PORTION_WORDS):
-        words = terms[firsts[docs.start] : firsts[docs.stop]]
-        pairs = np.repeat(np.arange(docs.start, docs.stop) << 32, sizes[docs]) | words
-        pairs, counts = np.unique(pairs.compress(words >= 0), return_counts=True)
-        found.append((np.int32(pairs >> 32), pairs.astype(np.int32), counts.astype(np.float32)))
-    return [np.concatenate(column) for column in zip(*found)]
+def slot_totals(tallies: DataFrame, n_slots: int = TERM_SLOTS) -> np.ndarray:
+    """The sum of the column `n` for each value of `slot`."""
+    sums = tallies.groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    totals = np.zeros(n_slots, np.int64)
+    totals[sums["slot"].to_numpy()] = sums["n"].to_numpy()
+    return totals
+
+
+def _tally(batches: Batches) -> Batches:
+    """Each slot's holders, and in three more slots the numbers of texts, words and bytes."""
+    tally = np.zeros(TERM_SLOTS + 3, np.int64)
+    for batch in batches:
+        for _, texts in text_portions(batch["data"], _PORTION_BYTES):
+            postings = Postings.of(texts)
+            np.add.at(tally, postings.terms & TERM_SLOTS - 1, 1)
+            tally[TERM_SLOTS:] += len(texts), postings.lengths.sum(), sum(map(len, texts))
+    slots = np.flatnonzero(tally)
+    yield pa.record_batch({"slot": slots, "n": tally[slots]})
+
+
+def _word_hashes(data: bytes, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """The sum of a hash of every eight bytes of each word, and of how far they are from its end."""
+    n_chunks = (stops - starts + 7) >> 3
+    firsts = offsets_of(n_chunks)
+    places = np.repeat(starts - 8 * firsts[:-1], n_chunks) + np.arange(0, 8 * firsts[-1], 8)
+    left = (np.repeat(stops, n_chunks) - places).view(np.uint64)
+    hashes = np.ndarray(len(data), "<u8", data + bytes(7), strides=1)[places]
+    hashes <<= 64 - 8 * np.minimum(left, 8)
+    hashes += left
+    for _ in range(2):
+        hashes ^= hashes >> 32
+        hashes *= MIXER
+    return (np.add.reduceat(hashes, firsts[:-1]) >> 64 - _TERM_BITS).view(np.int64)

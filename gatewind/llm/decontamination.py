@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatewind.llm.arrays import merge_spans, offsets_of, ranges
+from gatewind.llm.arrays import merge_spans, offsets_of, ranges, word_bounds
 from gatewind.llm.columns import SPANS, TEXT, unused_name, utf8, without_spans
 from gatewind.llm.fm_index import FMIndex
 from gatewind.llm.tasks import ship_library, text_portions
@@ -33,9 +33,6 @@ _FINDINGS = (
     f"struct<n_words: long, n_hit: long, item_ids: array<string>, runs: {SPANS}, spans: {SPANS}>"
 )
 
-# Lower-cases A to Z, and turns every ASCII byte but letters and digits into a space.
-_FOLD = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
-
 # Symbols of the index. No phrase holds a text's end, so none is found across documents.
 _UNKNOWN, _TEXT_END, _FIRST_WORD = 0, 1, 2
 
@@ -118,16 +115,12 @@ class _Words:
 
     @classmethod
     def of(cls, texts: list[bytes]) -> _Words:
-        data = np.frombuffer(b" ".join([b"", *texts, b""]).translate(_FOLD), np.uint8)
-        in_word = data != ord(" ")
-        edges = np.flatnonzero(in_word[1:] != in_word[:-1])
-        starts, stops = edges[::2], edges[1::2]
-        origins = offsets_of([len(text) + 1 for text in texts])
-        firsts = np.searchsorted(starts, origins)
-        buffers = [None, pa.py_buffer(offsets_of(stops - starts)), pa.py_buffer(data[in_word])]
+        folded, starts, stops, origins = word_bounds(texts)
+        firsts, letters = np.searchsorted(starts, origins), folded.translate(None, b" ")
+        buffers = [None, pa.py_buffer(offsets_of(stops - starts)), pa.py_buffer(letters)]
         words = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).dictionary_encode()
-        shift = np.repeat(origins[:-1], np.diff(firsts))
-        return cls(words.dictionary, words.indices.to_numpy(), starts - shift, stops - shift, firsts)
+        codes, shift = words.indices.to_numpy(), np.repeat(origins[:-1], np.diff(firsts))
+        return cls(words.dictionary, codes, starts - shift, stops - shift, firsts)
 
 
 @dataclass(frozen=True)
@@ -175,7 +168,8 @@ def _search_shard(words: _Words, phrases: _Phrases, earlier: pa.StructArray) ->
     for pair in np.unique(texts * len(rows) + located).tolist():
         item_ids[pair // len(rows)] |= ids_of_match[pair % len(rows)]
     old_starts, old_stops = _positions(pc.struct_field(earlier, "runs"), origins)
-    runs = merge_spans(np.append(old_starts, starts), np.append(old_stops, starts + lengths[located]))
+    stops = starts + lengths[located]
+    runs = merge_spans(np.append(old_starts, starts), np.append(old_stops, stops))
     return _findings(words, origins, *runs, [sorted(ids - {None}) for ids in item_ids])
 
 

@@ -1,8 +1,10 @@
 """Packing documents into training sequences so that related ones share a context window.
 
-Documents are dealt by hash into shards of bounded size, and each shard gets a BM25 inverted index.
-A window starts with a seed document, and the index returns the seed's best unused neighbours to
-fill it. The document that overflows a window is cut there and seeds the next one.
+Each document draws one of its terms as its *topic*, by their BM25 weights over the whole corpus, so
+related documents tend to draw the same. Topics are dealt into shards of bounded size, a crowded one
+into several, and each shard gets an inverted index. A window starts with a seed document, and the
+index returns the seed's best unused neighbours to fill it. The document that overflows a window is
+cut there and seeds the next one.
 """
 
 from __future__ import annotations
@@ -10,6 +12,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 from math import ceil
 from pathlib import Path
 
@@ -17,19 +20,23 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatewind.llm.arrays import bounded_slices, offsets_of
-from gatewind.llm.bm25 import Bm25Index
+from gatewind.llm.arrays import bounded_slices, offsets_of, run_slices
+from gatewind.llm.bm25 import TERM_SLOTS, Bm25Index, CorpusStatistics, slot_totals
 from gatewind.llm.columns import ID, TEXT, row_key, utf8
 from gatewind.llm.tasks import Batches, ship_library
-from gatewind.llm.tokens import Words, encoder_for
+from gatewind.llm.tokens import encoder_for
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# A document counts for at least so many bytes, which bounds the documents of a shard.
-_LEAST_BYTES = 1024
+# What a document counts for besides its bytes, which bounds the documents of a shard.
+_DOC_BYTES = 512
+
+# A crowded topic is cut into lanes, of which so many fill a shard. A task packs one or more shards.
+_SHARD_LANES = 8
+MOST_TASKS = 2**17
 
 _PIECES = "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
@@ -54,8 +61,9 @@ def pack_documents(
 
     The tokenizer is a `tokenizers` file that only the application's own machine must have, by
     default `DEFAULT_TOKENIZER` in the folder `TOKENIZER_DIR`. Neighbours come from the seed's shard
-    of about `shard_bytes`, by a query of its `query_terms` weightiest words. Ties, and seeds with no
-    neighbour left, take the smallest id. The result doesn't depend on how the input is partitioned.
+    of about `shard_bytes`, by a query of its `query_terms` weightiest words. Ties, and seeds with
+    no neighbour left, take the smallest id. The result doesn't depend on how the input is
+    partitioned. It is read three times and shuffled once, so pass stored rows.
 
     A null text is empty and gives just `end_id`; a long one spans as many sequences as it needs.
     Every row is packed, whether its id is null or repeated. Other columns are ignored. No rows
@@ -63,25 +71,24 @@ def pack_documents(
     """
     if min(sequence_tokens, query_terms, shard_bytes) < 1:
         raise ValueError("sequence_tokens, query_terms and shard_bytes must be positive")
-    spark = docs.sparkSession
-    ship_library(spark)
+    ship_library(docs.sparkSession)
+    share = docs.sparkSession.sparkContext.broadcast
     path = Path(tokenizer_path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
-    tokenizer = spark.sparkContext.broadcast(path.read_text(encoding="utf-8"))
-    packer = _Packer(tokenizer, sequence_tokens, end_id, query_terms, shard_bytes)
-
-    texts = docs.select(row_key(id_column, text_column).alias("key"), F.col(text_column).alias(TEXT))
-    (total,) = texts.agg(F.sum(F.greatest(F.octet_length(TEXT), F.lit(_LEAST_BYTES)))).first()
-    shards = (
-        texts.repartition(ceil((total or 1) / shard_bytes), "key")
-        .sortWithinPartitions("key.id", "key.text_hash")
-        .withColumn(TEXT, F.make_valid_utf8(TEXT))
-        .select(F.spark_partition_id().alias("shard"), "key.id", utf8(TEXT).alias("data"))
+    tokenizer = share(path.read_text(encoding="utf-8"))
+    key = row_key(id_column, text_column)
+    texts = docs.select(key.alias("key"), utf8(text_column).alias("data"))
+    statistics = share(CorpusStatistics.gather(texts))
+    shards = _in_shards(texts, statistics, shard_bytes).select(
+        "shard", "key.id", F.expr("binary(make_valid_utf8(string(data))) AS data")
     )
+    packer = _Packer(tokenizer, statistics, sequence_tokens, end_id, query_terms, shard_bytes)
     schema = f"id {shards.schema['id'].dataType.simpleString()}, {_PIECES}"
     return shards.mapInArrow(packer.pack, schema).withColumnRenamed("id", id_column)
 
 
-def assemble_sequences(pieces: DataFrame, sequence_tokens: int = 1024, pad_id: int = 0) -> DataFrame:
+def assemble_sequences(
+    pieces: DataFrame, sequence_tokens: int = 1024, pad_id: int = 0
+) -> DataFrame:
     """One row per sequence: `n_tokens`, the `boundaries` at which pieces start, and all its `ids`.
 
     A short sequence is padded to `sequence_tokens`, unless its length is a power of two.
@@ -98,39 +105,75 @@ def assemble_sequences(pieces: DataFrame, sequence_tokens: int = 1024, pad_id: i
     )
 
 
+def _in_shards(texts: DataFrame, statistics: Broadcast, shard_bytes: int) -> DataFrame:
+    """Add each text's `shard`, and bring a shard's rows together in the order of their ids."""
+    corpus = statistics.value
+    n_shards = max(ceil((corpus.n_bytes + _DOC_BYTES * corpus.n_docs) / shard_bytes), 1)
+    topic = F.arrow_udf(lambda data: pa.array(statistics.value.topics(data)), "long")("data")
+    lanes = _lanes_by_slot(texts, topic, ceil(shard_bytes / _SHARD_LANES))
+
+    @F.arrow_udf("topic long, lanes long")
+    def route(data: pa.Array) -> pa.Array:
+        topics = statistics.value.topics(data)
+        fields = [topics, lanes.value[topics % TERM_SLOTS]]
+        return pa.StructArray.from_arrays(fields, ["topic", "lanes"])
+
+    lane = F.pmod(F.xxhash64("key"), "route.lanes")
+    n_tasks = min(n_shards, MOST_TASKS)
+    return (
+        texts.withColumn("route", route("data"))
+        .select("key", "data", F.pmod(F.xxhash64("route.topic", lane), n_shards).alias("shard"))
+        .repartitionById(n_tasks, (F.col("shard") % n_tasks).cast("int"))
+        .sortWithinPartitions("shard", "key.id", "key.text_hash")
+    )
+
+
+def _lanes_by_slot(texts: DataFrame, topic: Column, lane_bytes: int) -> Broadcast:
+    """Into how many lanes the topics of each slot are cut.
+
+    That only balances the shards, so a sample of about eight documents to a lane is enough.
+    """
+    size, step = F.length("data") + _DOC_BYTES, F.lit(ceil(lane_bytes / 8))
+    sample = texts.where(F.pmod(F.xxhash64("key", F.lit("sample")), step) < size)
+    sizes = sample.select((topic % TERM_SLOTS).alias("slot"), F.greatest(size, step).alias("n"))
+    return texts.sparkSession.sparkContext.broadcast(slot_totals(sizes) // lane_bytes + 1)
+
+
 @dataclass(frozen=True)
 class _Packer:
-    """What a task does with its shard."""
+    """What a task does with its shards."""
 
     tokenizer: Broadcast
+    statistics: Broadcast
     sequence_tokens: int
     end_id: int
     query_terms: int
     shard_bytes: int
 
     def pack(self, batches: Batches) -> Batches:
-        next_sequence = 0
-        for docs in self._bounded(batches):
-            pieces = self._pack_shard(docs, next_sequence or docs["shard"][0].as_py() << 32)
-            next_sequence = pieces["sequence_id"][-1].as_py() + 1
-            yield pieces
+        runs = (batch[run] for batch in batches for run in run_slices(batch["shard"].to_numpy()))
+        for shard, own in groupby(runs, lambda docs: docs["shard"][0].as_py()):
+            next_sequence = shard << 32
+            for docs in self._bounded(own):
+                pieces = self._pack_shard(docs, next_sequence)
+                next_sequence = pieces["sequence_id"][-1].as_py() + 1
+                yield pieces
 
     def _bounded(self, batches: Batches) -> Iterator[pa.RecordBatch]:
-        """The whole shard, or parts of it if repeated rows have made it far too large."""
+        """The whole shard, or parts of it if chance or repeated rows have made it far too large."""
         waiting = []
         for arrived in batches:
             docs = pa.concat_batches([*waiting, arrived])
-            sizes = np.maximum(pc.binary_length(docs["data"]).to_numpy(), _LEAST_BYTES)
+            sizes = pc.binary_length(docs["data"]).to_numpy() + _DOC_BYTES
             parts = [docs[rows] for rows in bounded_slices(sizes, self.shard_bytes * 3 // 2)]
             yield from parts[:-1]
             waiting = parts[-1:]
         yield from waiting
 
     def _pack_shard(self, docs: pa.RecordBatch, first_sequence: int) -> pa.RecordBatch:
-        words = Words.of(docs["data"])
-        index = Bm25Index(_terms(words.vocabulary)[words.codes], words.firsts)
-        ids = encoder_for(self.tokenizer.value).encode(docs["data"], words)
+        ids = encoder_for(self.tokenizer.value).encode(docs["data"])
         sizes = np.array([len(own) + 1 for own in ids])
+        index = Bm25Index(docs["data"], self.statistics.value)
         order = np.fromiter(self._fill_windows(index, sizes.tolist()), np.int64)
         end = np.array([self.end_id], np.uint32)
         stream = np.concatenate([part for doc in order for part in (ids[doc], end)], dtype="<u4")
@@ -165,11 +208,3 @@ class _Packer:
             if becomes_seed:
                 scores = np.where(used, -1, index.scores(doc, self.query_terms))
             scores[doc] = -1
-
-
-def _terms(vocabulary: pa.Array) -> np.ndarray:
-    """Each word's term, whatever its case and the punctuation around it; -1 if nothing is left."""
-    marks = "".join(mark for mark in map(chr, range(128)) if not mark.isalnum())
-    bare = pc.utf8_lower(pc.ascii_trim(vocabulary, marks))
-    terms = bare.dictionary_encode().indices.to_numpy()
-    return np.where(pc.binary_length(bare).to_numpy() > 0, terms, -1)

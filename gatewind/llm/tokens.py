@@ -4,9 +4,8 @@ from __future__ import annotations
 
 import json
 import os
-from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,61 +15,23 @@ from tokenizers import Tokenizer
 from gatewind.llm.arrays import bounded_slices, offsets_of
 from gatewind.llm.tasks import text_portions
 
-_PORTION_BYTES = 2**20
+_PORTION_BYTES = 2**18
 _ENCODED_BYTES = 2**13
 
 # The bytes of words, and of their ids, that a worker remembers from one shard to the next.
-_REMEMBERED_BYTES = 32 * 2**20
+_REMEMBERED_BYTES = 24 * 2**20
 
 # The kinds of byte that decide where a text may be cut. White space starts with a byte up to 0x20,
 # or with one of these four.
-_WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
+_WIDE_SPACE_LEADS, _MARKS = b"\xc2\xe1\xe2\xe3", b".,;:!?"
 _STARTS_SOLID = bytes(byte > 32 and byte not in _WIDE_SPACE_LEADS for byte in range(256))
-
-
-@dataclass(frozen=True)
-class Words:
-    """Texts cut into words, which are `codes` into a `vocabulary` and keep their leading space.
-
-    The words from `firsts[i]` to `firsts[i + 1]` spell text i exactly.
-    """
-
-    vocabulary: pa.Array
-    codes: np.ndarray
-    firsts: np.ndarray
-
-    @classmethod
-    def of(cls, texts: pa.Array) -> Words:
-        words, counts = zip(*(_cut(some) for _, some in text_portions(texts, _PORTION_BYTES)))
-        coded = pa.chunked_array(words).dictionary_encode().combine_chunks()
-        return cls(coded.dictionary, coded.indices.to_numpy(), offsets_of(np.concatenate(counts)))
-
-
-def _cut(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
-    """Cut only where the byte-level split pattern always does, whatever lies further off.
-
-    That is before the last space ahead of a word, between a letter and a full stop or comma, and
-    on both sides of a lone line break. Returns the words, and how many each text has.
-    """
-    joined, offsets = b"".join(texts), offsets_of([len(text) for text in texts])
-    data = np.frombuffer(b" " + joined + b" ", np.uint8)
-    before, here = data[:-2], data[1:-1]
-    solid_next = np.frombuffer((joined + b" ").translate(_STARTS_SOLID), bool)[1:]
-    cuts = np.zeros(len(joined) + 1, bool)
-    cuts[1:] = (here == ord("\n")) & (before > 32) & (before < 127) & solid_next
-    cuts[:-1] |= cuts[1:] | (here == ord(" ")) & solid_next
-    cuts[:-1] |= ((here == ord(".")) | (here == ord(","))) & ((before | 32) - ord("a") < 26)
-    cuts[offsets] = True
-    bounds = np.flatnonzero(cuts)
-    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(joined)]
-    words = pa.Array.from_buffers(pa.string(), len(bounds) - 1, buffers)
-    return words, np.diff(np.searchsorted(bounds, offsets))
+_IS_MARK = bytes(byte in _MARKS for byte in range(256))
 
 
 class Encoder:
     """Gives the ids that a `tokenizers` definition gives, without added special tokens.
 
-    A plain byte-level tokenizer never merges across `Words`, so only distinct words go through it.
+    A plain byte-level tokenizer never merges across words, so only distinct words go through it.
     Any other kind gets the whole texts.
     """
 
@@ -84,15 +45,18 @@ class Encoder:
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-        self._known_words = pa.array([], pa.string())
+        self._known_words = pa.array([], pa.binary())
         self._known_ids = pa.array([], pa.list_(pa.uint32()))
 
-    def encode(self, texts: pa.Array, words: Words) -> list[np.ndarray]:
-        """The ids of each of the texts, of which `words` were made."""
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each of some texts, which are given as valid UTF-8."""
         if not self._by_word:
             return [self._ids(text.as_py().decode()) for text in texts]
-        by_word = self._encode_vocabulary(words.vocabulary).take(words.codes)
-        return np.split(by_word.values.to_numpy(), by_word.offsets.to_numpy()[words.firsts[1:-1]])
+        words, counts = zip(*(_cut(some) for _, some in text_portions(texts, _PORTION_BYTES)))
+        words = pa.chunked_array(words).dictionary_encode().combine_chunks()
+        by_word = self._encode_vocabulary(words.dictionary).take(words.indices)
+        first_words = offsets_of(np.concatenate(counts))[1:-1]
+        return np.split(by_word.values.to_numpy(), by_word.offsets.to_numpy()[first_words])
 
     def _encode_vocabulary(self, vocabulary: pa.Array) -> pa.ListArray:
         # The remembered words are looked up among the shard's, which make the smaller hash table.
@@ -109,10 +73,17 @@ class Encoder:
         return ids.take(places[:-1])
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        """Encode many words per call; the tokens' lengths tell where each word ends."""
-        sizes = pc.binary_length(words).to_numpy()
-        runs = (words[some].to_pylist() for some in bounded_slices(sizes, _ENCODED_BYTES))
-        ids = np.concatenate(list(chain([np.empty(0, np.uint32)], map(self._ids, runs))))
+        """Encode many words per call; the tokens' lengths tell where each word ends.
+
+        A word that starts with its space needn't be kept apart from the one before it.
+        """
+        sizes, spelled = pc.binary_length(words).to_numpy(), words.to_numpy(zero_copy_only=False)
+        found = [np.empty(0, np.uint32)]
+        for some in bounded_slices(sizes, _ENCODED_BYTES):
+            joined, inner = b"".join(spelled[some]), offsets_of(sizes[some])[1:-1]
+            cuts = pairwise([0, *inner[~_leading_spaces(joined)[inner]].tolist(), len(joined)])
+            found.append(self._ids([joined[start:stop].decode() for start, stop in cuts]))
+        ids = np.concatenate(found)
         bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(sizes))
         return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), ids)
 
@@ -129,6 +100,34 @@ def encoder_for(definition: str) -> Encoder:
     return Encoder(definition)
 
 
+def _cut(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+    """Cut only where the byte-level split pattern always does, whatever lies further off.
+
+    That is before the last space ahead of a word, between a letter and a punctuation mark, and on
+    both sides of a lone line break. Returns the words, and how many each text has.
+    """
+    joined, offsets = b"".join(texts), offsets_of([len(text) for text in texts])
+    data = np.frombuffer(b" " + joined, np.uint8)
+    before, here = data[:-1], data[1:]
+    cuts = np.zeros(len(joined) + 1, bool)
+    cuts[1:] = (here == ord("\n")) & (before > 32) & (before < 127) & _solid_next(joined)
+    cuts[:-1] |= cuts[1:] | _leading_spaces(joined)
+    cuts[:-1] |= np.frombuffer(joined.translate(_IS_MARK), bool) & ((before | 32) - ord("a") < 26)
+    cuts[offsets] = True
+    bounds = np.flatnonzero(cuts)
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(joined)]
+    words = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+    return words, np.diff(np.searchsorted(bounds, offsets))
+
+
+def _leading_spaces(data: bytes) -> np.ndarray:
+    return (np.frombuffer(data, np.uint8) == ord(" ")) & _solid_next(data)
+
+
+def _solid_next(data: bytes) -> np.ndarray:
+    return np.frombuffer((data + b" ").translate(_STARTS_SOLID), bool)[1:]
+
+
 def _is_plain_byte_level(definition: dict) -> bool:
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
     extras = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
@@ -144,5 +143,6 @@ def _is_plain_byte_level(definition: dict) -> bool:
 
 def _stays_whole(added: dict) -> bool:
     """Whether an added token is found within one word, whatever surrounds it."""
+    content = added["content"].encode()
     looks_around = added["lstrip"] or added["rstrip"] or added["single_word"]
-    return added["content"].isascii() and not (looks_around or set(added["content"]) & set(" \n.,"))
+    return content.isascii() and not (looks_around or set(content) & set(b" \n" + _MARKS))

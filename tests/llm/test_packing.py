@@ -13,10 +13,11 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from gatewind.llm.bm25 import K1, B, Bm25Index
+from gatewind.llm.bm25 import K1, B, Bm25Index, CorpusStatistics
 from gatewind.llm.packing import DEFAULT_TOKENIZER, assemble_sequences, pack_documents
-from gatewind.llm.tokens import Encoder, Words
-from tests.llm.samples import ODD_DOCS, bag, documents, prose
+from gatewind.llm.tasks import ship_library
+from gatewind.llm.tokens import Encoder
+from tests.llm.samples import ODD_DOCS, bag, documents, frame, prose
 
 
 def definition(name: str = DEFAULT_TOKENIZER) -> str:
@@ -30,31 +31,34 @@ def plain_ids(texts: list[str], name: str = DEFAULT_TOKENIZER) -> list[list[int]
 
 @pytest.mark.parametrize("name", [DEFAULT_TOKENIZER, "word_bpe_49k.json"])
 def test_ids_equal_those_of_whole_texts(name):
-    parts = [*"  \n\n\t\r\x1c\x85\u00a0\u2003\u3000..,'!@[`{é日😀0\0", "the", "Z", "'s", "<|endoftext|>"]
+    parts = [*"  \n\n\t\r\x1c\x85\u00a0\u2003\u3000..,;?'!@[`{é日😀0\0"]
+    parts += ["the", "Z", "'s", "<|endoftext|>"]
     encoder = Encoder(definition(name))
     for seed in range(3):
         chance = random.Random(seed)
         texts = ["".join(chance.choices(parts, k=chance.randrange(25))) for _ in range(3000)]
-        data = pa.array(texts).cast(pa.binary())
-        found = encoder.encode(data, Words.of(data))
+        found = encoder.encode(pa.array(texts).cast(pa.binary()))
         assert [ids.tolist() for ids in found] == plain_ids(texts, name)
 
 
-def test_scores_follow_the_formula():
+def test_a_shard_scores_by_the_statistics_of_the_whole_corpus(spark):
     chance = random.Random(1)
-    docs = [chance.choices(range(30), k=chance.randrange(25)) for _ in range(40)]
-    firsts = np.cumsum([0, *(len(doc) + 1 for doc in docs)])
-    index = Bm25Index(np.array([term for doc in docs for term in (*doc, -1)]), firsts)
+    words = [f"{'é' * (n // 3)}{n % 3}{'x' * (n // 3)}" for n in range(30)]
+    docs = [chance.choices(words, k=chance.randrange(25)) for _ in range(100)]
+    texts = [chance.choice([str.upper, str])(", ".join(doc)).replace("É", "é") for doc in docs]
+    ship_library(spark)
+    statistics = CorpusStatistics.gather(frame(spark, zip(map(str.encode, texts)), "data binary"))
+    index = Bm25Index(pa.array(texts[:40]).cast(pa.binary()), statistics)
     holders = Counter(term for doc in docs for term in set(doc))
     mean_length = np.mean(list(map(len, docs)))
 
-    def weight(term: int, doc: list[int]) -> float:
+    def weight(term: str, doc: list[str]) -> float:
         rarity = log(1 + (len(docs) - holders[term] + 0.5) / (holders[term] + 0.5))
         count = doc.count(term)
         return rarity * count * (K1 + 1) / (count + K1 * (1 - B + B * len(doc) / mean_length))
 
-    for seed, query in enumerate(docs):
-        expected = [sum(weight(term, doc) for term in set(query)) for doc in docs]
+    for seed, query in enumerate(docs[:40]):
+        expected = [sum(weight(term, doc) for term in set(query)) for doc in docs[:40]]
         assert index.scores(seed, 30) == pytest.approx(expected, rel=1e-5)
 
 
@@ -67,9 +71,10 @@ def test_every_id_lies_in_exactly_one_piece(spark, shard_bytes):
     for piece in pieces.collect():
         if piece.start == 0:
             rebuilt.append((piece.doc_id, piece.doc_tokens, []))
-        assert (piece.doc_id, piece.doc_tokens, piece.start) == (*rebuilt[-1][:2], len(rebuilt[-1][2]))
+        *whole, so_far = rebuilt[-1]
+        assert [piece.doc_id, piece.doc_tokens, piece.start] == [*whole, len(so_far)]
         assert piece.offset == filled[piece.sequence_id] and len(piece.ids) == 4 * piece.length > 0
-        rebuilt[-1][2].extend(np.frombuffer(piece.ids, "<u4").tolist())
+        so_far.extend(np.frombuffer(piece.ids, "<u4").tolist())
         filled[piece.sequence_id] += piece.length
     expected = zip(docs, plain_ids([text or "" for _, text in docs]))
     assert bag(rebuilt) == bag((doc[0], len(ids) + 1, [*ids, 0]) for doc, ids in expected)
@@ -79,7 +84,8 @@ def test_every_id_lies_in_exactly_one_piece(spark, shard_bytes):
 def test_related_documents_share_windows(spark):
     chance = random.Random(3)
     topics = [[f"{letter}{other}x" for other in "abcdefghijkl"] for letter in "mnopqrst"]
-    docs = documents(spark, [(n, " ".join(chance.choices(topics[n % 8], k=15))) for n in range(320)])
+    texts = [" ".join(chance.choices(topics[n % 8], k=15)) for n in range(320)]
+    docs = documents(spark, enumerate(texts))
     pieces = pack_documents(docs, 128).collect()
     topics_of = defaultdict(set)
     for piece in pieces:
@@ -88,6 +94,20 @@ def test_related_documents_share_windows(spark):
     assert bag(pack_documents(docs.repartition(5), 128)) == bag(pieces)
 
 
+def test_related_documents_meet_among_many_shards_and_copies_spread(spark, monkeypatch):
+    def article(number: int) -> str:
+        shared = (f"subject{number % 300}word{place}" for place in range(18))
+        return " ".join([*shared, f"own{number}", "the and of"])
+
+    docs = documents(spark, [(n, article(n) if n < 600 else "one of many") for n in range(900)])
+    pieces = pack_documents(docs, 512, shard_bytes=2**15).collect()
+    shard_of = {piece.doc_id: piece.sequence_id >> 32 for piece in pieces}
+    assert sum(shard_of[n] == shard_of[n + 300] for n in range(300)) > 0.8 * 300
+    assert all(len({shard_of[first + n] for n in range(300)}) > 10 for first in (0, 600))
+    monkeypatch.setattr("gatewind.llm.packing.MOST_TASKS", 2)
+    assert bag(pack_documents(docs, 512, shard_bytes=2**15)) == bag(pieces)
+
+
 @pytest.mark.parametrize(("n_words", "last_length"), [(8, 2), (9, 8)])
 def test_only_a_power_of_two_goes_unpadded(spark, n_words, last_length):
     text = " ".join(["the"] * n_words)
