@@ -153,7 +153,7 @@ class StoredLayers(Layers):
 
     @property
     def rejected_lines(self) -> DataFrame:
-        return self._warehouse.table(schemas.REJECTED_LINES).read()
+        return union_all(self._warehouse.table(feed.rejected_lines).read() for feed in FEEDS)
 
 
 class Dataset(Layers):

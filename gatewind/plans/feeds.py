@@ -23,6 +23,7 @@ class Feed:
     name: str
     layout: CsvLayout
     casting: Casting
+    rejected_lines: TableSpec
     quarantine: TableSpec
     blank_if_null: tuple[str, ...] = ()
 
@@ -82,6 +83,7 @@ FLIGHTS = Feed(
             "weather_delay": forms.NUMBER,
         },
     ),
+    rejected_lines=schemas.REJECTED_FLIGHT_LINES,
     quarantine=schemas.MALFORMED_FLIGHTS,
     blank_if_null=("tail_number",),
 )
@@ -104,6 +106,7 @@ WEATHER = Feed(
             },
         },
     ),
+    rejected_lines=schemas.REJECTED_WEATHER_LINES,
     quarantine=schemas.MALFORMED_WEATHER,
 )
 

@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gatewind.functions.clock import instant
 from gatewind.plans.feeds import Feed
 from gatewind.plans.flows import Result, with_quarantine
-from gatewind.plans.schemas import RAW_WEATHER, REJECTED_LINES
+from gatewind.plans.schemas import RAW_WEATHER
 from gatewind.plans.warehouse import Warehouse
 from gatewind.sources.csv import HEADER_LINE, LINES_BEFORE, parse_files, read_lines
 from gatewind.sources.files import Location, WorkFolder
@@ -41,7 +41,7 @@ _STATION = RAW_WEATHER.field("icao_code")
 def rejected_lines(parsed: DataFrame, feed: Feed) -> DataFrame:
     """The parsed lines that the raw layer refuses, with their place and reason."""
     refused = parsed.where(F.col("problem").isNotNull())
-    return refused.withColumn("feed", F.lit(feed.name)).select(REJECTED_LINES.columns)
+    return refused.withColumn("feed", F.lit(feed.name)).select(feed.rejected_lines.columns)
 
 
 def accepted_rows(parsed: DataFrame, feed: Feed) -> DataFrame:
@@ -84,7 +84,7 @@ def take_delivery(
             parsed = _refuse_long_stations(parsed)
         return with_quarantine(
             lambda: store(accepted_rows(parsed, feed)),
-            warehouse.table(REJECTED_LINES),
+            warehouse.table(feed.rejected_lines),
             rejected_lines(parsed, feed),
             label,
         )

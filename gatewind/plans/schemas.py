@@ -261,10 +261,11 @@ def unconstrained(name: str, like: TableSpec, *extra: Field) -> TableSpec:
     return TableSpec(name, (*(Field(field.name, field.type) for field in like.fields), *extra))
 
 
-# Quarantine: whatever a load set aside, so that every input row is accounted for.
+# Quarantine: whatever a load set aside, so that every input row is accounted for. The feeds load
+# side by side, so they share no table.
 
-REJECTED_LINES = TableSpec(
-    "quarantine/csv_lines",
+REJECTED_FLIGHT_LINES = TableSpec(
+    "quarantine/flight_lines",
     (
         Field("feed", "string"),
         Field("file_name", "string"),
@@ -274,6 +275,7 @@ REJECTED_LINES = TableSpec(
         Field("line_text", "string"),
     ),
 )
+REJECTED_WEATHER_LINES = unconstrained("quarantine/weather_lines", REJECTED_FLIGHT_LINES)
 MALFORMED_FLIGHTS = unconstrained("quarantine/malformed_flights", RAW_FLIGHTS, FAULTS)
 MALFORMED_WEATHER = unconstrained("quarantine/malformed_weather", RAW_WEATHER, FAULTS)
 CONFLICTING_FLIGHTS = unconstrained("quarantine/conflicting_flights", STAGING_FLIGHTS)
@@ -282,7 +284,8 @@ UNKEYED_FLIGHTS = unconstrained("quarantine/unkeyed_flights", DETAIL_FLIGHTS)
 CLASHING_VERSIONS = unconstrained("quarantine/clashing_versions", WEATHER_HISTORY)
 
 QUARANTINE_TABLES = (
-    REJECTED_LINES,
+    REJECTED_FLIGHT_LINES,
+    REJECTED_WEATHER_LINES,
     MALFORMED_FLIGHTS,
     MALFORMED_WEATHER,
     CONFLICTING_FLIGHTS,

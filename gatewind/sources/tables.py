@@ -118,7 +118,7 @@ class Table:
         return rows.drop(layout.LOAD, ACTION) if with_notes else rows.select(self.spec.columns)
 
     def changes(self, after_load: int = 0) -> Changes:
-        """The rows that later loads inserted or updated, as they are now. No earlier file is read."""
+        """The rows that later loads inserted or updated, as they are now. Only those are read."""
         loads = self.loads()
         last_load = loads[-1].number if loads else 0
         if not after_load:
@@ -130,8 +130,8 @@ class Table:
         rows = self.rows_of(since)
         if [part for part in since if part.action != DELETED] != fresh:
             identity = F.struct(*self.spec.identity)
-            wanted = layout.scan_parts(self.spark, self.spec, fresh).select(identity.alias("_fresh"))
-            rows = rows.join(wanted.distinct(), identity == F.col("_fresh"), "semi")
+            wanted = layout.scan_parts(self.spark, self.spec, fresh).select(identity.alias("_new"))
+            rows = rows.join(wanted.distinct(), identity == F.col("_new"), "semi")
         return Changes(rows, months_of(fresh), last_load)
 
     def definition(self) -> str:
@@ -151,6 +151,7 @@ class Table:
         """Record an empty table, unless the table exists."""
         if not self.exists():
             with self._draft() as draft:
+                Location(self.spark, draft.load.path).create_empty()
                 draft.publish()
 
     def overwrite(
@@ -323,7 +324,7 @@ class Load:
         return rows.select(*self.table.spec.columns, ACTION)
 
     def rows_with_actions(self, previous: Sequence[str] = ()) -> DataFrame:
-        """`rows` and those just deleted, with their `load_action` and an upsert's `previous` values."""
+        """`rows` and those just deleted, with `load_action` and an upsert's `previous` values."""
         spec = self.table.spec
         notes = tuple(replace(spec.field(name), name=f"previous_{name}") for name in previous)
         parts = [*self.found, *self.written]
@@ -347,7 +348,7 @@ class Draft:
         self._starts_generation = stored is None
 
     def write(self, changes: DataFrame, *, checked: bool = True, evenly: bool = False) -> Draft:
-        """Write rows with a `load_action`. Those that break a constraint are sorted out on the way."""
+        """Write rows with a `load_action`, and refuse them all if any breaks a constraint."""
         spark, spec = self.table.spark, self.table.spec
         month = layout.month_number(spec)
         if checked:
@@ -355,7 +356,8 @@ class Draft:
         rows = changes.withColumn(layout.MONTH, month)
         if evenly:
             rows = rows.hint("rebalance", *((_MONTH_LANES, layout.MONTH) if spec.month_of else ()))
-        rows.write.options(**WRITE_OPTIONS).partitionBy(ACTION, layout.MONTH).parquet(self.load.path)
+        writer = rows.write.options(**WRITE_OPTIONS).partitionBy(ACTION, layout.MONTH)
+        writer.parquet(self.load.path)
         self.parts = self.load.list_parts(spark)
         if unfit := [part for part in self.parts if part.month_number == layout.UNFIT]:
             broken = names_where(broken_rules(spec)).alias("unfit")

@@ -25,7 +25,8 @@ def site(tmp_path_factory):
     land(site / "airports" / "all.parquet", schemas.AIRPORTS, AIRPORT_ROWS)
     unkeyed = raw_flight(flight_number="200", destination="NEW")
     deliver(site / "flights" / first / "a.csv", FLIGHTS, raw_flight(), unkeyed, "junk")
-    deliver(site / "weather" / first / "a.csv", WEATHER, raw_report(phenomena_observed="rain"))
+    rainy = raw_report(phenomena_observed="rain")
+    deliver(site / "weather" / first / "a.csv", WEATHER, rainy, "junk")
     refresh(site, "--author", "team")
     deliver(site / "flights" / second / "a.csv", FLIGHTS, raw_flight(dep_delay_min="50"))
     refresh(site)
@@ -48,6 +49,11 @@ def test_files_reach_the_view(spark, root):
     assert shown == [("BOS", 1, "01", 5)]
 
 
+def test_both_feeds_set_their_bad_lines_aside_at_once(spark, site):
+    found = available_reports()["check_csv_lines"](spark, str(site / "root"))
+    assert rows_of(found, "feed", "line_no") == [("flights", 4), ("weather", 3)]
+
+
 def test_a_refresh_without_new_files_changes_no_table(site):
     def stored() -> set:
         return {*site.rglob("load=*"), *site.rglob("*.parquet"), *site.rglob("*.json")}

@@ -7,6 +7,7 @@ import pytest
 
 from gatewind import Warehouse, refresh_layers
 from gatewind.plans import schemas
+from gatewind.plans.dataset import StoredLayers
 from gatewind.plans.dimensions import airport_dimension
 from gatewind.plans.feeds import FLIGHTS, WEATHER
 from gatewind.plans.ingest import ingest_files, ingest_new_files
@@ -40,7 +41,7 @@ def landing(tmp_path):
 
 
 def rejected(warehouse, *columns):
-    return rows_of(warehouse.table(schemas.REJECTED_LINES).read(), *columns)
+    return rows_of(StoredLayers(warehouse).rejected_lines, *columns)
 
 
 def test_lines_are_split_strictly():
@@ -110,7 +111,8 @@ def test_each_file_is_taken_once_and_a_straggler_keeps_its_arrival(warehouse, la
     os.utime(straggler, (1e9, 1e9))
     await_stream(ingest_new_files(warehouse, FLIGHTS, str(landing)))
     for rows in (warehouse.table(FLIGHTS.raw).read(), STAGE_FLIGHTS.run(warehouse).rows()):
-        assert rows_of(rows, "flight_number", "loaded_ts") == [("1", SECOND_LOAD), ("2", FIRST_LOAD)]
+        stamps = rows_of(rows, "flight_number", "loaded_ts")
+        assert stamps == [("1", SECOND_LOAD), ("2", FIRST_LOAD)]
 
 
 @pytest.mark.parametrize("refreshes", [[(2, 3)], [(3,), (2,)]], ids=["together", "newer first"])

@@ -77,7 +77,7 @@ def test_flight_files_may_come_in_any_order(tmp_path, crash_and_restart):
     staged = warehouse.table(FLIGHTS.staging).read()
     shown = ("reporting_airline", "dep_delay_min", "loaded_ts")
     assert rows_of(staged, *shown) == [("QQ", None, SECOND_LOAD)]
-    assert warehouse.table(schemas.REJECTED_LINES).read().count() == 1
+    assert warehouse.table(FLIGHTS.rejected_lines).read().count() == 1
     assert warehouse.table(FLIGHTS.quarantine).read().count() == 1
 
 
