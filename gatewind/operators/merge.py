@@ -141,7 +141,7 @@ def upsert(
 
 
 def restate(target: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The `wanted` rows as 'inserted', 'updated' or 'kept', and the target's others as 'deleted'."""
+    """The `wanted` rows as 'inserted', 'updated' or 'kept'; the target's others as 'deleted'."""
     row = F.coalesce("_offered", "_stored")
     action = _action_on_stored(F.col("_offered") != F.col("_stored"))
     return _side_by_side(target, wanted, key).select(

@@ -35,7 +35,7 @@ _CLASHES_SHOWN = 20
 
 
 def follow_airports(warehouse: Warehouse, listed: DataFrame) -> Warehouse:
-    """Bring the detail layer into line with the listed airports, and return the warehouse with them.
+    """Bring the detail layer into line with the listed airports; return the warehouse with them.
 
     Airports are matched by code. The list is refused if it repeats a key or a code.
     """
@@ -78,7 +78,7 @@ def reconciled(stored: DataFrame, listed: DataFrame) -> DataFrame:
 
 
 def _move_weather(warehouse: Warehouse, lost: DataFrame, gained: DataFrame) -> None:
-    """Take the staged observations of stations from the airports that lost them, to their new ones."""
+    """Move a station's staged observations from the airport that lost it to its new one."""
     staged = warehouse.table(STAGING_WEATHER).read()
     old, new = (
         classified_observations(staged.join(served, "icao_code"), warehouse.settings)

@@ -112,8 +112,8 @@ def restate_departures(warehouse: Warehouse, flights: DataFrame) -> Load:
 
     `flights` are stored rows with the `FLIGHT_IDENTITY`. Other authors' rows stay as they are.
     """
-    detailed = warehouse.table(DETAIL_FLIGHTS).read().join(flights, list(DETAIL_FLIGHTS.key), "semi")
-    rebuilt = _rebuilt(warehouse, detailed, warehouse.table(WEATHER_HISTORY).read())
+    detail, history = (warehouse.table(spec).read() for spec in (DETAIL_FLIGHTS, WEATHER_HISTORY))
+    rebuilt = _rebuilt(warehouse, detail.join(flights, list(DETAIL_FLIGHTS.key), "semi"), history)
     with WorkFolder(warehouse.spark) as work:
         stored = work.materialize(_stored_departures(warehouse, flights))
         wanted = rebuilt.join(stored.where(~_is_ours(warehouse)), list(FACT_DEPARTURE.key), "anti")

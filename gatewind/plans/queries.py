@@ -150,7 +150,8 @@ def flights_full_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the view over the shared fact table, and read through it."""
     data = Dataset(spark, data_dir)
     inputs = {schemas.FACT_DEPARTURE: "mart_departures", schemas.AIRPORTS: "airports"}
-    return publish_flights_view(data.warehouse(), {spec: data.path(inputs[spec]) for spec in inputs})
+    paths = {spec: data.path(name) for spec, name in inputs.items()}
+    return publish_flights_view(data.warehouse(), paths)
 
 
 def view_follows_loads(

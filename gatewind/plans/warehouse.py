@@ -79,7 +79,9 @@ class Warehouse:
     def exists(spark: SparkSession, root: str) -> bool:
         return _settings_file(spark, root).exists()
 
-    def using(self, airports: Dimension | None = None, settings: Settings | None = None) -> Warehouse:
+    def using(
+        self, airports: Dimension | None = None, settings: Settings | None = None
+    ) -> Warehouse:
         """The same tables, loaded with other airports or settings."""
         other = copy(self)
         other.airports, other.settings = airports or self.airports, settings or self.settings

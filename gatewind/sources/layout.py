@@ -91,7 +91,9 @@ Parts = Sequence[Part]
 
 def month_number(spec: TableSpec) -> Column:
     """A row's month like 202402; as a number it is much quicker to sort by than as text."""
-    return F.year(spec.month_of) * 100 + F.month(spec.month_of) if spec.month_of else F.lit(NO_MONTH)
+    if not spec.month_of:
+        return F.lit(NO_MONTH)
+    return F.year(spec.month_of) * 100 + F.month(spec.month_of)
 
 
 def months_of(parts: Parts) -> set[str]:

@@ -73,14 +73,14 @@ class Markers:
         """Found by probing in growing steps, since listing would slow down with every run."""
         runs, step = 0, 1
         while step:
-            runs, step = (runs + step, 2 * step) if self._has(flow, runs + step) else (runs, step // 2)
+            if self._file(flow, runs + step).exists():
+                runs, step = runs + step, 2 * step
+            else:
+                step //= 2
         if not runs:
             return 0, Marker()
         stored = json.loads(self._file(flow, runs).read_text())
         return runs, Marker(datetime.fromisoformat(stored["newest_load"]), stored["cursors"])
 
-    def _has(self, flow: str, run: int) -> bool:
-        return self._file(flow, run).exists()
-
     def _file(self, flow: str, run: int) -> Location:
         return self._folder / f"{flow}/{run:08d}.json"

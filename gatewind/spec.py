@@ -29,8 +29,8 @@ class TableSpec:
 
     `key` identifies a row, and its columns are required. `month_of` names the date or timestamp
     whose month partitions the table. In a keyed table it must be part of the key, so that an
-    update never moves a row. `updates` are the columns that an upsert overwrites on a match. `notes`
-    are optional columns that loads keep for each other, and that readers don't get.
+    update never moves a row. `updates` are the columns that an upsert overwrites on a match.
+    `notes` are optional columns that loads keep for each other, and that readers don't get.
     """
 
     name: str

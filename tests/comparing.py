@@ -10,8 +10,6 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tests.building import INPUT_TABLES
-
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The given columns, or all, as sorted tuples with nulls first."""
@@ -33,10 +31,9 @@ def plan_of(result: DataFrame) -> str:
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """The statement's result over the input tables in a folder."""
     with duckdb.connect() as connection:
-        for name in INPUT_TABLES:
-            path = Path(data_dir, f"{name}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return connection.sql(statement).to_arrow_table()
 
 

@@ -86,8 +86,10 @@ def test_either_end_may_match(prefer_first, expected):
 
 
 def test_a_gap_at_the_first_end_falls_back_to_the_second():
-    stored = [(1, at("08:00"), at("09:00"), 1), (1, at("11:00"), OPEN_END, 1), (2, at("08:00"), OPEN_END, 2)]
-    trips = frame("here int, there int, time timestamp_ntz", [(1, 2, at("09:00")), (1, 2, at("11:00"))])
+    with_gap = [(1, at("08:00"), at("09:00"), 1), (1, at("11:00"), OPEN_END, 1)]
+    stored = [*with_gap, (2, at("08:00"), OPEN_END, 2)]
+    departures = [(1, 2, at("09:00")), (1, 2, at("11:00"))]
+    trips = frame("here int, there int, time timestamp_ntz", departures)
     joined = interval_join_any_key(
         trips, frame(INTERVALS, stored), ["here", "there"], "key", "time", prefer_first=True
     )

@@ -52,12 +52,14 @@ def test_a_refresh_takes_over_our_flights_and_leaves_the_others(spark, tmp_path)
 def test_the_published_view_equals_the_computed_one(tmp_path, strict, shown):
     warehouse = fed_warehouse(tmp_path, author="o'b\\x", strict_author=strict)
     rows = [
-        departure(flight_number=str(author), author=author, airport_origin_dk=out, airport_destination_dk=into)
+        departure(flight_number=str(author), author=author)
+        | {"airport_origin_dk": out, "airport_destination_dk": into}
         for author in (None, "o'b\\x", "30")
         for out, into in [(JFK, BOS), (BOS, JFK), (BOS, 99)]
     ]
     fact = warehouse.table(FACT_DEPARTURE).append(frame(FACT_DEPARTURE, rows)).rows()
-    computed = flights_view(fact, warehouse.airports, *warehouse.code_dimensions, warehouse.settings)
+    dimensions = (warehouse.airports, *warehouse.code_dimensions)
+    computed = flights_view(fact, *dimensions, warehouse.settings)
     assert contents(publish_flights_view(warehouse)) == contents(computed)
     assert computed.count() == shown
 
@@ -69,11 +71,13 @@ def test_teams_submit_at_the_same_time_and_enter_as_one_load(spark, tmp_path):
         rows = [departure(flight_number=number, author=team, **changes) for number in numbers]
         submit_departures(fed_warehouse(tmp_path), team, frame(FACT_DEPARTURE, rows))
 
-    run_together(spark, partial(submit, "east", "1", "2"), partial(submit, "west", "2", "3", **LAST))
+    east, west = partial(submit, "east", "1", "2"), partial(submit, "west", "2", "3", **LAST)
+    run_together(spark, east, west)
     with pytest.raises(ConstraintViolation):
         submit("south", "4", "5", "5")
     load = SUBMISSIONS.run(warehouse)
-    assert rows_of(load.rows(), "flight_number", "author") == [("1", "east"), ("2", "west"), ("3", "west")]
+    authors = rows_of(load.rows(), "flight_number", "author")
+    assert authors == [("1", "east"), ("2", "west"), ("3", "west")]
     assert len(load.table.loads()) == 1 and not SUBMISSIONS.run(warehouse).written
     submit("south", "3")
     assert rows_of(SUBMISSIONS.run(warehouse).rows_written(), "author", "load_action") == [
@@ -92,9 +96,9 @@ def test_after_a_withdrawal_every_layer_is_as_if_the_loads_had_never_come(spark,
     ]
     reports = [report_at(time, air_temp="-9", **WRONG) for time in ("08:00", "11:00", "12:00")]
     reports += [report_at("10:00"), report_at("11:00", **LAST)]
-    sound = ([row for row in rows if row["loaded_ts"] != SECOND_LOAD] for rows in (flights, reports))
-    warehouses = []
-    for name, raw in [("expected", sound), ("mended", (flights, reports))]:
+    delivered, warehouses = (flights, reports), []
+    sound = ([row for row in rows if row["loaded_ts"] != SECOND_LOAD] for rows in delivered)
+    for name, raw in [("expected", sound), ("mended", delivered)]:
         warehouses.append(Warehouse(spark, tmp_path / name, fed_warehouse(tmp_path).airports))
         for feed, rows in zip((FLIGHTS, WEATHER), raw):
             warehouses[-1].table(feed.raw).append(frame(feed.raw, rows))

@@ -28,7 +28,8 @@ def test_a_clock_may_be_two_minutes_off_across_midnight(run_on):
         flight_at("00:02", None, cancelled=1.0, cancellation_code="b"),
         flight_at("00:03", None, cancellation_code="B"),
     ]
-    assert rows_of(run_on(audits.check_flight_consistency, flights), "crs_dep_time", "rule_name") == [
+    found = run_on(audits.check_flight_consistency, flights)
+    assert rows_of(found, "crs_dep_time", "rule_name") == [
         (1, "period"),
         (1, "same_airport"),
         (2, "code_missing"),
@@ -45,7 +46,8 @@ def test_the_stored_date_is_off_past_midnight_and_for_early_flights(run_on):
 
 def test_substrings_and_words_disagree_on_grains_and_capitals(run_on):
     weather = [report_at("10:00", phenomena_observed="Mist", phenomena_significant="Mist")]
-    weather += [report_at("11:00", phenomena_observed="snow grains", phenomena_significant="-rainy")]
+    phrases = {"phenomena_observed": "snow grains", "phenomena_significant": "-rainy"}
+    weather += [report_at("11:00", **phrases)]
     assert rows_of(run_on(audits.weather_keyword_audit, weather=weather)) == [
         ("-rainy", 1, "10000", "10000", False),
         ("Mist", 1, "00000", "00001", True),
@@ -58,7 +60,8 @@ def test_only_different_versions_in_one_load_conflict(run_on):
     flights += [raw_flight(reporting_airline="ZZ", **LATER), raw_flight(flight_number="3")]
     flights += [raw_flight(flight_number="2", air_time=minutes) for minutes in ("40", None, "n/a")]
     found = run_on(audits.check_flight_keys, flights)
-    assert rows_of(found, "flight_number", "raw_rows", "versions", "loads", "airlines", "has_conflict") == [
+    counts = ("raw_rows", "versions", "loads", "airlines")
+    assert rows_of(found, "flight_number", *counts, "has_conflict") == [
         ("100", 3, 2, 2, 2, False),
         ("2", 2, 2, 1, 1, True),
     ]
@@ -104,7 +107,8 @@ def test_a_plan_has_a_negative_lag_and_its_outcome_is_a_resend(run_on):
 
 
 def test_an_empty_reference_is_broken_and_a_null_one_is_not(run_on):
-    rows = [departure(weather_type_dk=None), departure(weather_type_dk="00000", cancellation_code="")]
+    broken = departure(weather_type_dk="00000", cancellation_code="")
+    rows = [departure(weather_type_dk=None), broken]
     rows += [departure(airport_destination_dk=-7, cancellation_code="a")]
     assert rows_of(run_on(audits.check_mart_references, mart=rows), "column_name", "bad_value") == [
         ("airport_destination_dk", "-7"),

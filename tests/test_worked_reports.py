@@ -150,7 +150,8 @@ def test_an_observation_exactly_six_hours_before_is_too_old(run_on):
     weather += [report_at("10:00", max_gust_speed="9"), report_at("10:01", air_temp="-9")]
     flights = [flight_at("10:00"), flight_at("10:00", origin="???")]
     found = run_on(reports.weather_before_departure, flights, weather)
-    assert rows_of(found, "origin_code", "observations", "wet_observations", "min_t", "max_gust") == [
+    figures = ("observations", "wet_observations", "min_t", "max_gust")
+    assert rows_of(found, "origin_code", *figures) == [
         ("???", 0, 0, None, None),
         ("JFK", 2, 1, 1, 9),
     ]
@@ -208,12 +209,14 @@ def test_weather_causes_the_delay_that_clear_weather_lacks(run_on, in_clear, in_
 
 
 def test_inherited_delay_counts_as_the_weather_that_began_it(run_on):
-    flights = [flight_at("09:00", 10, tail_number="N200"), flight_at("11:00", 40, weather_delay="25")]
+    in_clear = flight_at("09:00", 10, tail_number="N200")
+    flights = [in_clear, flight_at("11:00", 40, weather_delay="25")]
     flights += [flight_at("13:00", 60, origin="BOS", destination="ORD")]
     flights += [flight_at("16:00", 20, origin="ORD")]
     weather = [report_at("08:00"), report_at("10:00", **IN_SNOW)]
     found = run_on(reports.weather_delay_attribution, flights, weather)
-    assert rows_of(found, "airport_dk", "direct_minutes", "knock_on_minutes", "unreported_minutes") == [
+    minutes = ("direct_minutes", "knock_on_minutes", "unreported_minutes")
+    assert rows_of(found, "airport_dk", *minutes) == [
         (JFK, 30, 0, 5),
         (BOS, 0, 30, 30),
         (ORD, 0, 15, 15),
