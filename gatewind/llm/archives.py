@@ -130,8 +130,8 @@ def write_packages(
         F.col(url_column).alias("url"),
         utf8(html_column).alias("payload"),
     ).withColumn("content", F.unhex(F.sha2("payload", 256)))
-    shared = rows.groupBy("content").agg(F.max("page_id").alias("original"), F.count("*").alias("n"))
-    planned = rows.join(materialize(shared.where("n > 1")), "content", "left").select(
+    alike = rows.groupBy("content").agg(F.max("page_id").alias("original"), F.count("*").alias("n"))
+    planned = rows.join(materialize(alike.where("n > 1")), "content", "left").select(
         "page_id", "url", "payload", F.coalesce("original", "page_id").alias("original_id")
     )
     stamp = captured.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -171,7 +171,8 @@ def _entries(package: str) -> Iterator[dict]:
             if member.name.startswith("archive/") and member.stored_size:
                 if member.method != STORED:
                     raise ArchiveError(f"{member.name} is ZIP-compressed, so it has no byte ranges")
-                warcs[posixpath.basename(member.name)] = member.data_offset(file), member.stored_size
+                name = posixpath.basename(member.name)
+                warcs[name] = member.data_offset(file), member.stored_size
             elif member.name.startswith("indexes/") and member.name.endswith(_INDEX_ENDINGS):
                 indexes.append(member)
         if warcs and not indexes:

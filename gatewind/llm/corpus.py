@@ -22,12 +22,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def over_all_cores(scan: DataFrame) -> DataFrame:
-    """Deal out a scan that has too few splits to keep the cores busy. A large one stays as it is."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 0 < 2 * scan.rdd.getNumPartitions() <= cores else scan
-
-
 def is_held_out() -> Column:
     """Marks the fifth of the documents that no model learns from. A null id isn't among them."""
     return (F.crc32(F.col(ID).cast("string")) % 5).eqNullSafe(0)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from gatewind.llm.arrays import ranges, run_heads
+from gatewind.llm.arrays import ranges, run_slices
 from gatewind.llm.stores import publishing, resolve
 from gatewind.llm.tasks import ship_library
 from gatewind.operators.sizing import measure
@@ -93,9 +93,8 @@ class DigestArray:
         order = np.argsort(digests)
         digests, wanted = digests[order], pa.array(keys, pa.large_binary()).take(order)
         numbers = digests >> np.uint64(64 - self.file_bits)
-        bounds = [*np.flatnonzero(run_heads(numbers)), len(keys)]
         found = {}
-        for own in map(slice, bounds, bounds[1:]):
+        for own in run_slices(numbers):
             if (number := int(numbers[own.start])) not in self.files:
                 continue
             stored = _mapped(_file_name(self.folder, number), f"{self.build_id}-{number}")

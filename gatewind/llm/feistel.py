@@ -64,8 +64,9 @@ class Cipher:
             "zip_with(alphabets, chars, (alphabet, one) -> instr(alphabet, one) - 1)",
             "transform(alphabets, alphabet -> length(alphabet))",
         )
+        spelled = f"zip_with(alphabets, {places}, (own, at) -> substr(own, int(at) + 1, 1))"
         return let(
-            f"concat_ws('', zip_with(alphabets, {places}, (own, at) -> substr(own, int(at) + 1, 1)))",
+            f"concat_ws('', {spelled})",
             chars=f"split({text}, '')",
             alphabets=f"transform(chars, one -> filter(array({listed}), a -> contains(a, one))[0])",
         )

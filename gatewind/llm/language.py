@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gatewind.llm.arrays import count_bits, offsets_of
+from gatewind.llm.arrays import MIXER, count_bits, offsets_of
 from gatewind.llm.columns import TEXT, utf8, with_fields
 from gatewind.llm.tasks import Batches, ship_library, text_portions
 from gatewind.sources.files import WorkFolder
@@ -44,7 +44,6 @@ _SLOT_MASK = 2**SLOT_BITS - 1
 _SPACE = ord(" ")
 _PORTION = 2**17
 _TRAINING_TASK_DOCS = 500
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
@@ -139,7 +138,8 @@ def identify_languages(
 
 def _by_label(values: dict[str, int]) -> Column:
     labels = F.lit(list(values)).cast("array<string>")
-    return F.map_from_arrays(labels, F.lit(list(values.values())).cast("array<long>"))[F.col("label")]
+    numbers = F.lit(list(values.values())).cast("array<long>")
+    return F.map_from_arrays(labels, numbers)[F.col("label")]
 
 
 def _filled_slots(typical: DataFrame, languages: list[str]) -> np.ndarray:
@@ -181,11 +181,11 @@ def _grams(texts: list[bytes], stride: int = _PORTION) -> Iterator[tuple[np.ndar
         letters = _folded_letters().take(points)
         is_letter = letters != _SPACE
         owners = np.repeat(np.arange(len(texts)), np.diff(offsets.clip(first, first + size)))
-        hashes, in_word = letters[:size] * _MIXER, is_letter[:size] | is_letter[1 : size + 1]
+        hashes, in_word = letters[:size] * MIXER, is_letter[:size] | is_letter[1 : size + 1]
         for length in range(2, longest + 1):
             last = slice(length - 1, length - 1 + size)
             hashes ^= letters[last]
-            hashes *= _MIXER
+            hashes *= MIXER
             hashes ^= hashes >> 32
             if length in GRAM_LENGTHS:
                 starts = np.flatnonzero(in_word)

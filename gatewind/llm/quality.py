@@ -72,7 +72,11 @@ def mask_of(rules: Sequence[str]) -> int:
 
 
 def build_ledger(
-    docs: DataFrame, path: str | None = None, *, keep: Sequence[str] = (ID,), text_column: str = TEXT
+    docs: DataFrame,
+    path: str | None = None,
+    *,
+    keep: Sequence[str] = (ID,),
+    text_column: str = TEXT,
 ) -> DataFrame:
     """Measure every text, evaluate every rule, store the outcome and read it back.
 
@@ -89,7 +93,8 @@ def build_ledger(
 
     A null or empty text measures zero throughout. A long one is measured whole, in n log n time.
     """
-    texts = docs.select(F.struct(*keep).alias("keep"), F.coalesce(text_column, F.lit("")).alias(TEXT))
+    text = F.coalesce(text_column, F.lit(""))
+    texts = docs.select(F.struct(*keep).alias("keep"), text.alias(TEXT))
     measured = texts.select("keep", F.expr(_measurements()).alias("measured"))
     bits = " | ".join(f"if({test}, {RULE_BITS[name]}L, 0L)" for name, test in RULES.items())
     names = [*measured.schema["measured"].dataType.names, FAILURE_BITS]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gatewind.llm import quality
 from gatewind.llm.archives import list_records, read_records, resolve_revisits, write_packages
 from gatewind.llm.columns import ID, TEXT, utf8
-from gatewind.llm.corpus import is_held_out, over_all_cores, pseudonym_secret, read_table
+from gatewind.llm.corpus import is_held_out, pseudonym_secret, read_table
 from gatewind.llm.decontamination import find_contamination
 from gatewind.llm.language import identify_languages, learn_languages
 from gatewind.llm.packing import pack_documents
@@ -19,6 +19,7 @@ from gatewind.llm.repeats import remove_repeats
 from gatewind.llm.sharding import shuffle_into_shards
 from gatewind.llm.simhash import near_duplicate_groups
 from gatewind.llm.url_filter import ALLOW, BLOCK, compile_rules, judge_urls
+from gatewind.operators.sizing import spread_over_cores
 from gatewind.sources.files import WorkFolder, materialize
 
 # The host, path and verdict of each rule by which crawled pages are admitted.
@@ -43,7 +44,7 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's main measurements, and whether the minimal and the standard policy keep it."""
+    """Each document's main measurements, and the minimal and the standard policy's verdicts."""
     ledger = quality.build_ledger(_texts(spark, data_dir))
     return quality.apply_policy(ledger, quality.STANDARD).select(
         ID,
@@ -112,9 +113,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         write_packages(read_table(spark, data_dir, "pages"), work.path, datetime.now(UTC))
         records = read_records(list_records(spark, work.path))
         size = F.length("payload").cast("long").alias("payload_bytes")
-        facts = materialize(
-            records.select("record_type", "record_id", "refers_to", "page_id", size, "payload_digest")
-        )
+        links = ("record_type", "record_id", "refers_to")
+        facts = materialize(records.select(*links, "page_id", size, "payload_digest"))
     return resolve_revisits(facts, ["payload_bytes", "payload_digest"]).select(
         "page_id",
         "payload_bytes",
@@ -140,4 +140,4 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return over_all_cores(read_table(spark, data_dir, "documents").select(ID, TEXT))
+    return spread_over_cores(read_table(spark, data_dir, "documents").select(ID, TEXT))

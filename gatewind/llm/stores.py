@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from urllib.parse import quote
@@ -14,7 +15,8 @@ from pyarrow.fs import FileSystem
 
 def resolve(location: str) -> tuple[FileSystem, str]:
     """The file system and the path in it of a location as Spark writes it, with no escapes."""
-    return FileSystem.from_uri(location if location.startswith("/") else quote(location, ":/@"))
+    uri = re.sub("^s3[an]:", "s3:", quote(location, ":/@"))
+    return FileSystem.from_uri(location if location.startswith("/") else uri)
 
 
 def open_ranges(location: str) -> pa.NativeFile:

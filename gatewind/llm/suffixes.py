@@ -32,7 +32,7 @@ def sort_suffixes(symbols: np.ndarray, depth: int | None = None) -> np.ndarray:
 
 
 def _leading_grams(symbols: np.ndarray) -> tuple[np.ndarray, int]:
-    """Each suffix's first q symbols as one number, and q, which is as large as a sort key allows."""
+    """Each suffix's first q symbols as one number, and q, the largest that fits a sort key."""
     size, width = len(symbols), (int(symbols.max(initial=0)) + 1).bit_length()
     q = max(1, min(size, (63 - size.bit_length()) // width))
     grams, codes = np.zeros(size, np.int64), symbols.astype(np.int32) + 1

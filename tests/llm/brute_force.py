@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import os
 import re
 from collections import Counter
 from itertools import combinations, groupby
+from pathlib import Path
 
+from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
+from gatewind.llm.packing import DEFAULT_TOKENIZER
 from tests.llm.samples import Doc
 
 
@@ -99,6 +103,16 @@ def near_duplicates(docs: list[Doc], distance: int = 4) -> list[tuple]:
     prints = [simhash(text) for _, text in docs]
     group_of = components(set(prints), close_pairs(set(prints), distance))
     leaders = {}
-    for doc_id, own in sorted((doc[0], own) for doc, own in zip(docs, prints) if doc[0] is not None):
+    named = ((doc_id, own) for (doc_id, _), own in zip(docs, prints) if doc_id is not None)
+    for doc_id, own in sorted(named):
         leaders.setdefault(group_of[own], doc_id)
     return [(doc[0], own, leaders.get(group_of[own])) for doc, own in zip(docs, prints)]
+
+
+def tokenizer_definition(name: str = DEFAULT_TOKENIZER) -> str:
+    return Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
+
+
+def token_ids(texts: list[str], name: str = DEFAULT_TOKENIZER) -> list[list[int]]:
+    tokenizer = Tokenizer.from_str(tokenizer_definition(name))
+    return [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]

@@ -5,18 +5,28 @@ from __future__ import annotations
 import random
 from collections import Counter
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tests.building import land
+
 Doc = tuple[int | None, str | None]
 
+CORPUS_TABLES = {
+    "documents": "doc_id long, text string, lang string, source string, n_chars long",
+    "benchmark": "item_id long, text string",
+    "pages": "page_id long, url string, html string",
+}
+
 _SYLLABLES = ("ka", "lo", "mi", "ren", "tu", "é", "sch", "ño", "vi", "da")
 
 
 def prose(seed: int, n_words: int) -> str:
     """Words of invented syllables, so many that two texts rarely share a phrase."""
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(_SYLLABLES, k=chance.randint(1, 4))) for _ in range(n_words))
+    words = (chance.choices(_SYLLABLES, k=chance.randint(1, 4)) for _ in range(n_words))
+    return " ".join(map("".join, words))
 
 
 # Null and empty texts, null and shared ids, repeated rows, odd characters and a very long text.
@@ -45,6 +55,13 @@ def documents(spark: SparkSession, docs: Iterable[Doc], *extra_columns: str) ->
     return rows.selectExpr("*", *(f"'extra' AS `{name}`" for name in extra_columns))
 
 
+def write_corpus(folder: Path, **rows: Iterable) -> str:
+    """Write all tables of a corpus. One that isn't given is empty, and missing values are null."""
+    for name, schema in CORPUS_TABLES.items():
+        land(folder / f"{name}.parquet", schema, rows.get(name, ()))
+    return str(folder)
+
+
 def bag(rows: DataFrame | Iterable[Sequence]) -> Counter:
     """Rows as a multiset of tuples."""
     return Counter(map(_frozen, rows.collect() if isinstance(rows, DataFrame) else rows))

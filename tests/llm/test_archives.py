@@ -81,12 +81,13 @@ def test_pages_come_back_with_revisits_resolved(spark, tmp_path, each_join_strat
         (None, "http://example.org/long", long_html, None),
         *((n, f"http://example.org/{n}", "hot", 199 if n < 199 else None) for n in range(100, 200)),
     ]
-    pages = frame(spark, [case[:3] for case in cases], PAGES).selectExpr("*", "1 AS content", "2 AS n")
+    pages = frame(spark, [(*case[:3], 1, 2) for case in cases], f"{PAGES}, content int, n int")
     folder = str(tmp_path / "a folder 100%")
     written = write_packages(pages, folder, CAPTURED).collect()
     assert sum(row.n_records for row in written) == len(cases)
     records = resolve_revisits(read_records(list_records(spark, folder)))
-    assert bag(records.select("page_id", "url", "payload", "original_page_id", "record_type")) == bag(
+    found = records.select("page_id", "url", "payload", "original_page_id", "record_type")
+    assert bag(found) == bag(
         (page_id, url, (html or "").encode(), original, "revisit" if original else "response")
         for page_id, url, html, original in cases
     )

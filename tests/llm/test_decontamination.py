@@ -22,7 +22,9 @@ def benchmark(spark, items):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.integers(1, 5), max_size=200), st.lists(st.integers(0, 9), min_size=1, max_size=3))
+@given(
+    st.lists(st.integers(1, 5), max_size=200), st.lists(st.integers(0, 9), min_size=1, max_size=3)
+)
 def test_the_index_locates_every_occurrence(text, pattern):
     index = FMIndex(np.array(text, np.int64))
     (first,), (count,) = index.search(np.array(pattern), np.array([0]), np.array([len(pattern)]))

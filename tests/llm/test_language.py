@@ -17,7 +17,8 @@ def speech(language: int, seed: int, n_words: int = 40) -> str:
     """Text in an invented language. All use the same letters, each with syllables of its own."""
     grammar, chance = random.Random(language), random.Random(f"{language} {seed}")
     syllables = ["".join(grammar.choices("abcdefghijklmnopqrstuüя", k=3)) for _ in range(25)]
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 3))) for _ in range(n_words))
+    words = (chance.choices(syllables, k=chance.randint(1, 3)) for _ in range(n_words))
+    return " ".join(map("".join, words))
 
 
 @pytest.fixture(scope="module")
@@ -25,7 +26,8 @@ def filters(spark) -> LanguageFilters:
     """Seventy languages, which is more than one word of mask bits."""
     rows = [(f"l{n:02d}", speech(n, seed)) for n in range(70) for seed in range(20)]
     rows += [(None, "unlabelled"), ("blank", "123"), ("blank", None), ("odd", prose(1, 2000))]
-    return learn_languages(frame(spark, rows, LABELLED).selectExpr("*", "1 AS label"), sample_docs=15)
+    labelled = frame(spark, rows, LABELLED).selectExpr("*", "1 AS label")
+    return learn_languages(labelled, sample_docs=15)
 
 
 def test_held_out_texts_get_their_language(spark, filters):

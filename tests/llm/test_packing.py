@@ -2,43 +2,32 @@
 
 from __future__ import annotations
 
-import os
 import random
 from collections import Counter, defaultdict
 from math import log
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
-from tokenizers import Tokenizer
 
 from gatewind.llm.bm25 import K1, B, Bm25Index, CorpusStatistics
 from gatewind.llm.packing import DEFAULT_TOKENIZER, assemble_sequences, pack_documents
 from gatewind.llm.tasks import ship_library
 from gatewind.llm.tokens import Encoder
+from tests.llm.brute_force import token_ids, tokenizer_definition
 from tests.llm.samples import ODD_DOCS, bag, documents, frame, prose
 
 
-def definition(name: str = DEFAULT_TOKENIZER) -> str:
-    return Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
-
-
-def plain_ids(texts: list[str], name: str = DEFAULT_TOKENIZER) -> list[list[int]]:
-    tokenizer = Tokenizer.from_str(definition(name))
-    return [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-
-
 @pytest.mark.parametrize("name", [DEFAULT_TOKENIZER, "word_bpe_49k.json"])
 def test_ids_equal_those_of_whole_texts(name):
     parts = [*"  \n\n\t\r\x1c\x85\u00a0\u2003\u3000..,;?'!@[`{é日😀0\0"]
     parts += ["the", "Z", "'s", "<|endoftext|>"]
-    encoder = Encoder(definition(name))
+    encoder = Encoder(tokenizer_definition(name))
     for seed in range(3):
         chance = random.Random(seed)
         texts = ["".join(chance.choices(parts, k=chance.randrange(25))) for _ in range(3000)]
         found = encoder.encode(pa.array(texts).cast(pa.binary()))
-        assert [ids.tolist() for ids in found] == plain_ids(texts, name)
+        assert [ids.tolist() for ids in found] == token_ids(texts, name)
 
 
 def test_a_shard_scores_by_the_statistics_of_the_whole_corpus(spark):
@@ -76,7 +65,7 @@ def test_every_id_lies_in_exactly_one_piece(spark, shard_bytes):
         assert piece.offset == filled[piece.sequence_id] and len(piece.ids) == 4 * piece.length > 0
         so_far.extend(np.frombuffer(piece.ids, "<u4").tolist())
         filled[piece.sequence_id] += piece.length
-    expected = zip(docs, plain_ids([text or "" for _, text in docs]))
+    expected = zip(docs, token_ids([text or "" for _, text in docs]))
     assert bag(rebuilt) == bag((doc[0], len(ids) + 1, [*ids, 0]) for doc, ids in expected)
     assert max(filled.values()) == 128 and filled.total() > 0.99 * 128 * len(filled)
 
@@ -113,6 +102,6 @@ def test_only_a_power_of_two_goes_unpadded(spark, n_words, last_length):
     text = " ".join(["the"] * n_words)
     pieces = pack_documents(documents(spark, [(1, text), (2, None)]), 8, end_id=5)
     first, last = assemble_sequences(pieces, 8, pad_id=300).orderBy("sequence_id").collect()
-    ids = [*plain_ids([text])[0], 5, 5, *[300] * 8]
+    ids = [*token_ids([text])[0], 5, 5, *[300] * 8]
     assert np.frombuffer(first.ids + last.ids, "<u4").tolist() == ids[: 8 + last_length]
     assert (last.n_tokens, last.boundaries) == (n_words - 6, [0, n_words - 7])

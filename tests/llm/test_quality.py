@@ -38,7 +38,8 @@ def test_measurements_match_brute_force(spark):
 
 def test_each_rule_at_its_limit(spark):
     def lines(n_repeats: int) -> str:
-        return "".join(f"{prose(n, 12)}.\n" for n in range(9 - n_repeats)) + "x.\n" * (n_repeats + 1)
+        distinct = "".join(f"{prose(n, 12)}.\n" for n in range(9 - n_repeats))
+        return distinct + "x.\n" * (n_repeats + 1)
 
     cases = {
         f"{prose(1, 50)}.": [],
@@ -61,9 +62,8 @@ def test_each_rule_at_its_limit(spark):
         None: ["too_few_words", "short_text"],
     }
     ledger = build_ledger(documents(spark, enumerate(cases))).orderBy("doc_id")
-    failed = [
-        [rule for rule, bit in RULE_BITS.items() if row.failure_bits & bit] for row in ledger.collect()
-    ]
+    patterns = [row.failure_bits for row in ledger.collect()]
+    failed = [[rule for rule, bit in RULE_BITS.items() if bits & bit] for bits in patterns]
     assert failed == list(cases.values())
 
 

@@ -19,7 +19,7 @@ def flipped(fingerprint: int, bits) -> int:
 
 
 def test_the_code_is_perfect():
-    errors = [sum(1 << bit for bit in bits) for n in range(4) for bits in combinations(range(23), n)]
+    errors = [flipped(0, bits) for n in range(4) for bits in combinations(range(23), n)]
     assert sorted(syndromes(np.array(errors))) == list(range(2048))
 
 
