@@ -1,48 +1,71 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes the documents that the one before it kept. Its result is written as Parquet, so a
-lost executor costs part of one stage at most, and a run into a named folder can be taken up again.
+Each stage takes the documents that the one before it kept, and all but the last return them with
+the columns that they came with, whatever those are called. No documents give none. A result is
+written as Parquet, so a lost executor costs part of one stage at most, and a run into a named
+folder can be taken up again.
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatewind.llm.columns import TEXT
-from gatewind.llm.corpus import is_held_out, over_all_cores, pseudonym_secret, read_table
+from gatewind.llm.corpus import SECRET_SETTING, is_held_out, pseudonym_secret, read_table
 from gatewind.llm.decontamination import find_contamination
 from gatewind.llm.language import UNDETERMINED, identify_languages, learn_languages
 from gatewind.llm.packing import pack_documents
 from gatewind.llm.pseudonyms import pseudonymize
 from gatewind.llm.simhash import drop_near_duplicates
-from gatewind.sources.files import Location, scratch_path
+from gatewind.operators.sizing import spread_over_cores
+from gatewind.session import build_session
+from gatewind.sources.files import Location, WorkFolder, scratch_path
 
 # A text with a smaller share of its language's n-grams is in none of the learned languages.
 LEAST_LANGUAGE_SCORE = 0.3
 
+# The file in a stage's folder that names the attempt which was finished.
+_FINISHED = "_finished"
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the labelled languages, and drop the texts that are in none, such as null ones."""
+    """Learn the labelled languages, and drop the texts that are in none of them.
+
+    A null text, or one without a letter, is in none. A null label teaches nothing, and its text is
+    judged like any other. Without any label, no language is known and nothing stays.
+    """
     filters = learn_languages(docs.where(~is_held_out()))
     known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
     return identify_languages(_beside_text(docs), filters).where(known).select("doc.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of exact and near copies, repeated rows included, keep the one with the smallest id."""
-    return drop_near_duplicates(over_all_cores(docs), max_distance=4, shingle_words=4)
+    """Of exact and near copies, repeated rows included, keep the one with the smallest id.
+
+    Null and empty texts are copies of each other, and a null id loses to any other.
+    """
+    return drop_near_duplicates(spread_over_cores(docs), max_distance=4, shingle_words=4)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop each document with a benchmark phrase: the text around it may give the answer away."""
+    """Drop each document with a benchmark phrase: the text around it may give the answer away.
+
+    Each row is judged by its own whole text, so null and empty ones stay.
+    """
     benchmark = read_table(spark, sf_dir, "benchmark")
     found = find_contamination(_beside_text(docs), benchmark, phrase_words=10)
     return found.where("n_hit = 0").select("doc.*")
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put pseudonyms into the texts, and keep `n_chars` in step. Every document stays."""
+    """Put pseudonyms into the texts, and keep `n_chars` in step.
+
+    Every row stays, and one without personal data, such as a null text, stays as it is.
+    """
     hidden = pseudonymize(_beside_text(docs), pseudonym_secret(spark))
     doc = F.col("doc").withField(TEXT, F.col(TEXT))
     if "n_chars" in docs.columns:
@@ -52,7 +75,10 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces, with their token ids and those ids' checksum, of sequences of 1024 tokens."""
+    """The pieces, with their token ids and those ids' checksum, of sequences of 1024 tokens.
+
+    Every row is packed; a null or empty text is just its closing id.
+    """
     return pack_documents(docs, sequence_tokens=1024).withColumn("ids_crc32", F.crc32("ids"))
 
 
@@ -68,20 +94,44 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the `STAGES` to the folder's `documents` and return the last one's result.
 
-    Each result goes to a folder of the stage's name under `output_dir`, by default one that lasts
-    as long as the application. A stage that an earlier run finished there isn't run again. The
-    folder of an unfinished stage is refused, not overwritten.
+    Results go under `output_dir`, by default a folder that lasts as long as the application. A
+    stage that an earlier run finished there isn't run again. Each attempt at a stage writes to a
+    new folder, so nothing has to be cleared away after a failure.
     """
     output = Location(spark, output_dir or scratch_path(spark))
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        folder = output / name
-        if not (folder / "_SUCCESS").exists():
-            stage(spark, docs, sf_dir).write.parquet(folder.path)
-        docs = spark.read.parquet(folder.path)
+        if not (finished := output / name / _FINISHED).exists():
+            attempt = WorkFolder(spark, (output / name).path)
+            stage(spark, docs, sf_dir).write.parquet(attempt.path, mode="append")
+            finished.publish_text(attempt.name)
+        docs = stage_result(spark, output.path, name)
     return docs
 
 
+def stage_result(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
+    """What a finished stage has left under `output_dir`."""
+    folder = Location(spark, output_dir) / name
+    return spark.read.parquet((folder / (folder / _FINISHED).read_text()).path)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="shared folder for the stages' results")
+    given = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session()
+    if not spark.conf.get(SECRET_SETTING, None):
+        parser.error(f"set {SECRET_SETTING} to the secret from which pseudonyms are made")
+    run(spark, given.corpus, given.output)
+    for name, _ in STAGES:
+        print(f"{name:20} {stage_result(spark, given.output, name).count()} rows")
+
+
 def _beside_text(docs: DataFrame) -> DataFrame:
     """Each text beside its whole row as `doc`, whose columns an operator then can't replace."""
-    return over_all_cores(docs).select(TEXT, F.struct("*").alias("doc"))
+    return spread_over_cores(docs).select(TEXT, F.struct("*").alias("doc"))
+
+
+if __name__ == "__main__":
+    main()
