@@ -30,6 +30,7 @@ from gatewind.llm.stores import open_ranges, publishing
 from gatewind.llm.tasks import Batches, ship_library
 from gatewind.llm.warc import GZIP_WINDOW, REVISIT, Record, index_entry
 from gatewind.llm.zip_directory import STORED, ArchiveError, Member, inflated, members
+from gatewind.operators.sizing import broadcast_if_small
 from gatewind.sources.files import Location, materialize
 
 # Records are dealt to tasks in stretches of a package, and neighbours are fetched in one read.
@@ -86,15 +87,19 @@ def read_records(entries: DataFrame) -> DataFrame:
 def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",)) -> DataFrame:
     """Give each revisit the `columns` of the record that it refers to, and its `original_page_id`.
 
-    They are null if that record isn't among `records`, which is read twice and so best stored.
+    They are null if that record isn't among `records`, which is read several times and so best
+    stored. However many revisit one record, adaptive execution can spread them over tasks.
     """
     is_revisit = F.col("record_type").eqNullSafe(REVISIT)
-    originals = (
+    revisits = records.where(is_revisit).select("refers_to", F.struct("*").alias("record"))
+    found = F.struct(F.col("page_id").alias("original_page_id"), *columns)
+    originals = materialize(
         records.where(~is_revisit)
-        .groupBy(F.col("record_id").alias("refers_to"))
-        .agg(F.min(F.struct(F.col("page_id").alias("original_page_id"), *columns)).alias("found"))
+        .select(F.col("record_id").alias("refers_to"), found.alias("found"))
+        .join(revisits.select("refers_to").distinct(), "refers_to", "semi")
+        .groupBy("refers_to")
+        .agg(F.min("found").alias("found"))
     )
-    revisits = records.where(is_revisit).select("refers_to", F.struct("*").alias("record"))
     record = F.col("record")
     for name in ("original_page_id", *columns):
         record = record.withField(name, F.col("found")[name])
@@ -131,7 +136,8 @@ def write_packages(
         utf8(html_column).alias("payload"),
     ).withColumn("content", F.unhex(F.sha2("payload", 256)))
     alike = rows.groupBy("content").agg(F.max("page_id").alias("original"), F.count("*").alias("n"))
-    planned = rows.join(materialize(alike.where("n > 1")), "content", "left").select(
+    repeated = broadcast_if_small(materialize(alike.where("n > 1")))
+    planned = rows.join(repeated, "content", "left").select(
         "page_id", "url", "payload", F.coalesce("original", "page_id").alias("original_id")
     )
     stamp = captured.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")

@@ -156,7 +156,8 @@ def _groups(
     )
     members = materialize(members)
     leaders = members.groupBy("component").agg(F.min("claim")["key"].alias("leader"))
-    return prints.join(members.join(leaders, "component"), "fingerprint")
+    # Stored, this side is shuffled like the other, which lets the join split a huge group.
+    return prints.join(members.join(materialize(leaders), "component"), "fingerprint")
 
 
 def _fingerprints(texts: list[bytes], shingle_words: int) -> pa.Array:
