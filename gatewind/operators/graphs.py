@@ -88,7 +88,9 @@ def connected_components(edges: DataFrame, groups: Sequence[str] = ()) -> DataFr
     components = labels.groupBy(*groups, "label").agg(
         F.min(NODE).alias("component"), F.count("*").alias("size")
     )
-    return labels.join(join_side(components, whole), [*groups, "label"]).drop("label")
+    # Stored, this side is shuffled like the other, which lets the join split a huge component.
+    components = join_side(work.materialize(components), whole)
+    return labels.join(components, [*groups, "label"]).drop("label")
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
