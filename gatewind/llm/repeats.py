@@ -25,10 +25,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from gatewind.llm.arrays import merge_spans, offsets_of, run_heads
+from gatewind.llm.arrays import bounded_slices, merge_spans, offsets_of, run_heads
 from gatewind.llm.columns import ID, SPANS, TEXT, let, row_key, utf8, without_spans
 from gatewind.llm.suffixes import sort_suffixes
-from gatewind.llm.tasks import Batches, map_groups, ship_library, text_portions
+from gatewind.llm.tasks import Batches, ship_library, text_portions
+from gatewind.operators.sizing import broadcast_if_small
 from gatewind.operators.tallies import union_all
 from gatewind.sources.files import WorkFolder, materialize
 
@@ -37,6 +38,7 @@ BUCKET_PIECES = 1024
 _PIECE_WINDOWS = 512
 
 _PORTION_BYTES = 2**16
+_SORTED_PIECES = 256
 _COMPARED_WINDOWS = 2**12
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -85,15 +87,19 @@ def _repeated_places(texts: DataFrame, window: int, grams: list[int]) -> DataFra
         .where("fewest = 1")
     )
     is_crowded = F.lit(bool(longer)) & (F.col("kinds") > BUCKET_PIECES)
-    sortable = _contents(kinds.join(buckets.where(~is_crowded), "bucket", "semi"), texts)
-    schema, sort_buckets = "digest binary, start int, stop int", partial(_sort, window=window)
-    stretches = [
-        kinds.where("copies > 1").selectExpr("digest", "0 AS start", "first.length AS stop"),
-        map_groups(sortable, "bucket", sort_buckets, schema, BUCKET_PIECES // 4),
-    ]
+    # This join and the one that cuts the spans out share one shuffle of the texts.
+    sorted_stretches = (
+        _contents(texts, _requests(kinds, buckets.where(~is_crowded)))
+        .groupBy("bucket")
+        .agg(F.collect_set(F.struct("digest", "data")).alias("pieces"))
+        .mapInArrow(partial(_sort_buckets, window=window), "digest binary, start int, stop int")
+    )
+    copied = kinds.where("copies > 1").selectExpr("digest", "0 AS start", "first.length AS stop")
+    stretches = [copied, sorted_stretches]
     if not buckets.where(is_crowded).isEmpty():
-        crowd = _contents(kinds.join(buckets.where(is_crowded), "bucket", "semi"), texts)
-        crowd = materialize(crowd.selectExpr("digest AS key", "data"))
+        requests = broadcast_if_small(materialize(_requests(kinds, buckets.where(is_crowded))))
+        crowd = _contents(texts, requests).selectExpr("digest AS key", "data")
+        crowd = materialize(crowd.distinct())
         stretches.append(_repeated_places(crowd, window, longer).withColumnRenamed("key", "digest"))
     return pieces.join(union_all(stretches), "digest").selectExpr(
         "key", "at + start AS start", "at + stop AS stop"
@@ -196,19 +202,30 @@ def _digests(data: bytes, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
     return pa.array([xxh3_128_digest(data[start:stop]) for start, stop in bounds], pa.binary())
 
 
-def _contents(kinds: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each kind of piece once, with its `bucket`, its `digest` and its bytes as `data`."""
-    requests = kinds.groupBy(F.col("first.key").alias("key")).agg(
-        F.expr("collect_list(struct(bucket, digest, first.at, first.length)) AS requests")
-    )
+def _requests(kinds: DataFrame, buckets: DataFrame) -> DataFrame:
+    """For each text's `key`, the pieces that it is to supply to these buckets."""
+    wanted = F.expr("collect_list(struct(bucket, digest, first.at, first.length)) AS requests")
+    return kinds.join(buckets, "bucket", "semi").groupBy("first.key").agg(wanted)
+
+
+def _contents(texts: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each requested piece's `bucket`, `digest` and bytes as `data`; a repeated row repeats it."""
     cut = "transform(requests, r -> struct(r.bucket, r.digest, substr(whole, r.at + 1, r.length)))"
     pieces = f"inline({let(cut, whole='data')}) AS (bucket, digest, data)"
-    return texts.join(requests, "key").selectExpr(pieces).distinct()
+    return texts.join(requests, "key").selectExpr(pieces)
 
 
-def _sort(pieces: pa.RecordBatch, window: int) -> Batches:
-    """Yield the stretches of these pieces that their suffix array shows to be repeated."""
-    contents = pieces["data"].to_pylist()
+def _sort_buckets(batches: Batches, window: int) -> Batches:
+    """Most buckets are tiny, so many share one suffix array."""
+    for batch in batches:
+        buckets = batch["pieces"]
+        for some in bounded_slices(buckets.value_lengths().to_numpy(), _SORTED_PIECES):
+            yield _sort(buckets[some].flatten(), window)
+
+
+def _sort(pieces: pa.StructArray, window: int) -> pa.RecordBatch:
+    """The stretches of these pieces that their suffix array shows to be repeated."""
+    digests, contents = pieces.field("digest"), pieces.field("data").to_pylist()
     # The byte between two pieces keeps their stretches from touching.
     data, offsets = b"\0".join(contents), offsets_of([len(piece) + 1 for piece in contents])
     owners = np.repeat(np.arange(len(contents)), np.diff(offsets))
@@ -219,9 +236,9 @@ def _sort(pieces: pa.RecordBatch, window: int) -> Batches:
     repeated = suffixes[follows_equal | np.roll(follows_equal, -1)]
     starts, stops = merge_spans(repeated, repeated + window)
     origins = offsets[owners[starts]]
-    yield pa.record_batch(
+    return pa.record_batch(
         {
-            "digest": pieces["digest"].take(owners[starts]),
+            "digest": digests.take(owners[starts]),
             "start": (starts - origins).astype(np.int32),
             "stop": (stops - origins).astype(np.int32),
         }
