@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from gatewind.llm.arrays import bounded_slices, merge_spans, offsets_of, run_heads
+from gatewind.llm.arrays import MIXER, bounded_slices, merge_spans, offsets_of, run_heads
 from gatewind.llm.columns import ID, SPANS, TEXT, let, row_key, utf8, without_spans
 from gatewind.llm.suffixes import sort_suffixes
 from gatewind.llm.tasks import Batches, ship_library, text_portions
@@ -40,7 +40,6 @@ _PIECE_WINDOWS = 512
 _PORTION_BYTES = 2**16
 _SORTED_PIECES = 256
 _COMPARED_WINDOWS = 2**12
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def remove_repeats(
@@ -181,11 +180,11 @@ def _gram_hashes(data: bytes, gram: int) -> np.ndarray:
     hashes = np.ndarray(len(data) - width + 1, f"<u{width}", data, strides=1).astype(np.uint64)
     while width < gram:
         step = min(width, gram - width)
-        mixed = hashes[:-step] * _MIXER
+        mixed = hashes[:-step] * MIXER
         mixed ^= mixed >> 29
         mixed += hashes[step:]
         hashes, width = mixed, width + step
-    hashes *= _MIXER
+    hashes *= MIXER
     return hashes
 
 
