@@ -77,7 +77,7 @@ def shard_places(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Such a shuffle says nothing about a ninth shard, so `grown_shard` is null.
     """
-    sharded = shuffle_into_shards(read_table(spark, data_dir, "documents"), n_shards=8)
+    sharded = shuffle_into_shards(read_table(spark, data_dir, "documents"), n_shards=8, stored=True)
     return sharded.select(
         ID,
         (F.length(utf8(TEXT)).cast("long") + 1).alias("size"),

@@ -1,73 +1,74 @@
 """A uniform shuffle into shards of exact sizes, planned by a hypergeometric communication matrix.
 
-Rows start in *source* blocks of any sizes and end in *target* blocks of fixed sizes, which make up
-the shards. How many rows each source sends to each target is drawn from the distribution that a
-uniform permutation would give. Each source permutes its rows and deals them out by those counts,
-and each target permutes what it receives. No task handles more than a block, however large a shard.
+Rows start in *source* blocks, which are stretches of the files that hold them, and end in *target*
+blocks of fixed sizes, which make up the shards. How many rows each source sends to each target is
+drawn from the distribution that a uniform permutation would give. Each source permutes its rows
+where they lie and deals them out by those counts, and after one exchange each target permutes what
+it has received. No task handles more than some blocks, however large a file or a shard.
 
 After Gustedt, "Efficient sampling of random permutations", 2008.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatewind.llm.arrays import offsets_of
-from gatewind.llm.columns import ID, TEXT, unused_name
+from gatewind.llm.columns import unused_name
 from gatewind.llm.tasks import ship_library
+from gatewind.sources.files import materialize
 
-# Blocks hold about so many rows, as far as these bounds on their number allow.
-BLOCK_ROWS = 100_000
-_FEWEST_BLOCKS, _MOST_BLOCKS = 256, 2**16
+# The most rows in a source block. The most blocks take 64 MiB to describe, and hold a petabyte.
+SOURCE_ROWS = 2**20
+MOST_SOURCES = 2**22
+
+# Target blocks hold about so many rows, as far as these bounds on their number allow.
+_TARGET_ROWS = 100_000
+_FEWEST_TARGETS, _MOST_TARGETS = 1024, 2**16
 
 
 def shuffle_into_shards(
-    rows: DataFrame, n_shards: int, seed: int = 0, *, identity: Sequence[str] = (ID, TEXT)
+    rows: DataFrame, n_shards: int, seed: int = 0, *, stored: bool = False
 ) -> DataFrame:
     """Add each row's `shard` and its `slot` there, in place of columns with those names.
 
-    The shards' row counts are at most one apart, and their slots run from 0 without gaps. Chance
-    comes only from the seed and from hashes of the `identity` columns, so neither a retried task
-    nor another partitioning of the input changes the result.
+    The shards' row counts are at most one apart, and their slots run from 0 without gaps. The rows
+    are stored first, unless `stored` says that they are an unfiltered scan of Parquet files. Chance
+    comes only from the seed and each row's place in those files, so neither a retried task nor
+    another split size changes the result.
 
-    Nulls and repeated rows are rows like any other, and equal texts scatter. Rows that agree in
-    all of `identity` start in one source block, and which takes which of their places is open. No
-    rows give no rows. The input is read more than once, so it must not change meanwhile.
+    No value is looked at: nulls, long texts and repeated rows are rows like any other, and equal
+    texts scatter. No rows give no rows.
     """
     if n_shards < 1:
         raise ValueError("n_shards must be positive")
     ship_library(rows.sparkSession)
-    n_blocks = min(max(ceil(rows.count() / BLOCK_ROWS), _FEWEST_BLOCKS), _MOST_BLOCKS)
-    source, rank, target = unused_name(), unused_name(), unused_name()
-
-    def chance(step: str, *columns: str) -> Column:
-        return F.xxhash64(F.lit(f"{seed} {step}"), *columns)
-
-    in_sources = rows.withColumn(source, F.pmod(chance("source", *identity), n_blocks))
-    source_sizes = np.zeros(n_blocks, np.int64)
-    for block, size in in_sources.groupBy(source).count().collect():
-        source_sizes[block] = size
-    shard_sizes = _even_parts(source_sizes.sum(), n_shards)
-    target_sizes = np.array([_even_parts(size, ceil(n_blocks / n_shards)) for size in shard_sizes])
-    matrix = CommunicationMatrix(offsets_of(source_sizes), target_sizes, seed)
-
-    in_source = Window.partitionBy(source).orderBy(chance("rank", *identity))
-    in_target = Window.partitionBy(target).orderBy(chance("slot", source, rank), source, rank)
-    dealt = in_sources.withColumn(rank, F.row_number().over(in_source) - 1).withColumn(
-        target, _target_of(source, rank, rows.sparkSession.sparkContext.broadcast(matrix))
+    rows = rows if stored else materialize(rows)
+    place = rows.metadataColumn("_metadata")
+    block = F.struct(place["file_path"], F.floor(place["row_index"] / SOURCE_ROWS))
+    rank = place["row_index"] % SOURCE_ROWS
+    names, sizes = _source_blocks(rows, block, rank)
+    matrix = CommunicationMatrix(offsets_of(sizes), _target_sizes(sizes.sum(), n_shards), seed)
+    plan = rows.sparkSession.sparkContext.broadcast((names, matrix))
+
+    name = unused_name()
+    shard, first_slot, number = (F.col(name)[field] for field in ("shard", "first_slot", "number"))
+    in_target = Window.partitionBy(shard, first_slot).orderBy(F.xxhash64(F.lit(seed), number))
+    return (
+        rows.withColumn(name, _dealt(F.xxhash64(block), rank, plan))
+        .withColumns({"shard": shard, "slot": first_slot + F.row_number().over(in_target) - 1})
+        .drop(name)
     )
-    slot = F.col(target)["first_slot"] + F.row_number().over(in_target) - 1
-    placed = dealt.withColumns({"shard": F.col(target)["shard"], "slot": slot})
-    return placed.drop(source, rank, target)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
@@ -91,15 +92,22 @@ class CommunicationMatrix:
         low, high, counts = 0, len(self.source_offsets) - 1, self.target_sizes.ravel()
         while high - low > 1:
             middle = (low + high) // 2
-            random = np.random.default_rng([self.seed % 2**64, low, high])
             first_half = self.source_offsets[middle] - self.source_offsets[low]
-            drawn = draw_hypergeometric(random, counts, first_half)
+            drawn = draw_hypergeometric(self._chance(low, high), counts, first_half)
             if source < middle:
                 high, counts = middle, drawn
             else:
                 low, counts = middle, counts - drawn
         return counts
 
+    def targets(self, source: int) -> np.ndarray:
+        """The target of each of a source's rows, once they are permuted and dealt out."""
+        in_order = np.repeat(np.arange(self.target_sizes.size), self.row(source))
+        return self._chance(source, source + 1).permutation(in_order)
+
+    def _chance(self, low: int, high: int) -> np.random.Generator:
+        return np.random.default_rng([self.seed % 2**64, low, high])
+
 
 def draw_hypergeometric(random: np.random.Generator, urn: np.ndarray, count: int) -> np.ndarray:
     """How many balls of each colour are among `count` drawn without replacement.
@@ -115,25 +123,44 @@ def draw_hypergeometric(random: np.random.Generator, urn: np.ndarray, count: int
     return taken
 
 
+def _source_blocks(rows: DataFrame, block: Column, rank: Column) -> tuple[pa.Array, np.ndarray]:
+    """The hash that names each source block, and its size, in the order of the files."""
+    size, is_whole = F.count("*").alias("size"), (F.count("*") == F.max(rank) + 1).alias("is_whole")
+    blocks = rows.groupBy(block.alias("block")).agg(size, is_whole).orderBy("block")
+    found = blocks.withColumn("block", F.xxhash64("block")).limit(MOST_SOURCES + 1).toArrow()
+    if len(found) > MOST_SOURCES:
+        raise ValueError(f"the rows lie in more than {MOST_SOURCES} blocks; use larger files")
+    if not found["is_whole"].to_numpy().all():
+        raise ValueError("stored rows must be all the rows of their files")
+    return found["block"].combine_chunks(), found["size"].to_numpy()
+
+
+def _target_sizes(n_rows: int, n_shards: int) -> np.ndarray:
+    n_targets = min(max(ceil(n_rows / _TARGET_ROWS), _FEWEST_TARGETS), _MOST_TARGETS)
+    per_shard = ceil(n_targets / n_shards)
+    return np.array([_even_parts(size, per_shard) for size in _even_parts(n_rows, n_shards)])
+
+
 def _even_parts(total: int, parts: int) -> np.ndarray:
     return total // parts + (np.arange(parts) < total % parts)
 
 
-def _target_of(source: str, rank: str, matrix: Broadcast) -> Column:
-    """The target block, named by its shard and first slot, of a source's row with this rank."""
+def _dealt(block: Column, rank: Column, plan: Broadcast) -> Column:
+    """A row's target block, named by its shard and first slot, and its `number` in the input."""
 
-    @F.arrow_udf("shard int, first_slot long")
+    @F.arrow_udf("shard int, first_slot long, number long")
     def deal(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        sizes = matrix.value.target_sizes
+        names, matrix = plan.value
+        sizes, targets_of = matrix.target_sizes, lru_cache(maxsize=2)(matrix.targets)
         first_slots = (sizes.cumsum(axis=1) - sizes).ravel()
-        limits_of = lru_cache(maxsize=2)(lambda block: matrix.value.row(block).cumsum())
-        for batch in batches:
-            sources, ranks = (column.to_numpy() for column in batch)
+        for blocks, ranks in batches:
+            sources, ranks = pc.index_in(blocks, names).to_numpy(), ranks.to_numpy()
             targets = np.empty(len(ranks), np.int64)
-            for block in np.unique(sources).tolist():
-                own = sources == block
-                targets[own] = np.searchsorted(limits_of(block), ranks[own], "right")
-            fields = [(targets // sizes.shape[1]).astype(np.int32), first_slots[targets]]
-            yield pa.StructArray.from_arrays(fields, ["shard", "first_slot"])
-
-    return deal(source, rank)
+            for source in np.unique(sources).tolist():
+                own = sources == source
+                targets[own] = targets_of(source)[ranks[own]]
+            shards = (targets // sizes.shape[1]).astype(np.int32)
+            fields = [shards, first_slots[targets], matrix.source_offsets[sources] + ranks]
+            yield pa.StructArray.from_arrays(fields, ["shard", "first_slot", "number"])
+
+    return deal(block, rank)

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from collections import Counter
+from functools import partial
 from math import comb
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from gatewind.llm.sharding import (
@@ -14,6 +17,7 @@ from gatewind.llm.sharding import (
     shuffle_into_shards,
     write_shards,
 )
+from gatewind.sources.files import materialize
 from tests.llm.samples import ODD_DOCS, bag, documents
 
 
@@ -39,26 +43,36 @@ def test_the_matrix_has_exact_margins_for_a_trillion_rows():
 @pytest.mark.parametrize(("n_rows", "n_shards"), [(0, 20), (1000, 8), (50, 1)])
 def test_sizes_are_exact_and_slots_gapless(spark, n_rows, n_shards):
     docs = [*ODD_DOCS, *((n, "copy" if n % 3 == 0 else f"text {n}") for n in range(n_rows))]
-    sharded = shuffle_into_shards(documents(spark, docs, "shard", "source", "count"), n_shards)
+    sharded = shuffle_into_shards(documents(spark, docs, "shard", "block", "_metadata"), n_shards)
     rows = sharded.collect()
-    assert sharded.columns == ["doc_id", "text", "shard", "source", "count", "slot"]
+    assert sharded.columns == ["doc_id", "text", "shard", "block", "_metadata", "slot"]
     assert bag(row[:2] for row in rows) == bag(docs)
     places = [(n % n_shards, n // n_shards) for n in range(len(docs))]
     assert bag((row.shard, row.slot) for row in rows) == bag(places)
 
 
-def test_only_the_seed_decides_and_the_order_is_random(spark):
-    docs = documents(spark, [(n, "the same text") for n in range(4000)])
-    first = shuffle_into_shards(docs, 4, seed=1).orderBy("doc_id").collect()
-    assert bag(shuffle_into_shards(docs.repartition(7), 4, seed=1)) == bag(first)
-    assert (bag(shuffle_into_shards(docs, 4, seed=2)) & bag(first)).total() < 10
+def test_only_the_seed_decides_and_the_order_is_random(spark, tmp_path, monkeypatch, configure):
+    monkeypatch.setattr("gatewind.llm.sharding.SOURCE_ROWS", 900)
+    for name, ids in [("large", range(3000)), ("small", range(3000, 4000))]:
+        pq.write_table(pa.table({"doc_id": ids}), tmp_path / f"{name}.parquet", row_group_size=250)
+    shuffled = partial(shuffle_into_shards, spark.read.parquet(str(tmp_path)), 4, stored=True)
+    first = sorted(shuffled(seed=1).collect())
+    configure("spark.sql.files.maxPartitionBytes", "4k")
+    assert bag(shuffled(seed=1)) == bag(first)
+    assert (bag(shuffled(seed=2)) & bag(first)).total() < 10
     places = np.array([row.shard * 1000 + row.slot for row in first])
-    # Each tenth of the ids should spread evenly over the tenths of the output: 81 degrees of freedom.
+    # Each tenth of the ids should spread evenly over the tenths of the output.
     cells = np.histogram2d(np.arange(4000), places, bins=10)[0]
     assert 45 < ((cells - 40) ** 2 / 40).sum() < 130
     assert abs(np.corrcoef(places[:-1], places[1:])[0, 1]) < 0.06
 
 
+def test_a_filtered_scan_does_not_pass_for_stored_rows(spark):
+    stored = materialize(documents(spark, [(n, str(n)) for n in range(30)]))
+    with pytest.raises(ValueError, match="all the rows of their files"):
+        shuffle_into_shards(stored.where("doc_id % 2 = 1"), 3, stored=True)
+
+
 def test_written_shards_hold_every_row(spark, tmp_path):
     sharded = shuffle_into_shards(documents(spark, [(n, str(n)) for n in range(30)]), 3)
     write_shards(sharded, str(tmp_path / "shards"))
