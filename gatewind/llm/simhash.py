@@ -53,8 +53,8 @@ def near_duplicate_groups(
     and link like any other. Repeated rows each get their row, and sharing an id links nothing.
     Null ids name a group only if it has no other. Other columns are ignored. No rows give no rows.
     """
-    groups = _groups(docs, max_distance, shingle_words, id_column, text_column)
-    return groups.select(
+    prints, members, leaders = _groups(docs, max_distance, shingle_words, id_column, text_column)
+    return prints.join(members.join(leaders, "component"), "fingerprint").select(
         F.col("key.id").alias(id_column), "fingerprint", F.col("leader.id").alias("component_id")
     )
 
@@ -72,13 +72,15 @@ def drop_near_duplicates(
     That is the row with the smallest id. Ties are broken by the text's hash, and then by the other
     columns' values as text.
     """
-    groups = _groups(docs, max_distance, shingle_words, id_column, text_column)
-    rows = docs.select(row_key(id_column, text_column).alias("key"), F.struct("*").alias("row"))
+    *_, leaders = _groups(docs, max_distance, shingle_words, id_column, text_column)
+    key = row_key(id_column, text_column).cast(leaders.schema["leader"].dataType)
+    rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
     others = F.col("row").withField(text_column, F.lit(0)).cast("string")
+    # With keys of one type, both steps share a shuffle, ahead of which tasks drop repeated rows.
     return (
-        rows.join(groups.where("key = leader").select("key"), "key", "semi")
-        .withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy(others)))
+        rows.withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy(others)))
         .where("copy = 1")
+        .join(leaders, F.col("key") == F.col("leader"))
         .select("row.*")
     )
 
@@ -137,8 +139,11 @@ def close_links(
 
 def _groups(
     docs: DataFrame, max_distance: int, shingle_words: int, id_column: str, text_column: str
-) -> DataFrame:
-    """Each row's `key` and `fingerprint`, and the key of its group's `leader`."""
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Tables from a row's `key` to its `fingerprint`, on to a `component` and its `leader`.
+
+    All three are stored, so they are shuffled alike, which lets a join split a huge group.
+    """
     if shingle_words < 1:
         raise ValueError("shingle_words must be positive")
     ship_library(docs.sparkSession)
@@ -156,8 +161,7 @@ def _groups(
     )
     members = materialize(members)
     leaders = members.groupBy("component").agg(F.min("claim")["key"].alias("leader"))
-    # Stored, this side is shuffled like the other, which lets the join split a huge group.
-    return prints.join(members.join(materialize(leaders), "component"), "fingerprint")
+    return prints, members, materialize(leaders)
 
 
 def _fingerprints(texts: list[bytes], shingle_words: int) -> pa.Array:

@@ -11,7 +11,7 @@ import pytest
 from gatewind.llm.golay import fuzzy_keys, syndromes
 from gatewind.llm.simhash import close_links, drop_near_duplicates, near_duplicate_groups
 from tests.llm import brute_force
-from tests.llm.samples import ODD_DOCS, bag, documents, frame, prose
+from tests.llm.samples import ODD_DOCS, bag, documents, frame, physical_plan, prose
 
 
 def flipped(fingerprint: int, bits) -> int:
@@ -66,8 +66,11 @@ def test_groups_match_brute_force(spark, each_join_strategy):
     assert len({row[2] for row in expected}) < len({row[1] for row in expected}) - 10
 
 
-def test_one_row_of_each_group_stays(spark):
+def test_one_row_of_each_group_stays(spark, without_broadcasts):
     docs = near_copies()
     rows = documents(spark, docs, "key", "row", "copy", "leader")
     leaders = {doc for doc, row in zip(docs, brute_force.near_duplicates(docs)) if row[0] == row[2]}
-    assert bag(drop_near_duplicates(rows)) == bag((*doc, *["extra"] * 4) for doc in leaders)
+    kept = drop_near_duplicates(rows)
+    # The rows are shuffled once, and so are the keys that stay.
+    assert physical_plan(kept).count("Exchange") == 2
+    assert bag(kept) == bag((*doc, *["extra"] * 4) for doc in leaders)
