@@ -172,6 +172,8 @@ class _Packer:
 
     def _pack_shard(self, docs: pa.RecordBatch, first_sequence: int) -> pa.RecordBatch:
         ids = encoder_for(self.tokenizer.value).encode(docs["data"])
+        # Arrow would hold on to the memory that tokenizing took, while NumPy asks for more.
+        pa.default_memory_pool().release_unused()
         sizes = np.array([len(own) + 1 for own in ids])
         index = Bm25Index(docs["data"], self.statistics.value)
         order = np.fromiter(self._fill_windows(index, sizes.tolist()), np.int64)
