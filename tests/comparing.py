@@ -28,6 +28,28 @@ def plan_of(result: DataFrame) -> str:
     return explain(result._jdf.queryExecution(), "formatted")
 
 
+def rows_through(result: DataFrame, step: str, metric: str = "numOutputRows") -> list[int]:
+    """Run the plan, and give the number of rows that each step of that name has handled."""
+    execution, counts = result._jdf.queryExecution(), []
+    execution.toRdd().count()
+    waiting = [execution.executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            waiting.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            waiting.append(node.plan())
+        else:
+            waiting.extend(map(node.children().apply, range(node.children().size())))
+        if node.nodeName() == step:
+            counts.append(node.metrics().apply(metric).value())
+    return counts
+
+
+def rows_shuffled(result: DataFrame) -> list[int]:
+    return rows_through(result, "Exchange", "shuffleRecordsWritten")
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """The statement's result over the input tables in a folder."""
     with duckdb.connect() as connection:
