@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from gatewind.functions.clock import instant
 from gatewind.operators.history import END, OPEN_END, START
-from gatewind.operators.intervals import interval_join, interval_join_any_key
+from gatewind.operators.intervals import interval_join
 from gatewind.operators.lookups import left_join_using
+from gatewind.operators.sieves import join_keys
 from gatewind.plans import detail, fact
 from gatewind.plans.feeds import FEEDS, FLIGHTS, WEATHER, Feed
 from gatewind.plans.refresh import refresh_layers
@@ -49,7 +50,7 @@ def withdraw_loads(
             lambda: _restate_flights(warehouse, wrong[FLIGHTS.name], work),
             lambda: _restate_weather(warehouse, wrong[WEATHER.name], work),
         )
-        affected = flight_keys.unionByName(_flights_under(warehouse, starts)).distinct()
+        affected = flight_keys.unionByName(_flights_under(warehouse, starts, work)).distinct()
         load = fact.restate_departures(warehouse, work.materialize(affected))
     raw = {warehouse.table(feed.raw): wrong[feed.name] for feed in FEEDS}
     deletions = (partial(table.delete, table.read().where(raw[table])) for table in raw)
@@ -66,10 +67,9 @@ def _restate_staging(
     raw, table = warehouse.table(feed.raw).read(), warehouse.table(feed.staging)
     key = list(feed.staging.key)
     withdrawn = work.materialize(feed.typed(raw.where(is_wrong)))
-    keys = withdrawn.select(key).distinct()
-    remaining = feed.typed(raw.where(~is_wrong)).join(keys, key, "semi")
+    remaining = join_keys(feed.typed(raw.where(~is_wrong)), withdrawn, key, "semi")
     rebuilt = work.materialize(ranked_rows(feed, remaining))
-    table.restate(table.read(with_notes=True).join(keys, key, "semi"), rebuilt)
+    table.restate(join_keys(table.read(with_notes=True), withdrawn, key, "semi"), rebuilt)
     return withdrawn, rebuilt
 
 
@@ -80,7 +80,7 @@ def _restate_flights(warehouse: Warehouse, is_wrong: Column, work: WorkFolder) -
         for rows in _restate_staging(warehouse, FLIGHTS, is_wrong, work)
     )
     table, flights = warehouse.table(DETAIL_FLIGHTS), withdrawn.select(fact.FLIGHT_IDENTITY)
-    table.restate(table.read().join(flights.distinct(), list(DETAIL_FLIGHTS.key), "semi"), rebuilt)
+    table.restate(join_keys(table.read(), flights, DETAIL_FLIGHTS.key, "semi"), rebuilt)
     return flights
 
 
@@ -96,17 +96,18 @@ def _restate_weather(warehouse: Warehouse, is_wrong: Column, work: WorkFolder) -
     return withdrawn.select(*detail.PER_AIRPORT, F.col(START).alias("since")).distinct()
 
 
-def _flights_under(warehouse: Warehouse, starts: DataFrame) -> DataFrame:
+def _flights_under(warehouse: Warehouse, starts: DataFrame, work: WorkFolder) -> DataFrame:
     """The flights that leave between an observation at either end and the next one that remains."""
     history = warehouse.table(WEATHER_HISTORY).read().select(*WEATHER_HISTORY.key, END)
     covered = interval_join(starts, history, "airport_dk", "since", "left")
     spans = fact.weather_coverage(history, warehouse.airports)
     until = F.coalesce(END, F.col("span")[START], instant(OPEN_END))
-    stretches = (
+    stretches = work.materialize(
         left_join_using(covered, spans, "airport_dk")
         .groupBy("airport_dk", until.alias(END))
         .agg(F.min("since").alias(START))
     )
     flights = warehouse.table(DETAIL_FLIGHTS).read().select(fact.FLIGHT_IDENTITY)
-    found = interval_join_any_key(flights, stretches, fact.ENDS, "airport_dk", detail.SCHEDULED)
+    ends = flights.withColumn("airport_dk", F.explode(F.array_distinct(F.array(*fact.ENDS))))
+    found = interval_join(ends, stretches, "airport_dk", detail.SCHEDULED, stored=True, sparse=True)
     return found.select(fact.FLIGHT_IDENTITY)

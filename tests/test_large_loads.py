@@ -3,10 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
+from gatewind.operators.intervals import interval_join
 from gatewind.operators.sieves import join_keys, sift
+from gatewind.plans import fact
+from gatewind.plans.schemas import DETAIL_FLIGHTS, FACT_DEPARTURE
 from gatewind.sources.tables import Table
 from gatewind.spec import Field, TableSpec
-from tests.comparing import plan_of, rows_of, rows_shuffled, rows_through
+from tests.building import BOS, JFK, at, departure, fed_warehouse, frame
+from tests.comparing import contents, plan_of, rows_of, rows_shuffled, rows_through
 
 ITEMS = TableSpec(
     "items",
@@ -53,3 +57,30 @@ def test_joining_keys_gives_the_rows_of_a_plain_join(spark, how):
     rows = spark.range(900).selectExpr("id AS place", "nullif(id % 300, 0) AS id")
     keys = rows.where("place % 7 = 0")
     assert rows_of(join_keys(rows, keys, ["id"], how)) == rows_of(rows.join(keys, "id", how))
+
+
+def departures(numbers, **changes):
+    return frame(FACT_DEPARTURE, [departure(flight_number=str(n), **changes) for n in numbers])
+
+
+@pytest.mark.usefixtures("little_memory")
+def test_the_fact_rows_of_some_flights_are_found_without_shuffling_the_others(tmp_path):
+    warehouse = fed_warehouse(tmp_path)
+    warehouse.table(FACT_DEPARTURE).restore(departures(range(2000)))
+    named = [(at("10:15"), str(number), "JFK", "BOS", JFK, BOS) for number in range(100)]
+    flights = frame(DETAIL_FLIGHTS, [dict(zip(fact.FLIGHT_IDENTITY, row)) for row in named])
+    found = fact.our_departures(warehouse, flights)
+    assert max(rows_shuffled(found)) < 150
+    assert found.count() == 100
+
+
+def test_points_far_from_sparse_intervals_are_not_shuffled(spark, monkeypatch):
+    monkeypatch.setattr("gatewind.operators.sizing.BROADCAST_BYTES", 2**8)
+    time = "TIMESTAMP_NTZ '2024-01-01' + make_dt_interval(0, int(id)) AS time"
+    points = spark.range(3000).selectExpr("1 AS key", time)
+    intervals = points.where("day(time) = 9 AND hour(time) = 5").selectExpr(
+        "1L AS key", "time AS date_start", "time + INTERVAL 2 HOURS AS date_end"
+    )
+    joined = interval_join(points, intervals, "key", "time", stored=True, sparse=True)
+    assert max(rows_shuffled(joined)) < 100
+    assert joined.count() == 8
