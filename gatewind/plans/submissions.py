@@ -13,6 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from gatewind.operators.merge import apply_corrections
+from gatewind.operators.sieves import split_repeats
 from gatewind.operators.tallies import union_all
 from gatewind.plans.flows import Flow, Increment
 from gatewind.plans.schemas import FACT_DEPARTURE
@@ -44,7 +45,9 @@ def _outboxes(warehouse: Warehouse) -> list[Table]:
 def _write(warehouse: Warehouse, increment: Increment) -> Load:
     """Rows of one flight from several teams count as upserts in the order of their load times."""
     submitted = union_all(found.rows for found in increment.changes)
-    return warehouse.table(FACT_DEPARTURE).upsert(apply_corrections(submitted, FACT_DEPARTURE))
+    alike, lone = split_repeats(submitted, FACT_DEPARTURE.key)
+    settled = apply_corrections(alike, FACT_DEPARTURE).unionByName(lone)
+    return warehouse.table(FACT_DEPARTURE).upsert(settled)
 
 
 SUBMISSIONS = Flow(name="submissions", target=FACT_DEPARTURE, sources=_outboxes, write=_write)

@@ -1,12 +1,14 @@
 """What loads broadcast, shuffle and write once they are large. All rows are made up."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from gatewind.operators.intervals import interval_join
 from gatewind.operators.sieves import join_keys, sift
 from gatewind.plans import fact
 from gatewind.plans.schemas import DETAIL_FLIGHTS, FACT_DEPARTURE
+from gatewind.plans.submissions import SUBMISSIONS, submit_departures
 from gatewind.sources.tables import Table
 from gatewind.spec import Field, TableSpec
 from tests.building import BOS, JFK, at, departure, fed_warehouse, frame
@@ -84,3 +86,38 @@ def test_points_far_from_sparse_intervals_are_not_shuffled(spark, monkeypatch):
     joined = interval_join(points, intervals, "key", "time", stored=True, sparse=True)
     assert max(rows_shuffled(joined)) < 100
     assert joined.count() == 8
+
+
+@pytest.fixture
+def watch_writes(monkeypatch):
+    """Starts a list of what `look` finds in each frame that is written from then on."""
+
+    def watch(look):
+        found, write = [], DataFrameWriter.parquet
+
+        def look_and_write(writer, *arguments, **options):
+            found.append(look(writer._df))
+            write(writer, *arguments, **options)
+
+        monkeypatch.setattr(DataFrameWriter, "parquet", look_and_write)
+        return found
+
+    return watch
+
+
+@pytest.mark.usefixtures("little_memory")
+def test_only_contested_submissions_are_sorted_and_joined(tmp_path, watch_writes):
+    warehouse = fed_warehouse(tmp_path)
+    warehouse.table(FACT_DEPARTURE).restore(departures(range(-5, 10), author="old", t=9.0))
+    for team, numbers in [("east", range(1010)), ("west", range(1000, 2000))]:
+        submit_departures(warehouse, team, departures(numbers, author=team))
+    steps = ("SortAggregate", "SortMergeJoin")
+    handled = watch_writes(lambda rows: sum(sum(rows_through(rows, step)) for step in steps))
+    merged = SUBMISSIONS.run(warehouse).rows_with_actions()
+    assert 0 < max(handled) < 200
+    assert rows_of(merged.groupBy("author", "t", "load_action").count()) == [
+        ("east", 3, "inserted", 990),
+        ("east", 9, "updated", 10),
+        ("old", 9, "kept", 5),
+        ("west", 3, "inserted", 1000),
+    ]
