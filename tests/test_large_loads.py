@@ -121,3 +121,17 @@ def test_only_contested_submissions_are_sorted_and_joined(tmp_path, watch_writes
         ("old", 9, "kept", 5),
         ("west", 3, "inserted", 1000),
     ]
+
+
+def test_a_load_is_written_unsorted_with_the_settings_of_its_session(spark, tmp_path, configure):
+    configure("spark.sql.parquet.compression.codec", "gzip")
+    settings = spark.conf.getAll
+    rows = items(spark, "new", 0, 600, 1, 2).withColumn("day", F.expr("add_months(day, id % 30)"))
+    load = Table(spark, tmp_path, ITEMS).restore(rows)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plan = runs.last().physicalPlanDescription()
+    assert "WriteFiles" in plan and "Sort" not in plan
+    assert rows_of(load.rows()) == rows_of(rows) and len(load.months) == 30
+    assert all(path.endswith(".gz.parquet") for path in load.rows().inputFiles())
+    assert spark.conf.getAll == settings
