@@ -9,6 +9,7 @@ from gatewind.operators.sieves import join_keys, sift
 from gatewind.plans import fact
 from gatewind.plans.schemas import DETAIL_FLIGHTS, FACT_DEPARTURE
 from gatewind.plans.submissions import SUBMISSIONS, submit_departures
+from gatewind.recipes.loading import previewed_weather_insert
 from gatewind.sources.tables import Table
 from gatewind.spec import Field, TableSpec
 from tests.building import BOS, JFK, at, departure, fed_warehouse, frame
@@ -135,3 +136,8 @@ def test_a_load_is_written_unsorted_with_the_settings_of_its_session(spark, tmp_
     assert rows_of(load.rows()) == rows_of(rows) and len(load.months) == 30
     assert all(path.endswith(".gz.parquet") for path in load.rows().inputFiles())
     assert spark.conf.getAll == settings
+
+
+def test_insert_if_absent_holds_no_side_in_memory_however_small_its_files(spark, odd_dir):
+    plan = plan_of(previewed_weather_insert(spark, odd_dir))
+    assert "SortMergeJoin" in plan and "HashJoin" not in plan
