@@ -4,15 +4,26 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from gatewind import refresh_layers
 from gatewind.operators.intervals import interval_join
 from gatewind.operators.sieves import join_keys, sift
 from gatewind.plans import fact
-from gatewind.plans.schemas import DETAIL_FLIGHTS, FACT_DEPARTURE
+from gatewind.plans.schemas import AIRPORTS, DETAIL_FLIGHTS, FACT_DEPARTURE
 from gatewind.plans.submissions import SUBMISSIONS, submit_departures
 from gatewind.recipes.loading import previewed_weather_insert
 from gatewind.sources.tables import Table
 from gatewind.spec import Field, TableSpec
-from tests.building import BOS, JFK, at, departure, fed_warehouse, frame
+from tests.building import (
+    AIRPORT_ROWS,
+    BOS,
+    JFK,
+    at,
+    departure,
+    fed_warehouse,
+    frame,
+    raw_flight,
+    raw_report,
+)
 from tests.comparing import contents, plan_of, rows_of, rows_shuffled, rows_through
 
 ITEMS = TableSpec(
@@ -141,3 +152,12 @@ def test_a_load_is_written_unsorted_with_the_settings_of_its_session(spark, tmp_
 def test_insert_if_absent_holds_no_side_in_memory_however_small_its_files(spark, odd_dir):
     plan = plan_of(previewed_weather_insert(spark, odd_dir))
     assert "SortMergeJoin" in plan and "HashJoin" not in plan
+
+
+def test_flights_that_a_new_station_covers_are_written_once(tmp_path, watch_writes):
+    flights = [raw_flight(flight_number=str(number)) for number in range(300)]
+    warehouse = fed_warehouse(tmp_path, flights, [raw_report()])
+    refresh_layers(warehouse, frame(AIRPORTS, [(JFK, "JFK", None), (BOS, "BOS", None)]))
+    counts = watch_writes(lambda rows: rows.count())
+    assert refresh_layers(warehouse, frame(AIRPORTS, AIRPORT_ROWS)).rows().count() == 300
+    assert counts.count(300) == 1
