@@ -161,3 +161,26 @@ def test_flights_that_a_new_station_covers_are_written_once(tmp_path, watch_writ
     counts = watch_writes(lambda rows: rows.count())
     assert refresh_layers(warehouse, frame(AIRPORTS, AIRPORT_ROWS)).rows().count() == 300
     assert counts.count(300) == 1
+
+
+def test_unchanged_rows_are_told_by_their_folder_until_a_compaction(spark, tmp_path):
+    table, months = Table(spark, tmp_path, ITEMS), ["2024-01"]
+    table.restore(items(spark, "old", 4))
+    table.upsert(items(spark, "new", 4, 6))
+    assert "Join" not in plan_of(table.unchanged_since(1, months))
+    table.upsert(items(spark, "new", 1))
+    table.delete(items(spark, "old", 1, 2))
+    expected = rows_of(items(spark, "old", 2, 4))
+    assert rows_of(table.unchanged_since(1, months)) == expected
+    table.compact()
+    assert rows_of(table.unchanged_since(1, months)) == expected
+
+
+def test_the_new_months_of_a_batch_are_written_once(spark, tmp_path, watch_writes):
+    table = Table(spark, tmp_path, ITEMS)
+    table.restore(items(spark, "old", 2))
+    batch = items(spark, "new", 2).union(items(spark, "new", 50, day="2024-02-05"))
+    counts = watch_writes(lambda rows: rows.count())
+    load = table.upsert(batch)
+    assert counts == [52, 2]
+    assert rows_of(load.rows()) == rows_of(table.read()) == rows_of(batch)
