@@ -1,5 +1,7 @@
 """What loads broadcast, shuffle and write once they are large. All rows are made up."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -184,3 +186,14 @@ def test_the_new_months_of_a_batch_are_written_once(spark, tmp_path, watch_write
     load = table.upsert(batch)
     assert counts == [52, 2]
     assert rows_of(load.rows()) == rows_of(table.read()) == rows_of(batch)
+
+
+def test_an_interval_join_sorts_by_one_number_and_still_tells_keys_apart(spark):
+    per_hash = spark.range(300_000).groupBy(F.shiftleft(F.xxhash64("id"), 32))
+    twins = per_hash.agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").first()[1:]
+    points = frame("key bigint, time timestamp_ntz", [(key, at("10:30")) for key in twins])
+    shape = "key bigint, date_start timestamp_ntz, date_end timestamp_ntz"
+    intervals = frame(shape, [(twins[0], at("10:00"), at("11:00"))])
+    joined = interval_join(points, intervals, "key", "time")
+    assert re.findall(r"Left keys \[(\d+)\]", plan_of(joined)) == ["1"]
+    assert rows_of(joined, "key") == [twins[:1]]
