@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gatewind import refresh_layers
 from gatewind.operators.intervals import interval_join
+from gatewind.operators.sequences import Sequences
 from gatewind.operators.sieves import join_keys, sift
 from gatewind.plans import fact
 from gatewind.plans.schemas import AIRPORTS, DETAIL_FLIGHTS, FACT_DEPARTURE
@@ -197,3 +198,14 @@ def test_an_interval_join_sorts_by_one_number_and_still_tells_keys_apart(spark):
     joined = interval_join(points, intervals, "key", "time")
     assert re.findall(r"Left keys \[(\d+)\]", plan_of(joined)) == ["1"]
     assert rows_of(joined, "key") == [twins[:1]]
+
+
+@pytest.mark.parametrize("count", [4000, 16_000])
+def test_runs_are_found_in_one_shuffle_by_tasks_that_do_not_grow(spark, count):
+    rows = spark.range(count).selectExpr("id DIV 4 AS key", "id")
+    runs = Sequences.by_size(rows, ["key"], ["id"], limit=100).summarise_runs(
+        [], lambda before, row: before["id"] == row["id"] - 1, {"length": (F.sum, F.lit(1))}
+    )
+    assert rows_shuffled(runs) == [count]
+    per_task = runs.groupBy(F.spark_partition_id()).agg(F.sum("length").alias("rows"))
+    assert max(rows_of(per_task, "rows")) < (800,)
