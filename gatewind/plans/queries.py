@@ -18,6 +18,7 @@ from gatewind.operators import increments
 from gatewind.operators.history import CLOSED, REPAIRED, with_text_end
 from gatewind.operators.lookups import role_playing_join
 from gatewind.operators.merge import ACTION, UPDATED, note_resent_keys
+from gatewind.operators.sieves import sift
 from gatewind.operators.tallies import union_all
 from gatewind.plans import archive, schemas
 from gatewind.plans.airports import follow_airports
@@ -173,11 +174,12 @@ def view_follows_loads(
     stamps = shared.upsert(ours.drop(LOADED_TS), load_ts=load_ts).rows().select(*key, LOADED_TS)
     reader = spark.newSession()
     after = work.materialize(reader.table(f"`{spark.catalog.currentDatabase()}`.{FLIGHTS_VIEW}"))
+    stamps, _ = sift(stamps, after, key, after.count())
     shown = F.struct(*VIEW_COLUMNS)
     change = F.when(F.isnull("before"), "added").when(F.col("before") != shown, "changed")
     return (
-        after.join(stamps, key)
-        .join(before.select(*key, shown.alias("before")), key, "left")
+        after.join(stamps.hint("merge"), key)
+        .join(before.select(*key, shown.alias("before")).hint("merge"), key, "left")
         .select(*VIEW_COLUMNS, LOADED_TS, change.otherwise("same").alias("view_change"))
     )
 

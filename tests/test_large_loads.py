@@ -11,6 +11,7 @@ from gatewind.operators.intervals import interval_join
 from gatewind.operators.sequences import Sequences
 from gatewind.operators.sieves import join_keys, sift
 from gatewind.plans import fact
+from gatewind.plans.queries import view_follows_loads
 from gatewind.plans.schemas import AIRPORTS, DETAIL_FLIGHTS, FACT_DEPARTURE
 from gatewind.plans.submissions import SUBMISSIONS, submit_departures
 from gatewind.recipes.loading import previewed_weather_insert
@@ -20,6 +21,7 @@ from tests.building import (
     AIRPORT_ROWS,
     BOS,
     JFK,
+    ORD,
     at,
     departure,
     fed_warehouse,
@@ -209,3 +211,11 @@ def test_runs_are_found_in_one_shuffle_by_tasks_that_do_not_grow(spark, count):
     assert rows_shuffled(runs) == [count]
     per_task = runs.groupBy(F.spark_partition_id()).agg(F.sum("length").alias("rows"))
     assert max(rows_of(per_task, "rows")) < (800,)
+
+
+def test_only_the_load_times_of_shown_flights_are_shuffled(run_on, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    elsewhere = [departure(airport_origin_dk=ORD)] * 1000
+    shown = run_on(view_follows_loads, [raw_flight()], [raw_report()], elsewhere)
+    assert max(rows_shuffled(shown)) < 50
+    assert rows_of(shown, "flight_number", "view_change") == [("100", "added")]
